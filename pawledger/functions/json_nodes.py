@@ -1,8 +1,10 @@
 """JSON as the practice system writes it.
 
 Its responses are converted from XML. A repeatable element therefore arrives as one object or as an
-array of them, and an empty element arrives as ``{}``. Such nodes are held as variants, which take
-either shape without parsing the text again.
+array of them, and an empty element arrives as ``{}``.
+
+A node whose fields are wanted is held as a variant, which takes either shape without another parse.
+A node that is passed on as JSON stays compact text, as printing a variant is slow.
 """
 
 from __future__ import annotations
@@ -28,18 +30,25 @@ def parse_document(text: str, schema: str) -> Column:
     return F.get(F.flatten(F.filter(F.array(wrapped), lambda values: F.size(values) == 2)), 0)
 
 
-def is_filled_object(node: Column | str) -> Column:
-    return F.size(F.try_variant_get(node, "$", f"map<string,{_UNREAD}>")) > 0
-
-
 def elements(node: Column | str, element_type: str) -> Column:
-    """A repeatable node as an array; null if it is absent. An element of another shape is null in it."""
-    lone = F.when(is_filled_object(node), F.array(F.try_variant_get(node, "$", element_type)))
+    """A repeatable variant node as an array; null if it is absent. An element of another shape is null in it."""
+    is_filled_object = F.size(F.try_variant_get(node, "$", f"map<string,{_UNREAD}>")) > 0
+    lone = F.when(is_filled_object, F.array(F.try_variant_get(node, "$", element_type)))
     return F.coalesce(F.try_variant_get(node, "$", f"array<{element_type}>"), lone)
 
 
-def element_count(node: Column | str) -> Column:
-    return F.zeroifnull(F.array_size(elements(node, _UNREAD)))
+def is_filled_object_text(node: str) -> Column:
+    return F.col(node).startswith('{"')
+
+
+def element_texts(node: str) -> Column:
+    """A repeatable text node as an array of texts; null if it is absent."""
+    return F.when(is_filled_object_text(node), F.array(node)).otherwise(F.from_json(node, "array<string>"))
+
+
+def element_count(node: str) -> Column:
+    """How many elements a repeatable text node has."""
+    return F.when(is_filled_object_text(node), 1).otherwise(F.zeroifnull(F.json_array_length(node)))
 
 
 def null_empty_properties(compact_json: Column | str) -> Column:
@@ -47,6 +56,6 @@ def null_empty_properties(compact_json: Column | str) -> Column:
     return F.regexp_replace(compact_json, _UP_TO_EMPTY_PROPERTY, "$1:null")
 
 
-def property_values(json_object: Column | str) -> Column:
+def property_values(json_object: str) -> Column:
     """The top-level values of a JSON object, as an array of text with nulls."""
     return F.map_values(F.from_json(json_object, "map<string,string>"))

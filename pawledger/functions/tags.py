@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pawledger.functions.text import contains_any, equals_any, first_matching_label, strip
+from pawledger.functions.text import equals_any, first_matching_label, strip
 
 Rules = Mapping[str, Sequence[str]]
 
@@ -81,6 +81,11 @@ def standard_category(category: str = "plan_category_name", rules: Rules = CATEG
     return F.coalesce(first_matching_label(category, rules), F.lit(OTHERS))
 
 
+def is_pharmacy_item() -> Column:
+    """For rows tagged with their standard category. Everything else, food included, counts as service."""
+    return F.col("std_category") == "Prescription"
+
+
 def condition_group(reason: str = "reason_for_visit_name", rules: Rules = CONDITION_RULES) -> Column:
     """The ailment behind a visit; null for routine visits."""
     return first_matching_label(reason, rules)
@@ -90,8 +95,8 @@ def equipment(item_name: str = "plan_item_name") -> Column:
     """The machine that a billed item uses; null for most items."""
     return (
         F.when(equals_any(item_name, *XRAY_ITEMS), "X-ray")
-        .when(contains_any(item_name, *ULTRASOUND_KEYWORDS), "Ultrasound")
         .when(equals_any(item_name, *LASER_ITEMS), "Laser")
+        .otherwise(first_matching_label(item_name, {"Ultrasound": ULTRASOUND_KEYWORDS}))
     )
 
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,16 +29,24 @@ def equals_any(column: str, *values: str) -> Column:
     return F.lower(F.col(column).cast("string")).isin([value.lower() for value in values])
 
 
-def contains_any(column: str, *pieces: str) -> Column:
-    """Holding one of the pieces literally, even inside a word."""
-    lowered = F.lower(column)
-    return reduce(or_, (lowered.contains(piece.lower()) for piece in pieces))
+def contains(column: str, piece: str) -> Column:
+    """Holding the piece literally, even inside a word."""
+    return F.lower(column).contains(F.lower(F.lit(piece)))
 
 
 def first_matching_label(column: str, rules: Mapping[str, Sequence[str]]) -> Column:
-    """The first label in ``rules`` that has a keyword in the text, or null."""
-    (label, keywords), *others = rules.items()
-    choice = F.when(contains_any(column, *keywords), label)
-    for label, keywords in others:
-        choice = choice.when(contains_any(column, *keywords), label)
-    return choice
+    """The first label in ``rules`` that has a keyword in the text, or null.
+
+    Plain substring tests run several times faster than a pattern of alternatives. They are written as
+    SQL because composing dozens of them from columns takes thousands of calls into the JVM.
+    """
+    cases = (f"WHEN {_contains_any_sql(column, keywords)} THEN {_quoted(label)}" for label, keywords in rules.items())
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _contains_any_sql(column: str, pieces: Sequence[str]) -> str:
+    return " OR ".join(f"contains(lower(`{column}`), {_quoted(piece.lower())})" for piece in pieces)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

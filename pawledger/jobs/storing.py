@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pawledger.functions.tags import is_no_show, line_cancelled
+from pawledger.operators.frames import stack
 from pawledger.operators.merge import upsert
 from pawledger.operators.table_audit import key_violations
 from pawledger.operators.tagging import tag_invoices, tag_items, tag_stock
@@ -47,8 +47,6 @@ def stage_upsert(warehouse: Warehouse, table: Table, versions: DataFrame, keep_f
     """
     key = list(table.key)
     displaced = warehouse.read(table).join(versions.select(*key).distinct(), key, "left_semi")
-    touched = warehouse.partitions_holding(table, displaced.select(table.dated_by).union(versions.select(table.dated_by)))
-    stored = as_stored(warehouse, table, warehouse.read_partitions(table, touched))
-    unfed = {field.name: F.lit(None).cast(field.dataType) for field in stored.schema if field.name in keep_first}
-    fed = versions.withColumns({name: null for name, null in unfed.items() if name not in versions.columns})
-    return warehouse.stage(table, upsert(stored, as_stored(warehouse, table, fed), key, keep_first), replacing=touched)
+    touched = warehouse.partitions_holding(table, stack(rows.select(table.dated_by) for rows in (displaced, versions)))
+    stored, fed = (as_stored(warehouse, table, rows) for rows in (warehouse.read_partitions(table, touched), versions))
+    return warehouse.stage(table, upsert(stored, fed, key, keep_first, warehouse.version + 1), replacing=touched)

@@ -14,6 +14,7 @@ from pawledger.functions.text import equals_any
 from pawledger.functions.times import day_of, month_name, month_of
 from pawledger.operators.filters import billed_lines, non_blank
 from pawledger.operators.frames import stack
+from pawledger.operators.skew import with_group_figures
 
 
 def daily_footfall(appointments: DataFrame) -> DataFrame:
@@ -100,10 +101,29 @@ def link_lab_reports(lab_reports: DataFrame, lines: DataFrame) -> DataFrame:
     line_columns = ["invoice_id", "invoice_date", "cancelled", "total"]
     billed = billed_lines(lines).select("sales_id", F.col("id").alias("line_id"), *line_columns)
     linked = reports.join(billed, "sales_id")
-    unbilled = reports.join(billed.select("sales_id").distinct(), "sales_id", "left_anti")
+    sale = F.coalesce("sales_id", F.lit("")).alias("sale")
+    unbilled = with_group_figures(
+        reports.select("*", sale), "sale", "lab_report_id", F.count("line_id").alias("lines"), others=billed.select("*", sale)
+    ).filter(F.col("lines") == 0)
     return stack([linked, unbilled]).select("lab_report_id", "line_id", "sales_id", "status", *line_columns)
 
 
+def lab_turnaround(lab_reports: DataFrame) -> DataFrame:
+    """Per clinic and category: reports, those still pending, and the hours that results took.
+
+    A result dated before its report is a recording error and is not timed.
+    """
+    seconds = F.timestamp_diff("SECOND", "report_date", "result_date")
+    hours = F.when(F.col("result_date") >= F.col("report_date"), seconds / 3600)
+    return lab_reports.groupBy("clinic_id", "plan_category_name").agg(
+        F.count("*").alias("reports"),
+        F.count_if(equals_any("status", "Pending")).alias("pending"),
+        F.count(hours).alias("timed"),
+        F.avg(hours).alias("mean_hours"),
+        F.max(hours).alias("longest_hours"),
+    )
+
+
 def _with_condition(appointments: DataFrame) -> DataFrame:
     return appointments.withColumn("condition_group", condition_group()).filter(F.isnotnull("condition_group"))
 

@@ -2,8 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Neither step adds
 links, and a chain halves with each pass, so long chains need only logarithmically many passes.
-Neighbourhoods are reduced by aggregation and joined back, so a node with very many links is spread
-over many tasks.
+Neighbourhoods are never gathered, so a node may have any number of links.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.operators.skew import with_group_figures
 from pawledger.session import cut_lineage
 
 
@@ -29,15 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Re-link the larger neighbours of each node to its smallest neighbour."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    linked = with_group_figures(edges, "low", "high", F.min("lower").alias("lowest"), others=edges.toDF("low", "lower"))
+    return linked.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Re-link each node, and its smaller neighbours, to the smallest of those."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    linked = with_group_figures(edges, "high", "low", F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return linked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from pawledger.days import DayRange
 from pawledger.functions.amounts import total
 from pawledger.functions.json_nodes import (
     element_count,
-    is_filled_object,
+    is_filled_object_text,
     null_empty_properties,
     parse_document,
     property_values,
@@ -58,26 +58,26 @@ def appointment_summary(pages: DataFrame) -> DataFrame:
 def staff_availability(pages: DataFrame) -> DataFrame:
     """For every availability response: how many entries it has, and these as cleaned JSON text."""
     return (
-        _with_node(pages_of(pages, STAFF_AVAILABILITY), "$.StaffRotas.StaffAvailability")
+        _with_node(pages_of(pages, STAFF_AVAILABILITY), "StaffRotas", "StaffAvailability")
         .withColumn("entries", element_count("node"))
         .select(
             "page_id",
             "clinic_id",
             "request_day",
             "entries",
-            F.when(F.col("entries") > 0, null_empty_properties(F.to_json("node"))).alias("document"),
+            F.when(F.col("entries") > 0, null_empty_properties("node")).alias("document"),
         )
     )
 
 
 def account_summaries(pages: DataFrame) -> DataFrame:
     """Each client's latest account summary as cleaned JSON text. A later failed response does not displace it."""
-    responses = _with_node(non_blank(pages_of(pages, ACCOUNT_SUMMARY), "client_id"), "$.ClientAccountSummary")
-    summary = F.when(is_filled_object("node"), F.struct(feed_order().alias("version"), F.to_json("node").alias("text")))
+    responses = _with_node(non_blank(pages_of(pages, ACCOUNT_SUMMARY), "client_id"), "ClientAccountSummary")
+    summary = F.when(is_filled_object_text("node"), F.struct(feed_order().alias("version"), "node"))
     return (
         responses.groupBy("client_id")
         .agg(F.count("*").alias("responses"), F.max(summary).alias("latest"))
-        .withColumn("document", null_empty_properties("latest.text"))
+        .withColumn("document", null_empty_properties("latest.node"))
         .select(
             "client_id",
             "responses",
@@ -93,7 +93,9 @@ def _latest(records: DataFrame, columns: list[str]) -> DataFrame:
     return collapse_versions(sound(records).select(*columns, "version"), columns[:1]).select(*columns)
 
 
-def _with_node(pages: DataFrame, path: str) -> DataFrame:
-    """Add the value at ``path`` of each body as ``node``. The explode keeps Spark from parsing once per use."""
-    node = F.try_variant_get(parse_document("body", "variant"), path, "variant")
+def _with_node(pages: DataFrame, outermost: str, *inner: str) -> DataFrame:
+    """Add the text of the value under the given keys as ``node``. The explode keeps Spark from parsing once per use."""
+    node = parse_document("body", "map<string,string>")[outermost]
+    for key in inner:
+        node = F.from_json(node, "map<string,string>")[key]
     return pages.withColumn("node", F.explode(F.array(node)))

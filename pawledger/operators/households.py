@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.amounts import MONEY_TOTAL, total
 from pawledger.operators.components import connected_components
 from pawledger.operators.filters import active_invoices
+from pawledger.operators.skew import with_group_figures
 
 PHONE_COLUMNS = ("mobile_phone", "home_phone", "work_phone")
 PHONE_DIGITS = 10
@@ -22,9 +23,8 @@ def contact_points(owners: DataFrame) -> DataFrame:
 
 def household_links(owners: DataFrame) -> DataFrame:
     """Link everyone who has a contact to its smallest holder: n - 1 links for n holders, not all pairs."""
-    contacts = contact_points(owners)
-    shared = contacts.groupBy("contact").agg(F.min("client_id").alias("holder"), F.count("*").alias("holders"))
-    return contacts.join(shared.filter(F.col("holders") > 1), "contact").select("client_id", "holder")
+    contacts = with_group_figures(contact_points(owners), "contact", "client_id", F.min("client_id").alias("holder"))
+    return contacts.select("client_id", "holder")
 
 
 def link_households(owners: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -36,10 +36,9 @@ def link_households(owners: DataFrame, invoices: DataFrame) -> DataFrame:
         .join(spend, "client_id", "left")
         .select("client_id", F.coalesce("component", "client_id").alias("household_id"), "spend")
     )
-    households = members.groupBy("household_id").agg(
-        F.count("*").alias("members"), total("spend").cast(MONEY_TOTAL).alias("household_spend")
-    )
-    return members.join(households, "household_id").select("client_id", "household_id", "members", "household_spend")
+    figures = F.count("*").alias("members"), total("spend").cast(MONEY_TOTAL).alias("household_spend")
+    households = with_group_figures(members, "household_id", "client_id", *figures)
+    return households.select("client_id", "household_id", "members", "household_spend")
 
 
 def _phone(column: str) -> Column:

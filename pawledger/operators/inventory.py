@@ -70,6 +70,23 @@ def reorder_list(stock: DataFrame) -> DataFrame:
     )
 
 
+def stock_rebalancing(stock: DataFrame) -> DataFrame:
+    """Per product that is short somewhere: how much other clinics can spare, and how much must be bought."""
+    surplus = F.col("onhand_qty") - F.greatest("threshold_qty", F.lit(0))
+    shortfall, spare = total(-surplus, below_reorder_point()), total(surplus, surplus > 0)
+    quantities = {
+        "shortfall": shortfall,
+        "spare": spare,
+        "to_transfer": F.least(shortfall, spare),
+        "to_buy": shortfall - F.least(shortfall, spare),
+    }
+    products = stock.groupBy("stock_id").agg(
+        F.count_if(below_reorder_point()).alias("clinics_short"),
+        *(quantity.cast(QUANTITY_TOTAL).alias(name) for name, quantity in quantities.items()),
+    )
+    return products.filter(F.col("clinics_short") > 0)
+
+
 def inventory_value_by_category(stock: DataFrame) -> DataFrame:
     """Book value per raw category, over the rows that have a cost. Oversold stock subtracts."""
     return (

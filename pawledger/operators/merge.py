@@ -6,13 +6,15 @@ so each task condenses its own share first and a much-repeated key stays cheap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 FIRST_VERSION = "_first_version"
 LAST_VERSION = "_last_version"
+INSERTED_BY = "_inserted_by"
 
 
 def collapse_versions(versions: DataFrame, key: Sequence[str], keep_first: Sequence[str] = ()) -> DataFrame:
@@ -29,27 +31,37 @@ def collapse_versions(versions: DataFrame, key: Sequence[str], keep_first: Seque
     )
 
 
-def upsert(stored: DataFrame, versions: DataFrame, key: Sequence[str], keep_first: Sequence[str] = ()) -> DataFrame:
-    """Merge fed ``versions``, which have the stored columns and a ``version``, into stored rows.
+def upsert(
+    stored: DataFrame, versions: DataFrame, key: Sequence[str], keep_first: Sequence[str] = (), load_no: int = 0
+) -> DataFrame:
+    """Merge fed ``versions``, which have a ``version`` column, into stored rows. Columns they lack are null.
 
     Merged rows remember the first and last version that shaped them; a row that never came from
     the feed is older than any that does. The outcome therefore depends only on which versions have
-    been merged, not on their order, their batches or how often.
+    been merged, not on their order, their batches or how often. New rows also remember ``load_no``.
     """
-    columns = [column for column in stored.columns if column not in (FIRST_VERSION, LAST_VERSION)]
-    if LAST_VERSION not in stored.columns:
-        unfed = F.lit(None).cast(versions.schema["version"].dataType)
-        stored = stored.withColumns({FIRST_VERSION: unfed, LAST_VERSION: unfed})
-    fed = collapse_versions(versions.select(*columns, "version"), key, keep_first)
-    both = stored.withColumn("_stored", F.lit(True)).alias("old").join(fed.alias("new"), list(key), "full")
+    version_type = versions.schema["version"].dataType
+    bookkeeping = {FIRST_VERSION: version_type, LAST_VERSION: version_type, INSERTED_BY: "int"}
+    types = {field.name: field.dataType for field in stored.schema if field.name not in bookkeeping}
+    fed = collapse_versions(_with_null_columns(versions, types).select(*types, "version"), key, keep_first)
+    old = _with_null_columns(stored, bookkeeping).withColumn("_stored", F.lit(True))
+    both = old.alias("old").join(fed.alias("new"), list(key), "full")
 
     old_first, new_first = F.col(f"old.{FIRST_VERSION}"), F.col(f"new.{FIRST_VERSION}")
     old_last, new_last = F.col(f"old.{LAST_VERSION}"), F.col(f"new.{LAST_VERSION}")
-    fed_is_first = F.isnull("_stored") | (new_first < old_first)
+    is_new = F.isnull("_stored")
+    fed_is_first = is_new | (new_first < old_first)
     fed_is_last = new_last.isNotNull() & (old_last.isNull() | (new_last >= old_last))
 
-    def merged(column: str):
+    def merged(column: str) -> Column:
         use_fed = fed_is_first if column in (*keep_first, FIRST_VERSION) else fed_is_last
         return F.when(use_fed, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
 
-    return both.select(*(name if name in key else merged(name) for name in [*columns, FIRST_VERSION, LAST_VERSION]))
+    return both.select(
+        *(column if column in key else merged(column) for column in (*types, FIRST_VERSION, LAST_VERSION)),
+        F.when(is_new, load_no).otherwise(F.col(INSERTED_BY)).alias(INSERTED_BY),
+    )
+
+
+def _with_null_columns(rows: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns})

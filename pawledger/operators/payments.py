@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.amounts import MONEY_TOTAL, total
 from pawledger.functions.text import blank_as_null
 from pawledger.functions.times import day_of, month_name, month_of
-from pawledger.operators.filters import active_invoices, active_lines, kept_payments
+from pawledger.operators.filters import active_invoices, active_lines, kept_payments, non_blank
 from pawledger.operators.frames import top_rows
 from pawledger.operators.sales import collapse_invoices
 
@@ -51,6 +51,23 @@ def monthly_collections(payments: DataFrame) -> DataFrame:
     return months.withColumn("month", month_name("month")).orderBy("month")
 
 
+def duplicate_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Equal kept payments that were recorded several times for one invoice and together exceed it.
+
+    Equal instalments of a larger invoice are not listed. ``excess`` is what a refund could return.
+    """
+    copies = (
+        non_blank(kept_payments(payments), "invoice_id")
+        .filter(F.col("payment_amount") > 0)
+        .groupBy("invoice_id", "payment_amount")
+        .agg(F.count("*").alias("copies"), F.max("payment_date").alias("last_paid"))
+        .filter(F.col("copies") > 1)
+    )
+    excess = (F.col("payment_amount") * F.col("copies") - F.col("invoice_amount")).cast(MONEY_TOTAL)
+    billed = invoices.select("invoice_id", "client_id", "invoice_amount")
+    return billed.join(copies, "invoice_id").withColumn("excess", excess).filter(F.col("excess") > 0)
+
+
 def unpaid_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """The invoices, given one row each, that have a positive ``balance`` after what was ``paid``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.amounts import MONEY_TOTAL, percent, quotient, total, whole_units
-from pawledger.functions.tags import SHIFTS, SPECIES_GROUPS, STANDARD_CATEGORIES, in_day_shift
+from pawledger.functions.tags import SHIFTS, SPECIES_GROUPS, STANDARD_CATEGORIES, in_day_shift, is_pharmacy_item
 from pawledger.functions.times import day_of, month_name, month_of
 from pawledger.operators.filters import active_invoices, non_blank
 from pawledger.operators.frames import fill_domain, side_by_side, top_rows
@@ -139,10 +139,9 @@ def top_subcategories(items: DataFrame, limit: int = 20) -> DataFrame:
 
 def pharmacy_service_split(items: DataFrame) -> DataFrame:
     """Prescription items against all others. A mixed invoice earns for both but counts as Pharmacy."""
-    is_pharmacy = F.col("std_category") == "Prescription"
     invoices = tag_category(items).groupBy("invoice_id").agg(
         F.sum("item_total").alias("amount"),
-        F.sum(F.when(is_pharmacy, F.col("item_total"))).alias("pharmacy_amount"),
+        F.sum(F.when(is_pharmacy_item(), F.col("item_total"))).alias("pharmacy_amount"),
     )
     pharmacy_revenue, pharmacy_invoices = total("pharmacy_amount"), F.count("pharmacy_amount")
 

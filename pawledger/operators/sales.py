@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.functions.amounts import MONEY_TOTAL, percent, total
 from pawledger.functions.times import month_name, month_of
 from pawledger.operators.filters import active_lines, equipment_lines, medicine_lines, non_blank, sold_lines
 from pawledger.operators.frames import top_rows
@@ -82,5 +83,18 @@ def top_products(lines: DataFrame, limit: int = 20) -> DataFrame:
     return top_rows(products, limit, F.desc("revenue"), "plan_item_name")
 
 
+def product_margins(lines: DataFrame) -> DataFrame:
+    """Per product: revenue before tax, discounts given, purchase cost and what is left. Missing amounts are 0."""
+    net_revenue = total("total") - total("item_tax_amount")
+    cost = total(F.col("quantity") * F.col("purchase_cost")).cast(MONEY_TOTAL)
+    return sold_lines(lines).groupBy("plan_item_name").agg(
+        net_revenue.cast(MONEY_TOTAL).alias("net_revenue"),
+        total("item_discount").alias("discounts"),
+        cost.alias("cost"),
+        (net_revenue - cost).cast(MONEY_TOTAL).alias("margin"),
+        percent(net_revenue - cost, net_revenue).alias("margin_pct"),
+    )
+
+
 def _units_and_revenue() -> list[Column]:
     return [F.sum("quantity").alias("units"), F.sum("total").alias("revenue")]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
-from pawledger.functions.text import contains_any, equals_any
+from pawledger.functions.text import contains, equals_any
 from pawledger.operators.filters import in_days
 from pawledger.operators.frames import top_rows
 from pawledger.operators.inventory import LEVEL_COLUMNS, STOCK_KEY
@@ -36,11 +36,11 @@ def search_patients(
 
 def search_stock(stock: DataFrame, category: str = "", limit: int = 200) -> DataFrame:
     """The first stock levels whose raw category contains the text."""
-    found = stock.filter(contains_any("plan_category_name", category)) if category else stock
+    found = stock.filter(contains("plan_category_name", category)) if category else stock
     return top_rows(found.select(*LEVEL_COLUMNS), limit, *STOCK_KEY)
 
 
 def _matching(rows: DataFrame, text: str, id_column: str, *text_columns: str) -> DataFrame:
     if not text:
         return rows
-    return rows.filter(reduce(or_, (contains_any(column, text) for column in text_columns), F.col(id_column) == text))
+    return rows.filter(reduce(or_, (contains(column, text) for column in text_columns), F.col(id_column) == text))

@@ -79,7 +79,8 @@ def sample_rows(rows: DataFrame, limit: int) -> DataFrame:
     """
     key = rows.columns[0]
     cut_off = rows.select(key).orderBy(key).limit(limit).agg(F.max(key)).scalar()
-    return top_rows(rows.filter(F.col(key) <= cut_off), limit, key).select(
+    times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    return top_rows(rows.filter(F.col(key) <= cut_off), limit, key).withColumns(times).select(
         "position",
         F.col(key).cast("string").alias("row_key"),
         F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row_json"),

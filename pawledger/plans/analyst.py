@@ -23,10 +23,14 @@ log = logging.getLogger(__name__)
 MOST_SAMPLE_ROWS = 20
 
 LARGE_INVOICE_SPEND = """
-    SELECT client_id, city, count(*) AS invoices, sum(invoice_amount) AS spend
-    FROM invoices JOIN pet_owners USING (client_id)
-    WHERE NOT cancelled AND invoice_amount >= :least_amount
-    GROUP BY client_id, city
+    WITH spenders AS (
+        SELECT client_id, count(*) AS invoices, sum(invoice_amount) AS spend
+        FROM invoices
+        WHERE NOT cancelled AND invoice_amount >= :least_amount
+        GROUP BY client_id
+    )
+    SELECT client_id, city, invoices, spend
+    FROM spenders JOIN pet_owners USING (client_id)
     ORDER BY spend DESC, client_id
 """
 

@@ -65,3 +65,8 @@ def link_lab_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lab report with the line that billed it, which shows lab work that was never billed."""
     tables = open_tables(spark, data_dir)
     return clinical.link_lab_reports(tables.read(LAB_REPORTS), tables.read(INVOICE_LINES))
+
+
+def lab_turnaround(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
+    """How long each clinic waits for each kind of lab result."""
+    return clinical.lab_turnaround(read_table(spark, data_dir, LAB_REPORTS, days))

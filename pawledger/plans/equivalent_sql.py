@@ -15,18 +15,20 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 def equivalent_sql() -> dict[str, str]:
     """A self-contained statement for every plan that has one, by the plan's name."""
-    steps = {path.stem: path.read_text() for path in SQL_FOLDER.rglob("*.sql")}
-    return {path.stem: _with_steps(steps[path.stem], steps) for path in sorted(SQL_FOLDER.glob("*.sql"))}
+    return {path.stem: with_steps(path.read_text()) for path in sorted(SQL_FOLDER.glob("*.sql"))}
 
 
-def _with_steps(statement: str, steps: dict[str, str]) -> str:
+def with_steps(statement: str) -> str:
+    """The statement, preceded by the definitions of all the statements and steps that it uses."""
+    steps = {path.stem: path for path in SQL_FOLDER.rglob("*.sql")}
     used: dict[str, str] = {}
 
     def include(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if name in steps and name not in used:
-                include(steps[name])
-                used[name] = f"{name} AS (\n{steps[name]})"
+                step = steps[name].read_text()
+                include(step)
+                used[name] = f"{name} AS (\n{step})"
 
     include(statement)
     definitions = ",\n".join(used.values())

@@ -38,6 +38,11 @@ def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reorder_list(read_table(spark, data_dir, STOCK))
 
 
+def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shortfalls other clinics could fill, before anything is ordered."""
+    return inventory.stock_rebalancing(read_table(spark, data_dir, STOCK))
+
+
 def inventory_value_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book value of the stock per raw category."""
     return inventory.inventory_value_by_category(read_table(spark, data_dir, STOCK))

@@ -6,7 +6,7 @@ of ``data_dir``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pawledger.jobs import facts, stock
 from pawledger.jobs.bootstrap import bootstrap
 from pawledger.operators.frames import literal_rows, side_by_side, stack
 from pawledger.operators.inventory import STOCK_KEY
+from pawledger.operators.merge import INSERTED_BY
 from pawledger.operators.payments import payment_totals
 from pawledger.operators.revenue import revenue_total
 from pawledger.operators.tagging import tag_stock
@@ -38,13 +39,14 @@ _AMOUNTS = {INVOICES: "invoice_amount", INVOICE_ITEMS: "item_total", PAYMENTS: "
 _FLAGS = ("cancelled", "returned", "is_no_show")
 
 
-def facts_per_day(read: Callable[[Table], DataFrame], flag: str) -> DataFrame:
-    """Rows, rows with the boolean ``flag`` set, and amount per fact table and day, as ``read`` gives the tables."""
+def facts_per_day(tables: Mapping[Table, DataFrame], flag: str) -> DataFrame:
+    """Rows, rows whose boolean column ``flag`` is set, and amount per fact table and day."""
+    figures = F.count("*").alias("row_count"), F.count_if(flag).alias(flag)
     return stack(
-        read(table)
-        .groupBy(F.lit(table.name).alias("table_name"), day_of(table.dated_by).alias("day"))
-        .agg(F.count("*").alias("row_count"), F.count_if(flag).alias(flag), F.sum(_AMOUNTS[table]).alias("amount"))
-        for table in FACT_TABLES
+        rows.groupBy(F.lit(table.name).alias("table_name"), day_of(table.dated_by).alias("day")).agg(
+            *figures, F.sum(_AMOUNTS[table]).alias("amount")
+        )
+        for table, rows in tables.items()
     )
 
 
@@ -74,12 +76,9 @@ def load_date_range(
 ) -> DataFrame:
     """Load the pages requested for a range, and give each table's rows, new rows and amount per day."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    before = {table: warehouse.read(table).select(*table.key, F.lit(True).alias("known")) for table in FACT_TABLES}
     facts.load_range(warehouse, days)
-
-    def marked(table: Table) -> DataFrame:
-        return warehouse.read(table).join(before[table], list(table.key), "left").withColumn("inserted", F.isnull("known"))
-
+    inserted = F.col(INSERTED_BY) == warehouse.version
+    marked = {table: warehouse.read_partitions(table, None).withColumn("inserted", inserted) for table in FACT_TABLES}
     return facts_per_day(marked, "inserted")
 
 
@@ -88,18 +87,19 @@ def nightly_catch_up(
 ) -> DataFrame:
     """Load everything since the latest stored invoice day, replace the stock, and compare before and after."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    before = [warehouse.read(table).select(F.lit(table.name).alias("table_name")) for table in _AMOUNTS]
+    before = {table: warehouse.read(table).select(F.lit(True).alias("earlier")) for table in _AMOUNTS}
     load, _ = facts.catch_up(warehouse, today)
-    after = [
-        warehouse.read(table).select(F.lit(table.name).alias("table_name"), F.col(amount).alias("amount"), F.lit(1).alias("after"))
+    next_checkpoint = facts.resume_day(warehouse, today)
+    return stack(
+        stack([before[table], warehouse.read(table).select(amount)]).agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(load.days.first).alias("checkpoint"),
+            F.lit(next_checkpoint).alias("next_checkpoint"),
+            F.count("earlier").alias("rows_before"),
+            F.count_if(F.isnull("earlier")).alias("rows_after"),
+            total(amount).cast(QUANTITY_TOTAL).alias("total_after"),
+        )
         for table, amount in _AMOUNTS.items()
-    ]
-    return stack(before + after).groupBy("table_name").agg(
-        F.lit(load.days.first).alias("checkpoint"),
-        F.lit(facts.resume_day(warehouse, today)).alias("next_checkpoint"),
-        F.count_if(F.isnull("after")).alias("rows_before"),
-        F.count("after").alias("rows_after"),
-        total("amount").cast(QUANTITY_TOTAL).alias("total_after"),
     )
 
 

@@ -38,3 +38,9 @@ def receivables_ageing(spark: SparkSession, data_dir: str, as_of: date = BOOKS_C
     """What each client owes and for how long, in bands of 30 days."""
     tables = open_tables(spark, data_dir)
     return payments.receivables_ageing(tables.read(INVOICES), tables.read(PAYMENTS), as_of)
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that seem to have been paid twice, for the accounts team to check and refund."""
+    tables = open_tables(spark, data_dir)
+    return payments.duplicate_payments(tables.read(INVOICES), tables.read(PAYMENTS))

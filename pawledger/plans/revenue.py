@@ -80,6 +80,11 @@ def pharmacy_service_split(spark: SparkSession, data_dir: str, days: DayRange =
     return revenue.pharmacy_service_split(read_table(spark, data_dir, INVOICE_ITEMS, days))
 
 
+def period_summary(spark: SparkSession, data_dir: str, days: DayRange = FINANCIAL_YEAR) -> DataFrame:
+    """Totals and revenue by category and species for any one range, as rows of metric, label and value."""
+    return summarise_periods(open_tables(spark, data_dir), {str(days): days}).drop("period")
+
+
 def period_comparison(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
     """Totals, categories and species for the last 7 and 30 days and for the 7 and 30 before them."""
     return summarise_periods(open_tables(spark, data_dir), periods.rolling_periods(as_of))

@@ -53,3 +53,8 @@ def medicine_sales(spark: SparkSession, data_dir: str, days: DayRange | None = N
 def top_products(spark: SparkSession, data_dir: str, days: DayRange | None = None, limit: int = 20) -> DataFrame:
     """The products and services that earned most."""
     return sales.top_products(read_table(spark, data_dir, INVOICE_LINES, days), limit)
+
+
+def product_margins(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
+    """What each product leaves after tax, discounts and its purchase cost."""
+    return sales.product_margins(read_table(spark, data_dir, INVOICE_LINES, days))

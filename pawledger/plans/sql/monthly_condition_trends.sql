@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT date_trunc('month', check_out_time) AS start, condition_group, count(*) AS visits FROM ailment_visits GROUP BY ALL
+    SELECT date_trunc('month', check_out_time) AS start, condition_group, count(*) AS visits
+    FROM ailment_visits WHERE check_out_time IS NOT NULL GROUP BY ALL
 )
 SELECT strftime(now.start, '%Y-%m') AS month, now.condition_group, now.visits,
     0.1 * CAST(round(1000 * now.visits / sum(now.visits) OVER (PARTITION BY now.start)) AS BIGINT) AS share_pct,

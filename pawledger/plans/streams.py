@@ -7,8 +7,9 @@ the streams of :mod:`pawledger.streaming` on a lasting warehouse, as ``pawledger
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pawledger.functions.tags import is_pharmacy_item
+from pawledger.operators.tagging import tag_category
 from pawledger.plans.loads import facts_per_day
 from pawledger.schemas import APPOINTMENTS, FEED_PAGES, INVOICE_ITEMS, INVOICES, PAYMENTS, PUSH_REPLIES, PUSH_REQUESTS
 from pawledger.sources.tables import ExportFolder
@@ -27,8 +28,12 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str, batches: int = 3)
     """
     warehouse = open_warehouse(spark, data_dir, None)
     start_warehouse_load(warehouse, replay(ExportFolder(spark, data_dir), FEED_PAGES, batches)).awaitTermination()
-    flags = {INVOICES: F.col("cancelled"), INVOICE_ITEMS: F.col("std_category") == "Prescription", PAYMENTS: F.col("returned")}
-    return facts_per_day(lambda table: warehouse.read(table).withColumn("flagged", flags[table]), "flagged")
+    flagged = {
+        INVOICES: warehouse.read(INVOICES).withColumnRenamed("cancelled", "flagged"),
+        INVOICE_ITEMS: tag_category(warehouse.read(INVOICE_ITEMS)).withColumn("flagged", is_pharmacy_item()),
+        PAYMENTS: warehouse.read(PAYMENTS).withColumnRenamed("returned", "flagged"),
+    }
+    return facts_per_day(flagged, "flagged")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

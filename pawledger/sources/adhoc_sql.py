@@ -11,7 +11,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawledger.schemas import EXPORTED_TABLES, LOAD_LOG
 from pawledger.session import concurrently, cut_lineage
 from pawledger.sources.tables import Tables
 
@@ -37,8 +36,8 @@ def run_sql(tables: Tables, statement: str, parameters: Mapping[str, object] | N
     started = time.perf_counter()
     statement = statement.strip().rstrip(";")
     inspects = re.match(r"(show|describe|explain)\b", statement, re.IGNORECASE)
-    for table in (*EXPORTED_TABLES, LOAD_LOG):
-        if (inspects or table.name in statement.lower()) and tables.has(table):
+    for table in tables.available():
+        if inspects or table.name in statement.lower():
             tables.read(table).createOrReplaceTempView(table.name)
     try:
         # Only a query may stand in parentheses, so Spark's parser refuses anything that would write.

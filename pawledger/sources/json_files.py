@@ -16,6 +16,11 @@ from pawledger.sources.files import Files
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
+def as_json_text(rows: DataFrame) -> DataFrame:
+    """Each row as one JSON object, nulls included."""
+    return rows.select(F.to_json(F.struct("*"), _KEEP_NULLS))
+
+
 def export_json(rows: DataFrame, folder: str) -> str:
     """Write one object per line, with decimals as numbers and times as text, and return where.
 
@@ -47,8 +52,7 @@ def write_document(
     The parts must be summaries or top lists, as a document is assembled in one place. They are
     computed side by side. The result reads the parts back from the file, as one row.
     """
-    as_text = [part.select(F.to_json(F.struct("*"), _KEEP_NULLS)) for part in parts.values()]
-    computed = concurrently(spark, (part.collect for part in as_text))
+    computed = concurrently(spark, (as_json_text(part).collect for part in parts.values()))
     members = [f"{json.dumps(name)}:{json.dumps(value, default=str)}" for name, value in heading.items()]
     members += [f"{json.dumps(name)}:[{','.join(row[0] for row in rows)}]" for name, rows in zip(parts, computed)]
     Files(spark, path).create_text(path, "{" + ",".join(members) + "}\n")

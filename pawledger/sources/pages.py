@@ -15,13 +15,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.json_nodes import elements, null_empty_properties, parse_document, property_values
+from pawledger.functions.json_nodes import (
+    element_texts,
+    elements,
+    null_empty_properties,
+    parse_document,
+    property_values,
+)
 
 STAFF_AVAILABILITY = "staffavailability"
 ACCOUNT_SUMMARY = "clientaccsummary"
 
 _ATTRIBUTES = "@attributes"
-_SECTION_TYPE = "map<string,variant>"
 
 
 def feed_order(*positions: str) -> Column:
@@ -58,28 +63,34 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores, "page_id")
 
 
-def open_envelopes(pages: DataFrame) -> DataFrame:
-    """Add to each page whether it is ``readable``, its declared totals and its node of ``records``.
+def open_envelopes(pages: DataFrame, node_type: str = "string") -> DataFrame:
+    """Add to each page whether it is ``readable``, its declared totals, and its ``records`` as a string or variant.
 
     The section is the first top-level value that declares ``total_pages``, and the records are under
-    its first other key. Maps keep the order of the document, which variants do not.
+    its first other key. Both levels are read as maps, which keep the order of the document.
     """
+    section_type = f"map<string,{node_type}>"
+
+    def attribute(section: Column, name: str, as_type: str) -> Column:
+        attributes = section[_ATTRIBUTES] if node_type == "variant" else F.try_parse_json(section[_ATTRIBUTES])
+        return F.try_variant_get(attributes, f"$.{name}", as_type)
+
     # Most bodies hold only objects and take one parse. A top-level scalar, such as a notice, takes two.
-    only_objects = F.map_values(parse_document("body", f"map<string,{_SECTION_TYPE}>"))
+    only_objects = F.map_values(parse_document("body", f"map<string,{section_type}>"))
     any_values = F.map_values(parse_document("body", "map<string,string>"))
-    candidates = F.coalesce(only_objects, F.transform(any_values, lambda text: F.from_json(text, _SECTION_TYPE)))
-    sections = F.filter(candidates, lambda value: _attribute(value, "total_pages", "variant").isNotNull())
+    candidates = F.coalesce(only_objects, F.transform(any_values, lambda text: F.from_json(text, section_type)))
+    sections = F.filter(candidates, lambda value: attribute(value, "total_pages", "variant").isNotNull())
 
     # Exploding the one section keeps Spark from repeating the parse in every expression that uses it.
     opened = spread(pages).withColumn("section", F.explode_outer(F.slice(sections, 1, 1)))
     section = F.col("section")
     return opened.select(
-        *pages.columns,
+        "*",
         section.isNotNull().alias("readable"),
-        _declared(section, "total_pages").alias("declared_pages"),
-        _declared(section, "total_records").alias("declared_records"),
+        attribute(section, "total_pages", "string").try_cast("bigint").alias("declared_pages"),
+        attribute(section, "total_records", "string").try_cast("bigint").alias("declared_records"),
         F.try_element_at(section, F.get(F.array_remove(F.map_keys(section), _ATTRIBUTES), 0)).alias("records"),
-    )
+    ).drop("section")
 
 
 def unnest(rows: DataFrame, node: str, element_type: str, name: str, keep_empty: bool = False) -> DataFrame:
@@ -95,7 +106,7 @@ def unnest(rows: DataFrame, node: str, element_type: str, name: str, keep_empty:
 
 def page_records(pages: DataFrame, record_type: str, keep_empty: bool = False) -> DataFrame:
     """One row per ``record`` of each page, read as ``record_type``, beside the page's own columns."""
-    return unnest(open_envelopes(pages), "records", record_type, "record", keep_empty)
+    return unnest(open_envelopes(pages, "variant"), "records", record_type, "record", keep_empty)
 
 
 def record_text() -> Column:
@@ -106,12 +117,12 @@ def record_text() -> Column:
 
 def records_as_json(pages: DataFrame) -> DataFrame:
     """The records of any paged feed as cleaned JSON text, with every field kept, known or not."""
-    cleaned = page_records(paged(pages), "variant").select(
-        "page_id",
-        F.col("record_pos").alias("position"),
-        "entity",
-        null_empty_properties(F.to_json("record")).alias("record"),
-    )
+    records = open_envelopes(paged(pages)).select("page_id", "entity", F.posexplode(element_texts("records")))
+
+    # A stray element that is no object comes as a bare value, which has to be made JSON again.
+    text = F.coalesce("col", F.lit("null"))
+    record = F.when(text.startswith("{"), text).otherwise(F.to_json(F.coalesce(F.try_parse_json(text), text.cast("variant"))))
+    cleaned = records.withColumns({"position": F.col("pos") + 1, "record": null_empty_properties(record)})
     return cleaned.withColumn("values", property_values("record")).select(
         "page_id",
         "position",
@@ -120,12 +131,3 @@ def records_as_json(pages: DataFrame) -> DataFrame:
         F.zeroifnull(F.array_size(F.array_compact("values"))).alias("filled_fields"),
         "record",
     )
-
-
-def _attribute(section: Column, name: str, as_type: str) -> Column:
-    return F.try_variant_get(section[_ATTRIBUTES], f"$.{name}", as_type)
-
-
-def _declared(section: Column, name: str) -> Column:
-    """A total from the envelope, given as text or number; null unless it is a whole number."""
-    return _attribute(section, name, "string").try_cast("bigint")

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.days import DayRange
-from pawledger.schemas import Table
+from pawledger.schemas import EXPORTED_TABLES, Table
 from pawledger.sources.files import Files
 
 
@@ -26,6 +26,10 @@ class Tables(ABC):
         stored = set(self._stored_columns(table)) if self.has(table) else set()
         return [column for column in table.columns if column not in stored]
 
+    def available(self) -> list[Table]:
+        """The tables that can be read here."""
+        return [table for table in EXPORTED_TABLES if self.has(table)]
+
     @abstractmethod
     def has(self, table: Table) -> bool:
         """Whether the table exists here."""

@@ -34,7 +34,9 @@ from pawledger.sources.tables import ExportFolder, Tables
 # How much of an ISO date names a partition.
 GRAINS = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
 
-NUMBERS_PER_PARTITION = 10_000_000
+# Blocks of ascending numbers take turns among a fixed number of partitions, so recent rows share one or two.
+NUMBERS_PER_BLOCK = 10_000_000
+NUMBERED_PARTITIONS = 256
 
 _PARTITION_COLUMN = "part"
 
@@ -90,6 +92,14 @@ class Warehouse(Tables):
     def has(self, table: Table) -> bool:
         return self.holds(table) or (self.source is not None and self.source.has(table))
 
+    def available(self) -> list[Table]:
+        """Also the tables that only jobs and streams write, such as the load log."""
+        written = {
+            name: Table(name, StructType.fromJson(entry["schema"]).simpleString())
+            for name, entry in self._state["tables"].items()
+        }
+        return list((written | {table.name: table for table in super().available()}).values())
+
     def last_batch(self, stream: str) -> int:
         """The last batch of a stream whose effects are published; -1 before the first."""
         return self._state["batches"].get(stream, -1)
@@ -102,7 +112,7 @@ class Warehouse(Tables):
             name = F.substring(day_of(table.dated_by).cast("string"), 1, GRAINS[self._state["grain"]])
             return F.coalesce(name, F.lit("undated"))
         if table.numbered_by:
-            return F.floor(F.col(table.numbered_by) / NUMBERS_PER_PARTITION).cast("string")
+            return F.pmod(F.floor(F.col(table.numbered_by) / NUMBERS_PER_BLOCK), NUMBERED_PARTITIONS).cast("string")
         return F.lit("all")
 
     def partitions_holding(self, table: Table, rows: DataFrame) -> Partitions:

@@ -18,7 +18,9 @@ from pawledger.sources.warehouse import Staged, Warehouse
 def landing_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(table.schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*table.columns)
 
 
 def replay(export: ExportFolder, table: Table, batches: int = 3) -> DataFrame:
@@ -29,9 +31,8 @@ def replay(export: ExportFolder, table: Table, batches: int = 3) -> DataFrame:
     rows, folder = export.read(table), export.path(table)
     files = len(rows.inputFiles())
     if files < batches:
-        pieces = scratch_path(export.spark, table.name)
-        rows.withColumn("piece", F.pmod(F.hash(rows.columns[0]), batches)).write.partitionBy("piece").parquet(pieces)
-        folder = f"{pieces}/piece=*"
+        folder = scratch_path(export.spark, table.name)
+        rows.withColumn("piece", F.pmod(F.hash(*rows.columns[:2]), batches)).write.partitionBy("piece").parquet(folder)
         files = len(export.spark.read.schema(table.schema).parquet(folder).inputFiles())
     return landing_stream(export.spark, table, folder, math.ceil(files / batches))
 
