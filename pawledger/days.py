@@ -60,4 +60,4 @@ class DayRange:
 
     def covers(self, column: str) -> Column:
         """Whether a date or time falls on one of the days. Spark pushes this test down to Parquet."""
-        return F.col(column).cast("date").between(self.first, self.last)
+        return F.expr(f"date({column}) >= DATE '{self.first}' AND date({column}) <= DATE '{self.last}'")

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.text import equals_any
 
-# How the practice system spells "no value", besides null.
-ABSENT_VALUES = ("", "{}")
-
 # An exponent of 1000 or more gives 0 or overflows either way, and casting it would take very long.
 _LEADING_NUMBER = r"^\s*+([+-]?(?>\d+\.?\d*|\.\d+)(?![eE][+-]?0*[1-9]\d{3})(?:[eE][+-]?\d+)?)"
 
@@ -17,9 +14,9 @@ _MONTH_DAY_YEAR_TIME = r"^\s*(\d\d?)/(\d\d?)/(?!0000)(\d{4})((?: \d\d?:\d\d(?::\
 
 
 def first_present(*paths: str) -> Column:
-    """The first of the fields that has a value, or null. Zero is a value."""
-    fields = map(F.col, paths)
-    return F.coalesce(*(F.when(~field.isin(*ABSENT_VALUES), field) for field in fields))
+    """The first of the fields that has a value, or null. Empty text and ``{}`` are no values, but zero is."""
+    cases = (f"WHEN {path} NOT IN ('', '{{}}') THEN {path}" for path in paths)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def text_or_empty(*paths: str) -> Column:

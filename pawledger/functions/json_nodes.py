@@ -1,10 +1,8 @@
 """JSON as the practice system writes it.
 
 Its responses are converted from XML. A repeatable element therefore arrives as one object or as an
-array of them, and an empty element arrives as ``{}``.
-
-A node whose fields are wanted is held as a variant, which takes either shape without another parse.
-A node that is passed on as JSON stays compact text, as printing a variant is slow.
+array of them, and an empty element arrives as ``{}``. Declaring such a *node* as an array would turn
+every lone object into null. It is read as compact text instead and opened with :func:`elements`.
 """
 
 from __future__ import annotations
@@ -14,9 +12,6 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Values cast to this type are counted but not copied: nearly all of them become null at once.
-_UNREAD = "array<boolean>"
-
 # Runs from the previous match to the next ":{}", stepping over whole strings on its way.
 _UP_TO_EMPTY_PROPERTY = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\{\}))*+):\{\}'
 
@@ -30,25 +25,28 @@ def parse_document(text: str, schema: str) -> Column:
     return F.get(F.flatten(F.filter(F.array(wrapped), lambda values: F.size(values) == 2)), 0)
 
 
-def elements(node: Column | str, element_type: str) -> Column:
-    """A repeatable variant node as an array; null if it is absent. An element of another shape is null in it."""
-    is_filled_object = F.size(F.try_variant_get(node, "$", f"map<string,{_UNREAD}>")) > 0
-    lone = F.when(is_filled_object, F.array(F.try_variant_get(node, "$", element_type)))
-    return F.coalesce(F.try_variant_get(node, "$", f"array<{element_type}>"), lone)
+def is_filled_object(node: str) -> Column:
+    return F.col(node).startswith('{"')
 
 
-def is_filled_object_text(node: str) -> Column:
-    return F.col(node).startswith('{"')
+def element_count(node: str) -> Column:
+    return F.when(is_filled_object(node), 1).otherwise(F.zeroifnull(F.json_array_length(node)))
 
 
 def element_texts(node: str) -> Column:
-    """A repeatable text node as an array of texts; null if it is absent."""
-    return F.when(is_filled_object_text(node), F.array(node)).otherwise(F.from_json(node, "array<string>"))
+    """A node as an array of texts; null if it is absent."""
+    return F.when(is_filled_object(node), F.array(node)).otherwise(F.from_json(node, "array<string>"))
 
 
-def element_count(node: str) -> Column:
-    """How many elements a repeatable text node has."""
-    return F.when(is_filled_object_text(node), 1).otherwise(F.zeroifnull(F.json_array_length(node)))
+def elements(node: str, struct_type: str) -> Column:
+    """A node as an array of structs; null if it is absent. An element that is no object has null fields.
+
+    At the top level an array type accepts a lone object too. A stray element fails that parse, and
+    only then are the elements parsed one by one.
+    """
+    at_once = F.from_json(F.when(F.col(node) != "{}", F.col(node)), f"array<{struct_type}>")
+    one_by_one = F.transform(F.from_json(node, "array<string>"), lambda text: F.from_json(text, struct_type))
+    return F.coalesce(at_once, one_by_one)
 
 
 def null_empty_properties(compact_json: Column | str) -> Column:

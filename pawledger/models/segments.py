@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.times import day_of
@@ -20,6 +22,13 @@ MEASURES = ("recency_days", "invoices", "spend")
 Point = Sequence[float]
 
 
+class _Group(NamedTuple):
+    mean_spend: Decimal
+    centre: Point
+    clients: int
+    mean_point: Point
+
+
 def client_activity(invoices: DataFrame, as_of: date) -> DataFrame:
     """Each client's :data:`MEASURES` on ``as_of``."""
     return (
@@ -42,20 +51,20 @@ def segment_clients(activity: DataFrame, segments: int = 5, seed: int = 1) -> tu
     """
     clients = cut_lineage(activity)
     located = clients.withColumn("point", _standard_point(clients))
-    centres: list[Point] = []
-    if not clients.isEmpty():
+    centres = [row.point for row in located.select("point").distinct().limit(segments + 1).collect()]
+    if len(centres) > segments:
         points = located.select(array_to_vector(F.col("point")).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
 
-    groups = sorted(_fill_groups(located, centres, segments), key=lambda group: (group.mean_spend, group.centre))
+    groups = sorted(_fill_groups(located, centres, segments))
     profiles = literal_rows(
         clients.sparkSession,
         "segment int, clients bigint, mean_spend double, mean_point array<double>",
         [(number, group.clients, float(group.mean_spend), group.mean_point) for number, group in enumerate(groups, 1)],
     )
-    segment = _nearest([group.centre for group in groups])["number"] if groups else F.lit(None).cast("int")
-    return located.select(*clients.columns, segment.alias("segment")), profiles
+    index = _nearest([group.centre for group in groups])["index"] if groups else F.lit(0)
+    return located.select(*clients.columns, (index + 1).alias("segment")), profiles
 
 
 def _standard_point(clients: DataFrame) -> Column:
@@ -67,34 +76,30 @@ def _standard_point(clients: DataFrame) -> Column:
 
 
 def _nearest(centres: Sequence[Point]) -> Column:
-    """The squared ``distance`` from ``point`` to the nearest centre, that ``centre`` and its ``number``."""
-    point = F.col("point")
-    candidates = (
-        F.struct(
-            sum((point[axis] - value) ** 2 for axis, value in enumerate(centre)).alias("distance"),
-            F.lit(list(centre)).alias("centre"),
-            F.lit(number).alias("number"),
-        )
-        for number, centre in enumerate(centres, 1)
+    """The squared ``distance`` from ``point`` to the nearest centre, and that centre's ``index``."""
+    distances = (
+        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre)) for centre in centres
     )
-    return F.array_min(F.array(*candidates))
+    candidates = (f"struct({distance} AS distance, {index} AS index)" for index, distance in enumerate(distances))
+    return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
-def _fill_groups(located: DataFrame, centres: list[Point], wanted: int) -> list[Row]:
-    """One summary per non-empty group. K-means can leave too few; the most remote point then founds another."""
+def _fill_groups(located: DataFrame, centres: list[Point], wanted: int) -> list[_Group]:
+    """The non-empty groups around the centres. K-means can leave too few; the most remote point then founds another."""
     while centres:
-        groups = (
+        rows = (
             located.withColumn("nearest", _nearest(centres))
-            .groupBy("nearest.centre")
+            .groupBy("nearest.index")
             .agg(
-                F.count("*").alias("clients"),
                 F.avg("spend").alias("mean_spend"),
+                F.count("*").alias("clients"),
                 F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(MEASURES)))).alias("mean_point"),
                 F.max(F.struct("nearest.distance", "point")).alias("most_remote"),
             )
             .collect()
         )
-        distance, point = max(group.most_remote for group in groups)
+        groups = [_Group(row.mean_spend, centres[row["index"]], row.clients, row.mean_point) for row in rows]
+        distance, point = max(row.most_remote for row in rows)
         if len(groups) == wanted or distance == 0:
             return groups
         centres = [*(group.centre for group in groups), point]

@@ -13,7 +13,7 @@ from pawledger.days import DayRange
 from pawledger.functions.amounts import total
 from pawledger.functions.json_nodes import (
     element_count,
-    is_filled_object_text,
+    is_filled_object,
     null_empty_properties,
     parse_document,
     property_values,
@@ -73,7 +73,7 @@ def staff_availability(pages: DataFrame) -> DataFrame:
 def account_summaries(pages: DataFrame) -> DataFrame:
     """Each client's latest account summary as cleaned JSON text. A later failed response does not displace it."""
     responses = _with_node(non_blank(pages_of(pages, ACCOUNT_SUMMARY), "client_id"), "ClientAccountSummary")
-    summary = F.when(is_filled_object_text("node"), F.struct(feed_order().alias("version"), "node"))
+    summary = F.when(is_filled_object("node"), F.struct(feed_order().alias("version"), "node"))
     return (
         responses.groupBy("client_id")
         .agg(F.count("*").alias("responses"), F.max(summary).alias("latest"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,10 @@ FIRST_VERSION = "_first_version"
 LAST_VERSION = "_last_version"
 INSERTED_BY = "_inserted_by"
 
+# A version fed again wins the tie with itself, so a reload restores a row that was changed by hand.
+_FED_IS_FIRST = f"_stored IS NULL OR fed.{FIRST_VERSION} < old.{FIRST_VERSION}"
+_FED_IS_LAST = f"coalesce(fed.{LAST_VERSION} >= old.{LAST_VERSION}, fed.{LAST_VERSION} IS NOT NULL)"
+
 
 def collapse_versions(versions: DataFrame, key: Sequence[str], keep_first: Sequence[str] = ()) -> DataFrame:
     """One row per key: ``keep_first`` from its first version and all else from its last, nulls included."""
@@ -45,21 +49,14 @@ def upsert(
     types = {field.name: field.dataType for field in stored.schema if field.name not in bookkeeping}
     fed = collapse_versions(_with_null_columns(versions, types).select(*types, "version"), key, keep_first)
     old = _with_null_columns(stored, bookkeeping).withColumn("_stored", F.lit(True))
-    both = old.alias("old").join(fed.alias("new"), list(key), "full")
-
-    old_first, new_first = F.col(f"old.{FIRST_VERSION}"), F.col(f"new.{FIRST_VERSION}")
-    old_last, new_last = F.col(f"old.{LAST_VERSION}"), F.col(f"new.{LAST_VERSION}")
-    is_new = F.isnull("_stored")
-    fed_is_first = is_new | (new_first < old_first)
-    fed_is_last = new_last.isNotNull() & (old_last.isNull() | (new_last >= old_last))
+    both = old.alias("old").join(fed.alias("fed"), list(key), "full")
 
-    def merged(column: str) -> Column:
-        use_fed = fed_is_first if column in (*keep_first, FIRST_VERSION) else fed_is_last
-        return F.when(use_fed, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
+    def merged(column: str) -> str:
+        use_fed = _FED_IS_FIRST if column in (*keep_first, FIRST_VERSION) else _FED_IS_LAST
+        return column if column in key else f"if({use_fed}, fed.{column}, old.{column}) AS {column}"
 
-    return both.select(
-        *(column if column in key else merged(column) for column in (*types, FIRST_VERSION, LAST_VERSION)),
-        F.when(is_new, load_no).otherwise(F.col(INSERTED_BY)).alias(INSERTED_BY),
+    return both.selectExpr(
+        *map(merged, (*types, FIRST_VERSION, LAST_VERSION)), f"if(_stored, {INSERTED_BY}, {load_no}) AS {INSERTED_BY}"
     )
 
 

@@ -32,10 +32,10 @@ _CATEGORIES = """PlanCategory struct<PlanCategoryName string>,
 
 INVOICE_RECORD = f"""struct<
     InvoiceDetails struct<InvoiceId string, InvoiceDate string, InvoiceAmount string, Cancelled string>,
-    {_CLIENT}, Patients struct<Patient variant>>"""
+    {_CLIENT}, Patients struct<Patient string>>"""
 
 INVOICE_PATIENT = """struct<
-    PatientId string, PatientSpecies string, Species struct<SpeciesName string>, Items struct<Item variant>>"""
+    PatientId string, PatientSpecies string, Species struct<SpeciesName string>, Items struct<Item string>>"""
 
 INVOICE_ITEM = f"""struct<
     SalesID string, ItemID string, Total string, ItemAmount string, PlanItem struct<{_CATEGORIES}>>"""

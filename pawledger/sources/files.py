@@ -20,6 +20,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
+
     def children(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if there is no such folder."""
         if not self.exists(folder):

@@ -27,6 +27,7 @@ STAFF_AVAILABILITY = "staffavailability"
 ACCOUNT_SUMMARY = "clientaccsummary"
 
 _ATTRIBUTES = "@attributes"
+_OBJECT = "map<string,string>"
 
 
 def feed_order(*positions: str) -> Column:
@@ -63,23 +64,17 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores, "page_id")
 
 
-def open_envelopes(pages: DataFrame, node_type: str = "string") -> DataFrame:
-    """Add to each page whether it is ``readable``, its declared totals, and its ``records`` as a string or variant.
+def open_envelopes(pages: DataFrame) -> DataFrame:
+    """Add to each page whether it is ``readable``, its declared totals and its node of ``records``.
 
     The section is the first top-level value that declares ``total_pages``, and the records are under
     its first other key. Both levels are read as maps, which keep the order of the document.
     """
-    section_type = f"map<string,{node_type}>"
-
-    def attribute(section: Column, name: str, as_type: str) -> Column:
-        attributes = section[_ATTRIBUTES] if node_type == "variant" else F.try_parse_json(section[_ATTRIBUTES])
-        return F.try_variant_get(attributes, f"$.{name}", as_type)
-
     # Most bodies hold only objects and take one parse. A top-level scalar, such as a notice, takes two.
-    only_objects = F.map_values(parse_document("body", f"map<string,{section_type}>"))
-    any_values = F.map_values(parse_document("body", "map<string,string>"))
-    candidates = F.coalesce(only_objects, F.transform(any_values, lambda text: F.from_json(text, section_type)))
-    sections = F.filter(candidates, lambda value: attribute(value, "total_pages", "variant").isNotNull())
+    only_objects = F.map_values(parse_document("body", f"map<string,{_OBJECT}>"))
+    any_values = F.map_values(parse_document("body", _OBJECT))
+    candidates = F.coalesce(only_objects, F.transform(any_values, lambda text: F.from_json(text, _OBJECT)))
+    sections = F.filter(candidates, lambda value: _attribute(value, "total_pages").isNotNull())
 
     # Exploding the one section keeps Spark from repeating the parse in every expression that uses it.
     opened = spread(pages).withColumn("section", F.explode_outer(F.slice(sections, 1, 1)))
@@ -87,10 +82,10 @@ def open_envelopes(pages: DataFrame, node_type: str = "string") -> DataFrame:
     return opened.select(
         "*",
         section.isNotNull().alias("readable"),
-        attribute(section, "total_pages", "string").try_cast("bigint").alias("declared_pages"),
-        attribute(section, "total_records", "string").try_cast("bigint").alias("declared_records"),
+        _attribute(section, "total_pages").try_cast("bigint").alias("declared_pages"),
+        _attribute(section, "total_records").try_cast("bigint").alias("declared_records"),
         F.try_element_at(section, F.get(F.array_remove(F.map_keys(section), _ATTRIBUTES), 0)).alias("records"),
-    ).drop("section")
+    )
 
 
 def unnest(rows: DataFrame, node: str, element_type: str, name: str, keep_empty: bool = False) -> DataFrame:
@@ -106,13 +101,12 @@ def unnest(rows: DataFrame, node: str, element_type: str, name: str, keep_empty:
 
 def page_records(pages: DataFrame, record_type: str, keep_empty: bool = False) -> DataFrame:
     """One row per ``record`` of each page, read as ``record_type``, beside the page's own columns."""
-    return unnest(open_envelopes(pages, "variant"), "records", record_type, "record", keep_empty)
+    return unnest(open_envelopes(pages), "records", record_type, "record", keep_empty)
 
 
 def record_text() -> Column:
     """For a row of :func:`page_records`, its whole record as JSON text."""
-    in_array = F.try_variant_get("records", F.format_string("$[%d]", F.col("record_pos") - 1), "variant")
-    return F.to_json(F.coalesce(in_array, "records"))
+    return F.try_element_at(element_texts("records"), "record_pos")
 
 
 def records_as_json(pages: DataFrame) -> DataFrame:
@@ -131,3 +125,7 @@ def records_as_json(pages: DataFrame) -> DataFrame:
         F.zeroifnull(F.array_size(F.array_compact("values"))).alias("filled_fields"),
         "record",
     )
+
+
+def _attribute(section: Column, name: str) -> Column:
+    return F.get_json_object(section[_ATTRIBUTES], f"$.{name}")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pawledger.schemas import Table
 from pawledger.session import scratch_path
+from pawledger.sources.files import Files
 from pawledger.sources.tables import ExportFolder
 from pawledger.sources.warehouse import Staged, Warehouse
 
@@ -20,6 +21,9 @@ def landing_stream(spark: SparkSession, table: Table, folder: str, files_per_bat
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if Files(spark, folder).is_file(folder):
+        # A file stream refuses the path of a single file, but not a pattern that matches only it.
+        folder = f"{folder[:-1]}[{folder[-1]}]"
     return reader.parquet(folder).select(*table.columns)
 
 

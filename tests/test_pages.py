@@ -87,8 +87,7 @@ def test_a_body_must_be_exactly_one_json_document(spark):
                f"[{sound}]", sound.replace('"1"}]', "NaN}]"), "null"]
     bodies = [f" \n{sound}\n", *corrupt]
     pages = frame(spark, FEED_PAGES, [page(number, "staff", None, body=body) for number, body in enumerate(bodies)])
-    for node_type in ("string", "variant"):
-        assert tuples(open_envelopes(pages, node_type).filter("readable"), "page_id") == [(0,)]
+    assert tuples(open_envelopes(pages).filter("readable"), "page_id") == [(0,)]
 
 
 def test_stray_elements_keep_their_place_and_spare_their_neighbours(spark):
