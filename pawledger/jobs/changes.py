@@ -34,7 +34,9 @@ def apply_change(
         return insert_rows(warehouse, table, models.withColumns(_typed(models, values)))
     if operation not in OPERATIONS or where is None:
         raise ValueError(f"Cannot {operation}: give update or delete with a condition, or insert")
-    return update_rows(warehouse, table, where, values) if operation == "update" else delete_rows(warehouse, table, where)
+    if operation == "update":
+        return update_rows(warehouse, table, where, values)
+    return delete_rows(warehouse, table, where)
 
 
 def update_rows(warehouse: Warehouse, table: Table, where: Column, values: Values) -> int:

@@ -82,7 +82,8 @@ def stage_facts(
             PAYMENTS: feeds.sound(payments),
         }
         merges = [
-            partial(stage_upsert, warehouse, table, fed, KEPT_FROM_FIRST_VERSION[table]) for table, fed in versions.items()
+            partial(stage_upsert, warehouse, table, fed, KEPT_FROM_FIRST_VERSION[table])
+            for table, fed in versions.items()
         ]
         return [*concurrently(warehouse.spark, merges), stage_log(warehouse, entries)], entries
 

@@ -25,14 +25,14 @@ OWN_PATTERN_SHARE = 0.25
 
 
 def forecast_revenue(lines: DataFrame, last_known: date, horizon_days: int = 28) -> DataFrame:
-    """Per clinic and day after ``last_known``: the ``actual`` revenue, a same-weekday ``baseline`` and the ``forecast``.
+    """Per clinic and day ahead: the ``actual`` revenue, a same-weekday ``baseline`` and the ``forecast``.
 
     Lines dated after ``last_known`` supply ``actual`` and nothing else.
     """
     clinics = cut_lineage(_clinic_histories(lines, last_known, horizon_days))
     chain_week = clinics.agg(F.array(*(F.sum(F.col("weighted")[weekday]) for weekday in range(7)))).scalar()
 
-    ahead = F.explode(F.sequence(F.lit(last_known + timedelta(days=1)), F.lit(last_known + timedelta(days=horizon_days))))
+    ahead = F.explode(F.lit([last_known + timedelta(days=offset) for offset in range(1, horizon_days + 1)]))
     weekday = F.weekday("day")
     weekday_share = F.coalesce(F.try_divide(F.col("chain_week")[weekday], _week_total("chain_week")), F.lit(1 / 7))
     pooled = _week_total("weighted") / F.col("weight") * weekday_share

@@ -41,7 +41,8 @@ def train_no_show_model(appointments: DataFrame, model_dir: str) -> None:
     )
 
     factor = (F.count_if("no_show") + CLIENT_PRIOR) / (F.sum("slot_risk") + CLIENT_PRIOR)
-    clients = _with_slot_risk(non_blank(bookings, "client_id"), regression).groupBy("client_id").agg(factor.alias("factor"))
+    history = _with_slot_risk(non_blank(bookings, "client_id"), regression)
+    clients = history.groupBy("client_id").agg(factor.alias("factor"))
     saves = [lambda: regression.save(f"{model_dir}/slots"), lambda: clients.write.parquet(f"{model_dir}/clients")]
     concurrently(spark, saves)
 
@@ -80,7 +81,9 @@ def _bookings(appointments: DataFrame) -> DataFrame:
 
 def _with_features(slots: DataFrame) -> DataFrame:
     """Hashing needs no fitted vocabulary, and gives unseen or null values no weight."""
-    hasher = FeatureHasher(numFeatures=2**14, inputCols=SLOT_COLUMNS, categoricalCols=SLOT_COLUMNS, outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=2**14, inputCols=SLOT_COLUMNS, categoricalCols=SLOT_COLUMNS, outputCol="features"
+    )
     return hasher.transform(slots)
 
 

@@ -102,9 +102,11 @@ def link_lab_reports(lab_reports: DataFrame, lines: DataFrame) -> DataFrame:
     billed = billed_lines(lines).select("sales_id", F.col("id").alias("line_id"), *line_columns)
     linked = reports.join(billed, "sales_id")
     sale = F.coalesce("sales_id", F.lit("")).alias("sale")
-    unbilled = with_group_figures(
-        reports.select("*", sale), "sale", "lab_report_id", F.count("line_id").alias("lines"), others=billed.select("*", sale)
-    ).filter(F.col("lines") == 0)
+    line_count = F.count("line_id").alias("line_count")
+    counted = with_group_figures(
+        reports.select("*", sale), "sale", "lab_report_id", line_count, others=billed.select(sale, "line_id")
+    )
+    unbilled = counted.filter(F.col("line_count") == 0)
     return stack([linked, unbilled]).select("lab_report_id", "line_id", "sales_id", "status", *line_columns)
 
 

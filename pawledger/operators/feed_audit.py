@@ -42,9 +42,10 @@ def rejected_records(pages: DataFrame) -> DataFrame:
     A page that cannot be read at all is listed with position 0 and its whole body.
     """
     reason = F.when(~F.col("readable"), "unreadable_page").when(F.isnotnull("version.record_pos"), F.col("fault"))
-    columns = ["version.page_id", F.zeroifnull("version.record_pos").alias("position"), "entity", reason.alias("reason")]
-    feeds = (read(pages, audit=True).select(*columns, "raw") for read in (invoice_records, payment_records, stock_records))
-    return stack(feeds).filter(F.isnotnull("reason"))
+    records = stack(read(pages, audit=True) for read in (invoice_records, payment_records, stock_records))
+    position = F.zeroifnull("version.record_pos").alias("position")
+    judged = records.select("version.page_id", position, "entity", reason.alias("reason"), "raw")
+    return judged.filter(F.isnotnull("reason"))
 
 
 def snapshot_figures() -> list[Column]:
@@ -104,7 +105,8 @@ def reconcile_counts(pages: DataFrame, invoices: DataFrame, payments: DataFrame,
     Days beyond a table's own first and last are simply not loaded yet and are left out.
     """
     entity, day, stored_count = F.col("entity"), F.col("request_day"), F.col("stored_count")
-    declared = source_totals(pages.filter((entity.isin("invoice", "payment") & day.isNotNull()) | in_latest_snapshot(pages)))
+    is_daily_feed = entity.isin("invoice", "payment") & day.isNotNull()
+    declared = source_totals(pages.filter(is_daily_feed | in_latest_snapshot(pages)))
     dated_rows = [
         rows.select(F.lit(name).alias("entity"), day_of(column).alias("request_day")).filter(day.isNotNull())
         for name, rows, column in [("invoice", invoices, "invoice_date"), ("payment", payments, "payment_date")]

@@ -46,7 +46,9 @@ def appointment_summary(pages: DataFrame) -> DataFrame:
     per_type = (
         current_appointments(pages)
         .groupBy(F.coalesce("type_name", F.lit("Unspecified")).alias("type_name"))
-        .agg(F.count("*").alias("appointments"), F.count_if(equals_any("status", *COMPLETED_STATUSES)).alias("completed"))
+        .agg(
+            F.count("*").alias("appointments"), F.count_if(equals_any("status", *COMPLETED_STATUSES)).alias("completed")
+        )
     )
     scopes = F.create_map(F.lit("type"), "type_name", F.lit("total"), F.lit(""))
     counted = per_type.select(F.explode(scopes).alias("scope", "type_name"), "appointments", "completed")

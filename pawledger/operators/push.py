@@ -124,7 +124,9 @@ def delivery_status(requests: DataFrame, replies: DataFrame) -> DataFrame:
     Both inputs must be free of repeated rows. The earliest success stands, whatever follows it.
     """
     success = F.when(F.col("success"), F.struct("received_at", "raw", "upstream_id"))
-    outcomes = parse_replies(replies).groupBy("request_id").agg(F.count("*").alias("attempts"), F.min(success).alias("won"))
+    outcomes = parse_replies(replies).groupBy("request_id").agg(
+        F.count("*").alias("attempts"), F.min(success).alias("won")
+    )
     status = F.when(F.isnotnull("won"), "delivered").when(F.isnotnull("attempts"), "failed").otherwise("unanswered")
     return requests.join(outcomes, "request_id", "left").select(
         "request_id",
@@ -192,4 +194,5 @@ def _leaf_text(content: Elements) -> Column:
 def _messages(requests: DataFrame, kind: str, *columns: Column) -> DataFrame:
     """One message per request of a kind. Rows with the same request id are copies of each other."""
     subject = kind.partition("_")[0]
-    return requests.filter(F.col("kind") == kind).select("request_id", subject).distinct().select("request_id", *columns)
+    once = requests.filter(F.col("kind") == kind).select("request_id", subject).distinct()
+    return once.select("request_id", *columns)

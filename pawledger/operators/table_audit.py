@@ -29,7 +29,9 @@ def key_violations(rows: DataFrame, table: Table) -> DataFrame:
     """One row counting the keys that repeat and the rows that lack a key or a required value."""
     lacks_value = reduce(or_, map(F.isnull, (*table.key, *table.required)))
     per_key = rows.groupBy(*table.key).agg(F.count("*").alias("rows"), F.count_if(lacks_value).alias("incomplete"))
-    return per_key.agg(F.count_if(F.col("rows") > 1).alias("repeated_keys"), total("incomplete").alias("incomplete_rows"))
+    return per_key.agg(
+        F.count_if(F.col("rows") > 1).alias("repeated_keys"), total("incomplete").alias("incomplete_rows")
+    )
 
 
 def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -38,7 +38,11 @@ LARGE_INVOICE_SPEND = """
 PAYMENT_CLEAN_UP = (
     ("update", "payment_type_name IS NULL OR payment_type_name = ''", {"payment_type_name": "'Unknown'"}),
     ("delete", "returned AND payment_date < TIMESTAMP_NTZ '2025-07-01'", {}),
-    ("insert", "returned", {"payment_id": "payment_id || '-R'", "payment_amount": "-payment_amount", "returned": "false"}),
+    (
+        "insert",
+        "returned",
+        {"payment_id": "payment_id || '-R'", "payment_amount": "-payment_amount", "returned": "false"},
+    ),
 )
 
 EXPORTED_PAYMENT = {
@@ -56,7 +60,9 @@ def sample_table_rows(spark: SparkSession, data_dir: str, table: str | None = No
     """From 1 to 20 whole rows of one reporting table, or of each, to show what they look like."""
     chosen = REPORTING_TABLES if table is None else [table_named(table, REPORTING_TABLES)]
     tables, count = open_tables(spark, data_dir), min(max(limit, 1), MOST_SAMPLE_ROWS)
-    return stack(sample_rows(tables.read(each), count).select(F.lit(each.name).alias("table_name"), "*") for each in chosen)
+    return stack(
+        sample_rows(tables.read(each), count).select(F.lit(each.name).alias("table_name"), "*") for each in chosen
+    )
 
 
 def adhoc_sql_report(spark: SparkSession, data_dir: str, least_amount: int = 1000, limit: int = 500) -> DataFrame:

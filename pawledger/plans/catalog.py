@@ -14,7 +14,9 @@ from pawledger import plans
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in this package whose first parameters are ``spark`` and ``data_dir``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{each.name}") for each in pkgutil.iter_modules(plans.__path__))
+    modules = (
+        importlib.import_module(f"{plans.__name__}.{each.name}") for each in pkgutil.iter_modules(plans.__path__)
+    )
     return {
         name: function
         for module in modules

@@ -28,7 +28,9 @@ def top_clients(spark: SparkSession, data_dir: str, days: DayRange = FINANCIAL_Y
     return clients.top_clients(tagged_invoices(open_tables(spark, data_dir), days), limit)
 
 
-def top_clients_by_contact(spark: SparkSession, data_dir: str, days: DayRange | None = None, limit: int = 10) -> DataFrame:
+def top_clients_by_contact(
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, limit: int = 10
+) -> DataFrame:
     """The people who spent most, over all the accounts that bear their name and mobile number."""
     return clients.top_clients_by_contact(read_table(spark, data_dir, INVOICE_LINES, days), limit)
 

@@ -78,8 +78,13 @@ def business_dashboard(
         document = write_document(spark, output or scratch_path(spark, "dashboard.json"), heading, panels)
 
     kpis = F.col("revenue_kpis")[0]
-    series = [_series(name, F.col(f"{name}.{label}"), F.col(f"{name}.{value}")) for name, (label, value) in _MAIN_FIGURES.items()]
-    series.append(_series("revenue_kpis", F.lit(list(_HEADLINE_KPIS)), F.array(*(kpis[name] for name in _HEADLINE_KPIS))))
+    series = [
+        _series(name, F.col(f"{name}.{label}"), F.col(f"{name}.{value}"))
+        for name, (label, value) in _MAIN_FIGURES.items()
+    ]
+    series.append(
+        _series("revenue_kpis", F.lit(list(_HEADLINE_KPIS)), F.array(*(kpis[name] for name in _HEADLINE_KPIS)))
+    )
     return (
         document.withColumn("period_comparison", F.filter("period_comparison", lambda row: row["metric"] == "revenue"))
         .select(F.inline(F.array(*series)))

@@ -60,7 +60,9 @@ def daily_briefing(
     sections = dict(zip(queries, concurrently(spark, (partial(cut_lineage, rows) for rows in queries.values()))))
     totals = dict(zip(sections, concurrently(spark, (rows.count for rows in sections.values()))))
     listed = {name: rows.orderBy(rows.columns[0]).limit(limit) for name, rows in sections.items()}
-    document = write_document(spark, output or scratch_path(spark, "briefing.json"), {"day": day, "totals": totals}, listed)
+    document = write_document(
+        spark, output or scratch_path(spark, "briefing.json"), {"day": day, "totals": totals}, listed
+    )
     return stack(
         document.select(F.posexplode_outer(f"{name}.{rows.columns[0]}")).select(
             F.lit(name).alias("section"),

@@ -48,7 +48,9 @@ def inventory_value_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return inventory.inventory_value_by_category(read_table(spark, data_dir, STOCK))
 
 
-def stock_days_of_cover(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED, sales_days: int = 90) -> DataFrame:
+def stock_days_of_cover(
+    spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED, sales_days: int = 90
+) -> DataFrame:
     """How many days each stock row lasts at its recent rate of sale."""
     tables = open_tables(spark, data_dir)
     recent_lines = tables.read(INVOICE_LINES, DayRange.ending(as_of, sales_days))

@@ -112,12 +112,17 @@ def historical_backfill(
     chunks = literal_rows(
         spark,
         "chunk_start date, chunk_end date, status string, records_fetched bigint",
-        [(load.days.first, load.days.last, "failed" if load.error else "success", load.records_fetched) for load in loads],
+        [
+            (load.days.first, load.days.last, "failed" if load.error else "success", load.records_fetched)
+            for load in loads
+        ],
     )
 
     counted = {"invoices": INVOICES, "items": INVOICE_ITEMS, "payments": PAYMENTS}
     rows = stack(
-        warehouse.read(table, days).select(F.lit(name).alias("kind"), day_of(table.dated_by).alias("day"), _AMOUNTS[table])
+        warehouse.read(table, days).select(
+            F.lit(name).alias("kind"), day_of(table.dated_by).alias("day"), _AMOUNTS[table]
+        )
         for name, table in counted.items()
     )
     chunk_start = F.date_sub("day", F.datediff("day", F.lit(days.first)) % facts.CHUNK_DAYS)
@@ -138,10 +143,14 @@ def dashboard_load_on_demand(
     answers = []
     for number, days in enumerate(requests, 1):
         loaded = facts.ensure_loaded(warehouse, days)
-        totals = side_by_side(revenue_total(warehouse.read(INVOICES, days)), payment_totals(warehouse.read(PAYMENTS, days)))
+        totals = side_by_side(
+            revenue_total(warehouse.read(INVOICES, days)), payment_totals(warehouse.read(PAYMENTS, days))
+        )
         request = {"request_no": number, "from_day": days.first, "to_day": days.last, "loaded": loaded}
         answers.append(
-            totals.select(*(F.lit(value).alias(name) for name, value in request.items()), "invoices", "revenue", "collected")
+            totals.select(
+                *(F.lit(value).alias(name) for name, value in request.items()), "invoices", "revenue", "collected"
+            )
         )
     return stack(answers)
 

@@ -18,7 +18,8 @@ from pawledger.sources.warehouse import open_tables, read_table
 
 def tagged_invoices(tables: Tables, days: DayRange) -> DataFrame:
     """A range's invoices with ``is_new_client``. Only owners who first came in the range take part in the join."""
-    return tagging.tag_new_clients(tables.read(INVOICES, days), in_days(tables.read(PET_OWNERS), "first_activity", days))
+    newcomers = in_days(tables.read(PET_OWNERS), "first_activity", days)
+    return tagging.tag_new_clients(tables.read(INVOICES, days), newcomers)
 
 
 def summarise_periods(tables: Tables, named_days: Mapping[str, DayRange]) -> DataFrame:
@@ -70,7 +71,9 @@ def category_revenue_shares(spark: SparkSession, data_dir: str, days: DayRange =
     return revenue.category_shares(tables.read(INVOICE_ITEMS, days), tables.read(INVOICES, days))
 
 
-def top_subcategories(spark: SparkSession, data_dir: str, days: DayRange = FINANCIAL_YEAR, limit: int = 20) -> DataFrame:
+def top_subcategories(
+    spark: SparkSession, data_dir: str, days: DayRange = FINANCIAL_YEAR, limit: int = 20
+) -> DataFrame:
     """The sub-categories that earned most."""
     return revenue.top_subcategories(read_table(spark, data_dir, INVOICE_ITEMS, days), limit)
 

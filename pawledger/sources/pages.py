@@ -115,7 +115,9 @@ def records_as_json(pages: DataFrame) -> DataFrame:
 
     # A stray element that is no object comes as a bare value, which has to be made JSON again.
     text = F.coalesce("col", F.lit("null"))
-    record = F.when(text.startswith("{"), text).otherwise(F.to_json(F.coalesce(F.try_parse_json(text), text.cast("variant"))))
+    record = F.when(text.startswith("{"), text).otherwise(
+        F.to_json(F.coalesce(F.try_parse_json(text), text.cast("variant")))
+    )
     cleaned = records.withColumns({"position": F.col("pos") + 1, "record": null_empty_properties(record)})
     return cleaned.withColumn("values", property_values("record")).select(
         "page_id",

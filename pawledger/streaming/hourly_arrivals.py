@@ -13,7 +13,8 @@ from pawledger.streaming.runner import start_stream
 
 HOURLY_ARRIVALS = Table(
     "hourly_arrivals",
-    "clinic_id string, hour_start timestamp_ntz, arrivals bigint, first_arrival timestamp_ntz, last_arrival timestamp_ntz",
+    """clinic_id string, hour_start timestamp_ntz, arrivals bigint, first_arrival timestamp_ntz,
+    last_arrival timestamp_ntz""",
     dated_by="hour_start",
 )
 

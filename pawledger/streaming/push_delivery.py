@@ -36,7 +36,7 @@ def start_push_delivery(
         touched = warehouse.partitions_holding(PUSH_DELIVERY, batch)
 
         def with_known(table: Table, new_rows: DataFrame, columns: list[str]) -> DataFrame:
-            return warehouse.read_partitions(table, touched).select(*columns).union(new_rows.select(*columns)).distinct()
+            return stack([warehouse.read_partitions(table, touched), new_rows]).select(*columns).distinct()
 
         all_replies = with_known(PUSH_ATTEMPTS, batch.filter(F.isnull("kind")), PUSH_ATTEMPTS.columns)
         all_requests = with_known(PUSH_DELIVERY, batch.filter(F.isnotnull("kind")), ["request_id", "kind"])

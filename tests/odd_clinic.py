@@ -30,7 +30,9 @@ SPECIES = [None, "", "Canine", "Canine", "canine", " Canine ", "\tFeline\n", "Fe
 CATEGORIES = [None, "", "Pharmacy", "PRESCRIPTION 12%", "Prescription 128", "CT Scan", "Treatment", "Spay", "Boarding",
               "Diet Tablets", "Pet Food", "pet food", "Follow up", "Toys"]
 SUBCATEGORIES = [None, "", " ", "NSAID", "nsaid", "Écailles", "～", "\U0001f415"]
-ITEM_NAMES = [None, "", "X-RAY", "X-ray ", "x-ray x 2 views", "Breakfast bowl", "Ultrasound", "Laser Therapy upto 5 mins"]
+ITEM_NAMES = [
+    None, "", "X-RAY", "X-ray ", "x-ray x 2 views", "Breakfast bowl", "Ultrasound", "Laser Therapy upto 5 mins"
+]
 NAMES = [None, "", "Kora", "MAKORI", "Bella", "Isabel", "Zoë", "100%"]
 METHODS = [None, "", "Cash", "cash", " Cash", "Unknown"]
 FLAGS = [None, "", "FALSE", "FALSE", "FALSE", "false", "FALSE ", "TRUE", "true", "1", "Yes", "no"]
@@ -45,10 +47,16 @@ FEED_TIMES = [*ABSENT, "4/16/2026 21:00", "04/30/2026", " 5/1/2026 9:00:00 ", "5
 FEED_NUMBERS = [*ABSENT, 0, 12.5, "0", "1,200.50", " 12.5 net", "1e3", ".5", "-0.005", "+7", "Rs 40", "1e15", "3."]
 REQUEST_DAYS = [None, "2025-10-31", "2025-11-01", "2026-04-14", "2026-04-15", "2026-04-30", "2026-05-01", "2026-05-12",
                 "2026-06-03", "2026-06-15", "2026-06-16", "2026-06-30", "2026-06-30", "2026-06-30"]
-BROKEN_BODIES = [None, "", "[]", "Invalid Token", '{"Result": {"@attributes": {"total_pages": 1}, "Row": [{', '{"Error": "x"}']
-MESSAGE_TEXTS = [None, "", " padded ", "a & b <c> ]]> \"d\" 'e'", "two\r\nlines\tand %s", "bell\x07", "Zoë \U0001f415", "&amp;"]
+BROKEN_BODIES = [
+    None, "", "[]", "Invalid Token", '{"Result": {"@attributes": {"total_pages": 1}, "Row": [{', '{"Error": "x"}'
+]
+MESSAGE_TEXTS = [
+    None, "", " padded ", "a & b <c> ]]> \"d\" 'e'", "two\r\nlines\tand %s", "bell\x07", "Zoë \U0001f415", "&amp;"
+]
 REPLIES = [None, "", "OK|1|insert", "OK|2|modify|more", " \tOK||x\r\n", "ok|3", "OK |4", "ERROR|No such clinic", "OK"]
-KINDS = ["client_insert", "client_update", "patient_insert", "patient_update", "appointment_insert", "appointment_cancel"]
+KINDS = [
+    "client_insert", "client_update", "patient_insert", "patient_update", "appointment_insert", "appointment_cancel"
+]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -69,7 +77,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         keyed("request_id", range(60)),
         kind=KINDS,
         requested_at=TIMES,
-        **{field.name: [None, *rows([{}] * 9, **{leaf.name: MESSAGE_TEXTS for leaf in field.type})] for field in structs},
+        **{
+            field.name: [None, *rows([{}] * 9, **{leaf.name: MESSAGE_TEXTS for leaf in field.type})]
+            for field in structs
+        },
     )
     return {
         "invoices": rows(
@@ -94,11 +105,15 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ),
         "payments": rows(
             keyed("payment_id", [*invoice_ids, *(f"{number}-R" for number in range(40))]),
-            clinic_id=[None, "1"], client_id=CLIENTS, invoice_id=[None, None, "", *invoice_ids[:40]], payment_date=undated,
-            payment_amount=AMOUNTS, payment_type_name=METHODS, returned=[False, False, True], receipt_no=[None, "R1"],
+            clinic_id=[None, "1"], client_id=CLIENTS, invoice_id=[None, None, "", *invoice_ids[:40]],
+            payment_date=undated, payment_amount=AMOUNTS, payment_type_name=METHODS, returned=[False, False, True],
+            receipt_no=[None, "R1"],
         ),
         "stock": rows(
-            [{"stock_consumed_id": str(n), "stock_id": str(n // 3), "clinic_id": ("1", "2", "10")[n % 3]} for n in range(150)],
+            [
+                {"stock_consumed_id": str(n), "stock_id": str(n // 3), "clinic_id": ("1", "2", "10")[n % 3]}
+                for n in range(150)
+            ],
             stock_name=["Gauze", ""], plan_item_id=[None, "", "1", "2", "3"], plan_category_name=CATEGORIES,
             plan_sub_category_name=SUBCATEGORIES, onhand_qty=QUANTITIES, threshold_qty=QUANTITIES,
             reorder_qty=[None, *QUANTITIES], purchase_cost=AMOUNTS,
@@ -109,13 +124,14 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             email_id=MAILS, city=[None, "Pune"], first_activity=undated, last_activity=undated,
         ),
         "patients": 2 * rows(
-            [{}] * 80, patient_id=[None, *PATIENTS], client_id=CLIENTS, patient_name=NAMES, species=SPECIES, first_seen=undated,
+            [{}] * 80,
+            patient_id=[None, *PATIENTS], client_id=CLIENTS, patient_name=NAMES, species=SPECIES, first_seen=undated,
         ),
         "appointments": rows(
             keyed("appointment_id", map(str, range(300))),
-            client_id=CLIENTS, patient_id=[None, "404", *PATIENTS], clinic_id=[None, "", "1"], appointment_type_name=NAMES,
-            reason_for_visit_name=REASONS, appointment_start_time=undated, appointment_status=STATUSES,
-            check_in_time=undated, check_out_time=undated, is_no_show=FLAGS,
+            client_id=CLIENTS, patient_id=[None, "404", *PATIENTS], clinic_id=[None, "", "1"],
+            appointment_type_name=NAMES, reason_for_visit_name=REASONS, appointment_start_time=undated,
+            appointment_status=STATUSES, check_in_time=undated, check_out_time=undated, is_no_show=FLAGS,
         ),
         "lab_reports": rows(
             keyed("lab_report_id", map(str, range(40))),
@@ -137,8 +153,8 @@ def _odd_pages(dice: random.Random) -> list[dict]:
         return pick([*ABSENT, [], [{}], make(), make(), [make()], [make(), make()], [make(), {}, make(), make()]])
 
     def item():
-        fallbacks = {"ItemID": pick([*ABSENT, "3"]), "ItemAmount": pick(FEED_NUMBERS)}
-        return item_record(pick([*ABSENT, "1", 2]), pick(FEED_NUMBERS), pick(CATEGORIES), pick(SUBCATEGORIES)) | fallbacks
+        usual = item_record(pick([*ABSENT, "1", 2]), pick(FEED_NUMBERS), pick(CATEGORIES), pick(SUBCATEGORIES))
+        return usual | {"ItemID": pick([*ABSENT, "3"]), "ItemAmount": pick(FEED_NUMBERS)}
 
     def patient():
         return {
@@ -149,7 +165,9 @@ def _odd_pages(dice: random.Random) -> list[dict]:
         }
 
     def invoice():
-        header = invoice_record(pick(ids), pick(FEED_TIMES), pick(FEED_NUMBERS), None, pick([{}, *CLIENTS]), pick(flags))
+        header = invoice_record(
+            pick(ids), pick(FEED_TIMES), pick(FEED_NUMBERS), None, pick([{}, *CLIENTS]), pick(flags)
+        )
         return header | {"Patients": {"Patient": node(patient)}}
 
     def payment():
@@ -157,7 +175,9 @@ def _odd_pages(dice: random.Random) -> list[dict]:
 
     def stock():
         nested = stock_record(pick(ids[:9]), pick(["1", 2]), pick(FEED_NUMBERS), pick([{}, *NAMES]), pick(CATEGORIES))
-        return nested | {"StockID": pick(ids[:5]), "StockName": pick([*ABSENT, "Tape"]), "PurchaseCost": pick(FEED_NUMBERS)}
+        return nested | {
+            "StockID": pick(ids[:5]), "StockName": pick([*ABSENT, "Tape"]), "PurchaseCost": pick(FEED_NUMBERS)
+        }
 
     def appointment():
         return {

@@ -52,7 +52,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 def bag(rows) -> Counter:
     """Rows without their order, and with floats cut to ten significant digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(
+        tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows
+    )
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -94,14 +96,18 @@ def page(page_id: int, entity: str, records, day="2026-05-01", fetched="2026-06-
 
 def invoice_record(invoice_id, dated, amount="100", items=None, client="1", cancelled="FALSE") -> dict:
     return {
-        "InvoiceDetails": {"InvoiceId": invoice_id, "InvoiceDate": dated, "InvoiceAmount": amount, "Cancelled": cancelled},
+        "InvoiceDetails": {
+            "InvoiceId": invoice_id, "InvoiceDate": dated, "InvoiceAmount": amount, "Cancelled": cancelled
+        },
         "Client": {"ClientID": client},
         "Patients": {"Patient": {"PatientId": "7", "PatientSpecies": "Canine", "Items": {"Item": items or {}}}},
     }
 
 
 def item_record(sales_id, amount, category="Consultation", sub_category=None) -> dict:
-    plan_item = {"PlanCategory": {"PlanCategoryName": category}, "PlanSubCategory": {"PlanSubCategoryName": sub_category}}
+    plan_item = {
+        "PlanCategory": {"PlanCategoryName": category}, "PlanSubCategory": {"PlanSubCategoryName": sub_category}
+    }
     return {"SalesID": sales_id, "Total": amount, "PlanItem": plan_item}
 
 

@@ -27,13 +27,17 @@ def data_dir(export):
 @pytest.fixture
 def cli(data_dir, tmp_path, capsys):
     def call(*arguments):
-        status = main(["--data", data_dir, "--warehouse", f"{tmp_path}/warehouse", "--today", "2026-05-01", *map(str, arguments)])
+        status = main(
+            ["--data", data_dir, "--warehouse", f"{tmp_path}/warehouse", "--today", "2026-05-01", *map(str, arguments)]
+        )
         return status, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     return call
 
 
-@pytest.mark.parametrize("arguments", [["range", "5/1/2026", "2026-05-02"], ["range", "2026-05-01"], ["history", "2026-13-01"]])
+@pytest.mark.parametrize(
+    "arguments", [["range", "5/1/2026", "2026-05-02"], ["range", "2026-05-01"], ["history", "2026-13-01"]]
+)
 def test_malformed_days_are_refused(arguments):
     with pytest.raises(SystemExit) as stopped:
         main(arguments)
@@ -42,7 +46,9 @@ def test_malformed_days_are_refused(arguments):
 
 def test_the_default_command_loads_what_the_check_found_missing(cli):
     status, (mismatch, verdict) = cli("check")
-    assert (status, mismatch["status"], verdict) == (1, "INCOMPLETE", {"verdict": "Records are missing; run a backfill."})
+    assert (status, mismatch["status"], verdict) == (
+        1, "INCOMPLETE", {"verdict": "Records are missing; run a backfill."}
+    )
     status, (outcome,) = cli()
     assert (status, outcome["load"]["records_fetched"], outcome["stock"]["stored"]) == (0, 2, 1)
     assert cli("check")[0] == 0
@@ -102,7 +108,9 @@ def test_any_plan_runs_by_name(cli):
 
 
 def test_plan_arguments_follow_their_annotations():
-    arguments = plan_arguments(all_plans()["live_dashboard_data"], {"days": "2026-05-01", "load_first": "False", "output": ""})
+    arguments = plan_arguments(
+        all_plans()["live_dashboard_data"], {"days": "2026-05-01", "load_first": "False", "output": ""}
+    )
     assert arguments == {"days": DayRange.parse("2026-05-01"), "load_first": False, "output": None}
 
 

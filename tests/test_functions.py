@@ -50,12 +50,16 @@ def test_zero_is_present(spark):
 
 def test_the_day_shift_runs_from_nine_to_nine(spark):
     clock = {"08:59:59": False, "09:00": True, "20:59:59": True, "21:00": False, "00:00": False}
-    check(spark, "t timestamp_ntz", tags.in_day_shift("t"), {at(f"2026-01-01T{time}"): day for time, day in clock.items()})
+    check(
+        spark, "t timestamp_ntz", tags.in_day_shift("t"), {at(f"2026-01-01T{time}"): day for time, day in clock.items()}
+    )
 
 
 def test_the_first_category_with_a_keyword_wins_even_inside_a_word(spark):
-    expected = {"Injectable": "Prescription", "CT Scan": "Laboratory", "Boarding": "Hospitalization", "Treatment": "Food",
-                "Spay": "Grooming", "DIET TABLETS": "Prescription", "Toys": "Others", None: "Others"}
+    expected = {
+        "Injectable": "Prescription", "CT Scan": "Laboratory", "Boarding": "Hospitalization", "Treatment": "Food",
+        "Spay": "Grooming", "DIET TABLETS": "Prescription", "Toys": "Others", None: "Others",
+    }
     check(spark, "plan_category_name string", tags.standard_category(), expected)
 
 
@@ -73,7 +77,9 @@ def test_species_ignore_padding_but_not_case(spark):
 def test_low_stock_and_the_reorder_point_differ_at_both_ends(spark):
     expected = {(-1, 5): ("negative", True), (0, 5): ("out", True), (4, 5): ("low", True), (5, 5): ("low", False),
                 (6, 5): ("adequate", False), (1, 0): ("adequate", False), (-1, 0): ("negative", False)}
-    check(spark, "onhand_qty int, threshold_qty int", F.struct(tags.stock_status(), tags.below_reorder_point()), expected)
+    check(
+        spark, "onhand_qty int, threshold_qty int", F.struct(tags.stock_status(), tags.below_reorder_point()), expected
+    )
 
 
 def test_percentages_are_rounded_once_and_away_from_zero(spark):

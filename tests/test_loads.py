@@ -29,12 +29,27 @@ JUNE = DayRange.parse("2026-06-01..2026-06-30")
 # June's pages correct, re-date and cancel what May's brought.
 CLINIC = {
     "invoices": [invoice_row("old", "2026-03-10T22:00"), invoice_row("1", "2026-04-30T10:00")],
-    "payments": [payment_row("1", "2026-04-30", invoice_id="", clinic_id="8", receipt_no="R1", payment_type_name="UPI")],
+    "payments": [
+        payment_row("1", "2026-04-30", invoice_id="", clinic_id="8", receipt_no="R1", payment_type_name="UPI")
+    ],
     "pet_owners": [{"client_id": "1", "first_activity": at("2026-06-02T18:00")}],
     "feed_pages": [
-        page(1, "invoice", invoice_record("1", "5/1/2026 22:00", 10, [item_record("a", 4, "Lab", "Blood"), item_record("b", 6)])),
-        page(2, "payment", [payment_record("1", "5/1/2026"), payment_record("2", "5/1/2026"), payment_record("", "5/1/2026")]),
-        page(3, "invoice", invoice_record("1", "6/2/2026", 20, item_record("a", 20, "Vaccine"), cancelled="true"), "2026-06-02"),
+        page(
+            1,
+            "invoice",
+            invoice_record("1", "5/1/2026 22:00", 10, [item_record("a", 4, "Lab", "Blood"), item_record("b", 6)]),
+        ),
+        page(
+            2,
+            "payment",
+            [payment_record("1", "5/1/2026"), payment_record("2", "5/1/2026"), payment_record("", "5/1/2026")],
+        ),
+        page(
+            3,
+            "invoice",
+            invoice_record("1", "6/2/2026", 20, item_record("a", 20, "Vaccine"), cancelled="true"),
+            "2026-06-02",
+        ),
         page(4, "payment", payment_record("2", "never", 7, invoice="9", method={}), "2026-06-02"),
         page(5, "stock", stock_record("1", "8")),
     ],

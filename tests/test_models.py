@@ -1,7 +1,6 @@
 """Models are judged on rows that they were not fitted to, and checked for leaks from those rows."""
 
 import json
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -45,7 +44,9 @@ def test_what_happens_after_booking_does_not_move_the_risk(spark, odd_dir, expor
         row | afterwards if (row["appointment_start_time"] or at("2000-01-01")) >= at("2026-02-01") else row
         for row in stored_rows(odd_dir, APPOINTMENTS)
     ]
-    first, second = (predict_no_shows(spark, folder).drop("no_show") for folder in (odd_dir, export(appointments=altered)))
+    first, second = (
+        predict_no_shows(spark, folder).drop("no_show") for folder in (odd_dir, export(appointments=altered))
+    )
     assert bag(first) == bag(second)
 
 
@@ -75,15 +76,23 @@ def test_forecast_rows_actuals_and_baseline(spark, request, folder):
 
 def test_the_forecast_beats_the_baseline(spark, large_dir, tmp_path):
     rows = forecast_clinic_revenue(spark, large_dir, output=str(tmp_path)).collect()
-    errors = [np.sqrt(np.mean([(row[name] - float(row.actual)) ** 2 for row in rows])) for name in ("forecast", "baseline")]
+    errors = [
+        np.sqrt(np.mean([(row[name] - float(row.actual)) ** 2 for row in rows])) for name in ("forecast", "baseline")
+    ]
     report = json.loads((tmp_path / "report.json").read_text())
     assert errors[0] < errors[1]
     assert [report["forecast_rmse"], report["baseline_rmse"]] == pytest.approx(errors)
 
 
 def test_later_sales_do_not_move_the_forecast(spark, odd_dir, export):
-    known = [row for row in stored_rows(odd_dir, INVOICE_LINES) if (row["invoice_date"] or at("2030-01-01")) < at("2026-04-01")]
-    first, second = (forecast_clinic_revenue(spark, folder).drop("actual") for folder in (odd_dir, export(invoice_lines=known)))
+    known = [
+        row
+        for row in stored_rows(odd_dir, INVOICE_LINES)
+        if (row["invoice_date"] or at("2030-01-01")) < at("2026-04-01")
+    ]
+    first, second = (
+        forecast_clinic_revenue(spark, folder).drop("actual") for folder in (odd_dir, export(invoice_lines=known))
+    )
     assert bag(first) == bag(second)
 
 
@@ -112,8 +121,14 @@ def test_segments_are_compact_and_numbered_by_spend(spark, request, tmp_path, fo
 
 @pytest.mark.parametrize(
     "amounts, expected",
-    [([], []), ([5, 5], [1, 1]), ([-3, 0, 9, 9, 80], [1, 1, 2, 2, 3]), ([1] * 300 + [2, 3, 4, 10**9], [1] * 300 + [2, 3, 4, 5])],
+    [
+        ([], []),
+        ([5, 5], [1, 1]),
+        ([-3, 0, 9, 9, 80], [1, 1, 2, 2, 3]),
+        ([1] * 300 + [2, 3, 4, 10**9], [1] * 300 + [2, 3, 4, 5]),
+    ],
 )
 def test_there_are_fewer_segments_only_with_fewer_distinct_points(spark, export, amounts, expected):
     invoices = [invoice_row(str(number), "2026-04-01", amount, str(number)) for number, amount in enumerate(amounts)]
-    assert [row.segment for row in segment_clients(spark, export(invoices=invoices)).orderBy("spend").collect()] == expected
+    clients = segment_clients(spark, export(invoices=invoices))
+    assert [row.segment for row in clients.orderBy("spend").collect()] == expected

@@ -18,7 +18,8 @@ SLOT = """Clinic/ClinicName AppointmentStartTime AppointmentEndTime AppointmentS
 LAYOUTS = {
     "client_insert": """ClinicName CRMClientID FirstName LastName HomePhone Address1 Address2 City Zip State Email
         MobilePhone Status""",
-    "client_update": "ClinicName CRMClientID ClientID FirstName LastName MobilePhone Email Address1 City State Zip Status",
+    "client_update": """ClinicName CRMClientID ClientID FirstName LastName MobilePhone Email Address1 City State Zip
+        Status""",
     "patient_insert": f"ClinicName ClientID CRMClientID CRMPatientID {PET}",
     "patient_update": f"ClinicName ClientID PatientID {PET}",
     "appointment_insert": f"CRMAppointmentID {VISIT} ReasonForVisit/ReasonForVisitName {SLOT}",
@@ -47,7 +48,9 @@ def test_messages_survive_parsing(spark, any_dir, tmp_path, kind):
     requests = {row["request_id"]: row for row in stored_rows(any_dir, PUSH_REQUESTS) if row["kind"] == kind}
     messages = all_plans()[f"outbox_{kind}s"](spark, any_dir, outbox_dir=f"{tmp_path}/outbox").collect()
     assert sorted(message.request_id for message in messages) == sorted(requests)
-    assert bag(read_outbox(spark, f"{tmp_path}/outbox")) == bag((message.request_id, message.xml) for message in messages)
+    assert bag(read_outbox(spark, f"{tmp_path}/outbox")) == bag(
+        (message.request_id, message.xml) for message in messages
+    )
 
     subject, action = kind.partition("_")[0].title(), "insert" if kind.endswith("insert") else "modify"
     for message in messages:

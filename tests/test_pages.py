@@ -41,7 +41,9 @@ def filled(record: dict) -> int:
 
 
 def records_of(body) -> list:
-    section = next((value for value in parsed(body).values() if dig(value, "@attributes", "total_pages") is not None), {})
+    section = next(
+        (value for value in parsed(body).values() if dig(value, "@attributes", "total_pages") is not None), {}
+    )
     return listed(next((node for key, node in section.items() if key != "@attributes"), None))
 
 

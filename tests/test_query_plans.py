@@ -31,14 +31,18 @@ def test_a_range_of_days_and_the_columns_reach_the_scan(physical_plan):
     assert "client_id" not in scan
 
 
-@pytest.mark.parametrize("name", ["flatten_invoice_items", "validate_stock_snapshots", "extract_completeness", "reminders_due"])
+@pytest.mark.parametrize(
+    "name", ["flatten_invoice_items", "validate_stock_snapshots", "extract_completeness", "reminders_due"]
+)
 def test_bodies_are_parsed_in_one_step_and_filtered_before_it(physical_plan, name):
     plan = physical_plan(name)
     assert sum("from_json" in step and "body#" in step for step in plan.splitlines()) == 1
     assert "entity" in plan.partition("PushedFilters")[2].partition("ReadSchema")[0]
 
 
-@pytest.mark.parametrize("name", ["top_clients", "outstanding_balances", "stock_alerts", "search_stock", "top_products"])
+@pytest.mark.parametrize(
+    "name", ["top_clients", "outstanding_balances", "stock_alerts", "search_stock", "top_products"]
+)
 def test_top_lists_do_not_sort_everything(physical_plan, name):
     plan = physical_plan(name)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

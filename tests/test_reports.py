@@ -10,7 +10,9 @@ from tests.support import at, frame, invoice_row, page, payment_row, tuples
 
 
 def test_a_cancelled_invoice_earns_nothing_but_its_items_still_count(spark, export):
-    item = {"invoice_id": "1", "invoice_date": at("2025-05-01"), "item_total": Decimal(100), "plan_category_name": "Drugs"}
+    item = {
+        "invoice_id": "1", "invoice_date": at("2025-05-01"), "item_total": Decimal(100), "plan_category_name": "Drugs"
+    }
     folder = export(invoices=[invoice_row("1", "2025-05-01", cancelled=True)], invoice_items=[item])
     assert tuples(revenue.revenue_kpis(spark, folder), "revenue", "collection_band") == [(0, "poor")]
     assert revenue.category_revenue_shares(spark, folder).first() == ("Prescription", 100, 10_000)
@@ -37,7 +39,9 @@ def test_a_weekly_load_would_flag_a_new_clients_second_visit_too(spark, export):
 
 def test_the_three_valuations_treat_negative_figures_differently(spark, export):
     levels = [(2, 10), (-1, 10), (3, -1)]
-    folder = export(stock=[{"onhand_qty": Decimal(quantity), "purchase_cost": Decimal(cost)} for quantity, cost in levels])
+    folder = export(
+        stock=[{"onhand_qty": Decimal(quantity), "purchase_cost": Decimal(cost)} for quantity, cost in levels]
+    )
     assert inventory.stock_summary(spark, folder).first().total_valuation == 20
     assert inventory.inventory_value_by_category(spark, folder).first().inventory_value == 10
     assert audits.table_stats(spark, folder).filter("table_name = 'stock'").first().amount == 7

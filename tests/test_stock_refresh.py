@@ -6,7 +6,9 @@ from pawledger.jobs.stock import StockRefresh, refresh_stock, rekey_stock
 from pawledger.schemas import STOCK
 from tests.support import page, stock_record, tuples
 
-LEVELS = {"clinic_id": "8", "stock_name": "Old", **dict.fromkeys(("onhand_qty", "threshold_qty", "purchase_cost"), Decimal(9))}
+LEVELS = {
+    "clinic_id": "8", "stock_name": "Old", **dict.fromkeys(("onhand_qty", "threshold_qty", "purchase_cost"), Decimal(9))
+}
 STORED = [
     {"stock_consumed_id": "a", "stock_id": "1", "reorder_qty": Decimal(12), **LEVELS},
     {"stock_consumed_id": "b", "stock_id": "gone", **LEVELS},
@@ -46,7 +48,9 @@ def test_an_empty_snapshot_empties_the_table_only_when_allowed(warehouse_over):
 
 
 def test_rekeying_recovers_the_rows_of_other_clinics(warehouse_over):
-    records = [stock_record("1", "8", 1), stock_record("1", "8", 2), stock_record("1", "9", 4), stock_record("1", None, 8)]
+    records = [
+        stock_record("1", "8", 1), stock_record("1", "8", 2), stock_record("1", "9", 4), stock_record("1", None, 8)
+    ]
     warehouse = warehouse_over(stock=STORED, feed_pages=[page(1, "stock", records)])
     outcome, collisions = rekey_stock(warehouse)
     assert outcome == StockRefresh(fetched=4, stored=2)

@@ -32,7 +32,8 @@ def land(folder, table, rows) -> None:
 
 
 def run(warehouse, start, folder, *tables) -> None:
-    start(warehouse, *(landing_stream(warehouse.spark, table, f"{folder}/{table.name}") for table in tables)).awaitTermination()
+    streams = (landing_stream(warehouse.spark, table, f"{folder}/{table.name}") for table in tables)
+    start(warehouse, *streams).awaitTermination()
 
 
 @pytest.fixture
@@ -84,7 +85,9 @@ def test_push_delivery(interrupted, odd_dir):
 
 def test_a_day_that_loses_its_only_invoice_disappears(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    for page_id, dated, day in [(1, "5/31/2026", "2026-05-31"), (3, "6/1/2026", "2026-06-01"), (2, "4/1/2026", "2026-06-01")]:
+    for page_id, dated, day in [
+        (1, "5/31/2026", "2026-05-31"), (3, "6/1/2026", "2026-06-01"), (2, "4/1/2026", "2026-06-01")
+    ]:
         land(tmp_path, FEED_PAGES, [page(page_id, "invoice", invoice_record("1", dated))])
         run(warehouse, start_daily_revenue, tmp_path, FEED_PAGES)
         assert tuples(warehouse.read(DAILY_REVENUE)) == [(on(day), 1, 100, 100, 0)]
