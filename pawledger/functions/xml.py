@@ -35,8 +35,8 @@ def xml_document(root: str, attributes: Mapping[str, str], elements: Elements) -
     opening = " ".join([root, *(f'{name}="{value}"' for name, value in attributes.items())])
     template = f"{DECLARATION}<{opening}>{_template(elements)}</{root}>"
     texts = leaves(elements)
-    for character, reference in _ESCAPES.items():
-        search, replacement = F.lit(character), F.lit(reference)
+    for character, escape in _ESCAPES.items():
+        search, replacement = F.lit(character), F.lit(escape)
         texts = [F.replace(text, search, replacement) for text in texts]
     return without_forbidden_characters(F.format_string(template, *texts))
 

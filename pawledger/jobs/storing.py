@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pawledger.functions.tags import is_no_show, line_cancelled
 from pawledger.operators.frames import stack
@@ -43,10 +44,17 @@ def stage_upsert(warehouse: Warehouse, table: Table, versions: DataFrame, keep_f
     """Merge fed versions into a dated table, rewriting only the partitions that they touch.
 
     These are the partitions that the versions are dated in and those that hold their keys now, as a
-    re-dated row must leave its old one. Of the other partitions only key and date are read.
+    re-dated row must leave its old one.
     """
     key = list(table.key)
-    displaced = warehouse.read(table).join(versions.select(*key).distinct(), key, "left_semi")
+    displaced = _rows_with_keys(warehouse.read(table), versions.select(*key))
     touched = warehouse.partitions_holding(table, stack(rows.select(table.dated_by) for rows in (displaced, versions)))
     stored, fed = (as_stored(warehouse, table, rows) for rows in (warehouse.read_partitions(table, touched), versions))
     return warehouse.stage(table, upsert(stored, fed, key, keep_first, warehouse.version + 1), replacing=touched)
+
+
+def _rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ids grow with time, so passing their range to the scan lets it skip most row groups of history."""
+    leading = keys.columns[0]
+    least, greatest = (keys.agg(bound(leading)).scalar() for bound in (F.min, F.max))
+    return stored.filter(F.col(leading).between(least, greatest)).join(keys.distinct(), keys.columns, "left_semi")

@@ -1,8 +1,9 @@
 """A forecast of each clinic's daily revenue.
 
-A clinic's own weekday averages are noisy, since one hospital stay can double a day. The model fits
-only a *level* per clinic, favouring recent weeks, and takes the shape of the week mostly from the
-chain as a whole.
+A clinic's own weekday averages are noisy, since one hospital stay can double a day. The model
+therefore multiplies three steadier estimates: the whole chain's revenue in a recent week, the
+clinic's share of the chain, and the weekday's share of a week. The two shares change slowly, so
+they are fitted to all of history with weights that fade.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pawledger.operators.filters import non_blank, sold_lines
 from pawledger.session import cut_lineage
 
 BASELINE_WEEKS = 8
-HALF_LIFE_WEEKS = 8
+HALF_LIFE_WEEKS = 16
 
 # The weight left to the clinic's own weekday averages.
 OWN_PATTERN_SHARE = 0.25
@@ -30,20 +31,25 @@ def forecast_revenue(lines: DataFrame, last_known: date, horizon_days: int = 28)
     Lines dated after ``last_known`` supply ``actual`` and nothing else.
     """
     clinics = cut_lineage(_clinic_histories(lines, last_known, horizon_days))
-    chain_week = clinics.agg(F.array(*(F.sum(F.col("weighted")[weekday]) for weekday in range(7)))).scalar()
-
-    ahead = F.explode(F.lit([last_known + timedelta(days=offset) for offset in range(1, horizon_days + 1)]))
-    weekday = F.weekday("day")
-    weekday_share = F.coalesce(F.try_divide(F.col("chain_week")[weekday], _week_total("chain_week")), F.lit(1 / 7))
-    pooled = _week_total("weighted") / F.col("weight") * weekday_share
-    baseline = F.col("recent")[weekday] / BASELINE_WEEKS
-    forecast = F.greatest((1 - OWN_PATTERN_SHARE) * pooled + OWN_PATTERN_SHARE * baseline, F.lit(0.0))
-    return clinics.withColumn("chain_week", chain_week).withColumn("day", ahead).select(
+    chain = clinics.agg(
+        F.struct(
+            F.sum(_week_total("recent")).alias("recent_week"),
+            F.array(*(F.sum(F.col("usual")[weekday]) for weekday in range(7))).alias("usual"),
+        )
+    )
+    days_ahead = F.lit([last_known + timedelta(days=offset) for offset in range(1, horizon_days + 1)])
+
+    weekday, usual_chain_week = F.weekday("day"), _week_total("chain.usual")
+    clinic_share = F.try_divide(_week_total("usual"), usual_chain_week)
+    weekday_share = F.try_divide(F.col("chain.usual")[weekday], usual_chain_week)
+    baseline = F.col("recent")[weekday]
+    pooled = F.coalesce(F.col("chain.recent_week") * clinic_share * weekday_share, baseline)
+    return clinics.select("*", chain.scalar().alias("chain"), F.explode(days_ahead).alias("day")).select(
         "clinic_id",
         "day",
         F.zeroifnull(F.col("actuals")[F.col("day")]).alias("actual"),
         baseline.alias("baseline"),
-        forecast.alias("forecast"),
+        F.greatest(pooled + OWN_PATTERN_SHARE * (baseline - pooled), F.lit(0.0)).alias("forecast"),
     )
 
 
@@ -54,7 +60,7 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 
 def _clinic_histories(lines: DataFrame, last_known: date, horizon_days: int) -> DataFrame:
-    """One row per clinic with a history: revenue per weekday, weighted by age and over the recent weeks."""
+    """One row per clinic with a history: its ``usual`` and ``recent`` mean per weekday, and its ``actuals`` ahead."""
     age, revenue = F.datediff(F.lit(last_known), "day"), F.col("revenue")
     daily = (
         non_blank(sold_lines(lines), "clinic_id")
@@ -64,22 +70,23 @@ def _clinic_histories(lines: DataFrame, last_known: date, horizon_days: int) ->
         .agg(total("total").alias("revenue"))
     )
 
-    def per_weekday(amount: Column, within: Column) -> Column:
-        return F.array(*(total(amount, within & (F.weekday("day") == weekday)).cast("double") for weekday in range(7)))
+    def weekday_means(amount: Column, within: Column, weeks: Column | int) -> Column:
+        sums = (total(amount, within & (F.weekday("day") == weekday)) for weekday in range(7))
+        return F.array(*(amount_sum.cast("double") / weeks for amount_sum in sums))
 
     decay, weeks_ago = 0.5 ** (1 / HALF_LIFE_WEEKS), F.floor(age / 7)
-    weeks_open = F.max(weeks_ago) + 1
+    faded_weeks = (1 - decay ** (F.greatest(F.max(weeks_ago), F.lit(0)) + 1)) / (1 - decay)
     return (
         daily.groupBy("clinic_id")
         .agg(
-            per_weekday(revenue * F.pow(F.lit(decay), weeks_ago), age >= 0).alias("weighted"),
-            ((1 - F.pow(F.lit(decay), weeks_open)) / (1 - decay)).alias("weight"),
-            per_weekday(revenue, age.between(0, 7 * BASELINE_WEEKS - 1)).alias("recent"),
+            F.min("day").alias("opened"),
+            weekday_means(revenue * decay**weeks_ago, age >= 0, faded_weeks).alias("usual"),
+            weekday_means(revenue, age.between(0, 7 * BASELINE_WEEKS - 1), BASELINE_WEEKS).alias("recent"),
             F.map_from_entries(F.collect_list(F.when(age < 0, F.struct("day", "revenue")))).alias("actuals"),
         )
-        .filter(F.col("weight") > 0)
+        .filter(F.col("opened") <= last_known)
     )
 
 
 def _week_total(column: str) -> Column:
-    return sum(F.col(column)[weekday] for weekday in range(7))
+    return F.aggregate(column, F.lit(0.0), lambda so_far, day: so_far + day)

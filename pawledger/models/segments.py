@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pawledger.functions.times import day_of
 from pawledger.operators.filters import active_invoices, non_blank
 from pawledger.operators.frames import literal_rows
-from pawledger.session import cut_lineage
+from pawledger.session import concurrently, written_table
 
 MEASURES = ("recency_days", "invoices", "spend")
+RESTARTS = 3
 
 Point = Sequence[float]
 
@@ -43,19 +45,17 @@ def client_activity(invoices: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def segment_clients(activity: DataFrame, segments: int = 5, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+def segment_clients(activity: DataFrame, segments: int = 5) -> tuple[DataFrame, DataFrame]:
     """The clients with their ``segment``, and each segment's size, mean spend and mean point.
 
     Segments are numbered from 1 by ascending mean spend. There are fewer than asked for only if
     there are fewer distinct points.
     """
-    clients = cut_lineage(activity)
+    clients = written_table(activity)
     located = clients.withColumn("point", _standard_point(clients))
     centres = [row.point for row in located.select("point").distinct().limit(segments + 1).collect()]
     if len(centres) > segments:
-        points = located.select(array_to_vector(F.col("point")).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        centres = _fit_centres(located, segments)
 
     groups = sorted(_fill_groups(located, centres, segments))
     profiles = literal_rows(
@@ -75,6 +75,14 @@ def _standard_point(clients: DataFrame) -> Column:
     return F.array(*scaled)
 
 
+def _fit_centres(located: DataFrame, segments: int) -> list[Point]:
+    """The best of a few k-means runs. A single run can waste a centre on one outlier, such as the counter account."""
+    points = located.select(array_to_vector(F.col("point")).alias("features"))
+    runs = (partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(RESTARTS))
+    best = min(concurrently(located.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _nearest(centres: Sequence[Point]) -> Column:
     """The squared ``distance`` from ``point`` to the nearest centre, and that centre's ``index``."""
     distances = (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.skew import with_group_figures
-from pawledger.session import cut_lineage
+from pawledger.session import written_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = cut_lineage(downward.filter("high != low").distinct())
+    edges = written_table(downward.filter("high != low").distinct())
     while not _forms_stars(edges):
-        edges = cut_lineage(_small_star(_large_star(edges)))
+        edges = written_table(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 

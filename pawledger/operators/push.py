@@ -187,7 +187,7 @@ def _xml(action: str, subject: str, content: Elements) -> Column:
 
 
 def _leaf_text(content: Elements) -> Column:
-    """What a message says, without its markup, for reviewing and searching the outbox."""
+    """What a message says, without its markup, for reading and searching."""
     return without_forbidden_characters(F.concat_ws("|", *leaves(content))).alias("leaf_text")
 
 

@@ -62,6 +62,17 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, but as Parquet, which suits large frames and loops.
+
+    A checkpoint inherits the size estimate of its plan, and over repeated joins that estimate grows
+    without bound. A written table has its true size.
+    """
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame while several actions use it. Lost blocks are recomputed from its lineage."""
