@@ -31,8 +31,9 @@ from pawledger.plans.front_desk import daily_briefing
 from pawledger.session import build_session
 from pawledger.sources.adhoc_sql import run_sql
 from pawledger.sources.json_files import as_json_text, export_json
+from pawledger.sources.partitioning import GRAINS
 from pawledger.sources.tables import ExportFolder
-from pawledger.sources.warehouse import GRAINS, Warehouse, open_tables
+from pawledger.sources.warehouse import Warehouse, open_tables
 from pawledger.streaming.daily_revenue import start_daily_revenue
 from pawledger.streaming.hourly_arrivals import start_hourly_arrivals
 from pawledger.streaming.push_delivery import start_push_delivery

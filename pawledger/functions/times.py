@@ -1,7 +1,7 @@
 """Parts of wall-clock times.
 
-Spark's ``date_format`` and ``date_trunc`` pass a zoneless time through the session's zone, which
-moves times that a daylight-saving change skips. These expressions never leave the wall clock.
+Spark's ``date_format``, ``date_trunc`` and ``timestamp_diff`` pass a zoneless time through the
+session's zone, where a daylight-saving change can move it. These expressions never leave the wall clock.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ def hour_start(column: str) -> Column:
     return day_of(column).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(column))
 
 
+def seconds_between(start: str, end: str) -> Column:
+    return (F.col(end) - F.col(start)).cast("bigint")
+
+
 def clock_text(column: str) -> Column:
     """The time as YYYY-MM-DD HH:MM:SS."""
     return F.substring(F.col(column).cast("string"), 1, len("YYYY-MM-DD HH:MM:SS"))

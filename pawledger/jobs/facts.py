@@ -7,9 +7,7 @@ and come in any order, and a batch load and a stream agree.
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from pawledger.days import DayRange
 from pawledger.functions.times import day_of
 from pawledger.jobs.load_log import LogEntry, stage_log
-from pawledger.jobs.stock import StockRefresh, refresh_stock
+from pawledger.jobs.stock import StockRefresh, refresh_stock_after
 from pawledger.jobs.storing import stage_upsert
 from pawledger.operators.frames import stack
 from pawledger.schemas import FACT_TABLES, FEED_PAGES, INVOICE_ITEMS, INVOICES, PAYMENTS, Table
@@ -53,54 +51,47 @@ class RangeLoad:
 
 
 def merge_feed(warehouse: Warehouse, table: Table) -> None:
-    """Merge all landed pages into one fact table, for instance to rebuild it after a change of rules."""
+    """Merge all landed pages into one fact table, leaving the others alone."""
     pages = warehouse.read_source(FEED_PAGES)
     if table is INVOICE_ITEMS:
         versions = feeds.invoice_items(feeds.with_items(feeds.invoice_records(pages)))
     else:
         versions = feeds.sound({INVOICES: feeds.invoice_records, PAYMENTS: feeds.payment_records}[table](pages))
-    warehouse.publish([stage_upsert(warehouse, table, versions, KEPT_FROM_FIRST_VERSION[table])])
+    warehouse.publish([_stage_merge(warehouse, table, versions)])
 
 
-def stage_facts(
-    warehouse: Warehouse, pages: DataFrame, describe: Callable[[Counter], Sequence[LogEntry]]
-) -> tuple[list[Staged], Sequence[LogEntry]]:
-    """Stage the three merged tables and the log, parsing the pages once for all of them.
+def fact_records(pages: DataFrame) -> DataFrame:
+    """Unnested invoices and payments in one frame, so that one parse serves all three tables."""
+    invoices = feeds.with_items(feeds.invoice_records(pages)).withColumn("is_payment", F.lit(False))
+    return stack([invoices, feeds.payment_records(pages).withColumn("is_payment", F.lit(True))])
 
-    ``describe`` turns the number of records fetched per request day into the entries to log.
-    """
-    with ExitStack() as cached:
-        unnested = cached.enter_context(persisted(feeds.with_items(feeds.invoice_records(pages))))
-        payments = cached.enter_context(persisted(feeds.payment_records(pages)))
-        invoices = feeds.invoice_headers(unnested)
-        request_days = stack(records.select("request_day") for records in (invoices, payments))
-        entries = describe(Counter(dict(request_days.groupBy("request_day").count().collect())))
-
-        versions = {
-            INVOICES: feeds.sound(invoices),
-            INVOICE_ITEMS: feeds.invoice_items(unnested),
-            PAYMENTS: feeds.sound(payments),
-        }
-        merges = [
-            partial(stage_upsert, warehouse, table, fed, KEPT_FROM_FIRST_VERSION[table])
-            for table, fed in versions.items()
-        ]
-        return [*concurrently(warehouse.spark, merges), stage_log(warehouse, entries)], entries
 
+def fetched_per_day(records: DataFrame) -> dict[date | None, int]:
+    """How many :func:`fact_records` each request day brought, usable or not."""
+    return dict(feeds.once_per_record(records).groupBy("request_day").count().collect())
 
-def load_ranges(warehouse: Warehouse, ranges: Sequence[DayRange]) -> list[RangeLoad]:
-    """Load the pages requested for consecutive ranges in one merge, with a log row for each range."""
 
-    def describe(fetched: Counter) -> list[LogEntry]:
-        return [
-            LogEntry("range", days.first, days.last, sum(count for day, count in fetched.items() if day in days))
-            for days in ranges
-        ]
+def stage_facts(warehouse: Warehouse, records: DataFrame) -> list[Staged]:
+    """Merge cached :func:`fact_records` into the three tables."""
+    invoices = records.filter(~F.col("is_payment"))
+    versions = {
+        INVOICES: feeds.sound(feeds.once_per_record(invoices)),
+        INVOICE_ITEMS: feeds.invoice_items(invoices),
+        PAYMENTS: feeds.sound(records.filter("is_payment")),
+    }
+    return concurrently(warehouse.spark, (partial(_stage_merge, warehouse, *fed) for fed in versions.items()))
+
 
+def load_ranges(warehouse: Warehouse, ranges: Sequence[DayRange]) -> list[RangeLoad]:
+    """Load the pages requested for consecutive ranges in one merge, with a log row for each range."""
     pages = warehouse.read_source(FEED_PAGES, DayRange(ranges[0].first, ranges[-1].last))
-    changes, entries = stage_facts(warehouse, pages, describe)
-    warehouse.publish(changes)
-    return [RangeLoad(days, entry.records_fetched) for days, entry in zip(ranges, entries)]
+    with persisted(fact_records(pages)) as records:
+        fetched = fetched_per_day(records)
+        tables = stage_facts(warehouse, records)
+    loads = [RangeLoad(days, sum(count for day, count in fetched.items() if day in days)) for days in ranges]
+    entries = [LogEntry("range", load.days.first, load.days.last, load.records_fetched) for load in loads]
+    warehouse.publish([*tables, stage_log(warehouse, entries)])
+    return loads
 
 
 def load_range(warehouse: Warehouse, days: DayRange) -> RangeLoad:
@@ -128,7 +119,7 @@ def catch_up(warehouse: Warehouse, today: date, lookback_days: int = 0) -> tuple
     Corrections to earlier days are picked up only as far back as ``lookback_days`` reaches.
     """
     start = resume_day(warehouse, today) - timedelta(days=lookback_days)
-    return load_range(warehouse, DayRange(start, today)), refresh_stock(warehouse)
+    return refresh_stock_after(warehouse, partial(load_range, warehouse, DayRange(start, today)))
 
 
 def backfill(warehouse: Warehouse, days: DayRange) -> tuple[list[RangeLoad], StockRefresh]:
@@ -137,8 +128,12 @@ def backfill(warehouse: Warehouse, days: DayRange) -> tuple[list[RangeLoad], Sto
     A chunk that fails is reported and skipped.
     """
     if unwritten := [table for table in FACT_TABLES if not warehouse.holds(table)]:
-        warehouse.publish(map(warehouse.stage_empty, unwritten))
-    return _load_what_loads(warehouse, days.chunks(CHUNK_DAYS)), refresh_stock(warehouse)
+        warehouse.publish([warehouse.stage_empty(table) for table in unwritten])
+    return refresh_stock_after(warehouse, partial(_load_what_loads, warehouse, days.chunks(CHUNK_DAYS)))
+
+
+def _stage_merge(warehouse: Warehouse, table: Table, versions: DataFrame) -> Staged:
+    return stage_upsert(warehouse, table, versions, KEPT_FROM_FIRST_VERSION[table])
 
 
 def _load_what_loads(warehouse: Warehouse, chunks: Sequence[DayRange]) -> list[RangeLoad]:

@@ -29,6 +29,6 @@ def stage_log(warehouse: Warehouse, entries: Iterable[LogEntry]) -> Staged:
         (entry.load_type, entry.start_day, entry.end_day, entry.batch_id, now, "success", entry.records_fetched)
         for entry in entries
     ]
-    current = {warehouse.partition_on(now.date())} if warehouse.holds(LOAD_LOG) else None
+    current = {warehouse.partitioning.of_day(now.date())} if warehouse.holds(LOAD_LOG) else None
     log = warehouse.read_partitions(LOAD_LOG, current).unionByName(literal_rows(warehouse.spark, LOAD_LOG.schema, rows))
     return warehouse.stage(LOAD_LOG, log, replacing=current)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,10 +19,12 @@ from pawledger.schemas import FEED_PAGES, STOCK
 from pawledger.session import concurrently, cut_lineage, persisted
 from pawledger.sources.feeds import sound, stock_records
 from pawledger.sources.pages import in_latest_snapshot
-from pawledger.sources.warehouse import Warehouse
+from pawledger.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 _KEPT_FROM_FIRST_RECORD = ("plan_category_name", "plan_sub_category_name")
 
 # The feed does not carry these, so a product keeps them from one snapshot to the next.
@@ -37,11 +42,13 @@ class StockRefresh:
 
 def refresh_stock(warehouse: Warehouse, allow_empty: bool = False) -> StockRefresh:
     """Replace the stock whole, unless the newest snapshot is empty or has a record without a clinic."""
-    with persisted(_latest_records(warehouse)) as records:
-        figures = records.agg(*snapshot_figures()).first()
-        if figures.without_clinic:
-            return _refuse(figures, f"{figures.without_clinic} records name no clinic")
-        return _replace(warehouse, records, figures, allow_empty)
+    return _conclude(warehouse, *_prepare_refresh(warehouse, allow_empty))
+
+
+def refresh_stock_after(warehouse: Warehouse, job: Callable[[], T]) -> tuple[T, StockRefresh]:
+    """Run a job and then replace the stock. The snapshot is prepared meanwhile, as it depends on no other table."""
+    result, prepared = concurrently(warehouse.spark, [job, partial(_prepare_refresh, warehouse)])
+    return result, _conclude(warehouse, *prepared)
 
 
 def rekey_stock(warehouse: Warehouse) -> tuple[StockRefresh, DataFrame]:
@@ -51,9 +58,9 @@ def rekey_stock(warehouse: Warehouse) -> tuple[StockRefresh, DataFrame]:
     """
     with persisted(_latest_records(warehouse)) as records:
         figures = records.agg(*snapshot_figures()).first()
-        steps = [lambda: _replace(warehouse, records, figures, False), lambda: cut_lineage(key_collisions(records))]
-        outcome, collisions = concurrently(warehouse.spark, steps)
-    return outcome, collisions
+        steps = [partial(_stage, warehouse, records, figures), partial(cut_lineage, key_collisions(records))]
+        prepared, collisions = concurrently(warehouse.spark, steps)
+    return _conclude(warehouse, *prepared), collisions
 
 
 def stock_snapshot(records: DataFrame, previous: DataFrame) -> DataFrame:
@@ -72,18 +79,31 @@ def _latest_records(warehouse: Warehouse) -> DataFrame:
     return stock_records(pages.filter(in_latest_snapshot(pages)))
 
 
-def _replace(warehouse: Warehouse, records: DataFrame, figures: Row, allow_empty: bool) -> StockRefresh:
+def _prepare_refresh(warehouse: Warehouse, allow_empty: bool = False) -> tuple[StockRefresh, Staged | None]:
+    with persisted(_latest_records(warehouse)) as records:
+        figures = records.agg(*snapshot_figures()).first()
+        if figures.without_clinic:
+            return StockRefresh(figures.fetched, refusal=f"{figures.without_clinic} records name no clinic"), None
+        return _stage(warehouse, records, figures, allow_empty)
+
+
+def _stage(
+    warehouse: Warehouse, records: DataFrame, figures: Row, allow_empty: bool = False
+) -> tuple[StockRefresh, Staged | None]:
+    """Write the snapshot and check that every key arrived."""
     if not figures.distinct_keys and not allow_empty:
-        return _refuse(figures, "the snapshot has no usable record")
+        return StockRefresh(figures.fetched, refusal="the snapshot has no usable record"), None
     staged = warehouse.stage(STOCK, as_stored(warehouse, STOCK, stock_snapshot(records, warehouse.read(STOCK))))
     written = warehouse.read_staged(staged).count()
     if written != figures.distinct_keys:
-        return _refuse(figures, f"{written} rows were written for {figures.distinct_keys} keys")
-    warehouse.publish([staged])
-    log.info("Stock replaced: %d records fetched, %d rows stored", figures.fetched, written)
-    return StockRefresh(figures.fetched, written)
+        return StockRefresh(figures.fetched, refusal=f"wrote {written} rows for {figures.distinct_keys} keys"), None
+    return StockRefresh(figures.fetched, written), staged
 
 
-def _refuse(figures: Row, reason: str) -> StockRefresh:
-    log.warning("Stock kept as it was: %s (%d records fetched)", reason, figures.fetched)
-    return StockRefresh(figures.fetched, refusal=reason)
+def _conclude(warehouse: Warehouse, outcome: StockRefresh, staged: Staged | None) -> StockRefresh:
+    if staged:
+        warehouse.publish([staged])
+        log.info("Stock replaced: %d records fetched, %d rows stored", outcome.fetched, outcome.stored)
+    else:
+        log.warning("Stock kept as it was: %s (%d records fetched)", outcome.refusal, outcome.fetched)
+    return outcome

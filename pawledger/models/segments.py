@@ -78,7 +78,7 @@ def _standard_point(clients: DataFrame) -> Column:
 def _fit_centres(located: DataFrame, segments: int) -> list[Point]:
     """The best of a few k-means runs. A single run can waste a centre on one outlier, such as the counter account."""
     points = located.select(array_to_vector(F.col("point")).alias("features"))
-    runs = (partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(RESTARTS))
+    runs = (partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit, points) for seed in range(RESTARTS))
     best = min(concurrently(located.sparkSession, runs), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

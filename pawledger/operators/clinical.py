@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.amounts import percent, percent_change
 from pawledger.functions.tags import condition_group, is_no_show
 from pawledger.functions.text import equals_any
-from pawledger.functions.times import day_of, month_name, month_of
+from pawledger.functions.times import day_of, month_name, month_of, seconds_between
 from pawledger.operators.filters import billed_lines, non_blank
 from pawledger.operators.frames import stack
 from pawledger.operators.skew import with_group_figures
@@ -115,7 +115,7 @@ def lab_turnaround(lab_reports: DataFrame) -> DataFrame:
 
     A result dated before its report is a recording error and is not timed.
     """
-    seconds = F.timestamp_diff("SECOND", "report_date", "result_date")
+    seconds = seconds_between("report_date", "result_date")
     hours = F.when(F.col("result_date") >= F.col("report_date"), seconds / 3600)
     return lab_reports.groupBy("clinic_id", "plan_category_name").agg(
         F.count("*").alias("reports"),

@@ -13,9 +13,13 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def equivalent_sql() -> dict[str, str]:
-    """A self-contained statement for every plan that has one, by the plan's name."""
-    return {path.stem: with_steps(path.read_text()) for path in sorted(SQL_FOLDER.glob("*.sql"))}
+def plans_with_sql() -> list[str]:
+    return sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
+
+
+def equivalent_sql(plan: str) -> str:
+    """The self-contained statement for the plan of that name."""
+    return with_steps((SQL_FOLDER / f"{plan}.sql").read_text())
 
 
 def with_steps(statement: str) -> str:

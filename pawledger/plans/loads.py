@@ -76,9 +76,9 @@ def load_date_range(
 ) -> DataFrame:
     """Load the pages requested for a range, and give each table's rows, new rows and amount per day."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    inserted = F.col(INSERTED_BY) > warehouse.version
     facts.load_range(warehouse, days)
-    inserted = F.col(INSERTED_BY) == warehouse.version
-    marked = {table: warehouse.read_partitions(table, None).withColumn("inserted", inserted) for table in FACT_TABLES}
+    marked = {table: warehouse.read_partitions(table).withColumn("inserted", inserted) for table in FACT_TABLES}
     return facts_per_day(marked, "inserted")
 
 

@@ -83,7 +83,7 @@ def with_items(invoices: DataFrame) -> DataFrame:
     """Unnest invoice records through their patients into one row per item, repeating the header.
 
     An invoice or patient without items keeps one row whose ``item_pos`` is null. A load can thus
-    parse its pages once and take both :func:`invoice_headers` and :func:`invoice_items` from the result.
+    parse its pages once and take both the headers and the items from the result.
     """
     patients = unnest(invoices, "patients", INVOICE_PATIENT, "patient", keep_empty=True)
     return unnest(patients, "patient.Items.Item", INVOICE_ITEM, "item", keep_empty=True).select(
@@ -99,8 +99,8 @@ def with_items(invoices: DataFrame) -> DataFrame:
     )
 
 
-def invoice_headers(unnested: DataFrame) -> DataFrame:
-    """The rows of :func:`with_items` cut back to one per invoice record."""
+def once_per_record(unnested: DataFrame) -> DataFrame:
+    """The rows of :func:`with_items` cut back to one per record."""
     return unnested.filter(F.greatest("patient_pos", "item_pos", F.lit(1)) == 1)
 
 

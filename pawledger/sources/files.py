@@ -48,4 +48,4 @@ class Files:
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{path} was created by someone else meanwhile")
+            raise FileExistsError(f"{path} exists already") if self.exists(path) else OSError(f"Cannot create {path}")

@@ -58,10 +58,11 @@ def spread(pages: DataFrame) -> DataFrame:
     """Give every core some bodies to parse.
 
     JSON compresses so well that much parsing can hide in one small file, and the wanted days often
-    lie in only a few of its splits. Input with several splits for each core is not shuffled.
+    lie in only a few of its splits. A table with several splits for each core is not shuffled.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() >= 4 * cores else pages.repartition(cores, "page_id")
+    is_spread = not pages.isStreaming and pages.rdd.getNumPartitions() >= 4 * cores
+    return pages if is_spread else pages.repartition(cores, "page_id")
 
 
 def open_envelopes(pages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ folders and then *publishes* them by adding one small file that lists the curren
     <root>/invoices/<write>/part=2026-05/*.parquet
 
 Readers see only listed folders, so a job that stops halfway has changed nothing, and one that ends
-has changed all its tables together. One job writes at a time; a second one fails when it publishes.
+has changed all its tables together.
 """
 
 from __future__ import annotations
@@ -15,43 +15,40 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pawledger.days import DayRange
-from pawledger.functions.times import day_of
 from pawledger.operators.frames import literal_rows
 from pawledger.schemas import Table
 from pawledger.session import scratch_path
 from pawledger.sources.files import Files
+from pawledger.sources.partitioning import Partitioning
 from pawledger.sources.tables import ExportFolder, Tables
 
-# How much of an ISO date names a partition.
-GRAINS = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
+# A set of partition names, where None stands for the whole table.
+Partitions = Collection[str] | None
 
-# Blocks of ascending numbers take turns among a fixed number of partitions, so recent rows share one or two.
-NUMBERS_PER_BLOCK = 10_000_000
-NUMBERED_PARTITIONS = 256
+# The folder of each partition, relative to the warehouse.
+Folders = Mapping[str, str]
 
-_PARTITION_COLUMN = "part"
 
-# A set of partition names, where None stands for the whole table.
-Partitions = Collection[str] | None
+class WriteConflict(RuntimeError):
+    """Another job published the same table first. Nothing was changed, and the job can be run again."""
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Written but unpublished rows of a table: their folders by partition, and what they replace."""
+    """Written but unpublished ``folders`` of a table, which replace some of the partitions of its ``base``."""
 
     table: Table
     schema: StructType
-    folders: Mapping[str, str]
+    folders: Folders
     replaces: Partitions
+    base: Folders
 
 
 class Warehouse(Tables):
@@ -65,79 +62,57 @@ class Warehouse(Tables):
     """
 
     def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None, grain: str = "month"):
-        if grain not in GRAINS:
-            raise ValueError(f"Unknown grain {grain!r}; choose from {', '.join(GRAINS)}")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
-        names = self._files.children(f"{self.root}/_versions")
-        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        unwritten = {"source": None, "grain": grain, "tables": {}, "batches": {}}
-        self._state = self._read_version() if self.version else unwritten
+        self.version = max(self._versions(), default=0)
+        unwritten = {"source": None, "grain": grain, "schemas": {}, "folders": {}, "batches": {}}
+        self._state = self._read_version(self.version) if self.version else unwritten
+        self.partitioning = Partitioning(self._state["grain"])
 
         given = Files(spark, str(source_dir)).absolute(str(source_dir)) if source_dir else None
         self._source_dir = self._state["source"] if given in (None, self._files.absolute(self.root)) else given
         self.source = open_tables(spark, self._source_dir) if self._source_dir else None
 
-    def refresh(self) -> None:
-        """Move on to whatever other jobs have published meanwhile."""
-        while self._files.exists(self._version_path(self.version + 1)):
-            self.version += 1
-            self._state = self._read_version()
-
     def holds(self, table: Table) -> bool:
         """Whether the table has been written here, rather than being read from the source."""
-        return table.name in self._state["tables"]
+        return table.name in self._state["schemas"]
 
     def has(self, table: Table) -> bool:
         return self.holds(table) or (self.source is not None and self.source.has(table))
 
     def available(self) -> list[Table]:
         """Also the tables that only jobs and streams write, such as the load log."""
-        written = {
-            name: Table(name, StructType.fromJson(entry["schema"]).simpleString())
-            for name, entry in self._state["tables"].items()
-        }
+        written = {name: Table(name, self._schema(name).simpleString()) for name in self._state["schemas"]}
         return list((written | {table.name: table for table in super().available()}).values())
 
     def last_batch(self, stream: str) -> int:
         """The last batch of a stream whose effects are published; -1 before the first."""
         return self._state["batches"].get(stream, -1)
 
-    def partition_on(self, day: date) -> str:
-        return day.isoformat()[: GRAINS[self._state["grain"]]]
-
-    def partition_of_row(self, table: Table) -> Column:
-        if table.dated_by:
-            name = F.substring(day_of(table.dated_by).cast("string"), 1, GRAINS[self._state["grain"]])
-            return F.coalesce(name, F.lit("undated"))
-        if table.numbered_by:
-            return F.pmod(F.floor(F.col(table.numbered_by) / NUMBERS_PER_BLOCK), NUMBERED_PARTITIONS).cast("string")
-        return F.lit("all")
-
     def partitions_holding(self, table: Table, rows: DataFrame) -> Partitions:
         """The partitions to rewrite in order to change ``rows``. A table's first write is always whole."""
-        if not self.holds(table) or not self._state["tables"][table.name]["folders"]:
+        if not self._folders(table):
             return None
-        return {name for (name,) in rows.select(self.partition_of_row(table)).distinct().collect()}
+        return {name for (name,) in rows.select(self.partitioning.of_row(table)).distinct().collect()}
 
     def newest_partition(self, table: Table) -> Partitions:
         """Where the latest row of a table is, if all its rows are dated."""
-        return sorted(self._state["tables"][table.name]["folders"])[-1:] if self.holds(table) else None
+        return sorted(self._folders(table))[-1:] or None
 
-    def read_partitions(self, table: Table, partitions: Partitions) -> DataFrame:
-        """Whole partitions with their bookkeeping columns, for a job that is going to replace them."""
+    def read_partitions(self, table: Table, partitions: Partitions = None) -> DataFrame:
+        """Whole partitions with their bookkeeping columns, as a job that is going to replace them needs."""
         if not self.holds(table):
             return self._scan(table, None)
-        entry = self._state["tables"][table.name]
-        folders = [folder for name, folder in entry["folders"].items() if partitions is None or name in partitions]
-        return self._read_folders(StructType.fromJson(entry["schema"]), folders)
+        chosen = [folder for name, folder in self._folders(table).items() if partitions is None or name in partitions]
+        return self._read_folders(self._schema(table.name), chosen)
 
     def read_source(self, table: Table, days: DayRange | None = None) -> DataFrame:
-        """A table that others keep current, such as the landed pages. A copy here would be stale."""
+        """A table that others keep current in the export, such as the landed pages. A copy here would be stale."""
         if self.source is None:
             raise ValueError(f"The warehouse at {self.root} has no source folder to read {table.name} from")
-        return self.source.read(table, days)
+        read = self.source.read_source if isinstance(self.source, Warehouse) else self.source.read
+        return read(table, days)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._read_folders(staged.schema, staged.folders.values())
@@ -148,75 +123,97 @@ class Warehouse(Tables):
         Rebalancing splits a large partition over many tasks and joins small ones. Sorting by date
         lets a later scan skip the row groups outside its days.
         """
-        folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        spread_by = [_PARTITION_COLUMN] if table.dated_by or table.numbered_by else []
+        write = f"{table.name}/{uuid.uuid4().hex}"
+        spread_by = ["part"] if table.dated_by or table.numbered_by else []
         (
-            rows.withColumn(_PARTITION_COLUMN, self.partition_of_row(table))
+            rows.withColumn("part", self.partitioning.of_row(table))
             .hint("rebalance", *spread_by)
-            .sortWithinPartitions(_PARTITION_COLUMN, *filter(None, [table.dated_by]))
-            .write.partitionBy(_PARTITION_COLUMN)
-            .parquet(f"{self.root}/{folder}")
+            .sortWithinPartitions("part", *filter(None, [table.dated_by]))
+            .write.partitionBy("part")
+            .parquet(f"{self.root}/{write}")
         )
-        folders = {path.rpartition("=")[2]: path for path in self._partition_folders(folder)}
+        names = self._files.children(f"{self.root}/{write}")
+        folders = {name.removeprefix("part="): f"{write}/{name}" for name in names if name.startswith("part=")}
         if replacing is not None and not folders.keys() <= set(replacing):
             raise RuntimeError(f"Rows of {table.name} lie outside the partitions that they replace")
-        return Staged(table, rows.schema, folders, replacing)
-
-    def publish(self, changes: Iterable[Staged], batches: Mapping[str, int] | None = None) -> None:
-        """Make staged rows current in one step, noting the stream ``batches`` that they came from."""
-        state = copy.deepcopy(self._state) | {"source": self._source_dir}
-        for change in changes:
-            folders = {} if change.replaces is None else state["tables"][change.table.name]["folders"]
-            kept = {name: folder for name, folder in folders.items() if name not in change.replaces}
-            state["tables"][change.table.name] = {
-                "schema": change.schema.jsonValue(),
-                "folders": kept | dict(change.folders),
-            }
-        state["batches"].update(batches or {})
-        self._files.create_text(self._version_path(self.version + 1), json.dumps(state, sort_keys=True))
-        self._state, self.version = state, self.version + 1
+        return Staged(table, rows.schema, folders, replacing, self._folders(table))
 
     def stage_empty(self, table: Table) -> Staged:
         """A table with its declared columns and no rows."""
-        return Staged(table, StructType.fromDDL(table.schema), {}, None)
+        return Staged(table, StructType.fromDDL(table.schema), {}, None, self._folders(table))
+
+    def publish(self, changes: Sequence[Staged], batches: Mapping[str, int] | None = None) -> None:
+        """Make staged rows current in one step, noting the stream ``batches`` that they came from.
+
+        Jobs that write different tables may run at the same time. Of two that write the same table,
+        the later one fails with :class:`WriteConflict`.
+        """
+        while True:
+            state = self._state_after(changes, batches or {})
+            try:
+                self._files.create_text(self._version_path(self.version + 1), json.dumps(state, sort_keys=True))
+            except FileExistsError:
+                self.refresh()
+            else:
+                self._state, self.version = state, self.version + 1
+                return
+
+    def refresh(self) -> None:
+        """Move on to whatever other jobs have published meanwhile."""
+        while self._files.exists(self._version_path(self.version + 1)):
+            self._state, self.version = self._read_version(self.version + 1), self.version + 1
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier writes that this version no longer lists.
+        """Folders that earlier versions listed and this one does not.
 
         The library never removes them, as a running report may still read one. Hand the list to
         the storage's own retention tooling.
         """
-        unused = []
-        for name, entry in self._state["tables"].items():
-            current = set(entry["folders"].values())
-            for write in self._files.children(f"{self.root}/{name}"):
-                if write.partition("-")[0] <= f"{self.version:010d}":
-                    unused += [path for path in self._partition_folders(f"{name}/{write}") if path not in current]
-        return [f"{self.root}/{path}" for path in unused]
+
+        def listed(state: dict) -> set[str]:
+            return {f"{self.root}/{folder}" for folders in state["folders"].values() for folder in folders.values()}
+
+        earlier = (listed(self._read_version(version)) for version in self._versions() if version < self.version)
+        return sorted(set().union(*earlier) - listed(self._state))
+
+    def _state_after(self, changes: Sequence[Staged], batches: Mapping[str, int]) -> dict:
+        state = copy.deepcopy(self._state) | {"source": self._source_dir}
+        state["batches"].update(batches)
+        for change in changes:
+            if change.base != self._folders(change.table):
+                raise WriteConflict(f"{change.table.name} was changed by another job meanwhile")
+            replaced = change.base if change.replaces is None else change.replaces
+            kept = {name: folder for name, folder in change.base.items() if name not in replaced}
+            state["folders"][change.table.name] = {**kept, **change.folders}
+            state["schemas"][change.table.name] = change.schema.jsonValue()
+        return state
 
     def _scan(self, table: Table, days: DayRange | None) -> DataFrame:
         if not self.holds(table):
             return self.source.read(table, days) if self.has(table) else literal_rows(self.spark, table.schema, [])
-        partitions = None
-        if days:
-            first, last = self.partition_on(days.first), self.partition_on(days.last)
-            partitions = {name for name in self._state["tables"][table.name]["folders"] if first <= name <= last}
-        rows = self.read_partitions(table, partitions)
-        return rows.select(*(column for column in rows.columns if not column.startswith("_")))
+        wanted = [name for name in self._folders(table) if not days or self.partitioning.overlaps(name, days)]
+        rows = self.read_partitions(table, wanted)
+        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def _stored_columns(self, table: Table) -> list[str]:
-        return self.read(table).columns if self.holds(table) else self.source._stored_columns(table)
+        return self._schema(table.name).names if self.holds(table) else self.source._stored_columns(table)
 
     def _read_folders(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, schema, [])
 
-    def _partition_folders(self, write: str) -> list[str]:
-        names = self._files.children(f"{self.root}/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION_COLUMN}=")]
+    def _folders(self, table: Table) -> Folders:
+        return self._state["folders"].get(table.name, {})
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._state["schemas"][name])
+
+    def _versions(self) -> list[int]:
+        names = self._files.children(f"{self.root}/_versions")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
-    def _read_version(self) -> dict:
-        return json.loads(self._files.read_text(self._version_path(self.version)))
+    def _read_version(self, version: int) -> dict:
+        return json.loads(self._files.read_text(self._version_path(version)))
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
@@ -224,8 +221,7 @@ class Warehouse(Tables):
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """Open a warehouse or an export folder, whichever ``folder`` is."""
-    folder = str(folder)
-    is_warehouse = Files(spark, folder).exists(f"{folder}/_versions")
+    is_warehouse = Files(spark, str(folder)).exists(f"{folder}/_versions")
     return Warehouse(spark, folder) if is_warehouse else ExportFolder(spark, folder)
 
 
@@ -233,6 +229,6 @@ def read_table(spark: SparkSession, folder: str, table: Table, days: DayRange |
     return open_tables(spark, folder).read(table, days)
 
 
-def open_warehouse(spark: SparkSession, source_dir: str, root: str | None) -> Warehouse:
+def open_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
     """The warehouse at ``root`` over ``source_dir``; without a root, a new one in the shared scratch folder."""
     return Warehouse(spark, root or scratch_path(spark, "warehouse"), source_dir)

@@ -12,7 +12,6 @@ from pawledger.operators.revenue import invoices_and_revenue, revenue_per_shift
 from pawledger.schemas import Table
 from pawledger.session import persisted
 from pawledger.sources.feeds import invoice_records, sound
-from pawledger.sources.pages import pages_of
 from pawledger.sources.warehouse import Staged, Warehouse
 from pawledger.streaming.runner import start_stream
 
@@ -36,10 +35,13 @@ def start_daily_revenue(warehouse: Warehouse, pages: DataFrame, every: str | Non
 
     Summing afresh takes back corrected, cancelled and re-dated amounts without tracking differences.
     """
+    versions = sound(invoice_records(pages)).select(*STREAMED_INVOICES.columns, "version")
 
     def stage_batch(batch: DataFrame, batch_id: int) -> list[Staged]:
-        with persisted(sound(invoice_records(batch)).select(*STREAMED_INVOICES.columns, "version")) as versions:
-            invoices = stage_upsert(warehouse, STREAMED_INVOICES, versions)
+        with persisted(batch):
+            if not batch.count():
+                return []
+            invoices = stage_upsert(warehouse, STREAMED_INVOICES, batch)
         days = (
             active_invoices(warehouse.read_staged(invoices))
             .groupBy(day_of("invoice_date").alias("day"))
@@ -47,4 +49,4 @@ def start_daily_revenue(warehouse: Warehouse, pages: DataFrame, every: str | Non
         )
         return [invoices, warehouse.stage(DAILY_REVENUE, days, replacing=invoices.replaces)]
 
-    return start_stream(warehouse, "daily_revenue", pages_of(pages, "invoice"), stage_batch, every)
+    return start_stream(warehouse, "daily_revenue", versions, stage_batch, every)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pawledger.jobs.facts import stage_facts
-from pawledger.jobs.load_log import LogEntry
-from pawledger.sources.pages import pages_of
+from pawledger.jobs.facts import fact_records, fetched_per_day, stage_facts
+from pawledger.jobs.load_log import LogEntry, stage_log
+from pawledger.session import persisted
 from pawledger.sources.warehouse import Staged, Warehouse
 from pawledger.streaming.runner import start_stream
 
@@ -18,10 +16,11 @@ def start_warehouse_load(warehouse: Warehouse, pages: DataFrame, every: str | No
     """Merge each batch of invoice and payment pages as a range load would, and log it once."""
 
     def stage_batch(batch: DataFrame, batch_id: int) -> list[Staged]:
-        def describe(fetched: Counter) -> list[LogEntry]:
-            days = [day for day in fetched if day]
-            return [LogEntry("stream", min(days, default=None), max(days, default=None), fetched.total(), batch_id)]
-
-        return stage_facts(warehouse, batch, describe)[0]
-
-    return start_stream(warehouse, "warehouse_load", pages_of(pages, "invoice", "payment"), stage_batch, every)
+        with persisted(batch) as records:
+            fetched = fetched_per_day(records)
+            tables = stage_facts(warehouse, records) if fetched else []
+        days = [day for day in fetched if day]
+        entry = LogEntry("stream", min(days, default=None), max(days, default=None), sum(fetched.values()), batch_id)
+        return [*tables, stage_log(warehouse, [entry])]
+
+    return start_stream(warehouse, "warehouse_load", fact_records(pages), stage_batch, every)

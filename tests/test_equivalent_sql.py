@@ -1,19 +1,37 @@
 """Every plan that has an SQL statement must return exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pawledger.plans.catalog import all_plans
-from pawledger.plans.equivalent_sql import equivalent_sql
+from pawledger.plans.equivalent_sql import equivalent_sql, plans_with_sql
 from tests.support import bag, duckdb_over
 
-STATEMENTS = equivalent_sql()
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The columns and rows of the selected cases, computed side by side because one alone leaves most cores idle."""
+
+    def run(plan, data_dir):
+        result = plan(spark, data_dir)
+        return result.columns, result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    plans, pool = all_plans(), ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, plans[case["name"]], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_agrees_with_its_sql(spark, any_dir, name):
-    result = all_plans()[name](spark, any_dir)
-    with duckdb_over(any_dir) as connection:
-        expected = connection.sql(STATEMENTS[name])
-        assert result.columns == expected.columns
-        found, wanted = bag(result), bag(expected.fetchall())
-    assert (found - wanted, wanted - found) == ({}, {})
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", plans_with_sql())
+def test_plan_agrees_with_its_sql(request, results, name, folder):
+    with duckdb_over(request.getfixturevalue(folder)) as connection:
+        expected = connection.sql(equivalent_sql(name))
+        wanted_columns, wanted = expected.columns, bag(expected.fetchall())
+    columns, rows = results[name, folder].result()
+    assert columns == wanted_columns
+    assert (bag(rows) - wanted, wanted - bag(rows)) == ({}, {})

@@ -58,7 +58,7 @@ def interrupted(spark, odd_dir, tmp_path):
 
 def assert_matches(rows, data_dir, statement_name) -> None:
     with duckdb_over(data_dir) as connection:
-        expected = connection.sql(equivalent_sql()[statement_name])
+        expected = connection.sql(equivalent_sql(statement_name))
         assert bag(rows.select(*expected.columns)) == bag(expected.fetchall())
 
 
