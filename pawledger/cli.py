@@ -147,7 +147,7 @@ class Commands:
     def sql(self) -> None:
         """Run a read statement in Spark SQL over the tables."""
         parameters = {name: _json_or_text(value) for name, value in self.options.parameters}
-        answer = run_sql(open_tables(self.spark, self.folder), self.options.statement, parameters, self.options.limit)
+        answer = run_sql(self.spark, self.folder, self.options.statement, parameters, self.options.limit)
         _print_rows(answer.rows)
         _print(total_rows=answer.total_rows, seconds=round(answer.seconds, 3))
 

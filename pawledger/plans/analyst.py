@@ -67,7 +67,7 @@ def sample_table_rows(spark: SparkSession, data_dir: str, table: str | None = No
 
 def adhoc_sql_report(spark: SparkSession, data_dir: str, least_amount: int = 1000, limit: int = 500) -> DataFrame:
     """What each client spent on large invoices, asked as SQL text with a parameter."""
-    answer = run_sql(open_tables(spark, data_dir), LARGE_INVOICE_SPEND, {"least_amount": least_amount}, limit)
+    answer = run_sql(spark, data_dir, LARGE_INVOICE_SPEND, {"least_amount": least_amount}, limit)
     log.info("%d rows in %.2f s", answer.total_rows, answer.seconds)
     return answer.rows.withColumn("total_rows", F.lit(answer.total_rows).cast("bigint"))
 

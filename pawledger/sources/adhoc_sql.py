@@ -7,12 +7,14 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from pawledger.session import concurrently, cut_lineage
-from pawledger.sources.tables import Tables
+from pawledger.session import concurrently
+from pawledger.sources.warehouse import open_tables
 
 
 class StatementError(ValueError):
@@ -28,23 +30,36 @@ class Answer:
     seconds: float
 
 
-def run_sql(tables: Tables, statement: str, parameters: Mapping[str, object] | None = None, limit: int = 500) -> Answer:
-    """Run a query, or a SHOW, DESCRIBE or EXPLAIN, with ``:name`` standing for each parameter.
+def run_sql(
+    spark: SparkSession, folder: str, statement: str, parameters: Mapping[str, object] | None = None, limit: int = 500
+) -> Answer:
+    """Run a query, or a SHOW, DESCRIBE or EXPLAIN, over the tables in a folder. ``:name`` stands for a parameter.
 
     The first rows and the count are computed apart, so that neither needs the whole answer sorted.
     """
     started = time.perf_counter()
     statement = statement.strip().rstrip(";")
     inspects = re.match(r"(show|describe|explain)\b", statement, re.IGNORECASE)
+    tables = open_tables(_private_session(spark), folder)
     for table in tables.available():
         if inspects or table.name in statement.lower():
-            tables.read(table).createOrReplaceTempView(table.name)
+            tables.read(table).createTempView(table.name)
     try:
         # Only a query may stand in parentheses, so Spark's parser refuses anything that would write.
         answer = tables.spark.sql(statement if inspects else f"({statement}\n)", args=dict(parameters or {}))
-        position = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
-        first_rows = answer.limit(limit).select(position.alias("position"), "*")
-        rows, total_rows = concurrently(tables.spark, [lambda: cut_lineage(first_rows), answer.count])
-    except PySparkException as error:
+        first_rows, total_rows = concurrently(spark, [answer.limit(limit).toArrow, answer.count])
+    except (PySparkException, Py4JJavaError) as error:
         raise StatementError(str(error)) from error
+    positions = pa.array(range(1, first_rows.num_rows + 1), pa.int32())
+    schema = StructType([StructField("position", IntegerType()), *answer.schema])
+    rows = spark.createDataFrame(first_rows.add_column(0, "position", positions), schema)
     return Answer(rows, total_rows, time.perf_counter() - started)
+
+
+def _private_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and its own views, which neither the caller nor another statement shares."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 
 from pawledger.plans.analyst import sample_table_rows
-from pawledger.schemas import PAYMENTS, REPORTING_TABLES
+from pawledger.schemas import INVOICE_LINES, PAYMENTS, REPORTING_TABLES
 from pawledger.sources.adhoc_sql import StatementError, run_sql
 from pawledger.sources.json_files import export_json, read_export
-from pawledger.sources.warehouse import open_tables
 from tests.support import frame, payment_row, stored_rows, tuples
 
 
@@ -38,13 +37,20 @@ def test_only_reporting_tables_can_be_sampled(spark, odd_dir):
 
 def test_an_answer_is_cut_in_its_own_order_but_counted_whole(spark, odd_dir):
     statement = "SELECT id FROM invoice_lines WHERE id > :least ORDER BY id DESC -- newest first\n;"
-    answer = run_sql(open_tables(spark, odd_dir), statement, {"least": 100}, limit=2)
+    answer = run_sql(spark, odd_dir, statement, {"least": 100}, limit=2)
     assert (tuples(answer.rows), answer.total_rows) == ([(1, 600), (2, 599)], 500)
     assert answer.seconds > 0
 
 
+def test_an_answer_keeps_its_types_and_leaves_the_callers_views_alone(spark, odd_dir):
+    statement = "SELECT *, id, array(total) AS totals, null AS nothing FROM invoice_lines WHERE id = 1"
+    (line,) = (row for row in stored_rows(odd_dir, INVOICE_LINES) if row["id"] == 1)
+    assert run_sql(spark, odd_dir, statement).rows.collect() == [(1, *line.values(), 1, [line["total"]], None)]
+    assert not spark.catalog.tableExists("invoice_lines")
+
+
 def test_tables_can_be_described(spark, odd_dir):
-    assert run_sql(open_tables(spark, odd_dir), "describe payments").total_rows == len(PAYMENTS.columns)
+    assert run_sql(spark, odd_dir, "describe payments").total_rows == len(PAYMENTS.columns)
 
 
 @pytest.mark.parametrize(
@@ -60,7 +66,7 @@ def test_tables_can_be_described(spark, odd_dir):
 def test_a_faulty_or_writing_statement_is_an_error_that_changes_nothing(spark, export, statement):
     folder = export(payments=[payment_row("1", None)])
     with pytest.raises(StatementError):
-        run_sql(open_tables(spark, folder), statement)
+        run_sql(spark, folder, statement)
     assert len(stored_rows(folder, PAYMENTS)) == 1
 
 
