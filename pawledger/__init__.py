@@ -1,7 +1,5 @@
 """Loads, reports and models for a chain of veterinary clinics, written as Spark jobs.
 
-The packages build on each other in this order:
-
 ``functions``  column expressions
 ``operators``  DataFrame-to-DataFrame transformations
 ``sources``    reading and writing tables, feed pages and documents

@@ -14,9 +14,10 @@ def bootstrap(warehouse: Warehouse) -> list[Table]:
     """Copy the source's tables into typed, tagged and partitioned ones, and return those created.
 
     Tables that exist are left as they are. If any input lacks a column, repeats a key or lacks a
-    required value, nothing is published.
+    required value, nothing is written.
     """
     absent = [table for table in WAREHOUSE_TABLES if not warehouse.holds(table)]
+    concurrently(warehouse.spark, (partial(_check, warehouse, table) for table in absent))
     changes = concurrently(warehouse.spark, (partial(_stage_copy, warehouse, table) for table in absent))
     if not warehouse.holds(LOAD_LOG):
         changes.append(warehouse.stage_empty(LOAD_LOG))
@@ -25,9 +26,11 @@ def bootstrap(warehouse: Warehouse) -> list[Table]:
     return [change.table for change in changes]
 
 
-def _stage_copy(warehouse: Warehouse, table: Table) -> Staged:
-    rows = warehouse.read_source(table)
+def _check(warehouse: Warehouse, table: Table) -> None:
     if missing := warehouse.missing_columns(table):
         raise ValueError(f"{table.name} lacks the columns {', '.join(missing)}")
-    require_sound_keys(table, rows)
-    return warehouse.stage(table, as_stored(warehouse, table, rows))
+    require_sound_keys(table, warehouse.read_source(table))
+
+
+def _stage_copy(warehouse: Warehouse, table: Table) -> Staged:
+    return warehouse.stage(table, as_stored(warehouse, table, warehouse.read_source(table)))

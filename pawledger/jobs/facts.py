@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -54,15 +55,17 @@ def merge_feed(warehouse: Warehouse, table: Table) -> None:
     """Merge all landed pages into one fact table, leaving the others alone."""
     pages = warehouse.read_source(FEED_PAGES)
     if table is INVOICE_ITEMS:
-        versions = feeds.invoice_items(feeds.with_items(feeds.invoice_records(pages)))
+        versions = feeds.invoice_items(feeds.unnested_invoices(pages))
     else:
         versions = feeds.sound({INVOICES: feeds.invoice_records, PAYMENTS: feeds.payment_records}[table](pages))
-    warehouse.publish([_stage_merge(warehouse, table, versions)])
+    # A first write reads the versions once; later ones also read them to find the partitions to rewrite.
+    with persisted(versions) if warehouse.holds(table) else nullcontext():
+        warehouse.publish([_stage_merge(warehouse, table, versions)])
 
 
 def fact_records(pages: DataFrame) -> DataFrame:
     """Unnested invoices and payments in one frame, so that one parse serves all three tables."""
-    invoices = feeds.with_items(feeds.invoice_records(pages)).withColumn("is_payment", F.lit(False))
+    invoices = feeds.unnested_invoices(pages).withColumn("is_payment", F.lit(False))
     return stack([invoices, feeds.payment_records(pages).withColumn("is_payment", F.lit(True))])
 
 

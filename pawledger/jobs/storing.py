@@ -13,7 +13,7 @@ from pawledger.operators.merge import upsert
 from pawledger.operators.table_audit import key_violations
 from pawledger.operators.tagging import tag_invoices, tag_items, tag_stock
 from pawledger.schemas import APPOINTMENTS, INVOICE_ITEMS, INVOICE_LINES, INVOICES, PET_OWNERS, STOCK, Table
-from pawledger.sources.warehouse import Staged, Warehouse
+from pawledger.sources.warehouse import Partitions, Staged, Warehouse
 
 
 def as_stored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -41,20 +41,19 @@ def require_sound_keys(table: Table, rows: DataFrame) -> None:
 
 
 def stage_upsert(warehouse: Warehouse, table: Table, versions: DataFrame, keep_first: Sequence[str] = ()) -> Staged:
-    """Merge fed versions into a dated table, rewriting only the partitions that they touch.
-
-    These are the partitions that the versions are dated in and those that hold their keys now, as a
-    re-dated row must leave its old one.
-    """
-    key = list(table.key)
-    displaced = _rows_with_keys(warehouse.read(table), versions.select(*key))
-    touched = warehouse.partitions_holding(table, stack(rows.select(table.dated_by) for rows in (displaced, versions)))
+    """Merge fed versions into a dated table, rewriting only the partitions that they touch."""
+    touched = _touched_partitions(warehouse, table, versions) if warehouse.holds(table) else None
     stored, fed = (as_stored(warehouse, table, rows) for rows in (warehouse.read_partitions(table, touched), versions))
-    return warehouse.stage(table, upsert(stored, fed, key, keep_first, warehouse.version + 1), replacing=touched)
+    return warehouse.stage(table, upsert(stored, fed, table.key, keep_first, warehouse.version + 1), replacing=touched)
 
 
-def _rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ids grow with time, so passing their range to the scan lets it skip most row groups of history."""
-    leading = keys.columns[0]
-    least, greatest = (keys.agg(bound(leading)).scalar() for bound in (F.min, F.max))
-    return stored.filter(F.col(leading).between(least, greatest)).join(keys.distinct(), keys.columns, "left_semi")
+def _touched_partitions(warehouse: Warehouse, table: Table, versions: DataFrame) -> Partitions:
+    """Those that the versions are dated in, and those that hold their keys now, which a re-dated row must leave.
+
+    Ids grow with time, so passing their range to the scan lets it skip most row groups of history.
+    """
+    key = list(table.key)
+    least, greatest = (versions.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
+    candidates = warehouse.read(table).filter(F.col(key[0]).between(least, greatest))
+    displaced = candidates.join(versions.select(*key).distinct(), key, "left_semi")
+    return warehouse.partitions_holding(table, stack(rows.select(table.dated_by) for rows in (displaced, versions)))

@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames.
 
-Operators neither read nor write. A report over a range of days takes frames that are already cut to
-that range, which is how ``Tables.read`` hands them out.
+Operators open no table and publish nothing. A report over a range of days takes frames that are
+already cut to that range, which is how ``Tables.read`` hands them out.
 """

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.days import DayRange
 from pawledger.functions.amounts import total
 from pawledger.functions.json_nodes import element_count
 from pawledger.functions.times import day_of
 from pawledger.operators.frames import stack
 from pawledger.operators.inventory import STOCK_KEY
+from pawledger.session import cut_lineage
 from pawledger.sources.feeds import invoice_records, payment_records, sound, stock_records
 from pawledger.sources.pages import feed_order, in_latest_snapshot, open_envelopes, paged
 
@@ -102,32 +104,33 @@ def source_totals(pages: DataFrame) -> DataFrame:
 def reconcile_counts(pages: DataFrame, invoices: DataFrame, payments: DataFrame, stock: DataFrame) -> DataFrame:
     """Declared against stored counts: per day for invoices and payments, and for the latest stock snapshot.
 
-    Days beyond a table's own first and last are simply not loaded yet and are left out.
+    Days beyond a table's own first and last are simply not loaded yet, so their pages are not even read.
     """
-    entity, day, stored_count = F.col("entity"), F.col("request_day"), F.col("stored_count")
-    is_daily_feed = entity.isin("invoice", "payment") & day.isNotNull()
-    declared = source_totals(pages.filter(is_daily_feed | in_latest_snapshot(pages)))
-    dated_rows = [
-        rows.select(F.lit(name).alias("entity"), day_of(column).alias("request_day")).filter(day.isNotNull())
+    entity, difference = F.col("entity"), F.col("difference")
+    dated_rows = stack(
+        rows.select(F.lit(name).alias("entity"), day_of(column).alias("request_day")).dropna()
         for name, rows, column in [("invoice", invoices, "invoice_date"), ("payment", payments, "payment_date")]
-    ]
-    stored = stack(dated_rows).groupBy("entity", "request_day").agg(F.count("*").alias("stored_count"))
+    )
+    stored = cut_lineage(dated_rows.groupBy("entity", "request_day").count())
+    limits = stored.groupBy("entity").agg(F.min("request_day"), F.max("request_day")).collect()
+    spans = {name: DayRange(first, last) for name, first, last in limits}
+
+    is_empty = entity.isin([name for name in ("invoice", "payment") if name not in spans])
+    compared = in_latest_snapshot(pages) | (is_empty & F.isnotnull("request_day"))
+    for name, days in spans.items():
+        compared |= (entity == name) & days.covers("request_day")
 
-    stored_day, calendar = F.when(stored_count.isNotNull(), day), Window.partitionBy("entity")
-    in_span = day.between(F.min(stored_day).over(calendar), F.max(stored_day).over(calendar))
-    is_stock, difference = entity == "stock", F.col("difference")
+    stored_count = F.when(entity == "stock", stock.agg(F.count("*")).scalar()).otherwise(F.zeroifnull("count"))
     status = (
-        F.when(F.isnull("in_span") & ~is_stock, "EMPTY")
+        F.when(is_empty, "EMPTY")
         .when(difference > 0, "INCOMPLETE")
         .when(difference < 0, "OVERFLOWN")
         .otherwise("MATCHING")
     )
-    stock_rows = stock.agg(F.count("*")).scalar()
     return (
-        declared.join(stored, ["entity", "request_day"], "full")
-        .withColumn("in_span", in_span)
-        .filter(F.isnotnull("source_count") & F.coalesce("in_span", F.lit(True)))
-        .withColumn("stored_count", F.when(is_stock, stock_rows).otherwise(F.zeroifnull(stored_count)))
-        .withColumn("difference", F.col("source_count") - stored_count)
+        source_totals(pages.filter(compared))
+        .join(stored, ["entity", "request_day"], "left")
+        .withColumn("stored_count", stored_count)
+        .withColumn("difference", F.col("source_count") - F.col("stored_count"))
         .select("entity", "request_day", "source_count", "stored_count", "difference", status.alias("status"))
     )

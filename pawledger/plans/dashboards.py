@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,23 +45,21 @@ _HEADLINE_KPIS = (
 )
 
 
-def dashboard_panels(tables: Tables, days: DayRange) -> dict[str, DataFrame]:
-    """The panels for a range, by name. The stock has no history, so its panels show the present."""
+def dashboard_panels(tables: Tables, days: DayRange) -> Iterator[tuple[str, DataFrame]]:
+    """The panels for a range, with their names. The stock has no history, so its panels show the present."""
     invoices, payments = tables.read(INVOICES, days), tables.read(PAYMENTS, days)
     items, stock = tag_items(tables.read(INVOICE_ITEMS, days)), tag_stock(tables.read(STOCK))
-    return {
-        "revenue_kpis": revenue.revenue_kpis(tagged_invoices(tables, days), payments),
-        "revenue_by_shift": revenue.revenue_by_shift(invoices),
-        "species_breakdown": revenue.species_breakdown(items),
-        "category_revenue_shares": revenue.category_shares(items, invoices),
-        "top_subcategories": revenue.top_subcategories(items),
-        "pharmacy_service_split": revenue.pharmacy_service_split(items),
-        "payment_methods": payment_methods(payments),
-        "stock_summary": inventory.stock_summary(stock),
-        "top_stock_subcategories": inventory.top_stock_subcategories(stock),
-        "top_food_stock": inventory.top_food_stock(stock),
-        "stock_alerts": inventory.stock_alerts(stock),
-    }
+    yield "revenue_kpis", revenue.revenue_kpis(tagged_invoices(tables, days), payments)
+    yield "revenue_by_shift", revenue.revenue_by_shift(invoices)
+    yield "species_breakdown", revenue.species_breakdown(items)
+    yield "category_revenue_shares", revenue.category_shares(items, invoices)
+    yield "top_subcategories", revenue.top_subcategories(items)
+    yield "pharmacy_service_split", revenue.pharmacy_service_split(items)
+    yield "payment_methods", payment_methods(payments)
+    yield "stock_summary", inventory.stock_summary(stock)
+    yield "top_stock_subcategories", inventory.top_stock_subcategories(stock)
+    yield "top_food_stock", inventory.top_food_stock(stock)
+    yield "stock_alerts", inventory.stock_alerts(stock)
 
 
 def business_dashboard(
@@ -73,8 +73,8 @@ def business_dashboard(
     tables = open_tables(spark, data_dir)
     heading = {"from_day": days.first, "to_day": days.last, "as_of": as_of}
     with persisted(summarise_periods(tables, periods.rolling_periods(as_of))) as comparison:
-        panels = dashboard_panels(tables, days)
-        panels |= {"period_comparison": comparison, "period_changes": periods.period_changes(comparison)}
+        compared = [("period_comparison", comparison), ("period_changes", periods.period_changes(comparison))]
+        panels = chain(compared, dashboard_panels(tables, days))
         document = write_document(spark, output or scratch_path(spark, "dashboard.json"), heading, panels)
 
     kpis = F.col("revenue_kpis")[0]
@@ -104,8 +104,8 @@ def live_dashboard_data(
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     if load_first:
         load_range(warehouse, days)
-    panels = dashboard_panels(warehouse, days)
-    panels["appointments"] = front_desk.appointment_summary(warehouse.read(FEED_PAGES, days))
+    booked = front_desk.appointment_summary(warehouse.read(FEED_PAGES, days))
+    panels = chain([("appointments", booked)], dashboard_panels(warehouse, days))
     heading = {"from_day": days.first, "to_day": days.last}
     document = write_document(spark, output or scratch_path(spark, "live_dashboard.json"), heading, panels)
 

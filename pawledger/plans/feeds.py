@@ -24,8 +24,8 @@ def read_feed_records(
 
 def flatten_invoice_items(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Every fetched version of every invoice item as a typed row, with its place in its page."""
-    invoices = feeds.invoice_records(read_table(spark, data_dir, FEED_PAGES, days))
-    return feeds.invoice_items(feeds.with_items(invoices)).select(
+    invoices = feeds.unnested_invoices(read_table(spark, data_dir, FEED_PAGES, days))
+    return feeds.invoice_items(invoices).select(
         "version.page_id", "version.record_pos", "patient_pos", "item_pos", "invoice_id", "invoice_date",
         "sales_id", "patient_id", "item_total", "patient_species", "plan_category_name", "plan_sub_category_name",
     )

@@ -61,7 +61,7 @@ def daily_briefing(
     totals = dict(zip(sections, concurrently(spark, (rows.count for rows in sections.values()))))
     listed = {name: rows.orderBy(rows.columns[0]).limit(limit) for name, rows in sections.items()}
     document = write_document(
-        spark, output or scratch_path(spark, "briefing.json"), {"day": day, "totals": totals}, listed
+        spark, output or scratch_path(spark, "briefing.json"), {"day": day, "totals": totals}, listed.items()
     )
     return stack(
         document.select(F.posexplode_outer(f"{name}.{rows.columns[0]}")).select(

@@ -57,5 +57,5 @@ def segment_clients(
 
 
 def _report(spark: SparkSession, folder: str, figures: dict[str, object], **parts: DataFrame) -> None:
-    write_document(spark, f"{folder}/report.json", figures, parts)
+    write_document(spark, f"{folder}/report.json", figures, parts.items())
     log.info("%s/report.json: %s", folder, ", ".join(f"{name} {value}" for name, value in figures.items()))

@@ -29,10 +29,12 @@ _CLIENT = "Client struct<ClientID string>"
 _PATIENT = "Patient struct<PatientID string>"
 _CATEGORIES = """PlanCategory struct<PlanCategoryName string>,
     PlanSubCategory struct<PlanSubCategoryName string>"""
+_INVOICE_HEADER = f"""InvoiceDetails struct<InvoiceId string, InvoiceDate string, InvoiceAmount string,
+    Cancelled string>, {_CLIENT}"""
 
-INVOICE_RECORD = f"""struct<
-    InvoiceDetails struct<InvoiceId string, InvoiceDate string, InvoiceAmount string, Cancelled string>,
-    {_CLIENT}, Patients struct<Patient string>>"""
+INVOICE_HEADER = f"struct<{_INVOICE_HEADER}>"
+
+INVOICE_RECORD = f"struct<{_INVOICE_HEADER}, Patients struct<Patient string>>"
 
 INVOICE_PATIENT = """struct<
     PatientId string, PatientSpecies string, Species struct<SpeciesName string>, Items struct<Item string>>"""
@@ -58,33 +60,17 @@ REMINDER_RECORD = f"struct<ReminderID string, DueDate string, ReminderType strin
 
 
 def invoice_records(pages: DataFrame, audit: bool = False) -> DataFrame:
-    """Invoice headers, each with its unopened node of ``patients``.
-
-    An invoice dated without a time is stored at midnight but belongs to the day shift.
-    """
-    dated = "record.InvoiceDetails.InvoiceDate"
-    records = _read(
-        pages_of(pages, "invoice"),
-        INVOICE_RECORD,
-        audit,
-        invoice_id=first_present("record.InvoiceDetails.InvoiceId"),
-        invoice_date=feed_time(dated),
-        invoice_amount=feed_number("record.InvoiceDetails.InvoiceAmount", MONEY),
-        cancelled=feed_flag("record.InvoiceDetails.Cancelled"),
-        client_id=text_or_empty("record.Client.ClientID"),
-        untimed=lacks_time_of_day(dated),
-        patients=F.col("record.Patients.Patient"),
-    )
-    shift = shift_name(F.col("untimed") | in_day_shift("invoice_date"))
-    return records.withColumns({"shift": shift, "fault": _fault(invoice_id="missing_id", invoice_date="bad_date")})
+    """Invoice headers. An invoice dated without a time is stored at midnight but belongs to the day shift."""
+    return _read_invoices(pages, INVOICE_HEADER, audit)
 
 
-def with_items(invoices: DataFrame) -> DataFrame:
-    """Unnest invoice records through their patients into one row per item, repeating the header.
+def unnested_invoices(pages: DataFrame) -> DataFrame:
+    """Invoices unnested through their patients into one row per item, which repeats the header.
 
     An invoice or patient without items keeps one row whose ``item_pos`` is null. A load can thus
     parse its pages once and take both the headers and the items from the result.
     """
+    invoices = _read_invoices(pages, INVOICE_RECORD, patients=F.col("record.Patients.Patient"))
     patients = unnest(invoices, "patients", INVOICE_PATIENT, "patient", keep_empty=True)
     return unnest(patients, "patient.Items.Item", INVOICE_ITEM, "item", keep_empty=True).select(
         *(column for column in invoices.columns if column != "patients"),
@@ -100,12 +86,12 @@ def with_items(invoices: DataFrame) -> DataFrame:
 
 
 def once_per_record(unnested: DataFrame) -> DataFrame:
-    """The rows of :func:`with_items` cut back to one per record."""
+    """The rows of :func:`unnested_invoices` cut back to one per record."""
     return unnested.filter(F.greatest("patient_pos", "item_pos", F.lit(1)) == 1)
 
 
 def invoice_items(unnested: DataFrame) -> DataFrame:
-    """The items of the sound invoices among the rows of :func:`with_items`."""
+    """The items of the sound invoices among the rows of :func:`unnested_invoices`."""
     items = sound(unnested).filter(F.col("item_pos").isNotNull())
     return items.withColumn("version", F.struct("version.*", "patient_pos", "item_pos"))
 
@@ -180,6 +166,24 @@ def sound(records: DataFrame) -> DataFrame:
     return records.filter(F.col("fault").isNull())
 
 
+def _read_invoices(pages: DataFrame, record_type: str, audit: bool = False, **more_fields: Column) -> DataFrame:
+    dated = "record.InvoiceDetails.InvoiceDate"
+    records = _read(
+        pages_of(pages, "invoice"),
+        record_type,
+        audit,
+        invoice_id=first_present("record.InvoiceDetails.InvoiceId"),
+        invoice_date=feed_time(dated),
+        invoice_amount=feed_number("record.InvoiceDetails.InvoiceAmount", MONEY),
+        cancelled=feed_flag("record.InvoiceDetails.Cancelled"),
+        client_id=text_or_empty("record.Client.ClientID"),
+        untimed=lacks_time_of_day(dated),
+        **more_fields,
+    )
+    shift = shift_name(F.col("untimed") | in_day_shift("invoice_date"))
+    return records.withColumns({"shift": shift, "fault": _fault(invoice_id="missing_id", invoice_date="bad_date")})
+
+
 def _read(pages: DataFrame, record_type: str, audit: bool = False, **fields: Column) -> DataFrame:
     columns = [*(value.alias(name) for name, value in fields.items()), "request_day"]
     if audit:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,19 +46,24 @@ def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def write_document(
-    spark: SparkSession, path: str, heading: Mapping[str, object], parts: Mapping[str, DataFrame]
+    spark: SparkSession, path: str, heading: Mapping[str, object], parts: Iterable[tuple[str, DataFrame]]
 ) -> DataFrame:
-    """Write one JSON object with the ``heading`` values and an array of rows for each part.
+    """Write one JSON object with the ``heading`` values and an array of rows for each named part.
 
-    The parts must be summaries or top lists, as a document is assembled in one place. They are
-    computed side by side. The result reads the parts back from the file, as one row.
+    The parts must be summaries or top lists, as a document is assembled in one place. Each starts
+    to run as soon as it is given. The result reads the parts back from the file, as one row.
     """
-    computed = concurrently(spark, (as_json_text(part).collect for part in parts.values()))
-    members = [f"{json.dumps(name)}:{json.dumps(value, default=str)}" for name, value in heading.items()]
-    members += [f"{json.dumps(name)}:[{','.join(row[0] for row in rows)}]" for name, rows in zip(parts, computed)]
-    Files(spark, path).create_text(path, "{" + ",".join(members) + "}\n")
-    schema = StructType([StructField(name, ArrayType(part.schema)) for name, part in parts.items()])
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+    def rendered(name: str, part: DataFrame) -> tuple[StructField, str]:
+        rows = ",".join(text for (text,) in as_json_text(part).collect())
+        return StructField(name, ArrayType(part.schema)), f"[{rows}]"
+
+    arrays = concurrently(spark, (partial(rendered, name, part) for name, part in parts))
+    members = {name: json.dumps(value, default=str) for name, value in heading.items()}
+    members |= {field.name: text for field, text in arrays}
+    document = ",".join(f"{json.dumps(name)}:{text}" for name, text in members.items())
+    Files(spark, path).create_text(path, f"{{{document}}}\n")
+    return spark.read.schema(StructType([field for field, _ in arrays])).option("mode", "FAILFAST").json(path)
 
 
 def _export_numbers(spark: SparkSession, folder: str) -> list[int]:

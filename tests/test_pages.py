@@ -95,7 +95,7 @@ def test_a_body_must_be_exactly_one_json_document(spark):
 def test_stray_elements_keep_their_place_and_spare_their_neighbours(spark):
     records = [7, None, "text", [1], invoice_record("1", "5/1/2026", items=["", item_record("a", 5)])]
     pages = frame(spark, FEED_PAGES, [page(1, "invoice", records)])
-    items = feeds.invoice_items(feeds.with_items(feeds.invoice_records(pages)))
+    items = feeds.invoice_items(feeds.unnested_invoices(pages))
     assert tuples(items, "version.record_pos", "item_pos", "sales_id", "item_total") == [(5, 1, "", 0), (5, 2, "a", 5)]
     assert [json.loads(row.record) for row in records_as_json(pages).collect()] == cleaned(records)
 
