@@ -170,9 +170,10 @@ class Commands:
         daily_briefing(self.spark, self.folder, self.options.today, output=self.options.output)
 
     def run(self) -> None:
-        """Run a plan by name, and print its first rows or export all of them."""
+        """Run a plan by name, as of today, and print its first rows or export all of them."""
         plan = all_plans()[self.options.plan]
-        rows = plan(self.spark, self.folder, **plan_arguments(plan, dict(self.options.parameters)))
+        today = {name: str(self.options.today) for name in ("today", "day", "as_of") if name in _own_parameters(plan)}
+        rows = plan(self.spark, self.folder, **plan_arguments(plan, today | dict(self.options.parameters)))
         if self.options.export:
             _print(exported=export_json(rows, self.options.export))
         else:

@@ -16,6 +16,15 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _UP_TO_EMPTY_PROPERTY = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\{\}))*+):\{\}'
 
 
+def once(parsed: Column) -> Column:
+    """A column that is computed once per row.
+
+    Spark copies a plain column's expression into the filters that use it, which repeats a parse.
+    It does not do so with the output of a generator.
+    """
+    return F.explode(F.array(parsed))
+
+
 def parse_document(text: str, schema: str) -> Column:
     """Parse text that holds exactly one JSON value of the given type; null for any other text.
 
@@ -38,6 +47,13 @@ def element_texts(node: str) -> Column:
     return F.when(is_filled_object(node), F.array(node)).otherwise(F.from_json(node, "array<string>"))
 
 
+def element_json(element: str) -> Column:
+    """One of the :func:`element_texts` as JSON. An object is that already, but a stray string has lost its quotes."""
+    text = F.coalesce(element, F.lit("null"))
+    stray = F.coalesce(F.try_parse_json(text), text.cast("variant"))
+    return F.when(text.startswith("{"), text).otherwise(F.to_json(stray))
+
+
 def elements(node: str, struct_type: str) -> Column:
     """A node as an array of structs; null if it is absent. An element that is no object has null fields.
 

@@ -33,8 +33,8 @@ def train_no_show_model(appointments: DataFrame, model_dir: str) -> None:
     spark, bookings = appointments.sparkSession, _bookings(appointments)
 
     # One imagined booking of each outcome keeps the fit defined for a history that has only one, or none.
-    imagined = literal_rows(spark, "no_show boolean, count bigint", [(False, 1), (True, 1)])
-    cells = cut_lineage(stack([bookings.groupBy(*SLOT_COLUMNS, "no_show").count(), imagined]))
+    imagined = literal_rows(spark, "no_show boolean", [(False,), (True,)])
+    cells = cut_lineage(stack([bookings, imagined]).groupBy(*SLOT_COLUMNS, "no_show").count())
     penalty = 1 / (WEIGHT_VARIANCE * cells.agg(F.sum("count")).first()[0])
     regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4).fit(
         _with_features(cells).withColumn("label", F.col("no_show").cast("double"))

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
-from pawledger.functions.amounts import total
+from pawledger.functions.amounts import MONEY_TOTAL, total
 from pawledger.functions.json_nodes import element_count
 from pawledger.functions.times import day_of
 from pawledger.operators.frames import stack
 from pawledger.operators.inventory import STOCK_KEY
+from pawledger.operators.merge import collapse_versions
 from pawledger.session import cut_lineage
 from pawledger.sources.feeds import invoice_records, payment_records, sound, stock_records
-from pawledger.sources.pages import feed_order, in_latest_snapshot, open_envelopes, paged
+from pawledger.sources.pages import feed_order, in_latest_snapshot, open_envelopes, paged, pages_of
 
 
 def extract_completeness(pages: DataFrame) -> DataFrame:
@@ -43,11 +44,11 @@ def rejected_records(pages: DataFrame) -> DataFrame:
 
     A page that cannot be read at all is listed with position 0 and its whole body.
     """
-    reason = F.when(~F.col("readable"), "unreadable_page").when(F.isnotnull("version.record_pos"), F.col("fault"))
+    reason = F.when(F.col("readable"), F.col("fault")).otherwise("unreadable_page")
     records = stack(read(pages, audit=True) for read in (invoice_records, payment_records, stock_records))
-    position = F.zeroifnull("version.record_pos").alias("position")
-    judged = records.select("version.page_id", position, "entity", reason.alias("reason"), "raw")
-    return judged.filter(F.isnotnull("reason"))
+    return records.filter(reason.isNotNull()).select(
+        "version.page_id", F.col("version.record_pos").alias("position"), "entity", reason.alias("reason"), "raw"
+    )
 
 
 def snapshot_figures() -> list[Column]:
@@ -56,12 +57,12 @@ def snapshot_figures() -> list[Column]:
     A record without a clinic has no key. Dropping it would make stock vanish, so it fails the whole
     snapshot, as does having no usable record at all.
     """
-    is_record, fault = F.isnotnull("version.record_pos"), F.col("fault")
+    fault = F.col("fault")
     without_clinic = F.count_if(fault == "missing_clinic")
     distinct_keys = F.count_distinct(F.when(fault.isNull(), F.col("stock_id")), "clinic_id")
     return [
-        F.count_if(is_record).alias("fetched"),
-        F.count_if(is_record & fault.isin("missing_id", "missing_name")).alias("skipped"),
+        F.count("*").alias("fetched"),
+        F.count_if(fault.isin("missing_id", "missing_name")).alias("skipped"),
         without_clinic.alias("without_clinic"),
         distinct_keys.alias("distinct_keys"),
         (F.count_if(fault.isNull()) - distinct_keys).alias("repeats"),
@@ -70,9 +71,11 @@ def snapshot_figures() -> list[Column]:
 
 
 def validate_stock_snapshots(pages: DataFrame) -> DataFrame:
-    records = stock_records(pages.filter(F.isnotnull("request_day")), audit=True)
-    opens_page = F.zeroifnull("version.record_pos") <= 1
-    return records.groupBy("request_day").agg(F.count_if(opens_page).alias("pages"), *snapshot_figures())
+    """The :func:`snapshot_figures` and the number of pages of every day's snapshot."""
+    snapshots = pages_of(pages, "stock").filter(F.isnotnull("request_day"))
+    landed = snapshots.groupBy("request_day").agg(F.count("*").alias("pages"))
+    figures = stock_records(snapshots).groupBy("request_day").agg(*snapshot_figures())
+    return landed.join(figures, "request_day", "left").fillna(0).fillna(False)
 
 
 def key_collisions(records: DataFrame) -> DataFrame:
@@ -89,6 +92,26 @@ def key_collisions(records: DataFrame) -> DataFrame:
     )
 
 
+def unloaded_changes(records: DataFrame, stored: DataFrame, key: str, amount: str, *compared: str) -> DataFrame:
+    """Per request day: records whose last version is ``missing`` from the table or ``outdated`` in it.
+
+    Counts can match while contents do not, since a correction to an old day is never loaded by a
+    catch-up. ``amount_change`` is what loading that day would add to the ``amount`` column.
+    """
+    values = F.struct(amount, *compared)
+    latest = collapse_versions(sound(records).select(key, "request_day", values.alias("fed"), "version"), [key])
+    return (
+        latest.join(stored.select(key, values.alias("held")), key, "left")
+        .filter(~F.equal_null("fed", "held"))
+        .groupBy("request_day")
+        .agg(
+            F.count_if(F.isnull("held")).alias("missing"),
+            F.count("held").alias("outdated"),
+            (total(f"fed.{amount}") - total(f"held.{amount}")).cast(MONEY_TOTAL).alias("amount_change"),
+        )
+    )
+
+
 def source_totals(pages: DataFrame) -> DataFrame:
     """The records that the source declares per entity and requested day, taking each clinic's latest word."""
     declared = F.col("declared_records")

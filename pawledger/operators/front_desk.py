@@ -15,6 +15,7 @@ from pawledger.functions.json_nodes import (
     element_count,
     is_filled_object,
     null_empty_properties,
+    once,
     parse_document,
     property_values,
 )
@@ -96,8 +97,8 @@ def _latest(records: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _with_node(pages: DataFrame, outermost: str, *inner: str) -> DataFrame:
-    """Add the text of the value under the given keys as ``node``. The explode keeps Spark from parsing once per use."""
+    """Add the text of the value under the given keys of each body as ``node``."""
     node = parse_document("body", "map<string,string>")[outermost]
     for key in inner:
         node = F.from_json(node, "map<string,string>")[key]
-    return pages.withColumn("node", F.explode(F.array(node)))
+    return pages.withColumn("node", once(node))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.operators import feed_audit, table_audit
+from pawledger.operators.frames import stack
 from pawledger.schemas import (
     FACT_TABLES,
     FEED_PAGES,
@@ -22,6 +23,7 @@ from pawledger.schemas import (
     STOCK,
 )
 from pawledger.session import concurrently, cut_lineage
+from pawledger.sources.feeds import invoice_records, payment_records
 from pawledger.sources.tables import Tables
 from pawledger.sources.warehouse import open_tables
 
@@ -60,6 +62,21 @@ def reconcile_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.counts
 
 
+def unloaded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request days whose invoices or payments are missing or outdated in the tables, and so need loading."""
+    tables = open_tables(spark, data_dir)
+    pages = tables.read(FEED_PAGES)
+    changes = {
+        "invoice": feed_audit.unloaded_changes(
+            invoice_records(pages), tables.read(INVOICES), "invoice_id", "invoice_amount", "invoice_date", "cancelled"
+        ),
+        "payment": feed_audit.unloaded_changes(
+            payment_records(pages), tables.read(PAYMENTS), "payment_id", "payment_amount", "payment_date", "returned"
+        ),
+    }
+    return stack(days.select(F.lit(entity).alias("entity"), "*") for entity, days in changes.items())
+
+
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large and how fresh each reporting table is."""
     tables = open_tables(spark, data_dir)

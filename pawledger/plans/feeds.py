@@ -1,4 +1,4 @@
-"""Unpacking the landed pages, and judging what they hold before it is loaded."""
+"""Unpacking the landed pages, and checking what they hold before it is loaded."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-WITH judged (page_id, "position", entity, reason) AS (
+WITH checked (page_id, "position", entity, reason) AS (
     SELECT page_id, 0, entity, 'unreadable_page'
     FROM page_sections WHERE entity IN ('invoice', 'payment', 'stock') AND NOT readable
     UNION ALL
@@ -12,4 +12,4 @@ WITH judged (page_id, "position", entity, reason) AS (
         WHEN stock_name IS NULL THEN 'missing_name' WHEN clinic_id IS NULL THEN 'missing_clinic' END
     FROM fed_stock
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

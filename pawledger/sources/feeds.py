@@ -1,8 +1,8 @@
 """Typed records of the feeds whose fields the jobs read.
 
 Every function gives one row per fetched version of a record, sound or not, with its place in feed
-order as ``version`` and the reason why it is unusable, if it is, as ``fault``. With ``audit``, a page
-without records keeps one row, and rows also carry ``entity``, ``readable`` and their ``raw`` text.
+order as ``version`` and the reason why it is unusable, if it is, as ``fault``. With ``audit``, an
+unreadable page has a row too, and rows also carry ``entity``, ``readable`` and their ``raw`` text.
 
 Leaves are declared as text and converted afterwards, because the practice system sends the same
 field as a number, as text or as ``{}``.
@@ -23,7 +23,7 @@ from pawledger.functions.feed_values import (
     text_or_empty,
 )
 from pawledger.functions.tags import in_day_shift, shift_name
-from pawledger.sources.pages import feed_order, page_records, pages_of, record_text, unnest
+from pawledger.sources.pages import audited_records, feed_order, page_records, pages_of, unnest
 
 _CLIENT = "Client struct<ClientID string>"
 _PATIENT = "Patient struct<PatientID string>"
@@ -185,12 +185,10 @@ def _read_invoices(pages: DataFrame, record_type: str, audit: bool = False, **mo
 
 
 def _read(pages: DataFrame, record_type: str, audit: bool = False, **fields: Column) -> DataFrame:
-    columns = [*(value.alias(name) for name, value in fields.items()), "request_day"]
+    columns = [*(value.alias(name) for name, value in fields.items()), feed_order("record_pos").alias("version")]
     if audit:
-        raw = F.when(F.col("readable"), record_text()).otherwise(F.col("body"))
-        columns += ["entity", "readable", raw.alias("raw")]
-    records = page_records(pages, record_type, keep_empty=audit)
-    return records.select(*columns, feed_order("record_pos").alias("version"))
+        return audited_records(pages, record_type).select(*columns, "request_day", "entity", "readable", "raw")
+    return page_records(pages, record_type).select(*columns, "request_day")
 
 
 def _fault(**reasons: str) -> Column:

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.json_nodes import (
+    element_json,
     element_texts,
     elements,
     null_empty_properties,
+    once,
     parse_document,
     property_values,
 )
@@ -77,8 +79,7 @@ def open_envelopes(pages: DataFrame) -> DataFrame:
     candidates = F.coalesce(only_objects, F.transform(any_values, lambda text: F.from_json(text, _OBJECT)))
     sections = F.filter(candidates, lambda value: _attribute(value, "total_pages").isNotNull())
 
-    # Exploding the one section keeps Spark from repeating the parse in every expression that uses it.
-    opened = spread(pages).withColumn("section", F.explode_outer(F.slice(sections, 1, 1)))
+    opened = spread(pages).withColumn("section", once(F.get(sections, 0)))
     section = F.col("section")
     return opened.select(
         "*",
@@ -100,33 +101,38 @@ def unnest(rows: DataFrame, node: str, element_type: str, name: str, keep_empty:
     return exploded.withColumn(position, F.col(position) + 1)
 
 
-def page_records(pages: DataFrame, record_type: str, keep_empty: bool = False) -> DataFrame:
+def page_records(pages: DataFrame, record_type: str) -> DataFrame:
     """One row per ``record`` of each page, read as ``record_type``, beside the page's own columns."""
-    return unnest(open_envelopes(pages), "records", record_type, "record", keep_empty)
-
-
-def record_text() -> Column:
-    """For a row of :func:`page_records`, its whole record as JSON text."""
-    return F.try_element_at(element_texts("records"), "record_pos")
+    return unnest(open_envelopes(pages), "records", record_type, "record")
+
+
+def audited_records(pages: DataFrame, record_type: str) -> DataFrame:
+    """:func:`page_records` with the ``raw`` text of each, and for an unreadable page its body at position 0."""
+    readable = F.col("readable")
+    texts = F.when(readable, element_texts("records")).otherwise(F.array("body"))
+    return (
+        open_envelopes(pages)
+        .select("*", F.posexplode(texts).alias("index", "raw"))
+        .withColumn("record_pos", F.when(readable, F.col("index") + 1).otherwise(0))
+        .withColumn("record", once(F.from_json("raw", record_type)))
+    )
 
 
 def records_as_json(pages: DataFrame) -> DataFrame:
     """The records of any paged feed as cleaned JSON text, with every field kept, known or not."""
-    records = open_envelopes(paged(pages)).select("page_id", "entity", F.posexplode(element_texts("records")))
-
-    # A stray element that is no object comes as a bare value, which has to be made JSON again.
-    text = F.coalesce("col", F.lit("null"))
-    record = F.when(text.startswith("{"), text).otherwise(
-        F.to_json(F.coalesce(F.try_parse_json(text), text.cast("variant")))
-    )
-    cleaned = records.withColumns({"position": F.col("pos") + 1, "record": null_empty_properties(record)})
-    return cleaned.withColumn("values", property_values("record")).select(
-        "page_id",
-        "position",
-        "entity",
-        F.zeroifnull(F.array_size("values")).alias("fields"),
-        F.zeroifnull(F.array_size(F.array_compact("values"))).alias("filled_fields"),
-        "record",
+    return (
+        open_envelopes(paged(pages))
+        .select("page_id", "entity", F.posexplode(element_texts("records")).alias("index", "raw"))
+        .withColumn("record", null_empty_properties(element_json("raw")))
+        .withColumn("values", property_values("record"))
+        .select(
+            "page_id",
+            (F.col("index") + 1).alias("position"),
+            "entity",
+            F.zeroifnull(F.array_size("values")).alias("fields"),
+            F.zeroifnull(F.array_size(F.array_compact("values"))).alias("filled_fields"),
+            "record",
+        )
     )
 
 

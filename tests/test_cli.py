@@ -104,6 +104,7 @@ def test_the_briefing_counts_all_lists_twenty_and_replaces_no_file(cli, tmp_path
 
 def test_any_plan_runs_by_name(cli):
     assert cli("run", "hourly_distribution", "days=2026-05-01") == (0, [{"hour": 10, "invoices": 1, "revenue": 100}])
+    assert cli("run", "receivables_ageing")[1][0]["oldest_days"] == 0
     assert cli("run", "hourly_distribution", "weeks=1")[0] == 2
 
 

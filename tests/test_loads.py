@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
 from pawledger.jobs import facts
+from pawledger.plans.audits import unloaded_changes
 from pawledger.plans.equivalent_sql import with_steps
 from pawledger.plans.loads import dashboard_load_on_demand
 from pawledger.schemas import FACT_TABLES, INVOICE_ITEMS, INVOICES, LOAD_LOG, PAYMENTS, STOCK
@@ -65,7 +66,9 @@ def test_later_versions_correct_earlier_ones(warehouse_over):
     facts.load_range(warehouse, MAY)
     march = DayRange.parse("2026-03-10")
     untouched = warehouse.read(INVOICES, march).inputFiles()
+    assert tuples(unloaded_changes(warehouse.spark, warehouse.root), "request_day") == [(on("2026-06-02"),)] * 2
     facts.load_range(warehouse, JUNE)
+    assert unloaded_changes(warehouse.spark, warehouse.root).isEmpty()
 
     assert sorted(tuples(warehouse.read(INVOICES))) == [
         ("1", at("2026-06-02"), 20, True, "1", "Day", True),

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they were not fitted to, and checked for leaks from those rows."""
+"""Models are measured on rows that they were not fitted to, and checked for leaks from those rows."""
 
 import json
 
