@@ -18,7 +18,8 @@ from pawledger.sources.warehouse import Staged, Warehouse
 
 def landing_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark would pass over a file that was written a week before the newest, whenever it lands.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Files(spark, folder).is_file(folder):
@@ -62,4 +63,6 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{warehouse.root}/_streams/{name}"
+    if warehouse.last_batch(name) >= 0 and not Files(warehouse.spark, progress).exists(progress):
+        raise ValueError(f"{progress} is gone, so it is unknown which files the warehouse already holds")
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress).trigger(**trigger).start()

@@ -1,6 +1,8 @@
 """Each stream is fed its files in two runs, and the first run stops just after publishing a batch."""
 
+import os
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,8 +29,13 @@ class StopsAfterPublishing(Warehouse):
 
 
 def land(folder, table, rows) -> None:
+    """Add a file that was written a month *before* the previous one and has been on its way since."""
     (folder / table.name).mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / table.name / f"{len(list(folder.glob('*/*.parquet')))}.parquet")
+    earlier = len(list(folder.glob("*/*.parquet")))
+    path = folder / table.name / f"{earlier}.parquet"
+    pq.write_table(arrow_table(table, rows), path)
+    written = path.stat().st_mtime - earlier * timedelta(days=30).total_seconds()
+    os.utime(path, (written, written))
 
 
 def run(warehouse, start, folder, *tables) -> None:
@@ -93,6 +100,14 @@ def test_a_day_that_loses_its_only_invoice_disappears(spark, tmp_path):
         assert tuples(warehouse.read(DAILY_REVENUE)) == [(on(day), 1, 100, 100, 0)]
 
 
+def test_a_stream_that_has_lost_its_progress_does_not_start(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.publish([], batches={"hourly_arrivals": 0})
+    land(tmp_path, APPOINTMENTS, [])
+    with pytest.raises(ValueError, match="is gone"):
+        run(warehouse, start_hourly_arrivals, tmp_path, APPOINTMENTS)
+
+
 def test_a_replay_cuts_a_single_file_into_several_batches(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     start_hourly_arrivals(warehouse, replay(ExportFolder(spark, odd_dir), APPOINTMENTS, batches=3)).awaitTermination()
