@@ -16,6 +16,7 @@ from dataclasses import asdict
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -270,7 +271,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("pawledger").setLevel(logging.INFO)
     try:
         return 1 if options.command(Commands(options)) else 0
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, AnalysisException) as error:
         print(f"pawledger: {error}", file=sys.stderr)
         return 2
 

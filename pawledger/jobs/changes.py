@@ -40,7 +40,10 @@ def apply_change(
 
 
 def update_rows(warehouse: Warehouse, table: Table, where: Column, values: Values) -> int:
-    """Set columns on the rows that meet ``where``. Rows that have those values already do not count."""
+    """Set columns on the rows that meet ``where``. Rows that have those values already do not count.
+
+    Stored tags are columns like any other: to move an invoice to another shift, set ``shift`` too.
+    """
     current = as_stored(warehouse, table, warehouse.read(table))
     typed = _typed(current, values)
     changes = where & reduce(or_, (~F.col(name).eqNullSafe(value) for name, value in typed.items()))

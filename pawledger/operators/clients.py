@@ -1,7 +1,7 @@
 """Who the clients are, how often they come and what they spend.
 
 The shared counter account holds a large part of all billing. Facts are therefore always aggregated
-per client before they meet a join or a window.
+before they meet a join or a window on the client.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.functions.amounts import MONEY_TOTAL, percent, total
-from pawledger.functions.tags import STANDARD_CATEGORIES, is_no_show
+from pawledger.functions.tags import is_no_show
 from pawledger.functions.text import blank_as_null, equals_any
 from pawledger.functions.times import day_of, month_name, month_of
 from pawledger.operators.filters import active_invoices, active_lines, kept_payments, non_blank
@@ -183,40 +183,30 @@ def client_profile(
     Each table is reduced to a row per client first. That keeps one table's rows from multiplying
     another's and leaves all sides of the joins partitioned alike.
     """
-    paid = kept_payments(payments).groupBy("client_id").agg(F.sum("payment_amount").alias("paid"))
-    pets = non_blank(patients, "patient_id").groupBy("client_id").agg(F.count_distinct("patient_id").alias("pets"))
-    booked = appointments.groupBy("client_id").agg(
-        F.count("*").alias("appointments"), F.count_if(is_no_show()).alias("no_shows")
-    )
-    waiting = lab_reports.filter(equals_any("status", "Pending")).groupBy("client_id")
-    parts = [_billing(invoices, items), paid, pets, booked, waiting.agg(F.count("*").alias("pending_labs"))]
-
+    billed = active_invoices(invoices)
+    parts = [
+        _per_client(billed, invoices=F.count("*"), spend=F.sum("invoice_amount"), last_visit=F.max("invoice_date")),
+        _per_client(kept_payments(payments), paid=F.sum("payment_amount")),
+        _per_client(non_blank(patients, "patient_id"), pets=F.count_distinct("patient_id")),
+        _per_client(appointments, appointments=F.count("*"), no_shows=F.count_if(is_no_show())),
+        _per_client(lab_reports.filter(equals_any("status", "Pending")), pending_labs=F.count("*")),
+        _top_categories(billed, items),
+    ]
     profile = reduce(lambda left, right: left.join(right, "client_id", "left"), parts, owners.select("client_id"))
     figures = ["invoices", "spend", "paid", "pets", "appointments", "no_shows", "pending_labs"]
-    return profile.withColumns({name: F.zeroifnull(name) for name in figures}).select(
-        "client_id", *figures[:2], "last_visit", *figures[2:], "top_category"
-    )
+    return profile.withColumns({name: F.zeroifnull(name) for name in figures})
 
 
-def _billing(invoices: DataFrame, items: DataFrame) -> DataFrame:
-    """Per client: active invoices, their sum, the latest one, and the category that cost most."""
-    by_category = tag_category(items).groupBy("invoice_id").agg(
-        *(F.sum(F.when(F.col("std_category") == name, F.col("item_total"))).alias(name) for name in STANDARD_CATEGORIES)
-    )
-    return (
-        active_invoices(invoices)
-        .join(by_category, "invoice_id", "left")
-        .groupBy("client_id")
-        .agg(
-            F.count("*").alias("invoices"),
-            F.sum("invoice_amount").alias("spend"),
-            F.max("invoice_date").alias("last_visit"),
-            _largest({name: F.sum(name) for name in sorted(STANDARD_CATEGORIES)}).alias("top_category"),
-        )
-    )
+def _per_client(rows: DataFrame, **figures: Column) -> DataFrame:
+    return rows.groupBy("client_id").agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
-def _largest(amounts: dict[str, Column]) -> Column:
-    """The first name whose amount is the largest; null if all amounts are."""
-    most = F.greatest(*amounts.values())
-    return F.coalesce(*(F.when(amount == most, name) for name, amount in amounts.items()))
+def _top_categories(invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """The standard category on which each client spent most; of equal ones, the first by name."""
+    spend = (
+        tag_category(items)
+        .join(invoices.select("invoice_id", "client_id"), "invoice_id")
+        .groupBy("client_id", "std_category")
+        .agg(F.sum("item_total").alias("amount"))
+    )
+    return _per_client(spend, top_category=F.min_by("std_category", F.struct(-F.col("amount"), "std_category")))

@@ -31,6 +31,7 @@ class Table:
         return StructType.fromDDL(self.schema).fieldNames()
 
 
+# The practice system's responses as they landed. An extract is one request with all its pages.
 FEED_PAGES = Table(
     "feed_pages",
     """page_id bigint, entity string, extract_id bigint, page_no int, request_day date,
@@ -40,6 +41,7 @@ FEED_PAGES = Table(
     dated_by="request_day",
 )
 
+# Invoice headers, as the loads keep them.
 INVOICES = Table(
     "invoices",
     """invoice_id string, invoice_date timestamp_ntz, invoice_amount decimal(14,2), cancelled boolean,
@@ -49,6 +51,7 @@ INVOICES = Table(
     dated_by="invoice_date",
 )
 
+# What each invoice bills for each patient, as the loads keep it. The last two key columns may be empty.
 INVOICE_ITEMS = Table(
     "invoice_items",
     """invoice_id string, sales_id string, patient_id string, invoice_date timestamp_ntz,
@@ -59,6 +62,8 @@ INVOICE_ITEMS = Table(
     dated_by="invoice_date",
 )
 
+# The same billing from a separate, wider export. Each line repeats its invoice's header, and an
+# invoice without lines has one row with an empty sales id.
 INVOICE_LINES = Table(
     "invoice_lines",
     """id bigint, sales_id string, invoice_id string, invoice_no string, invoice_date timestamp_ntz,
@@ -73,6 +78,7 @@ INVOICE_LINES = Table(
     dated_by="invoice_date",
 )
 
+# Money received. A payment on account names no invoice.
 PAYMENTS = Table(
     "payments",
     """payment_id string, clinic_id string, client_id string, invoice_id string,
@@ -83,6 +89,7 @@ PAYMENTS = Table(
     dated_by="payment_date",
 )
 
+# The present stock of each product at each clinic. The threshold is the reorder point, or 0 for none.
 STOCK = Table(
     "stock",
     """stock_consumed_id string, stock_id string, clinic_id string, clinic_name string,
@@ -93,6 +100,7 @@ STOCK = Table(
     required=("stock_id", "clinic_id", "stock_name", "onhand_qty", "threshold_qty", "purchase_cost"),
 )
 
+# Client records. One person can have several, and walk-in sales share one counter account.
 PET_OWNERS = Table(
     "pet_owners",
     """client_id string, clinic_id string, first_name string, last_name string, mobile_phone string,
@@ -101,12 +109,14 @@ PET_OWNERS = Table(
     key=("client_id",),
 )
 
+# The animals, as fed: rows repeat, and an id can appear with several spellings.
 PATIENTS = Table(
     "patients",
     """patient_id string, client_id string, patient_name string, species string, breed string,
     gender string, birth_date date, first_seen timestamp_ntz, remark string""",
 )
 
+# Bookings. Many lack their booked times, so they are dated by check-out.
 APPOINTMENTS = Table(
     "appointments",
     """appointment_id string, client_id string, patient_id string, clinic_id string, provider_id string,
@@ -117,6 +127,7 @@ APPOINTMENTS = Table(
     dated_by="check_out_time",
 )
 
+# Diagnostic reports, tied to the line that billed them by its sales id.
 LAB_REPORTS = Table(
     "lab_reports",
     """lab_report_id string, sales_id string, clinic_id string, client_id string, client_name string,
@@ -126,6 +137,7 @@ LAB_REPORTS = Table(
     dated_by="report_date",
 )
 
+# Changes to send to the practice system. Of the three structs, the kind's own is set.
 PUSH_REQUESTS = Table(
     "push_requests",
     """request_id bigint, kind string, requested_at timestamp_ntz,
@@ -143,6 +155,7 @@ PUSH_REQUESTS = Table(
     dated_by="requested_at",
 )
 
+# The practice system's answers, from none to several per request.
 PUSH_REPLIES = Table(
     "push_replies",
     "request_id bigint, received_at timestamp_ntz, reply string",
@@ -150,6 +163,7 @@ PUSH_REPLIES = Table(
     dated_by="received_at",
 )
 
+# One row for each loaded range or streamed batch.
 LOAD_LOG = Table(
     "load_log",
     """load_type string, start_day date, end_day date, batch_id bigint, finished_at timestamp_ntz,
