@@ -91,12 +91,14 @@ def test_later_versions_correct_earlier_ones(warehouse_over):
     assert warehouse.read(INVOICES, march).inputFiles() == untouched
 
 
-def test_order_and_repetition_of_loads_do_not_matter(spark, odd_dir, tmp_path):
-    at_once, piecemeal = (Warehouse(spark, tmp_path / name, odd_dir) for name in ("a", "b"))
+def test_order_repetition_and_grain_of_loads_do_not_matter(spark, odd_dir, tmp_path):
+    at_once = Warehouse(spark, tmp_path / "at_once", odd_dir)
     facts.load_range(at_once, DayRange(MAY.first, JUNE.last))
-    for days in (JUNE, MAY, MAY):
-        facts.load_range(piecemeal, days)
-    assert facts_of(piecemeal) == facts_of(at_once)
+    for grain, ranges in [("month", (JUNE, MAY, MAY)), ("day", (MAY, JUNE))]:
+        piecemeal = Warehouse(spark, tmp_path / grain, odd_dir, grain)
+        for days in ranges:
+            facts.load_range(piecemeal, days)
+        assert facts_of(piecemeal) == facts_of(at_once)
 
 
 def test_a_load_that_stops_after_writing_has_changed_nothing(spark, warehouse_over, monkeypatch):

@@ -8,7 +8,7 @@ import pytest
 
 from pawledger.plans.equivalent_sql import with_steps
 from pawledger.plans.models import forecast_clinic_revenue, predict_no_shows, segment_clients
-from pawledger.schemas import APPOINTMENTS, INVOICE_LINES
+from pawledger.schemas import APPOINTMENTS, INVOICE_LINES, INVOICES
 from tests.support import at, bag, duckdb_over, invoice_row, stored_rows
 
 
@@ -96,7 +96,14 @@ def test_later_sales_do_not_move_the_forecast(spark, odd_dir, export):
     assert bag(first) == bag(second)
 
 
-@pytest.mark.parametrize("folder", ["large_dir", "sample_dir"])
+@pytest.fixture
+def busy_counter_dir(large_dir, export):
+    """A third of all invoices on the counter account, which makes it a far outlier."""
+    invoices = enumerate(stored_rows(large_dir, INVOICES))
+    return export(invoices=[row if number % 3 else row | {"client_id": "100"} for number, row in invoices])
+
+
+@pytest.mark.parametrize("folder", ["large_dir", "sample_dir", "busy_counter_dir"])
 def test_segments_are_compact_and_numbered_by_spend(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     rows = segment_clients(spark, data_dir, output=str(tmp_path)).collect()

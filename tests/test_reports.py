@@ -2,12 +2,27 @@
 
 from decimal import Decimal
 
+import pytest
+
 from pawledger.days import DayRange
 from pawledger.operators.filters import in_half_open_range
 from pawledger.plans import audits, clients, front_desk, inventory, payments, revenue
+from pawledger.plans.catalog import all_plans
 from pawledger.schemas import INVOICES
 from tests.support import at, frame, invoice_row, page, payment_row, tuples
 
+ORDERED_REPORTS = [
+    ("daily_trend", "day", False),
+    ("monthly_revenue", "month", False),
+    ("daily_appointments", "day", False),
+    ("payment_methods", "amount", True),
+    ("revenue_by_plan_category", "revenue", True),
+    ("repeat_clients", "total_visits", True),
+    ("reorder_list", "shortfall", True),
+    ("pending_lab_reports", "report_date", True),
+    ("top_conditions", "visits", True),
+]
+
 
 def test_a_cancelled_invoice_earns_nothing_but_its_items_still_count(spark, export):
     item = {
@@ -65,3 +80,10 @@ def test_a_half_open_range_leaves_out_its_end(spark):
     invoices = frame(spark, INVOICES, [invoice_row(time, f"2026-03-08T{time}") for time in ("01:59", "02:00", "02:30")])
     inside = in_half_open_range(invoices, "invoice_date", at("2026-03-08T02:00"), at("2026-03-08T02:30"))
     assert tuples(inside, "invoice_id") == [("02:00",)]
+
+
+@pytest.mark.parametrize("name, column, descending", ORDERED_REPORTS)
+def test_reports_come_in_reading_order_with_null_as_the_smallest(spark, odd_dir, name, column, descending):
+    values = [row[column] for row in all_plans()[name](spark, odd_dir).collect()]
+    assert len(set(values)) > 1
+    assert values == sorted(values, key=lambda value: (value is not None, value), reverse=descending)

@@ -17,7 +17,7 @@ from pawledger.streaming.hourly_arrivals import HOURLY_ARRIVALS, start_hourly_ar
 from pawledger.streaming.push_delivery import PUSH_DELIVERY, start_push_delivery
 from pawledger.streaming.runner import landing_stream, replay
 from pawledger.streaming.warehouse_load import start_warehouse_load
-from tests.support import arrow_table, bag, duckdb_over, invoice_record, on, page, stored_rows, tuples
+from tests.support import arrow_table, bag, duckdb_over, frame, invoice_record, on, page, stored_rows, tuples
 
 
 class StopsAfterPublishing(Warehouse):
@@ -100,6 +100,23 @@ def test_a_day_that_loses_its_only_invoice_disappears(spark, tmp_path):
         assert tuples(warehouse.read(DAILY_REVENUE)) == [(on(day), 1, 100, 100, 0)]
 
 
+def test_a_running_stream_follows_a_landing_folder_that_is_partitioned(spark, tmp_path):
+    def land_partitioned(page_id, amount, day):
+        rows = frame(spark, FEED_PAGES, [page(page_id, "invoice", invoice_record("1", "5/1/2026", amount), day)])
+        rows.write.mode("append").partitionBy("entity", "request_day").parquet(f"{tmp_path}/pages")
+
+    warehouse = Warehouse(spark, tmp_path / "warehouse", grain="day")
+    land_partitioned(1, 10, "2026-05-01")
+    query = start_daily_revenue(warehouse, landing_stream(spark, FEED_PAGES, f"{tmp_path}/pages"), every="1 second")
+    try:
+        query.processAllAvailable()
+        land_partitioned(2, 25, "2026-05-02")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(warehouse.read(DAILY_REVENUE), "day", "revenue") == [(on("2026-05-01"), 25)]
+
+
 def test_a_stream_that_has_lost_its_progress_does_not_start(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     warehouse.publish([], batches={"hourly_arrivals": 0})
