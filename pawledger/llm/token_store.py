@@ -41,7 +41,7 @@ MAGIC = b"WAVELET1"
 ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "<i8"), ("n_tokens", "<i8")])
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_TEXT_PORTION = 6 << 20
+_TEXT_PORTION = 1 << 19
 _ID_PORTION = 1 << 18
 _SHARDS_PER_TASK = 4
 _STRETCH_BITS = 22
@@ -68,10 +68,13 @@ class Shard(NamedTuple):
 
     def write(self, address: str) -> None:
         header = np.array([len(self.entries), self.matrix.size, len(self.matrix.packed)], "<i8")
-        content = b"".join([header, self.entries, self.matrix.packed])
+        parts = [header, self.entries, *self.matrix.packed]
+        frame = zstandard.ZstdCompressor(level=1, write_checksum=True).compressobj(sum(part.nbytes for part in parts))
         with create_file(address) as target:
             target.write(MAGIC)
-            target.write(zstandard.ZstdCompressor(level=1, write_checksum=True).compress(content))
+            for part in parts:
+                target.write(frame.compress(part))
+            target.write(frame.flush())
 
     def doc_ids(self) -> pa.Array:
         return pa.array(self.entries["doc_id"], mask=self.entries["has_id"] == 0)
@@ -105,7 +108,8 @@ def write_token_store(
             yield pa.RecordBatch.from_pylist([listed | {"n_tokens": shard.matrix.size}])
 
     order = ("doc_id", F.xxhash64("text"))
-    ordered = docs.select(doc_id(), whole_text().alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = docs.select(doc_id(), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("text", whole_text())
     shards = ordered.mapInArrow(write_shards, "part long, serial long, file string, n_documents long, n_tokens long")
     manifest = with_totals_before(written_table(shards), ["part", "serial"], {"start": "n_tokens"})
     manifest.select("file", "start", "n_tokens", "n_documents").write.parquet(f"{folder}/manifest")

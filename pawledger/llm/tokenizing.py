@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 import os
 import string
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,13 @@ from tokenizers import Tokenizer
 
 from pawledger.llm.batches import bounds_of, portions, text_bytes, texts_between
 
-REMEMBERED_BYTES = 12 << 20
+SLOT_BITS = 21
+POOL_IDS = 1 << 24
+
+_KEY_BYTES = 24
+_FILLERS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_PIECES_AT_ONCE = 1 << 14
 _CALL_BYTES = 1 << 18
 _PIECES_PER_RUN = 128
 
@@ -43,9 +51,11 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._id_type = np.min_scalar_type(len(self._token_bytes) - 1)
 
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = np.zeros(0, self._id_type)
-        self._id_bounds = np.zeros(1, np.int64)
+        # A hash table with one piece to a slot: its key, and where in the pool its ids are.
+        self._keys = np.zeros((1 << SLOT_BITS, _KEY_BYTES // 8), np.uint64)
+        self._places = np.zeros((1 << SLOT_BITS, 2), np.int32)
+        self._pool = np.zeros(POOL_IDS, self._id_type)
+        self._pool_used = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text within them."""
@@ -53,14 +63,10 @@ class TextEncoder:
             return self._call_library(texts)
         data, text_bounds = text_bytes(texts)
         cuts = self._cuts(data, text_bounds)
-        numbers = self._remember(texts_between(data, cuts))
-
-        firsts = self._id_bounds[numbers]
-        lengths = self._id_bounds[1:][numbers] - firsts
-        bounds = bounds_of(lengths)
-        sources = np.repeat(firsts - bounds[:-1], lengths)
-        sources += np.arange(len(sources))
-        return self._ids[sources], bounds[np.searchsorted(cuts, text_bounds)]
+        padded = np.append(data, np.zeros(_KEY_BYTES, np.uint8))
+        starts = range(0, len(cuts), _PIECES_AT_ONCE)
+        ids, lengths = zip(*(self._look_up(padded, cuts[at : at + _PIECES_AT_ONCE + 1]) for at in starts))
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))[np.searchsorted(cuts, text_bounds)]
 
     def _kinds(self, data: np.ndarray) -> np.ndarray:
         return np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
@@ -77,16 +83,30 @@ class TextEncoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """Encode the pieces not met before, and give every piece its number among those remembered."""
-        # Frequent pieces are met early, so the latest are the ones to forget.
-        kept = int(np.searchsorted(text_bytes(self._pieces)[1], REMEMBERED_BYTES, "right")) - 1
-        numbered = pa.concat_arrays([self._pieces[:kept], pieces]).dictionary_encode()
-        ids, bounds = self._encode_pieces(numbered.dictionary[kept:])
-        self._pieces = numbered.dictionary
-        self._ids = np.concatenate([self._ids[: self._id_bounds[kept]], ids])
-        self._id_bounds = np.concatenate([self._id_bounds[:kept], self._id_bounds[kept] + bounds])
-        return numbered.indices.to_numpy()[kept:].astype(np.intp)
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces between cuts, and how many each has. New pieces are encoded and entered."""
+        most_ids = cuts[-1] - cuts[0]
+        if self._pool_used + most_ids > len(self._pool):
+            self._keys[:] = 0
+            self._pool, self._pool_used = np.zeros(max(POOL_IDS, most_ids), self._id_type), 0
+
+        keys, slots = _keys_and_slots(data, cuts)
+        places = self._places.take(slots, axis=0)
+        unequal = (self._keys.take(slots, axis=0) != keys).T
+        new = np.flatnonzero(reduce(or_, unequal, np.diff(cuts) >= _KEY_BYTES))
+
+        distinct = texts_between(data, cuts).take(new).dictionary_encode()
+        ids, bounds = self._encode_pieces(distinct.dictionary)
+        self._pool[self._pool_used : self._pool_used + len(ids)] = ids
+        places[new] = np.column_stack([self._pool_used + bounds[:-1], np.diff(bounds)])[distinct.indices.to_numpy()]
+        self._pool_used += len(ids)
+        filled, first = np.unique(slots[new], return_index=True)
+        self._keys[filled], self._places[filled] = keys[new[first]], places[new[first]]
+
+        firsts, lengths = places.T
+        sources = np.repeat(firsts - bounds_of(lengths)[:-1], lengths)
+        sources += np.arange(len(sources))
+        return self._pool.take(sources), lengths
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A piece that opens with a word's leading space may follow any other, so many share one call."""
@@ -107,6 +127,15 @@ class TextEncoder:
         return np.concatenate(ids), bounds_of(np.array(lengths, np.int64))
 
 
+def _keys_and_slots(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's bytes, filled up with 0xFF, which UTF-8 never uses, and the slot that they hash to."""
+    from_each_byte = np.ndarray(len(data) - _KEY_BYTES + 1, f"V{_KEY_BYTES}", data, strides=1)
+    keys = from_each_byte[cuts[:-1]].view(np.uint64).reshape(-1, _KEY_BYTES // 8)
+    keys |= _FILLERS.take(np.diff(cuts), axis=0, mode="clip")
+    mixed = reduce(lambda state, part: (state ^ state >> np.uint64(29) ^ part) * _MIXER, keys.T, np.uint64(0))
+    return keys, (mixed >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def _byte_kinds(definition: dict) -> bytes | None:
     """The kind of each byte value, or None for a tokenizer whose texts cannot safely be cut."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]

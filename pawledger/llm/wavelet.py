@@ -67,15 +67,18 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         levels = max(1, int(ids.max(initial=0)).bit_length())
         packed = np.zeros((levels, (len(ids) // BLOCK_BITS + 1) * BLOCK_BITS // 8), np.uint8)
+        ids, ones = ids.copy(), np.empty_like(ids)
         for row, shift in zip(packed, reversed(range(levels))):
-            zeros, ones = [ids[:0]], []
+            n_ones = 0
             for start in range(0, len(ids), _CACHE_SPAN):
                 span = ids[start : start + _CACHE_SPAN]
                 bits = (span & (1 << shift)) != 0
                 row[start // 8 : (start + len(span) + 7) // 8] = np.packbits(bits, bitorder="little")
-                zeros.append(span.compress(~bits))
-                ones.append(span.compress(bits))
-            ids = np.concatenate(zeros + ones)
+                with_zero, with_one = span.compress(~bits), span.compress(bits)
+                ids[start - n_ones :][: len(with_zero)] = with_zero
+                ones[n_ones:][: len(with_one)] = with_one
+                n_ones += len(with_one)
+            ids[len(ids) - n_ones :] = ones[:n_ones]
         return cls(packed, len(ids))
 
     def decode(self) -> np.ndarray:

@@ -24,8 +24,8 @@ def definition(name=DEFAULT_TOKENIZER):
 
 
 def library_ids(texts, name=DEFAULT_TOKENIZER):
-    encodings = Tokenizer.from_str(definition(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_str(definition(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 @pytest.mark.parametrize("size, alphabet", [(0, 1), (1, 1), (511, 2), (512, 300), (70_001, 50_257), (900, 200_000)])
@@ -42,7 +42,8 @@ def test_a_wavelet_matrix_answers_like_the_plain_sequence(size, alphabet):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_cutting_and_forgetting_pieces_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 2000)
+    for setting, small in {"SLOT_BITS": 8, "POOL_IDS": 9000, "_PIECES_AT_ONCE": 100}.items():
+        monkeypatch.setattr(tokenizing, setting, small)
     atoms = [*"    \n\n\t\r.,'!<|>-aZ09é\x85\xa0 　\x1c\x00日🙂", "the", "'s", "'ll", "<|endoftext|>", "...", "\n\n"]
     chance, encoder = random.Random(1), tokenizing.TextEncoder(definition(name))
     texts = ["".join(chance.choices(atoms, k=chance.randrange(25))) for _ in range(12_000)] + [""] * 500
