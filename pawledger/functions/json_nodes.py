@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARKER = "pawledger: end of document"
 
 # Runs from the previous match to the next ":{}", stepping over whole strings on its way.
 _UP_TO_EMPTY_PROPERTY = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\{\}))*+):\{\}'
@@ -26,12 +27,18 @@ def once(parsed: Column) -> Column:
 
 
 def parse_document(text: str, schema: str) -> Column:
-    """Parse text that holds exactly one JSON value of the given type; null for any other text.
+    """Parse text that holds exactly one JSON object, as the given map type; null for any other text.
 
-    ``from_json`` ignores whatever follows the first value. Inside an array that becomes an error.
+    ``from_json`` ignores whatever follows the first value. The text is therefore put in an array,
+    before a marker that the parser reaches only if nothing else lies between the two.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    return F.get(F.flatten(F.filter(F.array(wrapped), lambda values: F.size(values) == 2)), 0)
+
+    def ends_at_marker(values: Column) -> Column:
+        return (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END_MARKER)
+
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARKER}":null}}]'))
+    wrapped = F.from_json(marked, f"array<{schema}>", _STANDARD_JSON)
+    return F.get(F.flatten(F.filter(F.array(wrapped), ends_at_marker)), 0)
 
 
 def is_filled_object(node: str) -> Column:

@@ -14,8 +14,8 @@ WITH documents AS (
 )
 SELECT page_id, entity, extract_id, page_no, request_day, clinic_id, fetched_at,
     section IS NOT NULL AS readable,
-    TRY_CAST(regexp_extract(section ->> '$."@attributes".total_pages', '^\d+$') AS BIGINT) AS declared_pages,
-    TRY_CAST(regexp_extract(section ->> '$."@attributes".total_records', '^\d+$') AS BIGINT) AS declared_records,
+    TRY_CAST(regexp_extract(section ->> '$."@attributes".total_pages', '^(\d+)(\.0+)?$', 1) AS BIGINT) AS declared_pages,
+    TRY_CAST(regexp_extract(section ->> '$."@attributes".total_records', '^(\d+)(\.0+)?$', 1) AS BIGINT) AS declared_records,
     CASE WHEN json_type(node) = 'ARRAY' THEN json_extract(node, '$[*]')
          WHEN len(json_keys(node)) > 0 THEN [node]
          ELSE [] END AS records

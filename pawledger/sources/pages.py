@@ -28,6 +28,8 @@ from pawledger.functions.json_nodes import (
 STAFF_AVAILABILITY = "staffavailability"
 ACCOUNT_SUMMARY = "clientaccsummary"
 
+PARSE_TASKS_SETTING = "spark.pawledger.parseTasks"
+
 _ATTRIBUTES = "@attributes"
 _OBJECT = "map<string,string>"
 
@@ -57,14 +59,12 @@ def in_latest_snapshot(pages: DataFrame) -> Column:
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Give every core some bodies to parse.
+    """Deal the bodies out to as many tasks as :data:`PARSE_TASKS_SETTING` asks for. Unset, nothing is shuffled.
 
-    JSON compresses so well that much parsing can hide in one small file, and the wanted days often
-    lie in only a few of its splits. A table with several splits for each core is not shuffled.
+    Splits of the input normally set the parallelism. The setting is for pages that lie in a single row group.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    is_spread = not pages.isStreaming and pages.rdd.getNumPartitions() >= 4 * cores
-    return pages if is_spread else pages.repartition(cores, "page_id")
+    tasks = pages.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return pages.repartition(int(tasks), "page_id") if tasks else pages
 
 
 def open_envelopes(pages: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def open_envelopes(pages: DataFrame) -> DataFrame:
     return opened.select(
         "*",
         section.isNotNull().alias("readable"),
-        _attribute(section, "total_pages").try_cast("bigint").alias("declared_pages"),
-        _attribute(section, "total_records").try_cast("bigint").alias("declared_records"),
+        _declared(section, "total_pages").alias("declared_pages"),
+        _declared(section, "total_records").alias("declared_records"),
         F.try_element_at(section, F.get(F.array_remove(F.map_keys(section), _ATTRIBUTES), 0)).alias("records"),
     )
 
@@ -138,3 +138,8 @@ def records_as_json(pages: DataFrame) -> DataFrame:
 
 def _attribute(section: Column, name: str) -> Column:
     return F.get_json_object(section[_ATTRIBUTES], f"$.{name}")
+
+
+def _declared(section: Column, name: str) -> Column:
+    """A declared total, if it is a whole number. ``3.0`` is one."""
+    return F.regexp_replace(_attribute(section, name), r"\.0+\z", "").try_cast("bigint")

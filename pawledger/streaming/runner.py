@@ -29,16 +29,14 @@ def landing_stream(spark: SparkSession, table: Table, folder: str, files_per_bat
 
 
 def replay(export: ExportFolder, table: Table, batches: int = 3) -> DataFrame:
-    """An exported table as a stream of about ``batches`` batches, to build a stream's tables from history.
+    """An exported table as a stream of about ``batches`` batches, to try a stream out on history.
 
-    A batch is made of whole files, so a table with too few is first split up in the shared folder.
+    A batch is made of whole files, so the rows are first dealt into that many pieces in the shared
+    folder, however the table is stored. To stream its files as they are, use :func:`landing_stream`.
     """
-    rows, folder = export.read(table), export.path(table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        folder = scratch_path(export.spark, table.name)
-        rows.withColumn("piece", F.pmod(F.hash(*rows.columns[:2]), batches)).write.partitionBy("piece").parquet(folder)
-        files = len(export.spark.read.schema(table.schema).parquet(folder).inputFiles())
+    rows, folder = export.read(table), scratch_path(export.spark, table.name)
+    rows.withColumn("piece", F.pmod(F.hash(*rows.columns[:2]), batches)).write.partitionBy("piece").parquet(folder)
+    files = len(export.spark.read.schema(table.schema).parquet(folder).inputFiles())
     return landing_stream(export.spark, table, folder, math.ceil(files / batches))
 
 
