@@ -16,6 +16,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pawledger.session import concurrently
 from pawledger.sources.warehouse import open_tables
 
+_TOKEN = re.compile(r"""(?P<filler>--[^\n]*|/\*.*?\*/|;)|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|\S""", re.DOTALL)
+
 
 class StatementError(ValueError):
     """The statement is not a valid read. It has changed nothing."""
@@ -38,12 +40,11 @@ def run_sql(
     The first rows and the count are computed apart, so that neither needs the whole answer sorted.
     """
     started = time.perf_counter()
-    statement = statement.strip().rstrip(";")
-    inspects = re.match(r"(show|describe|explain)\b", statement, re.IGNORECASE)
+    statement = _trimmed(statement)
+    inspects = re.match(r"(show|desc|describe|explain)\b", statement, re.IGNORECASE)
     tables = open_tables(_private_session(spark), folder)
     for table in tables.available():
-        if inspects or table.name in statement.lower():
-            tables.read(table).createTempView(table.name)
+        tables.read(table).createTempView(table.name)
     try:
         # Only a query may stand in parentheses, so Spark's parser refuses anything that would write.
         answer = tables.spark.sql(statement if inspects else f"({statement}\n)", args=dict(parameters or {}))
@@ -56,6 +57,12 @@ def run_sql(
     return Answer(rows, total_rows, time.perf_counter() - started)
 
 
+def _trimmed(statement: str) -> str:
+    """The statement without the comments and semicolons around it."""
+    tokens = [token for token in _TOKEN.finditer(statement) if not token["filler"]]
+    return statement[tokens[0].start() : tokens[-1].end()] if tokens else ""
+
+
 def _private_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings and its own views, which neither the caller nor another statement shares."""
     session = spark.newSession()
