@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system of one location. Nothing here replaces or removes a file."""
+    """The Hadoop file system of one location. Nothing here replaces a file, or removes any but its own drafts."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -37,7 +38,7 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. The path must be unused."""
+        """Create a file that readers see whole or not at all. Of several that try the same path, one succeeds."""
         if self.exists(path):
             raise FileExistsError(f"{path} exists already")
         target = self._path(path)
@@ -47,5 +48,11 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, target):
+        if self._system.getUri().getScheme() == "file":
+            # A local rename would replace a rival's file. A link to a name that is taken fails instead.
+            try:
+                os.link(*(self._system.makeQualified(each).toUri().getPath() for each in (draft, target)))
+            finally:
+                self._system.delete(draft, False)
+        elif not self._system.rename(draft, target):
             raise FileExistsError(f"{path} exists already") if self.exists(path) else OSError(f"Cannot create {path}")
