@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.tags import is_no_show
 from pawledger.operators.filters import non_blank
 from pawledger.operators.frames import literal_rows, stack
+from pawledger.operators.skew import with_group_figures
 from pawledger.session import concurrently, cut_lineage
 
 SLOT_COLUMNS = ["visit_type", "hour", "weekday"]
@@ -53,11 +54,9 @@ def score_no_shows(appointments: DataFrame, model_dir: str) -> DataFrame:
     clients = appointments.sparkSession.read.schema("client_id string, factor double").parquet(f"{model_dir}/clients")
     slot_risk = F.col("slot_risk")
     scaled = slot_risk * F.coalesce("factor", F.lit(1.0))
-    return (
-        _with_slot_risk(_bookings(appointments), regression)
-        .join(clients, "client_id", "left")
-        .select("appointment_id", "no_show", F.round(scaled / (scaled + 1 - slot_risk), 6).alias("risk"))
-    )
+    bookings = _with_slot_risk(_bookings(appointments), regression).fillna("", "client_id")
+    rated = with_group_figures(bookings, "client_id", "appointment_id", F.max("factor").alias("factor"), others=clients)
+    return rated.select("appointment_id", "no_show", F.round(scaled / (scaled + 1 - slot_risk), 6).alias("risk"))
 
 
 def area_under_roc(scores: DataFrame) -> float | None:

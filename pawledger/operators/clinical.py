@@ -13,8 +13,6 @@ from pawledger.functions.tags import condition_group, is_no_show
 from pawledger.functions.text import equals_any
 from pawledger.functions.times import day_of, month_name, month_of, seconds_between
 from pawledger.operators.filters import billed_lines, non_blank
-from pawledger.operators.frames import stack
-from pawledger.operators.skew import with_group_figures
 
 
 def daily_footfall(appointments: DataFrame) -> DataFrame:
@@ -94,20 +92,14 @@ def pending_lab_reports(lab_reports: DataFrame) -> DataFrame:
 def link_lab_reports(lab_reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Each report with every line that bills it, or once with null line columns if none does.
 
-    This is a left join written as its two halves. Spark can split a much-repeated sales id on
-    either side of an inner join, but not on the right side of a left join.
+    Few lines bill lab work, so they are picked out first and the left join sees only those.
     """
     reports = lab_reports.select("lab_report_id", "sales_id", "status")
     line_columns = ["invoice_id", "invoice_date", "cancelled", "total"]
     billed = billed_lines(lines).select("sales_id", F.col("id").alias("line_id"), *line_columns)
-    linked = reports.join(billed, "sales_id")
-    sale = F.coalesce("sales_id", F.lit("")).alias("sale")
-    line_count = F.count("line_id").alias("line_count")
-    counted = with_group_figures(
-        reports.select("*", sale), "sale", "lab_report_id", line_count, others=billed.select(sale, "line_id")
-    )
-    unbilled = counted.filter(F.col("line_count") == 0)
-    return stack([linked, unbilled]).select("lab_report_id", "line_id", "sales_id", "status", *line_columns)
+    wanted = billed.join(reports.select("sales_id").distinct(), "sales_id", "semi")
+    linked = reports.join(wanted, "sales_id", "left")
+    return linked.select("lab_report_id", "line_id", "sales_id", "status", *line_columns)
 
 
 def lab_turnaround(lab_reports: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.amounts import MONEY_TOTAL, QUANTITY_TOTAL, percent, total
 from pawledger.functions.tags import STOCK_STATUSES, below_reorder_point
 from pawledger.operators.filters import non_blank, sold_lines
-from pawledger.operators.frames import fill_domain, stack, top_rows
+from pawledger.operators.frames import fill_domain, top_rows
 from pawledger.operators.tagging import tag_category, tag_stock_status
 
 STOCK_KEY = ("stock_id", "clinic_id")
@@ -34,16 +34,18 @@ def stock_summary(stock: DataFrame) -> DataFrame:
     )
 
 
-def most_urgent(stock: DataFrame, status: str, limit: int = 15) -> DataFrame:
-    """The ``negative``, ``out`` or ``low`` rows to attend to first: the most oversold, or the emptiest."""
-    urgency = {"negative": ["onhand_qty"], "out": [], "low": [F.try_divide("onhand_qty", "threshold_qty")]}[status]
-    rows = tag_stock_status(stock).filter(F.col("stock_status") == status)
-    return top_rows(rows, limit, *urgency, *STOCK_KEY).select("stock_status", "position", *LEVEL_COLUMNS)
-
-
 def stock_alerts(stock: DataFrame, limit: int = 15) -> DataFrame:
-    tagged = tag_stock_status(stock)
-    return stack(most_urgent(tagged, status, limit) for status in ("negative", "out", "low"))
+    """The ``negative``, ``out`` and ``low`` rows to attend to first: the most oversold, or the emptiest.
+
+    One scan serves all three lists, and each task passes on only its own first rows of each.
+    """
+    status = F.col("stock_status")
+    oversold = F.when(status == "negative", F.col("onhand_qty"))
+    fullness = F.when(status == "low", F.try_divide("onhand_qty", "threshold_qty"))
+    position = F.row_number().over(Window.partitionBy(status).orderBy(oversold, fullness, *STOCK_KEY))
+    urgent = tag_stock_status(stock).filter(status.isin("negative", "out", "low"))
+    ranked = urgent.select(status, position.alias("position"), *LEVEL_COLUMNS).filter(F.col("position") <= limit)
+    return ranked.orderBy(status, "position").limit(3 * limit)
 
 
 def top_food_stock(stock: DataFrame, limit: int = 20) -> DataFrame:
