@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(14,2)"
@@ -11,6 +11,9 @@ QUANTITY = "decimal(14,4)"
 QUANTITY_TOTAL = "decimal(24,4)"
 PERCENT = "decimal(20,1)"
 
+# In a summary of a table, the column that says how many of the table's rows a row stands for.
+SUMMED_ROWS = "summed_rows"
+
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Sum over all rows or over those that meet a condition. The sum of nothing is 0."""
@@ -19,6 +22,16 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def row_count(rows: DataFrame, where: Column | None = None) -> Column:
+    """Count all rows or those that meet a condition, in a table or in a summary of it."""
+    return total(SUMMED_ROWS if SUMMED_ROWS in rows.columns else F.lit(1), where)
+
+
+def money_total(amount: str, where: Column | None = None) -> Column:
+    """A :func:`total` whose type does not depend on whether the amounts were summed before."""
+    return total(amount, where).cast(MONEY_TOTAL)
+
+
 def quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """Divide and round halves away from zero; null if the divisor is 0.
 
