@@ -63,7 +63,7 @@ MEDICINE_CATEGORIES = ("Prescription", "Prescription 12%", "Prescription 18%", "
 NO_SHOW_VALUES = ("TRUE", "1", "Yes")
 
 
-def in_day_shift(time: str) -> Column:
+def in_day_shift(time: Column | str) -> Column:
     return F.hour(time).between(*DAY_SHIFT_HOURS)
 
 

@@ -9,9 +9,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.jobs.storing import as_stored, require_sound_keys
+from pawledger.functions.tags import in_day_shift, shift_name
+from pawledger.jobs.storing import DERIVED_TAGS, as_stored, require_sound_keys
 from pawledger.operators.frames import literal_rows, stack
-from pawledger.schemas import Table
+from pawledger.schemas import INVOICES, Table
 from pawledger.session import concurrently, cut_lineage
 from pawledger.sources.warehouse import Warehouse
 
@@ -42,11 +43,13 @@ def apply_change(
 def update_rows(warehouse: Warehouse, table: Table, where: Column, values: Values) -> int:
     """Set columns on the rows that meet ``where``. Rows that have those values already do not count.
 
-    Stored tags are columns like any other: to move an invoice to another shift, set ``shift`` too.
+    Tags follow the new values and cannot be set, except for an invoice's ``shift``.
     """
     current = as_stored(warehouse, table, warehouse.read(table))
     typed = _typed(current, values)
     changes = where & reduce(or_, (~F.col(name).eqNullSafe(value) for name, value in typed.items()))
+    if table is INVOICES and table.dated_by in typed:
+        typed.setdefault("shift", shift_name(in_day_shift(typed[table.dated_by])))
 
     def updated(rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.when(changes, value).otherwise(F.col(name)) for name, value in typed.items()})
@@ -72,8 +75,9 @@ def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
 
 
 def _typed(rows: DataFrame, values: Values | None) -> dict[str, Column]:
-    if not values or not values.keys() <= set(rows.columns):
-        raise ValueError(f"Give values for one or more of {', '.join(rows.columns)}")
+    settable = rows.drop(*DERIVED_TAGS).columns
+    if not values or not values.keys() <= set(settable):
+        raise ValueError(f"Give values for one or more of {', '.join(settable)}")
     return {name: value.cast(rows.schema[name].dataType) for name, value in values.items()}
 
 
@@ -85,6 +89,7 @@ def _rewrite(
         warehouse.spark, [affected.count, lambda: warehouse.partitions_holding(table, stack([affected, *moved]))]
     )
     if count:
-        stored = as_stored(warehouse, table, warehouse.read_partitions(table, touched))
-        warehouse.publish([warehouse.stage(table, change(stored), replacing=touched)])
+        stored = as_stored(warehouse, table, warehouse.read_partitions(table, touched), touched)
+        changed = as_stored(warehouse, table, change(stored), touched)
+        warehouse.publish([warehouse.stage(table, changed, replacing=touched)])
     return count

@@ -1,7 +1,7 @@
 """Loading landed invoice and payment pages into the three fact tables.
 
 The tables depend only on the *set* of pages that has been loaded. Ranges may thus overlap, repeat
-and come in any order, and a batch load and a stream agree.
+and come in any order, and a batch load and a stream agree. Only :func:`ensure_loaded` departs from this.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -24,7 +25,7 @@ from pawledger.jobs.load_log import LogEntry, stage_log
 from pawledger.jobs.stock import StockRefresh, refresh_stock_after
 from pawledger.jobs.storing import stage_upsert
 from pawledger.operators.frames import stack
-from pawledger.schemas import FACT_TABLES, FEED_PAGES, INVOICE_ITEMS, INVOICES, PAYMENTS, Table
+from pawledger.schemas import FACT_TABLES, FEED_PAGES, INVOICE_ITEMS, INVOICES, LOAD_LOG, PAYMENTS, Table
 from pawledger.session import concurrently, persisted
 from pawledger.sources import feeds
 from pawledger.sources.warehouse import Staged, Warehouse
@@ -40,6 +41,8 @@ KEPT_FROM_FIRST_VERSION = {
 
 FIRST_RUN_DAYS = 30
 CHUNK_DAYS = 7
+CHUNKS_PER_STEP = 8
+HISTORY = "history"
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ def fetched_per_day(records: DataFrame) -> dict[date | None, int]:
     return dict(feeds.once_per_record(records).groupBy("request_day").count().collect())
 
 
-def stage_facts(warehouse: Warehouse, records: DataFrame) -> list[Staged]:
+def stage_facts(warehouse: Warehouse, records: DataFrame, overrule: bool = False) -> list[Staged]:
     """Merge cached :func:`fact_records` into the three tables."""
     invoices = records.filter(~F.col("is_payment"))
     versions = {
@@ -82,17 +85,19 @@ def stage_facts(warehouse: Warehouse, records: DataFrame) -> list[Staged]:
         INVOICE_ITEMS: feeds.invoice_items(invoices),
         PAYMENTS: feeds.sound(records.filter("is_payment")),
     }
-    return concurrently(warehouse.spark, (partial(_stage_merge, warehouse, *fed) for fed in versions.items()))
+    return concurrently(warehouse.spark, (partial(_stage_merge, warehouse, *fed, overrule) for fed in versions.items()))
 
 
-def load_ranges(warehouse: Warehouse, ranges: Sequence[DayRange]) -> list[RangeLoad]:
+def load_ranges(
+    warehouse: Warehouse, ranges: Sequence[DayRange], load_type: str = "range", overrule: bool = False
+) -> list[RangeLoad]:
     """Load the pages requested for consecutive ranges in one merge, with a log row for each range."""
     pages = warehouse.read_source(FEED_PAGES, DayRange(ranges[0].first, ranges[-1].last))
     with persisted(fact_records(pages)) as records:
         fetched = fetched_per_day(records)
-        tables = stage_facts(warehouse, records)
+        tables = stage_facts(warehouse, records, overrule) if fetched or load_type != HISTORY else []
     loads = [RangeLoad(days, sum(count for day, count in fetched.items() if day in days)) for days in ranges]
-    entries = [LogEntry("range", load.days.first, load.days.last, load.records_fetched) for load in loads]
+    entries = [LogEntry(load_type, load.days.first, load.days.last, load.records_fetched) for load in loads]
     warehouse.publish([*tables, stage_log(warehouse, entries)])
     return loads
 
@@ -103,10 +108,13 @@ def load_range(warehouse: Warehouse, days: DayRange) -> RangeLoad:
 
 
 def ensure_loaded(warehouse: Warehouse, days: DayRange) -> bool:
-    """Load a range if it has no invoice at all, and say whether it did. Partial gaps are not noticed."""
+    """Load a range if it has no invoice at all, and say whether it did. Partial gaps are not noticed.
+
+    The range was asked for by name, so its records replace the stored ones, whenever those were fetched.
+    """
     if not warehouse.read(INVOICES, days).isEmpty():
         return False
-    load_range(warehouse, days)
+    load_ranges(warehouse, [days], overrule=True)
     return True
 
 
@@ -128,26 +136,37 @@ def catch_up(warehouse: Warehouse, today: date, lookback_days: int = 0) -> tuple
 def backfill(warehouse: Warehouse, days: DayRange) -> tuple[list[RangeLoad], StockRefresh]:
     """Build the fact tables from the feed alone, logged in weekly chunks, and then replace the stock.
 
-    A chunk that fails is reported and skipped.
+    Every :data:`CHUNKS_PER_STEP` chunks are published together, and a restart passes over the chunks
+    that the log shows as done. A chunk that fails is reported and skipped.
     """
     if unwritten := [table for table in FACT_TABLES if not warehouse.holds(table)]:
         warehouse.publish([warehouse.stage_empty(table) for table in unwritten])
-    return refresh_stock_after(warehouse, partial(_load_what_loads, warehouse, days.chunks(CHUNK_DAYS)))
+    return refresh_stock_after(warehouse, partial(_load_history, warehouse, days))
+
 
+def _stage_merge(warehouse: Warehouse, table: Table, versions: DataFrame, overrule: bool = False) -> Staged:
+    return stage_upsert(warehouse, table, versions, KEPT_FROM_FIRST_VERSION[table], overrule)
 
-def _stage_merge(warehouse: Warehouse, table: Table, versions: DataFrame) -> Staged:
-    return stage_upsert(warehouse, table, versions, KEPT_FROM_FIRST_VERSION[table])
+
+def _load_history(warehouse: Warehouse, days: DayRange) -> list[RangeLoad]:
+    logged = warehouse.read(LOAD_LOG).filter(F.col("load_type") == HISTORY) if warehouse.holds(LOAD_LOG) else None
+    done = {DayRange(row.start_day, row.end_day): row.records_fetched for row in (logged.collect() if logged else [])}
+    loads = []
+    for step in days.chunks(CHUNK_DAYS * CHUNKS_PER_STEP):
+        for is_done, chunks in groupby(step.chunks(CHUNK_DAYS), done.__contains__):
+            if is_done:
+                loads += [RangeLoad(chunk, done[chunk]) for chunk in chunks]
+            else:
+                loads += _load_what_loads(warehouse, list(chunks))
+    return loads
 
 
 def _load_what_loads(warehouse: Warehouse, chunks: Sequence[DayRange]) -> list[RangeLoad]:
-    """Load all chunks in one merge, rather than rewriting each month five times; on failure, each half apart."""
-    if not chunks:
-        return []
+    """Load consecutive chunks in one merge; if that fails, each on its own."""
     try:
-        return load_ranges(warehouse, chunks)
+        return load_ranges(warehouse, chunks, HISTORY)
     except (PySparkException, Py4JJavaError) as error:
         if len(chunks) == 1:
             log.error("Skipped %s: %s", chunks[0], error)
             return [RangeLoad(chunks[0], 0, str(error))]
-    half = len(chunks) // 2
-    return _load_what_loads(warehouse, chunks[:half]) + _load_what_loads(warehouse, chunks[half:])
+    return [load for chunk in chunks for load in _load_what_loads(warehouse, [chunk])]

@@ -3,23 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.tags import is_no_show, line_cancelled
+from pawledger.operators.filters import in_days
 from pawledger.operators.frames import stack
 from pawledger.operators.merge import upsert
 from pawledger.operators.table_audit import key_violations
-from pawledger.operators.tagging import tag_invoices, tag_items, tag_stock
+from pawledger.operators.tagging import tag_invoices, tag_items, tag_shift, tag_stock
 from pawledger.schemas import APPOINTMENTS, INVOICE_ITEMS, INVOICE_LINES, INVOICES, PET_OWNERS, STOCK, Table
 from pawledger.sources.warehouse import Partitions, Staged, Warehouse
 
+# Tags that follow from a row's other columns or from its owner. The shift does not: a fed invoice may have had no time.
+DERIVED_TAGS = ("is_new_client", "species_group", "std_category", "stock_status")
 
-def as_stored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Rows as the warehouse keeps them: with their tags, and with text flags as booleans."""
+_LONGEST_ID = 20
+
+
+def as_stored(warehouse: Warehouse, table: Table, rows: DataFrame, within: Partitions = None) -> DataFrame:
+    """Rows as the warehouse keeps them: with their tags derived afresh, and with text flags as booleans.
+
+    If the rows are known to lie ``within`` some partitions, only the owners who first came then are read.
+    """
+    rows = rows.drop(*DERIVED_TAGS)
     if table is INVOICES:
-        return tag_invoices(rows, warehouse.read_source(PET_OWNERS))
+        days = warehouse.partitioning.days_of(within) if within else None
+        return tag_invoices(rows, in_days(warehouse.read_source(PET_OWNERS), "first_activity", days))
     if table is INVOICE_ITEMS:
         return tag_items(rows)
     if table is STOCK:
@@ -40,20 +53,26 @@ def require_sound_keys(table: Table, rows: DataFrame) -> None:
         )
 
 
-def stage_upsert(warehouse: Warehouse, table: Table, versions: DataFrame, keep_first: Sequence[str] = ()) -> Staged:
-    """Merge fed versions into a dated table, rewriting only the partitions that they touch."""
+def stage_upsert(
+    warehouse: Warehouse, table: Table, versions: DataFrame, keep_first: Sequence[str] = (), overrule: bool = False
+) -> Staged:
+    """Merge fed versions into a dated table, rewriting and tagging again only the partitions that they touch."""
     touched = _touched_partitions(warehouse, table, versions) if warehouse.holds(table) else None
-    stored, fed = (as_stored(warehouse, table, rows) for rows in (warehouse.read_partitions(table, touched), versions))
-    return warehouse.stage(table, upsert(stored, fed, table.key, keep_first, warehouse.version + 1), replacing=touched)
+    stored = warehouse.read_partitions(table, touched).drop(*DERIVED_TAGS)
+    stored = tag_shift(stored) if table is INVOICES else stored
+    merged = upsert(stored, versions, table.key, keep_first, warehouse.version + 1, overrule)
+    return warehouse.stage(table, as_stored(warehouse, table, merged, touched), replacing=touched)
 
 
 def _touched_partitions(warehouse: Warehouse, table: Table, versions: DataFrame) -> Partitions:
     """Those that the versions are dated in, and those that hold their keys now, which a re-dated row must leave.
 
-    Ids grow with time, so passing their range to the scan lets it skip most row groups of history.
+    Ids grow with time, so passing their ranges to the scan lets it skip most row groups of history.
+    They compare as text, in which 99999 and 100000 are far apart, so each length has a range of its own.
     """
     key = list(table.key)
-    least, greatest = (versions.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
-    candidates = warehouse.read(table).filter(F.col(key[0]).between(least, greatest))
+    lengths = versions.groupBy(F.least(F.length(key[0]), F.lit(_LONGEST_ID))).agg(F.min(key[0]), F.max(key[0]))
+    ranges = (F.col(key[0]).between(least, greatest) for _, least, greatest in lengths.collect())
+    candidates = warehouse.read(table).filter(reduce(or_, ranges, F.lit(False)))
     displaced = candidates.join(versions.select(*key).distinct(), key, "left_semi")
     return warehouse.partitions_holding(table, stack(rows.select(table.dated_by) for rows in (displaced, versions)))

@@ -36,13 +36,19 @@ def collapse_versions(versions: DataFrame, key: Sequence[str], keep_first: Seque
 
 
 def upsert(
-    stored: DataFrame, versions: DataFrame, key: Sequence[str], keep_first: Sequence[str] = (), load_no: int = 0
+    stored: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    keep_first: Sequence[str] = (),
+    load_no: int = 0,
+    overrule: bool = False,
 ) -> DataFrame:
     """Merge fed ``versions``, which have a ``version`` column, into stored rows. Columns they lack are null.
 
     Merged rows remember the first and last version that shaped them; a row that never came from
     the feed is older than any that does. The outcome therefore depends only on which versions have
     been merged, not on their order, their batches or how often. New rows also remember ``load_no``.
+    With ``overrule``, the last of these versions replaces a stored row even if a later one shaped that.
     """
     version_type = versions.schema["version"].dataType
     bookkeeping = {FIRST_VERSION: version_type, LAST_VERSION: version_type, INSERTED_BY: "int"}
@@ -50,9 +56,10 @@ def upsert(
     fed = collapse_versions(_with_null_columns(versions, types).select(*types, "version"), key, keep_first)
     old = _with_null_columns(stored, bookkeeping).withColumn("_stored", F.lit(True))
     both = old.alias("old").join(fed.alias("fed"), list(key), "full")
+    fed_is_last = f"fed.{LAST_VERSION} IS NOT NULL" if overrule else _FED_IS_LAST
 
     def merged(column: str) -> str:
-        use_fed = _FED_IS_FIRST if column in (*keep_first, FIRST_VERSION) else _FED_IS_LAST
+        use_fed = _FED_IS_FIRST if column in (*keep_first, FIRST_VERSION) else fed_is_last
         return column if column in key else f"if({use_fed}, fed.{column}, old.{column}) AS {column}"
 
     return both.selectExpr(

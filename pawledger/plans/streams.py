@@ -21,12 +21,12 @@ from pawledger.streaming.runner import replay
 from pawledger.streaming.warehouse_load import start_warehouse_load
 
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_warehouse_load(spark: SparkSession, data_dir: str, batches: int = 3, grain: str = "day") -> DataFrame:
     """Stream the pages into the fact tables, and give each table's rows, flagged rows and amount per day.
 
     Flagged are cancelled invoices, prescription items and returned payments.
     """
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, grain=grain)
     start_warehouse_load(warehouse, replay(ExportFolder(spark, data_dir), FEED_PAGES, batches)).awaitTermination()
     flagged = {
         INVOICES: warehouse.read(INVOICES).withColumnRenamed("cancelled", "flagged"),
@@ -36,23 +36,23 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str, batches: int = 3)
     return facts_per_day(flagged, "flagged")
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, batches: int = 3, grain: str = "day") -> DataFrame:
     """Revenue per day from streamed invoice pages, after all corrections and cancellations."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, grain=grain)
     start_daily_revenue(warehouse, replay(ExportFolder(spark, data_dir), FEED_PAGES, batches)).awaitTermination()
     return warehouse.read(DAILY_REVENUE)
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str, batches: int = 3, grain: str = "day") -> DataFrame:
     """Check-ins per clinic and hour from streamed appointments, for planning staff."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, grain=grain)
     start_hourly_arrivals(warehouse, replay(ExportFolder(spark, data_dir), APPOINTMENTS, batches)).awaitTermination()
     return warehouse.read(HOURLY_ARRIVALS)
 
 
-def stream_push_delivery(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_push_delivery(spark: SparkSession, data_dir: str, batches: int = 3, grain: str = "day") -> DataFrame:
     """Which streamed requests were delivered, failed or never answered."""
-    warehouse, export = open_warehouse(spark, data_dir), ExportFolder(spark, data_dir)
+    warehouse, export = open_warehouse(spark, data_dir, grain=grain), ExportFolder(spark, data_dir)
     requests, replies = (replay(export, table, batches) for table in (PUSH_REQUESTS, PUSH_REPLIES))
     start_push_delivery(warehouse, requests, replies).awaitTermination()
     return warehouse.read(PUSH_DELIVERY)

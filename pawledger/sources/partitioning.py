@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,8 +18,8 @@ from pawledger.schemas import Table
 GRAINS = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
 
 # Blocks of ascending numbers take turns among a fixed number of partitions, so recent rows share one or two.
-NUMBERS_PER_BLOCK = 10_000_000
-NUMBERED_PARTITIONS = 256
+NUMBERS_PER_BLOCK = 1_000
+NUMBERED_PARTITIONS = 16_384
 
 
 @dataclass(frozen=True)
@@ -41,5 +43,11 @@ class Partitioning:
     def of_day(self, day: date) -> str:
         return day.isoformat()[: GRAINS[self.grain]]
 
+    def days_of(self, partitions: Collection[str]) -> DayRange:
+        """A range that holds all days of some dated partitions, of which there is at least one."""
+        first, last = (date.fromisoformat(f"{name}-01"[: GRAINS["day"]]) for name in (min(partitions), max(partitions)))
+        month_end = last.replace(day=monthrange(last.year, last.month)[1])
+        return DayRange(first, month_end if self.grain == "month" else last)
+
     def overlaps(self, partition: str, days: DayRange) -> bool:
         return self.of_day(days.first) <= partition <= self.of_day(days.last)

@@ -17,13 +17,14 @@ import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pawledger.days import DayRange
 from pawledger.operators.frames import literal_rows
-from pawledger.schemas import Table
+from pawledger.schemas import FEED_PAGES, Table
 from pawledger.session import scratch_path
 from pawledger.sources.files import Files
 from pawledger.sources.partitioning import Partitioning
@@ -61,7 +62,7 @@ class Warehouse(Tables):
     Columns whose name starts with an underscore are bookkeeping, which :meth:`read` leaves out.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None, grain: str = "month"):
+    def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None, grain: str = "day"):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
@@ -73,6 +74,16 @@ class Warehouse(Tables):
         given = Files(spark, str(source_dir)).absolute(str(source_dir)) if source_dir else None
         self._source_dir = self._state["source"] if given in (None, self._files.absolute(self.root)) else given
         self.source = open_tables(spark, self._source_dir) if self._source_dir else None
+        self._last_request_day: date | None = None
+
+    def with_pages_until(self, day: date) -> Warehouse:
+        """The same warehouse for a job that must not see the pages requested for later days."""
+        limited = copy.copy(self)
+        limited._last_request_day = day
+        return limited
+
+    def read(self, table: Table, days: DayRange | None = None) -> DataFrame:
+        return self._visible(table, super().read(table, days))
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written here, rather than being read from the source."""
@@ -112,7 +123,7 @@ class Warehouse(Tables):
         if self.source is None:
             raise ValueError(f"The warehouse at {self.root} has no source folder to read {table.name} from")
         read = self.source.read_source if isinstance(self.source, Warehouse) else self.source.read
-        return read(table, days)
+        return self._visible(table, read(table, days))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._read_folders(staged.schema, staged.folders.values())
@@ -176,6 +187,10 @@ class Warehouse(Tables):
         earlier = (listed(self._read_version(version)) for version in self._versions() if version < self.version)
         return sorted(set().union(*earlier) - listed(self._state))
 
+    def _visible(self, table: Table, rows: DataFrame) -> DataFrame:
+        limited = table is FEED_PAGES and self._last_request_day
+        return rows.filter(rows.request_day <= self._last_request_day) if limited else rows
+
     def _state_after(self, changes: Sequence[Staged], batches: Mapping[str, int]) -> dict:
         state = copy.deepcopy(self._state) | {"source": self._source_dir}
         state["batches"].update(batches)
@@ -229,6 +244,12 @@ def read_table(spark: SparkSession, folder: str, table: Table, days: DayRange |
     return open_tables(spark, folder).read(table, days)
 
 
-def open_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
-    """The warehouse at ``root`` over ``source_dir``; without a root, a new one in the shared scratch folder."""
-    return Warehouse(spark, root or scratch_path(spark, "warehouse"), source_dir)
+def open_warehouse(
+    spark: SparkSession, source_dir: str, root: str | None = None, grain: str | None = None
+) -> Warehouse:
+    """The warehouse at ``root`` over ``source_dir``; without a root, a new one in the shared scratch folder.
+
+    A lasting warehouse takes many small loads, so its ``grain`` is the day unless given. One for a single
+    trial is written about once, for which months make fewer files.
+    """
+    return Warehouse(spark, root or scratch_path(spark, "warehouse"), source_dir, grain or ("day" if root else "month"))

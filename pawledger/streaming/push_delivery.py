@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pawledger.operators.frames import stack
 from pawledger.operators.push import delivery_status
 from pawledger.schemas import PUSH_REPLIES, Table
+from pawledger.session import concurrently
 from pawledger.sources.warehouse import Staged, Warehouse
 from pawledger.streaming.runner import start_stream
 
@@ -28,20 +31,25 @@ def start_push_delivery(
     """Match requests with replies, whichever comes first.
 
     Distinct replies are kept, so an early one waits for its request and a repeated one counts once.
-    Both tables are partitioned by blocks of request ids, and a batch redoes only the blocks it names.
+    Only the requests that a batch names are judged again, and only their small blocks of ids are rewritten.
     """
     events = stack([requests.select("request_id", "kind"), replies])
 
     def stage_batch(batch: DataFrame, batch_id: int) -> list[Staged]:
         touched = warehouse.partitions_holding(PUSH_DELIVERY, batch)
+        attempts, statuses = (warehouse.read_partitions(table, touched) for table in (PUSH_ATTEMPTS, PUSH_DELIVERY))
+        named = batch.select("request_id").distinct()
+
+        def with_known(stored: DataFrame, new_rows: DataFrame, columns: list[str]) -> DataFrame:
+            return stack([stored.join(named, "request_id", "semi"), new_rows]).select(*columns).distinct()
 
-        def with_known(table: Table, new_rows: DataFrame, columns: list[str]) -> DataFrame:
-            return stack([warehouse.read_partitions(table, touched), new_rows]).select(*columns).distinct()
+        def stage(table: Table, stored: DataFrame, redone: DataFrame) -> Staged:
+            return warehouse.stage(table, stack([stored.join(named, "request_id", "anti"), redone]), replacing=touched)
 
-        all_replies = with_known(PUSH_ATTEMPTS, batch.filter(F.isnull("kind")), PUSH_ATTEMPTS.columns)
-        all_requests = with_known(PUSH_DELIVERY, batch.filter(F.isnotnull("kind")), ["request_id", "kind"])
-        attempts = warehouse.stage(PUSH_ATTEMPTS, all_replies, replacing=touched)
-        status = delivery_status(all_requests, warehouse.read_staged(attempts))
-        return [attempts, warehouse.stage(PUSH_DELIVERY, status, replacing=touched)]
+        own_replies = with_known(attempts, batch.filter(F.isnull("kind")), PUSH_ATTEMPTS.columns)
+        own_requests = with_known(statuses, batch.filter(F.isnotnull("kind")), ["request_id", "kind"])
+        judged = delivery_status(own_requests, own_replies)
+        writes = partial(stage, PUSH_ATTEMPTS, attempts, own_replies), partial(stage, PUSH_DELIVERY, statuses, judged)
+        return concurrently(warehouse.spark, writes)
 
     return start_stream(warehouse, "push_delivery", events, stage_batch, every)

@@ -1,10 +1,12 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
 from pawledger.jobs.changes import apply_change
-from pawledger.schemas import INVOICES, PAYMENTS
-from tests.support import invoice_row, payment_row, tuples
+from pawledger.schemas import INVOICES, PAYMENTS, STOCK
+from tests.support import at, invoice_row, payment_row, tuples
 
 
 @pytest.fixture
@@ -50,6 +52,18 @@ def test_an_inserted_invoice_is_tagged(warehouse):
     assert sorted(tuples(warehouse.read(INVOICES), "invoice_id", "shift")) == [("1", "Day"), ("2", "Night")]
 
 
+def test_tags_follow_an_update(warehouse_over):
+    level = dict.fromkeys(("stock_consumed_id", "stock_id", "clinic_id", "stock_name"), "1")
+    level |= {"onhand_qty": Decimal(9), "threshold_qty": Decimal(2), "purchase_cost": Decimal(1)}
+    owner = {"client_id": "1", "first_activity": at("2026-05-09T08:00")}
+    warehouse = warehouse_over(stock=[level], pet_owners=[owner], invoices=[invoice_row("1", "2026-04-01T10:00")])
+    for quantity, status in [("1", "low"), ("0", "out")]:
+        change(warehouse, "update", "true", STOCK, onhand_qty=quantity)
+        assert tuples(warehouse.read(STOCK), "stock_status") == [(status,)]
+    change(warehouse, "update", "true", INVOICES, invoice_date="'2026-05-09 23:00'")
+    assert tuples(warehouse.read(INVOICES), "shift", "is_new_client") == [("Night", True)]
+
+
 @pytest.mark.parametrize(
     "operation, where, values",
     [

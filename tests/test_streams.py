@@ -12,12 +12,13 @@ from pawledger.plans.equivalent_sql import equivalent_sql
 from pawledger.schemas import APPOINTMENTS, FACT_TABLES, FEED_PAGES, LOAD_LOG, PUSH_REPLIES, PUSH_REQUESTS
 from pawledger.sources.tables import ExportFolder
 from pawledger.sources.warehouse import Warehouse
+from pawledger.streaming import push_delivery
 from pawledger.streaming.daily_revenue import DAILY_REVENUE, start_daily_revenue
 from pawledger.streaming.hourly_arrivals import HOURLY_ARRIVALS, start_hourly_arrivals
 from pawledger.streaming.push_delivery import PUSH_DELIVERY, start_push_delivery
 from pawledger.streaming.runner import landing_stream, replay
 from pawledger.streaming.warehouse_load import start_warehouse_load
-from tests.support import arrow_table, bag, duckdb_over, frame, invoice_record, on, page, stored_rows, tuples
+from tests.support import arrow_table, at, bag, duckdb_over, frame, invoice_record, on, page, stored_rows, tuples
 
 
 class StopsAfterPublishing(Warehouse):
@@ -129,3 +130,40 @@ def test_a_replay_cuts_a_single_file_into_several_batches(spark, odd_dir, tmp_pa
     warehouse = Warehouse(spark, tmp_path)
     start_hourly_arrivals(warehouse, replay(ExportFolder(spark, odd_dir), APPOINTMENTS, batches=3)).awaitTermination()
     assert warehouse.last_batch("hourly_arrivals") == 2
+
+
+def test_a_replay_of_many_files_gives_the_rows_of_one(spark, odd_dir, tmp_path):
+    many = ExportFolder(spark, tmp_path / "export")
+    ExportFolder(spark, odd_dir).read(APPOINTMENTS).repartition(7).write.parquet(many.path(APPOINTMENTS))
+    warehouse = Warehouse(spark, tmp_path / "warehouse", grain="month")
+    start_hourly_arrivals(warehouse, replay(many, APPOINTMENTS, batches=3)).awaitTermination()
+    assert warehouse.last_batch("hourly_arrivals") == 2
+    assert_matches(warehouse.read(HOURLY_ARRIVALS), odd_dir, "stream_hourly_arrivals")
+
+
+def test_a_batch_of_one_day_leaves_the_other_days_of_its_month_alone(warehouse_over, tmp_path):
+    warehouse, files = warehouse_over(), []
+    for batch, days in enumerate([(1, 2, 3), (2,)]):
+        records = [invoice_record(str(99_998 + day), f"5/{day}/2026", batch) for day in days]
+        land(tmp_path, FEED_PAGES, [page(batch, "invoice", records)])
+        run(warehouse, start_warehouse_load, tmp_path, FEED_PAGES)
+        files.append(set(warehouse.read(FACT_TABLES[0]).inputFiles()))
+    assert [name.split("/")[-2] for name in files[0] ^ files[1]] == ["part=2026-05-02"] * 2
+
+
+def test_one_reply_has_only_its_own_request_judged_again(spark, tmp_path, monkeypatch):
+    warehouse, judged, judge = Warehouse(spark, tmp_path / "warehouse"), [], push_delivery.delivery_status
+
+    def noting_requests(requests, replies):
+        judged.append(sorted(row.request_id for row in requests.collect()))
+        return judge(requests, replies)
+
+    monkeypatch.setattr(push_delivery, "delivery_status", noting_requests)
+    land(tmp_path, PUSH_REQUESTS, [{"request_id": number, "kind": "client_insert"} for number in (1, 2, 5000)])
+    files = []
+    for request_id in (1, 2):
+        land(tmp_path, PUSH_REPLIES, [{"request_id": request_id, "received_at": at("2026-05-01"), "reply": "OK|7"}])
+        run(warehouse, start_push_delivery, tmp_path, PUSH_REQUESTS, PUSH_REPLIES)
+        files.append(set(warehouse.read(PUSH_DELIVERY).inputFiles()))
+    assert judged == [[1, 2, 5000], [2]] and len(files[0] & files[1]) == 1
+    assert sorted(tuples(warehouse.read(PUSH_DELIVERY), "request_id", "attempts")) == [(1, 1), (2, 1), (5000, 0)]
