@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,8 @@ def rejected_records(pages: DataFrame) -> DataFrame:
     """
     reason = F.when(F.col("readable"), F.col("fault")).otherwise("unreadable_page")
     records = stack(read(pages, audit=True) for read in (invoice_records, payment_records, stock_records))
-    return records.filter(reason.isNotNull()).select(
-        "version.page_id", F.col("version.record_pos").alias("position"), "entity", reason.alias("reason"), "raw"
-    )
+    place = "version.page_id", F.col("version.record_pos").alias("position")
+    return records.filter(reason.isNotNull()).select(*place, "entity", reason.alias("reason"), "request_day", "raw")
 
 
 def snapshot_figures() -> list[Column]:
@@ -92,16 +93,18 @@ def key_collisions(records: DataFrame) -> DataFrame:
     )
 
 
-def unloaded_changes(records: DataFrame, stored: DataFrame, key: str, amount: str, *compared: str) -> DataFrame:
+def unloaded_changes(
+    records: DataFrame, stored: DataFrame, key: Sequence[str], amount: str, *compared: Column | str
+) -> DataFrame:
     """Per request day: records whose last version is ``missing`` from the table or ``outdated`` in it.
 
     Counts can match while contents do not, since a correction to an old day is never loaded by a
     catch-up. ``amount_change`` is what loading that day would add to the ``amount`` column.
     """
     values = F.struct(amount, *compared)
-    latest = collapse_versions(sound(records).select(key, "request_day", values.alias("fed"), "version"), [key])
+    latest = collapse_versions(sound(records).select(*key, "request_day", values.alias("fed"), "version"), key)
     return (
-        latest.join(stored.select(key, values.alias("held")), key, "left")
+        latest.join(stored.select(*key, values.alias("held")), list(key), "left")
         .filter(~F.equal_null("fed", "held"))
         .groupBy("request_day")
         .agg(

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.operators import feed_audit, table_audit
@@ -21,9 +21,10 @@ from pawledger.schemas import (
     PAYMENTS,
     REPORTING_TABLES,
     STOCK,
+    Table,
 )
 from pawledger.session import concurrently, cut_lineage
-from pawledger.sources.feeds import invoice_records, payment_records
+from pawledger.sources import feeds
 from pawledger.sources.tables import Tables
 from pawledger.sources.warehouse import open_tables
 
@@ -63,18 +64,27 @@ def reconcile_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unloaded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request days whose invoices or payments are missing or outdated in the tables, and so need loading."""
+    """The request days whose invoices, items or payments are missing or outdated in the tables, and so need loading.
+
+    Every column that a load would replace is compared. A null client equals an empty one.
+    """
     tables = open_tables(spark, data_dir)
     pages = tables.read(FEED_PAGES)
-    changes = {
-        "invoice": feed_audit.unloaded_changes(
-            invoice_records(pages), tables.read(INVOICES), "invoice_id", "invoice_amount", "invoice_date", "cancelled"
-        ),
-        "payment": feed_audit.unloaded_changes(
-            payment_records(pages), tables.read(PAYMENTS), "payment_id", "payment_amount", "payment_date", "returned"
-        ),
-    }
-    return stack(days.select(F.lit(entity).alias("entity"), "*") for entity, days in changes.items())
+
+    def compared(entity: str, table: Table, records: DataFrame, *replaced: Column | str) -> DataFrame:
+        days = feed_audit.unloaded_changes(records, tables.read(table), table.key, *replaced)
+        return days.select(F.lit(entity).alias("entity"), "*")
+
+    header = "invoice_amount", "invoice_date", "cancelled", F.coalesce("client_id", F.lit("")).alias("client_id")
+    item = "item_total", "patient_species", "plan_category_name", "plan_sub_category_name"
+    payment = "payment_amount", "payment_date", "returned", "payment_type_name"
+    return stack(
+        [
+            compared("invoice", INVOICES, feeds.invoice_records(pages), *header),
+            compared("item", INVOICE_ITEMS, feeds.invoice_items(feeds.unnested_invoices(pages)), *item),
+            compared("payment", PAYMENTS, feeds.payment_records(pages), *payment),
+        ]
+    )
 
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.days import DayRange
 from pawledger.operators import feed_audit
-from pawledger.schemas import FEED_PAGES
+from pawledger.schemas import FEED_PAGES, QUARANTINE
 from pawledger.session import scratch_path
 from pawledger.sources import feeds
 from pawledger.sources.pages import pages_of, records_as_json
-from pawledger.sources.warehouse import read_table
+from pawledger.sources.warehouse import open_warehouse, read_table
 
 
 def read_feed_records(
@@ -37,11 +37,20 @@ def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_feed_records(
-    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The pages and records that the loads cannot use, and why. Their text goes to a quarantine table."""
-    rejected = feed_audit.rejected_records(read_table(spark, data_dir, FEED_PAGES, days))
-    return _written_by_entity(rejected, output or scratch_path(spark, "quarantine")).drop("raw")
+    """The pages and records that the loads cannot use, and why.
+
+    Their text goes to the warehouse's ``quarantine`` table, where it replaces that of the same request days.
+    """
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    rejected, touched = feed_audit.rejected_records(read_table(spark, data_dir, FEED_PAGES, days)), None
+    if days and warehouse.holds(QUARANTINE):
+        touched = {warehouse.partitioning.of_day(day.first) for day in days.chunks(1)}
+        other_days = warehouse.read_partitions(QUARANTINE, touched).filter(~days.covers("request_day"))
+        rejected = rejected.unionByName(other_days)
+    warehouse.publish([warehouse.stage(QUARANTINE, rejected, replacing=touched)])
+    return warehouse.read(QUARANTINE, days).drop("request_day", "raw")
 
 
 def validate_stock_snapshots(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:

@@ -171,6 +171,22 @@ LOAD_LOG = Table(
     dated_by="finished_at",
 )
 
+# The pages and records that the loads cannot use, with their text.
+QUARANTINE = Table(
+    "quarantine",
+    "page_id bigint, position int, entity string, reason string, request_day date, raw string",
+    dated_by="request_day",
+)
+
+# Every state that an invoice has been in.
+INVOICE_HISTORY = Table(
+    "invoice_history",
+    """invoice_id string, version int, invoice_date timestamp_ntz, invoice_amount decimal(14,2), cancelled boolean,
+    client_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, revenue_change decimal(24,2)""",
+    key=("invoice_id", "version"),
+    dated_by="invoice_date",
+)
+
 # Kept current by merging the invoice and payment feeds.
 FACT_TABLES = (INVOICES, INVOICE_ITEMS, PAYMENTS)
 

@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,8 +7,9 @@ from pawledger.days import DayRange
 from pawledger.jobs import facts
 from pawledger.plans.audits import unloaded_changes
 from pawledger.plans.equivalent_sql import with_steps
+from pawledger.plans.feeds import rejected_feed_records
 from pawledger.plans.loads import dashboard_load_on_demand
-from pawledger.schemas import FACT_TABLES, INVOICE_ITEMS, INVOICES, LOAD_LOG, PAYMENTS, STOCK
+from pawledger.schemas import FACT_TABLES, INVOICE_ITEMS, INVOICES, LOAD_LOG, PAYMENTS, QUARANTINE, STOCK
 from pawledger.sources import feeds
 from pawledger.sources.warehouse import Warehouse
 from tests.support import (
@@ -66,7 +69,7 @@ def test_later_versions_correct_earlier_ones(warehouse_over):
     facts.load_range(warehouse, MAY)
     march = DayRange.parse("2026-03-10")
     untouched = warehouse.read(INVOICES, march).inputFiles()
-    assert tuples(unloaded_changes(warehouse.spark, warehouse.root), "request_day") == [(on("2026-06-02"),)] * 2
+    assert tuples(unloaded_changes(warehouse.spark, warehouse.root), "request_day") == [(on("2026-06-02"),)] * 3
     facts.load_range(warehouse, JUNE)
     assert unloaded_changes(warehouse.spark, warehouse.root).isEmpty()
 
@@ -144,6 +147,75 @@ def test_a_backfill_skips_the_chunk_that_fails_and_takes_it_up_when_restarted(wa
     assert sorted(tuples(warehouse.read(PAYMENTS), "payment_id", "invoice_id")) == [("1", "1"), ("2", "1")]
 
 
+def test_a_stopped_backfill_keeps_its_earlier_steps_and_resumes_after_them(spark, warehouse_over, monkeypatch):
+    warehouse, days = warehouse_over(**CLINIC), DayRange.parse("2026-03-20..2026-06-02")
+    load_ranges, started = facts.load_ranges, []
+
+    def stop_once_in_the_second_step(warehouse, ranges, *more):
+        started.append(ranges[0].first)
+        if len(started) == 2:
+            raise KeyboardInterrupt
+        return load_ranges(warehouse, ranges, *more)
+
+    monkeypatch.setattr(facts, "load_ranges", stop_once_in_the_second_step)
+    with pytest.raises(KeyboardInterrupt):
+        facts.backfill(warehouse, days)
+    reopened = Warehouse(spark, warehouse.root)
+    assert tuples(reopened.read(INVOICES), "invoice_amount") == [(10,)]
+
+    loads, _ = facts.backfill(reopened, days)
+    assert started == [days.first, on("2026-05-15"), on("2026-05-15")]
+    unbroken = Warehouse(spark, f"{warehouse.root}-unbroken", warehouse.source.folder)
+    assert facts.backfill(unbroken, days)[0] == loads
+    assert facts_of(reopened) == facts_of(unbroken)
+
+
+def test_an_owner_who_arrives_after_the_invoice_is_seen_by_the_next_load(warehouse_over, export):
+    warehouse = warehouse_over(**CLINIC | {"pet_owners": []})
+    facts.load_range(warehouse, JUNE)
+    assert tuples(warehouse.read(INVOICES, JUNE), "is_new_client") == [(False,)]
+    neighbour = page(9, "invoice", invoice_record("2", "6/2/2026 23:00", client="2"), "2026-06-03")
+    export(**CLINIC | {"feed_pages": [neighbour]})
+    facts.load_range(warehouse, JUNE)
+    tags = tuples(warehouse.read(INVOICES, JUNE), "invoice_id", "shift", "is_new_client")
+    assert sorted(tags) == [("1", "Day", True), ("2", "Night", False)]
+
+
+def test_a_load_on_demand_replaces_even_a_later_fetched_version(spark, export):
+    pages = [
+        page(1, "invoice", invoice_record("1", "5/1/2026", 50), "2026-05-01", fetched="2026-06-20"),
+        page(2, "invoice", invoice_record("1", "6/2/2026", 70), "2026-06-02", fetched="2026-06-03"),
+    ]
+    answers = dashboard_load_on_demand(spark, export(feed_pages=pages), [MAY, JUNE])
+    assert tuples(answers.orderBy("request_no"), "invoices", "revenue") == [(1, 50), (1, 70)]
+
+
+def test_a_change_to_any_replaced_column_counts_as_unloaded(spark, export):
+    dated = "2026-05-01T10:00"
+    item = {"invoice_id": "2", "sales_id": "a", "patient_id": "7", "item_total": Decimal(4), "invoice_date": at(dated)}
+    fed = [
+        invoice_record("1", "5/1/2026 10:00", client="moved"),
+        invoice_record("2", "5/1/2026 10:00", items=[item_record("a", 4, "Lab"), item_record("b", 6)], client=""),
+    ]
+    folder = export(
+        invoices=[invoice_row("1", dated), invoice_row("2", dated, client=None)],
+        invoice_items=[item | {"patient_species": "Canine", "plan_category_name": "Food"}],
+        payments=[payment_row("1", "2026-05-01", payment_type_name="Cash")],
+        feed_pages=[page(1, "invoice", fed), page(2, "payment", payment_record("1", "5/1/2026", method="Card"))],
+    )
+    found = tuples(unloaded_changes(spark, folder), "entity", "missing", "outdated", "amount_change")
+    assert sorted(found) == [("invoice", 0, 1, 0), ("item", 1, 1, 6), ("payment", 0, 1, 0)]
+
+
+def test_the_quarantine_can_be_written_again(spark, export, tmp_path):
+    pages = [page(1, "payment", payment_record("", "")), page(2, "stock", {}, "2026-06-02", body="")]
+    folder = export(feed_pages=pages)
+    for days, rows in [(None, 2), (None, 2), (MAY, 1)]:
+        assert rejected_feed_records(spark, folder, days, tmp_path / "warehouse").count() == rows
+    held = Warehouse(spark, tmp_path / "warehouse").read(QUARANTINE)
+    assert sorted(tuples(held, "page_id", "reason")) == [(1, "missing_id"), (2, "unreadable_page")]
+
+
 def test_only_a_range_without_any_invoice_is_loaded_on_demand(spark, export, tmp_path):
     requests = [DayRange.parse("2026-04-30..2026-06-30"), MAY, JUNE, JUNE]
     answers = dashboard_load_on_demand(spark, export(**CLINIC), requests, tmp_path / "warehouse")

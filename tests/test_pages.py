@@ -5,10 +5,11 @@ import os
 
 from pawledger.plans import feeds as feed_plans
 from pawledger.plans import front_desk
-from pawledger.schemas import FEED_PAGES
+from pawledger.schemas import FEED_PAGES, QUARANTINE
 from pawledger.sources import feeds
 from pawledger.sources.pages import open_envelopes, records_as_json
 from pawledger.sources.responses import read_response_files
+from pawledger.sources.warehouse import read_table
 from tests.plain_json import cleaned, dig, filled, listed, parsed, records_of
 from tests.support import at, envelope, frame, invoice_record, item_record, on, page, stored_rows, tuples
 
@@ -79,8 +80,8 @@ def test_the_quarantine_holds_the_rejected_text(spark, export, tmp_path):
         page(2, "payment", anonymous),
         page(3, "stock", None, body='"Busy"'),
     ]
-    feed_plans.rejected_feed_records(spark, export(feed_pages=pages), output=f"{tmp_path}/quarantine")
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    feed_plans.rejected_feed_records(spark, export(feed_pages=pages), warehouse_dir=f"{tmp_path}/warehouse")
+    rejected = read_table(spark, f"{tmp_path}/warehouse", QUARANTINE).collect()
     texts = {row.reason: json.loads(row.raw) for row in rejected}
     assert texts == {"bad_date": undated, "missing_id": anonymous, "unreadable_page": "Busy"}
 
