@@ -25,14 +25,18 @@ from pawledger.days import DayRange, parse_day
 from pawledger.jobs import facts, stock
 from pawledger.jobs.bootstrap import bootstrap
 from pawledger.jobs.changes import OPERATIONS, apply_change
+from pawledger.jobs.landing import land_responses
 from pawledger.plans.audits import check_completeness
 from pawledger.plans.catalog import all_plans
 from pawledger.plans.dashboards import business_dashboard, live_dashboard_data
-from pawledger.plans.front_desk import daily_briefing
+from pawledger.plans.front_desk import client_account_summaries, clinic_day_staffing, daily_briefing
+from pawledger.plans.payments import client_account_statements
+from pawledger.plans.publishing import publish_reports
 from pawledger.session import build_session
 from pawledger.sources.adhoc_sql import run_sql
 from pawledger.sources.json_files import as_json_text, export_json
 from pawledger.sources.partitioning import GRAINS
+from pawledger.sources.responses import read_response_files, read_saved_responses
 from pawledger.sources.tables import ExportFolder
 from pawledger.sources.warehouse import Warehouse, open_tables
 from pawledger.streaming.daily_revenue import start_daily_revenue
@@ -55,6 +59,7 @@ _PARAMETER_TYPES: dict[str, Callable[[str], object]] = {
     "bool": lambda text: json.loads(text.lower()),
     "date": parse_day,
     "DayRange": DayRange.parse,
+    "Sequence[date]": lambda text: [parse_day(day) for day in text.split(",")],
     "Sequence[DayRange]": lambda text: [DayRange.parse(days) for days in text.split(",")],
 }
 
@@ -84,6 +89,30 @@ class Commands:
             raise ValueError("Give --warehouse, the folder to write the tables to")
         return Warehouse(self.spark, self.options.warehouse, self.options.data, self.options.grain)
 
+    def land(self) -> None:
+        """Add a folder of saved responses to the export's feed_pages, skipping those already there."""
+        if not self.options.data:
+            raise ValueError("Give --data, the folder in which the pages land")
+        read = read_response_files if self.options.bare else read_saved_responses
+        _print(**asdict(land_responses(read(self.spark, self.options.delivery), self.options.data)))
+
+    def publish(self) -> bool:
+        """Catch up to today, then publish this month's dashboard and today's briefing at a fixed place."""
+        publication = publish_reports(self.warehouse(), self.options.place, self.options.today)
+        _print(**asdict(publication))
+        return bool(publication.stock.refusal)
+
+    def account(self) -> None:
+        """Print one client's statement and latest account summary."""
+        client = {"client_id": self.options.client}
+        _print_rows(client_account_statements(self.spark, self.folder, **client).orderBy("position"))
+        _print_rows(client_account_summaries(self.spark, self.folder, **client))
+
+    def staffing(self) -> None:
+        """Print one clinic's staff, bookings and availability for a day."""
+        days = DayRange.on(self.options.day)
+        _print_rows(clinic_day_staffing(self.spark, self.folder, days, self.options.clinic, with_document=True))
+
     def nightly(self) -> bool:
         """Load from the latest stored invoice day to today, then replace the stock (the default)."""
         load, refresh = facts.catch_up(self.warehouse(), self.options.today, self.options.lookback_days)
@@ -171,7 +200,7 @@ class Commands:
         daily_briefing(self.spark, self.folder, self.options.today, output=self.options.output)
 
     def run(self) -> None:
-        """Run a plan by name, as of today, and print its first rows or export all of them."""
+        """Run a plan by name, as of today, and print its first rows and their total, or export them all."""
         plan = all_plans()[self.options.plan]
         today = {name: str(self.options.today) for name in ("today", "day", "as_of") if name in _own_parameters(plan)}
         rows = plan(self.spark, self.folder, **plan_arguments(plan, today | dict(self.options.parameters)))
@@ -179,6 +208,7 @@ class Commands:
             _print(exported=export_json(rows, self.options.export))
         else:
             _print_rows(rows.limit(self.options.show))
+            _print(total_rows=rows.count())
 
     def plans(self) -> None:
         """List the plans and their parameters."""
@@ -189,9 +219,9 @@ class Commands:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pawledger", description=__doc__)
-    parser.add_argument("--data", help="export folder with the landed pages and exported tables; only read")
+    parser.add_argument("--data", help="export folder with the landed pages and exported tables")
     parser.add_argument("--warehouse", help="folder of the warehouse")
-    parser.add_argument("--grain", choices=GRAINS, default="month", help="partition size of a new warehouse")
+    parser.add_argument("--grain", choices=GRAINS, default="day", help="partition size of a new warehouse")
     parser.add_argument("--today", type=_day, default=date.today(), metavar="DAY")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.set_defaults(command=Commands.nightly, lookback_days=0)
@@ -204,6 +234,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(Commands.nightly)("--lookback-days", type=int, default=0, help="also reload this many earlier days")
 
+    argument = command(Commands.land)
+    argument("delivery", metavar="FOLDER")
+    argument("--bare", action="store_true", help="each file is just a body, and its path says what was requested")
+
+    command(Commands.publish)("place", metavar="FOLDER")
+    command(Commands.account)("client", metavar="CLIENT")
+
+    argument = command(Commands.staffing)
+    argument("clinic", metavar="CLINIC")
+    argument("day", type=_day, metavar="DAY")
+
     argument = command(Commands.range)
     argument("first", type=_day, metavar="FROM")
     argument("last", type=_day, metavar="TO")
@@ -305,6 +346,6 @@ def _print(**outcome: object) -> None:
     print(json.dumps(outcome, default=str))
 
 
-def _print_rows(few_rows: DataFrame) -> None:
-    for (line,) in as_json_text(few_rows).collect():
+def _print_rows(rows: DataFrame) -> None:
+    for (line,) in as_json_text(rows).toLocalIterator():
         print(line)

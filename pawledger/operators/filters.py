@@ -23,6 +23,11 @@ def in_half_open_range(rows: DataFrame, column: str, start: datetime, end: datet
     return rows.filter((F.col(column) >= first) & (F.col(column) < beyond))
 
 
+def only(rows: DataFrame, column: str, value: str | None) -> DataFrame:
+    """Rows with exactly this value. Without a value, all rows."""
+    return rows if value is None else rows.filter(F.col(column) == value)
+
+
 def non_blank(rows: DataFrame, column: str) -> DataFrame:
     return rows.filter(is_filled(column))
 

@@ -13,6 +13,7 @@ from pawledger.days import DayRange
 from pawledger.functions.amounts import total
 from pawledger.functions.json_nodes import (
     element_count,
+    elements,
     is_filled_object,
     null_empty_properties,
     once,
@@ -73,6 +74,36 @@ def staff_availability(pages: DataFrame) -> DataFrame:
     )
 
 
+def day_staffing(pages: DataFrame) -> DataFrame:
+    """Per clinic and requested day: the distinct staff in its latest availability, and its uncancelled bookings.
+
+    A later empty answer displaces an earlier one, but a later failure does not. A booking counts once,
+    at the clinic and day for which it was last fetched.
+    """
+    key = ["clinic_id", "request_day"]
+    asked = non_blank(pages_of(pages, STAFF_AVAILABILITY, "appointment"), "clinic_id").dropna(subset="request_day")
+    answers = _with_node(pages_of(asked, STAFF_AVAILABILITY), "StaffRotas").filter(F.col("node").startswith("{"))
+    booked = _latest(appointment_records(asked), ["appointment_id", "status", *key])
+    days = stack(
+        [
+            asked.select(*key),
+            answers.select(*key, F.struct(feed_order().alias("version"), "node").alias("answer")),
+            booked.filter(~equals_any("status", "Cancel").eqNullSafe(True)),
+        ]
+    ).groupBy(*key).agg(F.max("answer").alias("answer"), F.count("appointment_id").alias("bookings"))
+
+    staff_ids = F.array_compact(elements("node", "struct<StaffID string>")["StaffID"])
+    staff = F.when(F.isnotnull("answer"), F.zeroifnull(F.array_size(F.array_except(staff_ids, F.lit(["", "{}"])))))
+    return days.withColumn("node", F.from_json("answer.node", "map<string,string>")["StaffAvailability"]).select(
+        *key,
+        "answer.version.page_id",
+        staff.alias("staff"),
+        "bookings",
+        F.try_divide("bookings", staff).alias("bookings_per_staff"),
+        F.when(element_count("node") > 0, null_empty_properties("node")).alias("document"),
+    )
+
+
 def account_summaries(pages: DataFrame) -> DataFrame:
     """Each client's latest account summary as cleaned JSON text. A later failed response does not displace it."""
     responses = _with_node(non_blank(pages_of(pages, ACCOUNT_SUMMARY), "client_id"), "ClientAccountSummary")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawledger.functions.amounts import MONEY_TOTAL, total
+from pawledger.functions.amounts import MONEY, MONEY_TOTAL, money_total, row_count, total
 from pawledger.functions.text import blank_as_null
 from pawledger.functions.times import day_of, month_name, month_of
 from pawledger.operators.filters import active_invoices, active_lines, kept_payments, non_blank
@@ -19,10 +19,10 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     """One row with the number and amount of kept and of returned payments."""
     returned = F.col("returned")
     return payments.agg(
-        F.count_if(~returned).alias("payments"),
-        total("payment_amount", ~returned).alias("collected"),
-        F.count_if(returned).alias("returned_payments"),
-        total("payment_amount", returned).alias("returned_amount"),
+        row_count(payments, ~returned).alias("payments"),
+        money_total("payment_amount", ~returned).alias("collected"),
+        row_count(payments, returned).alias("returned_payments"),
+        money_total("payment_amount", returned).alias("returned_amount"),
     )
 
 
@@ -40,7 +40,7 @@ def payment_methods_gross(payments: DataFrame) -> DataFrame:
     """All payments per method as recorded, returned ones included, largest amount first."""
     return (
         payments.groupBy("payment_type_name")
-        .agg(F.count("*").alias("transactions"), F.sum("payment_amount").alias("amount"))
+        .agg(row_count(payments).alias("transactions"), money_total("payment_amount").alias("amount"))
         .orderBy(F.desc("amount"), "payment_type_name")
     )
 
@@ -52,20 +52,28 @@ def monthly_collections(payments: DataFrame) -> DataFrame:
 
 
 def duplicate_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """Equal kept payments that were recorded several times for one invoice and together exceed it.
+    """Overpaid invoices among whose kept payments one amount was recorded several times.
 
-    Equal instalments of a larger invoice are not listed. ``excess`` is what a refund could return.
+    ``excess`` is what to refund: the overpayment, but no more than the ``surplus_copies`` add up to.
+    Equal instalments that do not exceed their invoice are not listed.
     """
-    copies = (
+    amount = F.col("payment_amount")
+    surplus = F.when(amount > 0, F.col("copies") - 1)
+    paid = (
         non_blank(kept_payments(payments), "invoice_id")
-        .filter(F.col("payment_amount") > 0)
         .groupBy("invoice_id", "payment_amount")
         .agg(F.count("*").alias("copies"), F.max("payment_date").alias("last_paid"))
-        .filter(F.col("copies") > 1)
+        .groupBy("invoice_id")
+        .agg(
+            F.sum(amount * F.col("copies")).cast(MONEY_TOTAL).alias("paid"),
+            total(surplus).alias("surplus_copies"),
+            F.max("last_paid").alias("last_paid"),
+            total(amount * surplus).alias("excess"),
+        )
     )
-    excess = (F.col("payment_amount") * F.col("copies") - F.col("invoice_amount")).cast(MONEY_TOTAL)
+    excess = F.least("excess", F.col("paid") - F.col("invoice_amount")).cast(MONEY_TOTAL)
     billed = invoices.select("invoice_id", "client_id", "invoice_amount")
-    return billed.join(copies, "invoice_id").withColumn("excess", excess).filter(F.col("excess") > 0)
+    return billed.join(paid, "invoice_id").withColumn("excess", excess).filter(F.col("excess") > 0)
 
 
 def unpaid_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -105,3 +113,42 @@ def receivables_ageing(invoices: DataFrame, payments: DataFrame, as_of: date) ->
         *(total("balance", within).cast(MONEY_TOTAL).alias(name) for name, within in bands.items()),
         F.max(age).alias("oldest_days"),
     )
+
+
+def account_statements(invoices: DataFrame, payments: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each client's active invoices and kept payments in order, with a running balance. Undated payments come last.
+
+    The balance runs within each day and starts from the sum of the client's earlier days, so a busy
+    account is spread over the calendar instead of being sorted by one task.
+    """
+
+    def entries(rows: DataFrame, kind: str, sign: int) -> DataFrame:
+        return non_blank(rows, "client_id").select(
+            "client_id",
+            F.coalesce(day_of(f"{kind}_date"), F.lit(date.max)).alias("day"),
+            F.lit(kind).alias("entry_type"),
+            F.col(f"{kind}_id").alias("entry_id"),
+            F.col(f"{kind}_date").alias("entry_time"),
+            (sign * F.col(f"{kind}_amount")).cast(MONEY).alias("amount"),
+        )
+
+    listed = entries(active_invoices(invoices), "invoice", 1).union(entries(kept_payments(payments), "payment", -1))
+    earlier_days = Window.partitionBy("client_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        listed.groupBy("client_id", "day")
+        .agg(F.count("*").alias("entries"), F.sum("amount").alias("opening"))
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_days)) for name in ("entries", "opening")})
+        .join(summaries.select("client_id", F.col("page_id").alias("summary_page_id")), "client_id", "left")
+    )
+    order = F.asc_nulls_last("entry_time"), "entry_type", "entry_id"
+    so_far = Window.partitionBy("client_id", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return listed.join(openings, ["client_id", "day"]).select(
+        "client_id",
+        (F.col("entries") + F.row_number().over(so_far)).cast("int").alias("position"),
+        "entry_type",
+        "entry_id",
+        "entry_time",
+        "amount",
+        (F.col("opening") + F.sum("amount").over(so_far)).cast(MONEY_TOTAL).alias("balance"),
+        "summary_page_id",
+    )

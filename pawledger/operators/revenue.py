@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.amounts import MONEY_TOTAL, percent, quotient, total, whole_units
+from pawledger.functions.amounts import MONEY_TOTAL, money_total, percent, quotient, row_count, total, whole_units
 from pawledger.functions.tags import SHIFTS, SPECIES_GROUPS, STANDARD_CATEGORIES, in_day_shift, is_pharmacy_item
 from pawledger.functions.times import day_of, month_name, month_of
 from pawledger.operators.filters import active_invoices, non_blank
@@ -31,17 +31,17 @@ def revenue_per_shift() -> list[Column]:
 
 def revenue_total(invoices: DataFrame) -> DataFrame:
     """One row with the number of active invoices and their revenue."""
-    return active_invoices(invoices).agg(*invoices_and_revenue())
+    return active_invoices(invoices).agg(*_billed(invoices))
 
 
 def client_mix(invoices: DataFrame) -> DataFrame:
     """:func:`revenue_total` with the distinct clients and the invoices of new and of returning ones."""
     is_new = F.col("is_new_client")
     return active_invoices(invoices).agg(
-        *invoices_and_revenue(),
+        *_billed(invoices),
         F.count_distinct("client_id").alias("clients"),
-        F.count_if(is_new).alias("new_client_invoices"),
-        F.count_if(~is_new).alias("returning_invoices"),
+        row_count(invoices, is_new).alias("new_client_invoices"),
+        row_count(invoices, ~is_new).alias("returning_invoices"),
     )
 
 
@@ -68,7 +68,7 @@ def revenue_kpis(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def revenue_by_shift(invoices: DataFrame) -> DataFrame:
-    shifts = tag_shift(active_invoices(invoices)).groupBy("shift").agg(*invoices_and_revenue())
+    shifts = tag_shift(active_invoices(invoices)).groupBy("shift").agg(*_billed(invoices))
     return fill_domain(shifts, "shift", SHIFTS)
 
 
@@ -108,15 +108,15 @@ def species_breakdown(items: DataFrame) -> DataFrame:
     groups = tag_species(items).groupBy("species_group").agg(
         F.count_distinct("invoice_id").alias("visits"),
         F.count_distinct("patient_id").alias("patients"),
-        F.count_if(by_day).alias("day_items"),
-        F.count_if(~by_day).alias("night_items"),
-        F.sum("item_total").alias("revenue"),
+        row_count(items, by_day).alias("day_items"),
+        row_count(items, ~by_day).alias("night_items"),
+        money_total("item_total").alias("revenue"),
     )
     return fill_domain(groups, "species_group", SPECIES_GROUPS)
 
 
 def category_revenue(items: DataFrame) -> DataFrame:
-    categories = tag_category(items).groupBy("std_category").agg(F.sum("item_total").alias("revenue"))
+    categories = tag_category(items).groupBy("std_category").agg(money_total("item_total").alias("revenue"))
     return fill_domain(categories, "std_category", STANDARD_CATEGORIES)
 
 
@@ -132,7 +132,7 @@ def top_subcategories(items: DataFrame, limit: int = 20) -> DataFrame:
     groups = (
         non_blank(items, "plan_sub_category_name")
         .groupBy(F.col("plan_sub_category_name").alias("sub_category"))
-        .agg(F.sum("item_total").alias("revenue"))
+        .agg(money_total("item_total").alias("revenue"))
     )
     return top_rows(groups, limit, F.desc("revenue"), "sub_category")
 
@@ -155,3 +155,8 @@ def pharmacy_service_split(items: DataFrame) -> DataFrame:
         row("Service", total("amount") - pharmacy_revenue, F.count("*") - pharmacy_invoices),
     )
     return invoices.agg(rows.alias("rows")).select(F.inline("rows"))
+
+
+def _billed(invoices: DataFrame) -> list[Column]:
+    """:func:`invoices_and_revenue` for invoices or a summary of them."""
+    return [row_count(invoices).alias("invoices"), money_total("invoice_amount").alias("revenue")]

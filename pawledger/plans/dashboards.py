@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
-from pawledger.functions.amounts import QUANTITY_TOTAL
+from pawledger.functions.amounts import QUANTITY_TOTAL, SUMMED_ROWS
+from pawledger.functions.tags import is_pharmacy_item
 from pawledger.jobs.facts import load_range
 from pawledger.operators import front_desk, inventory, periods, revenue
+from pawledger.operators.filters import active_invoices
 from pawledger.operators.payments import payment_methods
-from pawledger.operators.tagging import tag_items, tag_stock
+from pawledger.operators.tagging import tag_items, tag_shift, tag_stock
 from pawledger.plans.defaults import BOOKS_CLOSED, FINANCIAL_YEAR, TODAY
 from pawledger.plans.revenue import summarise_periods, tagged_invoices
-from pawledger.schemas import FEED_PAGES, INVOICE_ITEMS, INVOICES, PAYMENTS, STOCK
+from pawledger.schemas import FEED_PAGES, INVOICE_ITEMS, PAYMENTS, STOCK
 from pawledger.session import persisted, scratch_path
 from pawledger.sources.json_files import write_document
 from pawledger.sources.tables import Tables
@@ -45,16 +48,42 @@ _HEADLINE_KPIS = (
 )
 
 
-def dashboard_panels(tables: Tables, days: DayRange) -> Iterator[tuple[str, DataFrame]]:
-    """The panels for a range, with their names. The stock has no history, so its panels show the present."""
-    invoices, payments = tables.read(INVOICES, days), tables.read(PAYMENTS, days)
-    items, stock = tag_items(tables.read(INVOICE_ITEMS, days)), tag_stock(tables.read(STOCK))
-    yield "revenue_kpis", revenue.revenue_kpis(tagged_invoices(tables, days), payments)
+@contextmanager
+def dashboard_panels(tables: Tables, days: DayRange) -> Iterator[Iterator[tuple[str, DataFrame]]]:
+    """The panels for a range, with their names. The stock has no history, so its panels show the present.
+
+    Each table is scanned once, into a summary just fine enough for all its panels, which the block keeps cached.
+    """
+
+    def summed(groups: GroupedData, amount: str) -> DataFrame:
+        return groups.agg(F.sum(amount).alias(amount), F.count("*").alias(SUMMED_ROWS))
+
+    invoices = tag_shift(active_invoices(tagged_invoices(tables, days)))
+    items = tag_items(tables.read(INVOICE_ITEMS, days)).withColumn("is_pharmacy", is_pharmacy_item())
+    by_category = ["std_category", "plan_sub_category_name"]
+    by_visit = ["invoice_id", "patient_id", "species_group", "invoice_date", "is_pharmacy"]
+    summaries = (
+        summed(invoices.groupBy("cancelled", "client_id", "shift", "is_new_client"), "invoice_amount"),
+        summed(items.groupingSets([by_category, by_visit], *by_category, *by_visit), "item_total"),
+        summed(tables.read(PAYMENTS, days).groupBy("payment_type_name", "returned"), "payment_amount"),
+        tag_stock(tables.read(STOCK)).select(*inventory.LEVEL_COLUMNS, *by_category, "purchase_cost", "stock_status"),
+    )
+    with ExitStack() as cached:
+        yield _panels(*(cached.enter_context(persisted(summary)) for summary in summaries))
+
+
+def _panels(
+    invoices: DataFrame, items: DataFrame, payments: DataFrame, stock: DataFrame
+) -> Iterator[tuple[str, DataFrame]]:
+    categories = items.filter(F.isnotnull("std_category"))
+    pharmacy_or_not = F.when(F.col("is_pharmacy"), "Prescription").otherwise("Others")
+    visits = items.filter(F.isnull("std_category")).withColumn("std_category", pharmacy_or_not)
+    yield "species_breakdown", revenue.species_breakdown(visits)
+    yield "revenue_kpis", revenue.revenue_kpis(invoices, payments)
     yield "revenue_by_shift", revenue.revenue_by_shift(invoices)
-    yield "species_breakdown", revenue.species_breakdown(items)
-    yield "category_revenue_shares", revenue.category_shares(items, invoices)
-    yield "top_subcategories", revenue.top_subcategories(items)
-    yield "pharmacy_service_split", revenue.pharmacy_service_split(items)
+    yield "category_revenue_shares", revenue.category_shares(categories, invoices)
+    yield "top_subcategories", revenue.top_subcategories(categories)
+    yield "pharmacy_service_split", revenue.pharmacy_service_split(visits)
     yield "payment_methods", payment_methods(payments)
     yield "stock_summary", inventory.stock_summary(stock)
     yield "top_stock_subcategories", inventory.top_stock_subcategories(stock)
@@ -62,6 +91,15 @@ def dashboard_panels(tables: Tables, days: DayRange) -> Iterator[tuple[str, Data
     yield "stock_alerts", inventory.stock_alerts(stock)
 
 
+def write_dashboard(tables: Tables, days: DayRange, as_of: date, path: str) -> DataFrame:
+    """Write the panels for a range and the periods that end on ``as_of``, and read the document back as one row."""
+    heading = {"from_day": days.first, "to_day": days.last, "as_of": as_of}
+    comparison = summarise_periods(tables, periods.rolling_periods(as_of))
+    with persisted(comparison), dashboard_panels(tables, days) as panels:
+        compared = [("period_comparison", comparison), ("period_changes", periods.period_changes(comparison))]
+        return write_document(tables.spark, path, heading, chain(compared, panels))
+
+
 def business_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -70,12 +108,8 @@ def business_dashboard(
     output: str | None = None,
 ) -> DataFrame:
     """Write every panel and the period comparison in full, and return the main figure of each row."""
-    tables = open_tables(spark, data_dir)
-    heading = {"from_day": days.first, "to_day": days.last, "as_of": as_of}
-    with persisted(summarise_periods(tables, periods.rolling_periods(as_of))) as comparison:
-        compared = [("period_comparison", comparison), ("period_changes", periods.period_changes(comparison))]
-        panels = chain(compared, dashboard_panels(tables, days))
-        document = write_document(spark, output or scratch_path(spark, "dashboard.json"), heading, panels)
+    path = output or scratch_path(spark, "dashboard.json")
+    document = write_dashboard(open_tables(spark, data_dir), days, as_of, path)
 
     kpis = F.col("revenue_kpis")[0]
     series = [
@@ -105,9 +139,10 @@ def live_dashboard_data(
     if load_first:
         load_range(warehouse, days)
     booked = front_desk.appointment_summary(warehouse.read(FEED_PAGES, days))
-    panels = chain([("appointments", booked)], dashboard_panels(warehouse, days))
     heading = {"from_day": days.first, "to_day": days.last}
-    document = write_document(spark, output or scratch_path(spark, "live_dashboard.json"), heading, panels)
+    with dashboard_panels(warehouse, days) as panels:
+        parts = chain([("appointments", booked)], panels)
+        document = write_document(spark, output or scratch_path(spark, "live_dashboard.json"), heading, parts)
 
     kpis, appointments = F.col("revenue_kpis")[0], _row("appointments", "scope", "total")
     totals = {

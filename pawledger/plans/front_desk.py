@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
 from pawledger.operators import front_desk, search
+from pawledger.operators.filters import only
 from pawledger.operators.frames import stack
 from pawledger.plans.defaults import FINANCIAL_YEAR, TODAY
 from pawledger.schemas import FEED_PAGES, PATIENTS, PET_OWNERS, STOCK
 from pawledger.session import concurrently, cut_lineage, scratch_path
 from pawledger.sources.json_files import write_document
+from pawledger.sources.tables import Tables
 from pawledger.sources.warehouse import open_tables, read_table
 
 LAST_FOUR_WEEKS = DayRange.ending(TODAY, 28)
@@ -45,14 +47,9 @@ def reminders_due(spark: SparkSession, data_dir: str, days: DayRange = COMING_WE
     return front_desk.reminders_due(read_table(spark, data_dir, FEED_PAGES), days)
 
 
-def daily_briefing(
-    spark: SparkSession, data_dir: str, day: date = TODAY, limit: int = 20, output: str | None = None
-) -> DataFrame:
-    """The day's numbers of appointments and reminders and the first of each, written as a JSON document.
-
-    The result lists the ids in the document. A section without any has one row, at position 0.
-    """
-    tables, days = open_tables(spark, data_dir), DayRange.on(day)
+def write_briefing(tables: Tables, day: date, path: str, limit: int = 20) -> tuple[DataFrame, dict[str, int]]:
+    """Write a day's briefing. The result is the document's lists as one row, and the full size of each."""
+    spark, days = tables.spark, DayRange.on(day)
     queries = {
         "appointments": front_desk.current_appointments(tables.read(FEED_PAGES, days)),
         "reminders": front_desk.reminders_due(tables.read(FEED_PAGES), days),
@@ -60,28 +57,51 @@ def daily_briefing(
     sections = dict(zip(queries, concurrently(spark, (partial(cut_lineage, rows) for rows in queries.values()))))
     totals = dict(zip(sections, concurrently(spark, (rows.count for rows in sections.values()))))
     listed = {name: rows.orderBy(rows.columns[0]).limit(limit) for name, rows in sections.items()}
-    document = write_document(
-        spark, output or scratch_path(spark, "briefing.json"), {"day": day, "totals": totals}, listed.items()
-    )
+    return write_document(spark, path, {"day": day, "totals": totals}, listed.items()), totals
+
+
+def daily_briefing(
+    spark: SparkSession, data_dir: str, day: date = TODAY, limit: int = 20, output: str | None = None
+) -> DataFrame:
+    """The day's numbers of appointments and reminders and the first of each, written as a JSON document.
+
+    The result lists the ids in the document. A section without any has one row, at position 0.
+    """
+    path = output or scratch_path(spark, "briefing.json")
+    document, totals = write_briefing(open_tables(spark, data_dir), day, path, limit)
     return stack(
-        document.select(F.posexplode_outer(f"{name}.{rows.columns[0]}")).select(
+        document.select(F.posexplode_outer(f"{name}.{key}")).select(
             F.lit(name).alias("section"),
             F.zeroifnull(F.col("pos") + 1).alias("position"),
             F.col("col").alias("record_id"),
             F.lit(totals[name]).cast("bigint").alias("total"),
         )
-        for name, rows in sections.items()
+        for name, key in (("appointments", "appointment_id"), ("reminders", "reminder_id"))
     )
 
 
-def staff_availability_documents(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
-    """Who is on duty, from every landed availability response."""
-    return front_desk.staff_availability(read_table(spark, data_dir, FEED_PAGES, days))
+def staff_availability_documents(
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, clinic_id: str | None = None
+) -> DataFrame:
+    """Who is on duty, from every landed availability response or from those of one clinic."""
+    return front_desk.staff_availability(only(read_table(spark, data_dir, FEED_PAGES, days), "clinic_id", clinic_id))
+
+
+def clinic_day_staffing(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange | None = None,
+    clinic_id: str | None = None,
+    with_document: bool = False,
+) -> DataFrame:
+    """Each clinic's available staff against its bookings, day by day, on request with the availability itself."""
+    staffing = front_desk.day_staffing(only(read_table(spark, data_dir, FEED_PAGES, days), "clinic_id", clinic_id))
+    return staffing if with_document else staffing.drop("document")
 
 
-def client_account_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's account summary as last received."""
-    return front_desk.account_summaries(read_table(spark, data_dir, FEED_PAGES))
+def client_account_summaries(spark: SparkSession, data_dir: str, client_id: str | None = None) -> DataFrame:
+    """Each client's account summary as last received, or that of one client."""
+    return front_desk.account_summaries(only(read_table(spark, data_dir, FEED_PAGES), "client_id", client_id))
 
 
 def search_clients(

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.days import DayRange
 from pawledger.operators import payments
+from pawledger.operators.filters import only
+from pawledger.operators.front_desk import account_summaries
 from pawledger.plans.defaults import BOOKS_CLOSED, FINANCIAL_YEAR
-from pawledger.schemas import INVOICE_LINES, INVOICES, PAYMENTS
+from pawledger.schemas import FEED_PAGES, INVOICE_LINES, INVOICES, PAYMENTS
+from pawledger.session import scratch_path
 from pawledger.sources.warehouse import open_tables, read_table
 
 
@@ -44,3 +47,15 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that seem to have been paid twice, for the accounts team to check and refund."""
     tables = open_tables(spark, data_dir)
     return payments.duplicate_payments(tables.read(INVOICES), tables.read(PAYMENTS))
+
+
+def client_account_statements(
+    spark: SparkSession, data_dir: str, client_id: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the statement of every client, or of one: invoices, payments and a running balance."""
+    tables, path = open_tables(spark, data_dir), output or scratch_path(spark, "statements")
+    read = map(tables.read, (INVOICES, PAYMENTS, FEED_PAGES))
+    invoices, paid, pages = (only(rows, "client_id", client_id) for rows in read)
+    statements = payments.account_statements(invoices, paid, account_summaries(pages))
+    statements.write.parquet(path)
+    return spark.read.schema(statements.schema).parquet(path)

@@ -1,5 +1,9 @@
-SELECT invoice_id, invoices.client_id, invoice_amount, payment_amount, count(*) AS copies,
-    max(payment_date) AS last_paid, sum(payment_amount) - invoice_amount AS excess
-FROM invoices JOIN payments USING (invoice_id)
-WHERE NOT returned AND invoice_id <> '' AND payment_amount > 0
-GROUP BY 1, 2, 3, 4 HAVING copies > 1 AND excess > 0
+WITH kept AS (
+    SELECT *, payment_amount > 0 AND row_number() OVER (PARTITION BY invoice_id, payment_amount) > 1 AS is_copy
+    FROM payments WHERE NOT returned AND invoice_id <> ''
+)
+SELECT invoice_id, invoices.client_id, invoice_amount, sum(payment_amount) AS paid,
+    count(*) FILTER (is_copy) AS surplus_copies, max(payment_date) AS last_paid,
+    least(paid - invoice_amount, sum(payment_amount) FILTER (is_copy)) AS excess
+FROM invoices JOIN kept USING (invoice_id)
+GROUP BY 1, 2, 3 HAVING surplus_copies > 0 AND excess > 0

@@ -139,6 +139,7 @@ def appointment_records(pages: DataFrame) -> DataFrame:
         pages_of(pages, "appointment"),
         APPOINTMENT_RECORD,
         appointment_id=first_present("record.AppointmentID"),
+        clinic_id=F.col("clinic_id"),
         start_time=feed_time("record.AppointmentStartTime"),
         type_name=first_present("record.AppointmentType.AppointmentTypeName"),
         status=first_present("record.AppointmentStatus"),

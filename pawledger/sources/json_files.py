@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pawledger.functions.times import clock_text
 from pawledger.session import concurrently
 from pawledger.sources.files import Files
 
+MOST_ROWS_PER_PART = 10_000
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -22,27 +25,37 @@ def as_json_text(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_json(F.struct("*"), _KEEP_NULLS))
 
 
+@contextmanager
+def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new numbered folder within ``folder``, which becomes the current one when the block ends without error."""
+    path = f"{folder}/{max(_edition_numbers(spark, folder), default=0) + 1:06d}"
+    yield path
+    Files(spark, folder).create_text(f"{path}/_COMPLETE", "")
+
+
+def current_edition(spark: SparkSession, folder: str) -> str:
+    """The highest-numbered folder within ``folder`` that has a ``_COMPLETE`` file."""
+    files = Files(spark, folder)
+    for number in sorted(_edition_numbers(spark, folder), reverse=True):
+        if files.exists(f"{folder}/{number:06d}/_COMPLETE"):
+            return f"{folder}/{number:06d}"
+    raise FileNotFoundError(f"{folder} holds no complete edition")
+
+
 def export_json(rows: DataFrame, folder: str) -> str:
     """Write one object per line, with decimals as numbers and times as text, and return where.
 
-    Each export is a new numbered folder within ``folder``. It replaces the earlier ones for
-    :func:`read_export` once it is complete, so a failed export leaves the last good one in force.
+    Each export is a :func:`new_edition`, so a failed one leaves the last good one in force.
     """
-    path = f"{folder}/{max(_export_numbers(rows.sparkSession, folder), default=0) + 1:06d}"
     times = {name: clock_text(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(times).write.options(**_KEEP_NULLS).json(path)
-    Files(rows.sparkSession, folder).create_text(f"{path}/_COMPLETE", "")
+    with new_edition(rows.sparkSession, folder) as path:
+        rows.withColumns(times).write.options(**_KEEP_NULLS).json(path)
     return path
 
 
 def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The newest complete export in ``folder``."""
-    files = Files(spark, folder)
-    for number in sorted(_export_numbers(spark, folder), reverse=True):
-        path = f"{folder}/{number:06d}"
-        if files.exists(f"{path}/_COMPLETE"):
-            return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    raise FileNotFoundError(f"{folder} holds no complete export")
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(current_edition(spark, folder))
 
 
 def write_document(
@@ -50,13 +63,18 @@ def write_document(
 ) -> DataFrame:
     """Write one JSON object with the ``heading`` values and an array of rows for each named part.
 
-    The parts must be summaries or top lists, as a document is assembled in one place. Each starts
-    to run as soon as it is given. The result reads the parts back from the file, as one row.
+    The parts must be summaries or top lists, as a document is assembled in one place; one that exceeds
+    :data:`MOST_ROWS_PER_PART` is refused, never cut. Each starts to run as soon as it is given. The
+    result reads the parts back from the file, as one row.
     """
+    if Files(spark, path).exists(path):
+        raise FileExistsError(f"{path} exists already; to refresh reports at one place, publish them")
 
     def rendered(name: str, part: DataFrame) -> tuple[StructField, str]:
-        rows = ",".join(text for (text,) in as_json_text(part).collect())
-        return StructField(name, ArrayType(part.schema)), f"[{rows}]"
+        rows = [text for (text,) in as_json_text(part.limit(MOST_ROWS_PER_PART + 1)).collect()]
+        if len(rows) > MOST_ROWS_PER_PART:
+            raise ValueError(f"{name} has more than {MOST_ROWS_PER_PART} rows, too many for a document; export it")
+        return StructField(name, ArrayType(part.schema)), f"[{','.join(rows)}]"
 
     arrays = concurrently(spark, (partial(rendered, name, part) for name, part in parts))
     members = {name: json.dumps(value, default=str) for name, value in heading.items()}
@@ -66,5 +84,5 @@ def write_document(
     return spark.read.schema(StructType([field for field, _ in arrays])).option("mode", "FAILFAST").json(path)
 
 
-def _export_numbers(spark: SparkSession, folder: str) -> list[int]:
+def _edition_numbers(spark: SparkSession, folder: str) -> list[int]:
     return [int(name) for name in Files(spark, folder).children(folder) if name.isdecimal()]

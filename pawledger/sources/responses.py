@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawledger.schemas import FEED_PAGES
+
+
+def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """One page per line of the files under ``folder``: a JSON object with a page's columns, the body as a string.
+
+    Days and times are in ISO form, without a zone. A line that is anything else fails the read.
+    """
+    return spark.read.json(folder, FEED_PAGES.schema, mode="FAILFAST", recursiveFileLookup=True)
+
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """One page per ``<page number>.json`` file under ``folder``.

@@ -8,7 +8,7 @@ import pytest
 from pawledger.plans.analyst import sample_table_rows
 from pawledger.schemas import INVOICE_LINES, PAYMENTS, REPORTING_TABLES
 from pawledger.sources.adhoc_sql import StatementError, run_sql
-from pawledger.sources.json_files import export_json, read_export
+from pawledger.sources.json_files import MOST_ROWS_PER_PART, export_json, read_export, write_document
 from tests.support import frame, payment_row, stored_rows, tuples
 
 
@@ -49,8 +49,25 @@ def test_an_answer_keeps_its_types_and_leaves_the_callers_views_alone(spark, odd
     assert not spark.catalog.tableExists("invoice_lines")
 
 
-def test_tables_can_be_described(spark, odd_dir):
-    assert run_sql(spark, odd_dir, "describe payments").total_rows == len(PAYMENTS.columns)
+@pytest.mark.parametrize(
+    "statement, rows",
+    [
+        ("describe payments", 9),
+        ("/* short form */ DESC invoices;", 5),
+        ("-- what is there?\nSHOW TABLES LIKE 'push*'", 2),
+        ("SELECT 1; -- that's all", 1),
+        ("SELECT explode(split('a; -- b', ' '))", 3),
+        ("SELECT * FROM IDENTIFIER(:name)", 600),
+    ],
+)
+def test_any_read_statement_is_accepted(spark, odd_dir, statement, rows):
+    assert run_sql(spark, odd_dir, statement, {"name": "invoice_lines"}).total_rows == rows
+
+
+def test_an_oversized_part_of_a_document_is_refused_not_cut(spark, tmp_path):
+    with pytest.raises(ValueError, match="too many"):
+        write_document(spark, f"{tmp_path}/report.json", {}, [("rows", spark.range(MOST_ROWS_PER_PART + 1))])
+    assert not (tmp_path / "report.json").exists()
 
 
 @pytest.mark.parametrize(

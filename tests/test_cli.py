@@ -102,8 +102,15 @@ def test_the_briefing_counts_all_lists_twenty_and_replaces_no_file(cli, tmp_path
     assert cli("briefing", tmp_path / "briefing.json")[0] == 2
 
 
+def test_one_account_or_clinic_is_looked_up_and_an_unknown_one_is_empty(cli):
+    assert [row["balance"] for row in cli("account", "1")[1]] == [100]
+    assert cli("account", "nobody") == cli("staffing", "nowhere", "2026-05-01") == (0, [])
+
+
 def test_any_plan_runs_by_name(cli):
-    assert cli("run", "hourly_distribution", "days=2026-05-01") == (0, [{"hour": 10, "invoices": 1, "revenue": 100}])
+    printed = [{"hour": 10, "invoices": 1, "revenue": 100}, {"total_rows": 1}]
+    assert cli("run", "hourly_distribution", "days=2026-05-01") == (0, printed)
+    assert cli("run", "reminders_due", "days=2026-05-01", "--show", 2)[1][2:] == [{"total_rows": 25}]
     assert cli("run", "receivables_ageing")[1][0]["oldest_days"] == 0
     assert cli("run", "hourly_distribution", "weeks=1")[0] == 2
 

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from pawledger.plans.catalog import all_plans
+from pawledger.plans.dashboards import dashboard_panels
+from pawledger.plans.defaults import FINANCIAL_YEAR
+from pawledger.sources.warehouse import open_tables
 
-REPORT_MODULES = ("revenue", "payments", "sales", "clients", "inventory", "clinical", "front_desk", "audits")
+REPORT_MODULES = ("revenue", "payments", "sales", "clients", "inventory", "clinical", "front_desk", "audits", "habits")
 REPORTS = [name for name, plan in all_plans().items() if plan.__module__.rpartition(".")[2] in REPORT_MODULES]
 
 
@@ -16,7 +19,11 @@ def physical_plan(spark, empty_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    return lambda name: all_plans()[name](session, empty_dir)._jdf.queryExecution().executedPlan().toString()
+
+    def planned(name, **arguments):
+        return all_plans()[name](session, empty_dir, **arguments)._jdf.queryExecution().executedPlan().toString()
+
+    return planned
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -40,9 +47,40 @@ def test_bodies_are_parsed_in_one_step_and_filtered_before_it(physical_plan, nam
     assert "entity" in plan.partition("PushedFilters")[2].partition("ReadSchema")[0]
 
 
+def test_the_three_alert_lists_take_one_scan_and_are_cut_before_the_shuffle(physical_plan):
+    plan = physical_plan("stock_alerts")
+    assert plan.count("FileScan") == 1 and "rangepartitioning" not in plan
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*15, Partial", plan)
+
+
+def test_linking_lab_reports_scans_the_lines_once(physical_plan):
+    assert physical_plan("link_lab_reports").count("invoice_lines.parquet") == 1
+
+
+def test_all_dashboard_panels_share_one_scan_of_each_table(spark, empty_dir):
+    scans = set()
+    with dashboard_panels(open_tables(spark, empty_dir), FINANCIAL_YEAR) as panels:
+        for _, panel in panels:
+            plan = panel._jdf.queryExecution().executedPlan().toString()
+            scans |= set(re.findall(r"FileScan parquet \[.*?\]", plan))
+            assert plan.count("FileScan") <= 2 * plan.count("InMemoryRelation")
+    assert len(scans) == len(["invoices", "pet_owners", "invoice_items", "payments", "stock"])
+
+
 @pytest.mark.parametrize(
-    "name", ["top_clients", "outstanding_balances", "stock_alerts", "search_stock", "top_products"]
+    "name, column",
+    [
+        ("client_account_summaries", "client_id"),
+        ("staff_availability_documents", "clinic_id"),
+        ("clinic_day_staffing", "clinic_id"),
+    ],
 )
+def test_a_look_up_reaches_every_scan(physical_plan, name, column):
+    plan = physical_plan(name, **{column: "8"})
+    assert plan.count(f"EqualTo({column},8)") == plan.count("FileScan") > 0
+
+
+@pytest.mark.parametrize("name", ["top_clients", "outstanding_balances", "search_stock", "top_products"])
 def test_top_lists_do_not_sort_everything(physical_plan, name):
     plan = physical_plan(name)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
