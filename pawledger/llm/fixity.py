@@ -60,7 +60,8 @@ def differing_nodes(primary: MerkleTree, replica: MerkleTree, level: int) -> Dat
     ]
     nodes = sides[0].unionByName(sides[1], allowMissingColumns=True)
     if level < HEIGHT:
-        suspects = differing_nodes(primary, replica, level + 1).select("archive", F.col("node").alias("parent"))
+        above = differing_nodes(primary, replica, level + 1)
+        suspects = written_table(above.select("archive", F.col("node").alias("parent")))
         with_parent = nodes.withColumn("parent", F.shiftright("node", PARENT_SHIFTS[level]))
         nodes = with_parent.join(suspects, ["archive", "parent"], "semi")
     paired = nodes.groupBy("archive", "node").agg(F.max("primary").alias("primary"), F.max("replica").alias("replica"))

@@ -83,7 +83,8 @@ def test_a_flipped_bit_is_traced_down_one_branch(spark, primary, files, tmp_path
     files[FIRST][record.node + record.length // 2] ^= 1
     replica = tree_of(spark, tmp_path / "replica", files)
     assert [differing_nodes(primary, replica, level).count() for level in (HEIGHT, 1)] == [1, 1]
-    found = tuples(audit(primary, replica), "archive", "offset", "finding", "target_uri", "primary_sound", "replica_sound")
+    shown = "archive", "offset", "finding", "target_uri", "primary_sound", "replica_sound"
+    found = tuples(audit(primary, replica), *shown)
     assert found == [(FIRST, record.node, "altered", record.target_uri, True, False)]
 
 

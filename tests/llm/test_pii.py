@@ -29,8 +29,12 @@ PLAIN_FORMS = {
 
 
 def plain_spans(text):
-    forms = PLAIN_FORMS.items()
-    return [(*match.span(), kind) for kind, (form, valid) in forms for match in re.finditer(form, text) if valid(match[0])]
+    return [
+        (*match.span(), kind)
+        for kind, (form, valid) in PLAIN_FORMS.items()
+        for match in re.finditer(form, text)
+        if valid(match[0])
+    ]
 
 
 def values_found(found, texts):
@@ -84,7 +88,8 @@ def test_own_seeds_add_a_kind_but_copies_and_mixed_contexts_prove_nothing(spark)
     texts = [f"chip number CH-{number:05d}" for number in range(9)] + ["write to ann@example.org"] * 30
     texts += [f"the 10.0.0.{number}" for number in range(9)] + [f"the u{number}@example.org" for number in range(9)]
     texts += ["write to room4711", "the model-9000"]
-    seeds = literal_rows(spark, "kind string, value string", [("chip", f"ch-{n:05d}") for n in range(8)] + [("x", None)])
+    chips = [("chip", f"ch-{number:05d}") for number in range(8)]
+    seeds = literal_rows(spark, "kind string, value string", [*chips, ("chip", None)])
     spans = values_found(find_personal_data(documents(spark, enumerate(texts)), seeds), texts)
     assert spans[8] == [("chip", "CH-00008", False)]
     assert spans[len(texts) - 2] == spans[len(texts) - 1] == []
@@ -96,7 +101,7 @@ def test_odd_rows_are_left_alone_and_overlapping_spans_are_redacted_together(spa
     found = find_personal_data(docs)
     assert found.documents.count() == len(ODD_ROWS) + 3
     spans = found.documents.filter("key.doc_id = 20").first().spans
-    assert [(span.kind, span.start, span.end) for span in spans] == [("email", 2, 13), ("phone", 17, 31), ("card", 18, 31)]
+    assert [span[:3] for span in spans] == [(2, 13, "email"), (17, 31, "phone"), (18, 31, "card")]
     redacted = [(20, "🙂 [email] or [phone]!")] * 2 + [(None, "at [ip]")]
     assert bag(redact(docs, found)) == bag(with_clashes(documents(spark, ODD_ROWS + redacted)))
 

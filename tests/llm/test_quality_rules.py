@@ -43,8 +43,8 @@ def test_the_sample_matches_its_sql_and_good_documents_stay(spark, sample_dir):
 def test_random_and_odd_texts_match_the_sql(spark):
     chance = random.Random(3)
     atoms = ["a", "b", "A", "é#", " ", " ", " ", "\n", "\r", "\t", " "]
-    texts = ["".join(chance.choices(atoms, k=chance.randrange(120))) for _ in range(2000)] + [row[1] for row in ODD_ROWS]
-    docs = documents(spark, enumerate(texts))
+    texts = ["".join(chance.choices(atoms, k=chance.randrange(120))) for _ in range(2000)]
+    docs = documents(spark, enumerate(texts + [row[1] for row in ODD_ROWS]))
     assert bag(tuples(rule_ledger(docs), *MEASUREMENTS)) == bag(row[:6] for row in measured_by_sql(docs))
 
 
