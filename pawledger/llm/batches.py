@@ -6,6 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have texts reach Python 2 MB at a time, unless the session sets a size of its own. No result depends on it.
+
+    Spark's default suits short rows. With documents it makes batches of tens of megabytes, of which
+    each task holds several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.batches import portions, text_bytes
+from pawledger.llm.batches import limit_batch_bytes, portions, text_bytes
 from pawledger.llm.corpus import doc_id, whole_text
 from pawledger.session import written_table
 
@@ -110,6 +110,7 @@ def profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
 
 def _with_letters(docs: DataFrame, kept: Column) -> DataFrame:
     """One column of ``docs`` and ``letters``: its lower-case words between single spaces, empty without a letter."""
+    limit_batch_bytes(docs.sparkSession)
     text = whole_text()
     spaced = F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{M}]+", " ")
     return docs.select(kept, F.when(text.rlike(r"\p{L}"), spaced).otherwise("").alias("letters"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.batches import portions, strings, text_bytes
+from pawledger.llm.batches import limit_batch_bytes, portions, strings, text_bytes
 from pawledger.llm.corpus import boxed, row_key, whole_text
 from pawledger.llm.identifiers import BASE_KINDS, instance_of, mentions
 from pawledger.llm.joins import look_up
@@ -55,6 +55,7 @@ def find_personal_data(
     instance that is known is reported wherever it occurs, but never on top of a base span. Null and
     empty texts have no spans, and repeated rows each get the same.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     scanned = written_table(texts.mapInArrow(_scan, _SCANNED))
     found = scanned.select("key", F.inline("mentions"))

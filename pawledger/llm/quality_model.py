@@ -8,6 +8,9 @@ tasks run the updates over their own share of the examples, and Spark averages w
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm.batches import strings
+from pawledger.llm.batches import limit_batch_bytes, strings
 from pawledger.llm.corpus import doc_id, whole_text
 from pawledger.session import written_table
 
@@ -27,6 +30,8 @@ _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Slot 0 is the intercept. Slots 1 to MAX_ORDER count the n-grams that repeat an earlier one of the text.
 _FIRST_HASHED_SLOT = MAX_ORDER + 1
+# Changes are summed as whole multiples of this, so the order in which they arrive does not matter.
+_STEP = 2.0**-32
 
 
 class Ftrl(NamedTuple):
@@ -83,6 +88,7 @@ def fit_quality_model(
     the same model. Other labels, and labels without a document, are ignored, and a repeated row
     counts once. With no example all weights are zero and every text scores 0.5.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(doc_id(), whole_text().alias("text"))
     usable = labels.select(doc_id(), F.col("quality").cast("int")).filter("quality IN (0, 1)").distinct()
     chosen = usable.join(texts, "doc_id", "semi").orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
@@ -98,6 +104,7 @@ def fit_quality_model(
 
 def quality_score(spark: SparkSession, weights: np.ndarray) -> Column:
     """The probability that the whole of a row's ``text`` is of good quality. A null text scores as an empty one."""
+    limit_batch_bytes(spark)
     shared = spark.sparkContext.broadcast(weights)
 
     @F.arrow_udf("double")
@@ -118,22 +125,22 @@ def _summed_changes(shares: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndar
     """What one pass of every learner, each starting from ``state``, adds to it."""
     start = shares.sparkSession.sparkContext.broadcast(state)
 
-    def one_pass(share: pa.Table) -> pa.Table:
-        learned = start.value.copy()
-        for row in np.argsort(share["turn"].to_numpy()):
-            ftrl.learn(learned, share["text"][row].as_py(), share["quality"][row].as_py())
-        z, n = learned - start.value
-        slots = np.flatnonzero(z)
-        return pa.table({"slot": slots, "z": z[slots], "n": n[slots]})
-
-    changes = shares.groupBy("learner").applyInArrow(one_pass, "slot long, z double, n double")
-    # Decimal sums do not depend on the order in which the learners' rows arrive.
-    sums = (F.sum(F.col(name).cast("decimal(28, 15)")).cast("double").alias(name) for name in "zn")
-    summed = changes.groupBy("slot").agg(*sums).toArrow()
+    def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for _, share in groupby(examples, itemgetter("learner")):
+            learned = start.value.copy()
+            for example in share:
+                ftrl.learn(learned, example["text"], example["quality"])
+            z, n = np.rint((learned - start.value) / _STEP).astype(np.int64)
+            slots = np.flatnonzero(z)
+            yield pa.record_batch({"slot": slots, "z": z[slots], "n": n[slots]})
+
+    changes = shares.sortWithinPartitions("learner", "turn").mapInArrow(one_pass, "slot long, z long, n long")
+    summed = changes.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
     start.unpersist()
     total = np.zeros_like(state)
     total[:, summed["slot"].to_numpy()] = summed["z"].to_numpy(), summed["n"].to_numpy()
-    return total
+    return total * _STEP
 
 
 def _probability(margin: np.ndarray) -> np.ndarray:

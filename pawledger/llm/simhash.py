@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawledger.llm.batches import portions
+from pawledger.llm.batches import limit_batch_bytes, portions
 from pawledger.llm.corpus import boxed, row_key, whole_text
 from pawledger.llm.joins import look_up
 from pawledger.operators.components import connected_components
@@ -123,6 +123,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
+    limit_batch_bytes(docs.sparkSession)
     own = fingerprints(whole_text().cast("binary")).alias("fingerprint")
     prints = written_table(docs.select(row_key().alias("key"), own))
     roots = connected_components(spanning_links(prints, max_distance)).toDF("fingerprint", "root")

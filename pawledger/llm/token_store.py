@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm.batches import bounds_of, portions, text_bytes
+from pawledger.llm.batches import bounds_of, limit_batch_bytes, portions, text_bytes
 from pawledger.llm.corpus import doc_id, whole_text
 from pawledger.llm.joins import join_side_table
 from pawledger.llm.prefix_sums import with_totals_before
@@ -94,6 +94,7 @@ def write_token_store(
     definition for the ``tokenizers`` library, by default in the folder that ``TOKENIZER_DIR`` names.
     """
     spark = docs.sparkSession
+    limit_batch_bytes(spark)
     folder = unused_folder(spark, folder)
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     tokenizer = spark.sparkContext.broadcast({"definition": definition})

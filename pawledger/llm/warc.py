@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm.batches import strings
+from pawledger.llm.batches import limit_batch_bytes, strings
 from pawledger.llm.corpus import whole_text
 from pawledger.llm.task_files import create_file, open_file, unused_folder
 from pawledger.sources.files import Files
@@ -51,6 +51,7 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime, archive_by
     Nothing is shuffled, and a task that runs again writes the same bytes under the same names.
     """
     spark = pages.sparkSession
+    limit_batch_bytes(spark)
     folder = unused_folder(spark, folder)
     date = captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
