@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pawledger.llm.simhash import near_copy_groups
 from pawledger.llm.token_store import write_token_store
 from pawledger.session import scratch_path
 
+RULE_VERDICTS_SQL_FILE = Path(__file__).parent / "sql" / "rule_verdicts.sql"
+
 
 def token_checksums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as a token store, and read back each one's position, length and checksum."""

@@ -1,12 +1,11 @@
 """The junk texts here are made up for the tests."""
 
 import random
-from importlib.resources import files
 
 import duckdb
 
 from pawledger.llm.corpus import read_table
-from pawledger.llm.plans import rule_verdicts
+from pawledger.llm.plans import RULE_VERDICTS_SQL_FILE, rule_verdicts
 from pawledger.llm.quality_rules import Rule, ablations, apply_policy, policy_changes, rule_ledger
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, runs_python, stored
 from tests.support import bag, tuples
@@ -28,12 +27,12 @@ CASES = {
 def measured_by_sql(docs):
     with duckdb.connect() as connection:
         connection.register("documents", docs.select("doc_id", "text").toArrow())
-        return connection.sql((files("pawledger.llm") / "sql/rule_measurements.sql").read_text()).fetchall()
+        return connection.sql(RULE_VERDICTS_SQL_FILE.read_text()).fetchall()
 
 
 def test_the_sample_matches_its_sql_and_good_documents_stay(spark, sample_dir):
     rows = rule_verdicts(spark, sample_dir).collect()
-    assert bag(row[:7] for row in rows) == bag(measured_by_sql(read_table(spark, sample_dir, "documents")))
+    assert bag(rows) == bag(measured_by_sql(read_table(spark, sample_dir, "documents")))
     assert not any(row.kept and row.base_failed for row in rows)
     quality = {row[0]: row[1] for row in stored(sample_dir, "labels")}
     judged = [row.kept == quality[row.doc_id] for row in rows if row.doc_id in quality and not row.base_failed]
@@ -45,7 +44,8 @@ def test_random_and_odd_texts_match_the_sql(spark):
     atoms = ["a", "b", "A", "é#", " ", " ", " ", "\n", "\r", "\t", " "]
     texts = ["".join(chance.choices(atoms, k=chance.randrange(120))) for _ in range(2000)]
     docs = documents(spark, enumerate(texts + [row[1] for row in ODD_ROWS]))
-    assert bag(tuples(rule_ledger(docs), *MEASUREMENTS)) == bag(row[:6] for row in measured_by_sql(docs))
+    expected = [(*row[:6], row[8]) for row in measured_by_sql(docs)]
+    assert bag(tuples(rule_ledger(docs), *MEASUREMENTS, "failures")) == bag(expected)
 
 
 def test_each_rule_sets_its_bit_and_policies_are_masks(spark):
