@@ -58,9 +58,9 @@ class Ftrl(NamedTuple):
 def features(text: str, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """A text's distinct slots and their values: the square root of the slot's count per token.
 
-    Runs of punctuation are tokens too, and case is kept. A text without tokens has only the intercept.
+    Runs of punctuation are tokens too, and case is kept. A text without any has the empty token.
     """
-    tokens = np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, _TOKEN.findall(text))), np.uint64)
+    tokens = np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, _TOKEN.findall(text) or [""])), np.uint64)
     grams, hashed, repeats = tokens, [], []
     for order in range(1, MAX_ORDER + 1):
         ordered = np.sort(grams)
@@ -68,8 +68,7 @@ def features(text: str, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
         hashed.append((grams >> np.uint64(32)).astype(np.uint32) % (dimensions - _FIRST_HASHED_SLOT))
         grams = grams[:-1] * _MIXER + tokens[order:]
     slots, counts = np.unique(np.concatenate(hashed), return_counts=True)
-    size = max(len(tokens), 1)
-    values = np.sqrt(np.concatenate([[size], repeats, counts]) / size)
+    values = np.sqrt(np.concatenate([[len(tokens)], repeats, counts]) / len(tokens))
     return np.concatenate([np.arange(_FIRST_HASHED_SLOT), slots + _FIRST_HASHED_SLOT]), values
 
 
