@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pawledger.functions.times import day_of
@@ -22,11 +23,11 @@ STREAMED_INVOICES = Table(
     dated_by="invoice_date",
 )
 
+# One row per day is too little to partition.
 DAILY_REVENUE = Table(
     "daily_revenue",
     "day date, invoices bigint, revenue decimal(24,2), day_revenue decimal(24,2), night_revenue decimal(24,2)",
     key=("day",),
-    dated_by="day",
 )
 
 
@@ -47,6 +48,9 @@ def start_daily_revenue(warehouse: Warehouse, pages: DataFrame, every: str | Non
             .groupBy(day_of("invoice_date").alias("day"))
             .agg(*invoices_and_revenue(), *revenue_per_shift())
         )
-        return [invoices, warehouse.stage(DAILY_REVENUE, days, replacing=invoices.replaces)]
+        earlier = warehouse.read(DAILY_REVENUE).withColumn("invoice_date", F.col("day"))
+        is_redone = warehouse.partitioning.of_row(STREAMED_INVOICES).isin(list(invoices.replaces or ()))
+        other_days = earlier.filter(~is_redone).drop("invoice_date")
+        return [invoices, warehouse.stage(DAILY_REVENUE, other_days.unionByName(days))]
 
     return start_stream(warehouse, "daily_revenue", versions, stage_batch, every)
