@@ -30,7 +30,8 @@ def words(text: Column) -> Column:
 
 def row_key() -> Column:
     """What ties a result back to its document. It is never null, and tells apart texts that share an id."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    # This is the type that Parquet gives back. With any other, a join would cast the key and shuffle again.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id: long, text_hash: long>")
 
 
 def held_out() -> Column:
