@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pawledger.functions.times import day_of
 from pawledger.schemas import Table
 from pawledger.session import scratch_path
 from pawledger.sources.files import Files
@@ -31,11 +33,17 @@ def landing_stream(spark: SparkSession, table: Table, folder: str, files_per_bat
 def replay(export: ExportFolder, table: Table, batches: int = 3) -> DataFrame:
     """An exported table as a stream of about ``batches`` batches, to try a stream out on history.
 
-    A batch is made of whole files, so the rows are first dealt into that many pieces in the shared
-    folder, however the table is stored. To stream its files as they are, use :func:`landing_stream`.
+    A batch is made of whole files, so the rows are first copied to the shared folder in that many
+    pieces, however the table is stored. Pieces are about equally large and follow the table's dates,
+    undated rows first, so that a batch touches one stretch of days as it would in a live stream.
+    To stream a table's files as they are, use :func:`landing_stream`.
     """
     rows, folder = export.read(table), scratch_path(export.spark, table.name)
-    rows.withColumn("piece", F.pmod(F.hash(*rows.columns[:2]), batches)).write.partitionBy("piece").parquet(folder)
+    # The fraction orders the rows within a day, so that even a single day can be cut.
+    place = F.zeroifnull(F.unix_date(day_of(table.dated_by))) + F.pmod(F.hash(*rows.columns[:2]), 2**20) / 2**20
+    cuts = rows.select(place.alias("place")).approxQuantile("place", [n / batches for n in range(1, batches)], 0.001)
+    for low, high in pairwise([-math.inf, *cuts, math.inf]):
+        rows.filter((place > low) & (place <= high)).write.mode("append").parquet(folder)
     files = len(export.spark.read.schema(table.schema).parquet(folder).inputFiles())
     return landing_stream(export.spark, table, folder, math.ceil(files / batches))
 

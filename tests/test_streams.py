@@ -16,7 +16,7 @@ from pawledger.streaming import push_delivery
 from pawledger.streaming.daily_revenue import DAILY_REVENUE, start_daily_revenue
 from pawledger.streaming.hourly_arrivals import HOURLY_ARRIVALS, start_hourly_arrivals
 from pawledger.streaming.push_delivery import PUSH_DELIVERY, start_push_delivery
-from pawledger.streaming.runner import landing_stream, replay
+from pawledger.streaming.runner import landing_stream, replay, start_stream
 from pawledger.streaming.warehouse_load import start_warehouse_load
 from tests.support import arrow_table, at, bag, duckdb_over, frame, invoice_record, on, page, stored_rows, tuples
 
@@ -132,6 +132,20 @@ def test_a_replay_cuts_a_single_file_into_several_batches(spark, odd_dir, tmp_pa
     assert warehouse.last_batch("hourly_arrivals") == 2
 
 
+@pytest.mark.parametrize("days, expected", [((1, 2, 3), [{1}, {2}, {3}]), ((7,), [{7}] * 3)])
+def test_a_replay_follows_the_calendar_in_equal_batches(spark, export, tmp_path, days, expected):
+    pages = [page(n, "staff", []) | {"request_day": on(f"2026-05-0{days[n % len(days)]}")} for n in range(12)]
+    batches = []
+
+    def note(batch, batch_id):
+        batches.append([day.day for (day,) in tuples(batch, "request_day")])
+        return []
+
+    stream = replay(ExportFolder(spark, export(feed_pages=pages)), FEED_PAGES)
+    start_stream(Warehouse(spark, tmp_path / "warehouse"), "noted", stream, note).awaitTermination()
+    assert list(map(set, batches)) == expected and list(map(len, batches)) == [4, 4, 4]
+
+
 def test_a_replay_of_many_files_gives_the_rows_of_one(spark, odd_dir, tmp_path):
     many = ExportFolder(spark, tmp_path / "export")
     ExportFolder(spark, odd_dir).read(APPOINTMENTS).repartition(7).write.parquet(many.path(APPOINTMENTS))
