@@ -4,6 +4,11 @@ Both sides are read as words, ignoring case and punctuation, and as a *template*
 capitalised names and units are typed placeholders. Windows of either form are joined by their hash.
 Windows that line up make a passage, which counts only if its slots are filled consistently: what the
 item repeats, the document must repeat, and names that differ in the item must differ in the document.
+
+A window that many items have, such as one of their instruction, is *crowded*: joined like the others, it
+would pair each of those items with every document that has it. It is therefore looked up only for pairs
+that another window has brought together. Items whose crowded windows are alike also form a class, and
+this shared wording is searched for once, under the first of them.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from pyspark.sql import functions as F
 
 from pawledger.llm.corpus import boxed, row_key, whole_text
 from pawledger.llm.joins import BROADCAST_ROWS, join_side_table
+from pawledger.operators.frames import stack
+from pawledger.operators.skew import with_group_figures
 from pawledger.session import written_table
 
 NUMBER, UNIT, NAME = 1, 2, 3
@@ -36,6 +43,8 @@ _UNSPACED = r"぀-ヿ㐀-鿿"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{Nd}}(?:[\p{{Nd}}.,]*\p{{Nd}})?|[\p{{Sc}}%°{_UNSPACED}]"
 # A template window with fewer ordinary words than this would match any list of figures or names.
 _MIN_ORDINARY_WORDS = 3
+# How many bare hashes take the room of one row of the index.
+_HASHES_PER_ROW = 8
 
 
 def benchmark_matches(
@@ -44,6 +53,7 @@ def benchmark_matches(
     window: int = 8,
     leak_words: int = 13,
     min_item_words: int = 5,
+    crowded_from: int = 32,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per document ``key`` and benchmark ``item_id`` that share a window.
@@ -52,28 +62,40 @@ def benchmark_matches(
     has ``leaked`` if they are ``leak_words`` or all of it. ``reworded`` says that some slot among them was
     changed. An item shorter than ``window`` must occur whole, and one of fewer than ``min_item_words``,
     such as a null or empty one, is no evidence and matches nothing. Repeated rows count once.
+
+    A window is crowded if the benchmark has it ``crowded_from`` times. Where a document shares only such
+    windows with some items, the smallest id stands for its class, and wording that is too short to
+    leak has no row. No contaminated document is missed for that.
     """
-    items = _as_words(benchmark, F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"))
-    sized = items.withColumns({"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
-    index = written_table(
-        _windows(sized.filter(F.col("item_words") >= max(min_item_words, 1)), window).selectExpr(
-            "hash", "item", "item_words", "width AS item_width", "at AS item_at", "words AS was", "template AS kind"
-        )
-    )
+    index = _benchmark_index(benchmark, window, min_item_words, crowded_from)
     widths = index.agg(F.collect_set("item_width")).first()[0] or [window]
-    probes = _windows(_as_words(docs, row_key().alias("key")).withColumn("width", F.explode(F.lit(widths))), window)
-    hits = join_side_table(probes.selectExpr("hash", "key", "at", "words AS now"), index, "hash", "key", broadcast_rows)
-
-    covered = F.sequence("item_at", F.col("item_at") + F.col("item_width") - 1)
-    slots = F.filter(F.arrays_zip("kind", "was", "now"), lambda slot: slot["kind"] != slot["was"])
-    passages = hits.groupBy("key", "item", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        _union(covered).alias("covered"),
-        _union(F.when(F.col("was") == F.col("now"), covered)).alias("verbatim"),
-        F.flatten(F.collect_set(slots)).alias("slots"),
+    texts = _as_words(docs, row_key().alias("key")).withColumn("width", F.explode(F.lit(widths)))
+    probes = _windows(texts, window).selectExpr("hash", "key", "at", "words AS now")
+    hashes = written_table(index.select("hash").distinct())
+    found = written_table(join_side_table(probes, hashes, "hash", "key", broadcast_rows * _HASHES_PER_ROW).distinct())
+
+    def beside(rows: DataFrame, postings: DataFrame, on: str) -> DataFrame:
+        return join_side_table(rows, postings, on, "key", broadcast_rows)
+
+    crowded = index.filter("crowded")
+    opening = beside(found, index.filter("NOT crowded"), "hash")
+    completing = beside(opening.select("key", "item").distinct(), crowded, "item").join(found, ["key", "hash"])
+    hits = stack([opening, completing, beside(found, _shared_wordings(crowded, leak_words), "hash")])
+
+    pair = ["key", "item", "item_words"]
+    passages = hits.groupBy(*pair, "for_class", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        _union(_covered()).alias("covered"),
+        _union(F.when(F.col("was") == F.col("now"), _covered())).alias("verbatim"),
+        F.flatten(F.collect_set(_slots("now"))).alias("slots"),
     )
     counted = F.when(_consistent(F.col("slots")), F.col("covered")).otherwise(F.col("verbatim"))
-    matches = passages.groupBy("key", "item", "item_words").agg(
-        F.size(_union(counted)).alias("matched_words"), F.size(_union(F.col("verbatim"))).alias("verbatim_words")
+    sizes = F.size(_union(counted)).alias("matched_words"), F.size(_union(F.col("verbatim"))).alias("verbatim_words")
+    matches = (
+        passages.groupBy(*pair, "for_class")
+        .agg(F.struct(*sizes).alias("sizes"))
+        .groupBy(*pair)
+        .agg(F.max("sizes").alias("sizes"))
+        .select(*pair, "sizes.*")
     )
     return matches.select(
         "key",
@@ -113,6 +135,38 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return boxed(docs, key=row_key()).join(contaminated, "key", "anti").select("row.*")
 
 
+def _benchmark_index(benchmark: DataFrame, window: int, min_item_words: int, crowded_from: int) -> DataFrame:
+    """Each item's windows by ``hash``, with their words as ``was`` and their template as ``kind``."""
+    items = _as_words(benchmark, F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"))
+    sized = items.withColumns({"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
+    postings = _windows(sized.filter(F.col("item_words") >= max(min_item_words, 1)), window).selectExpr(
+        "hash", "item", "item_words", "width AS item_width", "at AS item_at", "words AS was", "template AS kind"
+    )
+    crowded = (F.count("*") >= crowded_from).alias("crowded")
+    return written_table(with_group_figures(written_table(postings.distinct()), "hash", "item", crowded))
+
+
+def _shared_wordings(crowded: DataFrame, leak_words: int) -> DataFrame:
+    """The crowded windows of the first item of each class, if they cover enough words to leak on their own.
+
+    A class has the same windows at the same distances, and repeats the same slots. ``for_class`` is set
+    where it has further items, so that the first one's other windows cannot count against them.
+    """
+    windows = F.sort_array(F.collect_list(F.struct("item_at", "hash", "kind", _slots()["was"].alias("fillers"))))
+    items = crowded.groupBy("item", F.least("item_words", F.lit(leak_words)).alias("needed")).agg(
+        windows.alias("windows"), F.min("item_at").alias("first_at"), F.size(_union(_covered())).alias("covered")
+    )
+    layout = F.transform("windows", lambda each: F.xxhash64(each.item_at - F.col("first_at"), each.hash, each.kind))
+    repeats = F.transform("fillers", lambda filler: F.array_position("fillers", filler))
+    classes = (
+        items.filter("covered >= needed")
+        .withColumn("fillers", F.flatten("windows.fillers"))
+        .groupBy(F.xxhash64("needed", layout, repeats))
+        .agg(F.min("item").alias("item"), F.when(F.count("*") > 1, True).alias("for_class"))
+    )
+    return written_table(crowded.join(classes.select("item", "for_class"), "item"))
+
+
 def _as_words(rows: DataFrame, identity: Column) -> DataFrame:
     """Each text as the hashes of its ``words``, and as the ``template`` that has placeholders among them."""
 
@@ -152,6 +206,15 @@ def _windows(texts: DataFrame, widest: int) -> DataFrame:
     )
 
 
+def _covered() -> Column:
+    return F.sequence("item_at", F.col("item_at") + F.col("item_width") - 1)
+
+
+def _slots(*also: str) -> Column:
+    """The places of an item's window that hold a number, name or unit."""
+    return F.filter(F.arrays_zip("kind", "was", *also), lambda slot: slot["kind"] != slot["was"])
+
+
 def _union(positions: Column) -> Column:
     """The distinct positions in a group's arrays, which are no more than one benchmark item has words."""
     return F.array_distinct(F.flatten(F.collect_set(positions)))

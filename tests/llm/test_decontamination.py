@@ -1,5 +1,8 @@
 """The questions here are made up for the tests."""
 
+import random
+from functools import partial
+
 import pytest
 
 from pawledger.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
@@ -37,19 +40,47 @@ def benchmark(spark, texts):
     return literal_rows(spark, "item_id long, text string", enumerate(texts))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
-def test_reworded_items_are_caught_and_lookalikes_are_not(spark, broadcast_rows):
+@pytest.mark.parametrize("broadcast_rows, crowded_from", [(0, 32), (10_000, 32), (10_000, 1)])
+def test_reworded_items_are_caught_and_lookalikes_are_not(spark, broadcast_rows, crowded_from):
     items = [ORIGINAL, " ".join(LONG_ITEM), "Name the largest moon of Saturn.", "这个三角形的面积是多少", None, ""]
     items += ["11 12 13 14 15 16 17 18 19 20", "Yes, it is."]
     cases = LEAKS | CLEAN
     docs = documents(spark, enumerate(f"{prose(name, 30)} {text} {prose(text, 5)}" for name, text in cases.items()))
-    matches = benchmark_matches(docs, benchmark(spark, items), broadcast_rows=broadcast_rows)
+    matches = benchmark_matches(docs, benchmark(spark, items), crowded_from=crowded_from, broadcast_rows=broadcast_rows)
     leaked = {list(cases)[row.key.doc_id]: row for row in matches.filter("leaked").collect()}
     assert set(leaked) == set(LEAKS)
     assert [name for name, row in leaked.items() if row.reworded] == ["other values"]
     assert (leaked["interrupted"].item_id, leaked["interrupted"].matched_words) == (1, 18)
 
 
+def test_wording_that_many_items_share_does_not_pair_each_with_every_document(spark):
+    short, long = prose("short instruction", 10), prose("long instruction", 15)
+    items = [f"{instruction} {prose((instruction, n), 6)}" for instruction in (short, long) for n in range(200)]
+    texts = [f"{instruction} {prose(n, 9)}" for instruction in (short, long) for n in range(100)]
+    # The last text has 13 words of item 7 only if the instruction's windows count as well.
+    texts += [items[205], " ".join(items[7].split()[:13])]
+    matches = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, items))
+    expected = [(doc_id, 200, 15, True) for doc_id in range(100, 201)] + [(200, 205, 21, True), (201, 7, 13, True)]
+    assert bag(tuples(matches, "key.doc_id", "item_id", "matched_words", "leaked")) == bag(expected)
+
+
+def test_crowding_changes_no_verdict(spark):
+    chance = random.Random(6)
+
+    def question(names, units):
+        name, unit, number = (partial(chance.choice, values) for values in (names, units, range(2, 9)))
+        return QUESTION.format(name(), number(), unit(), number(), unit(), name(), name())
+
+    items = [question(["Ann", "Ben", "Cy"], ["kg"]) + f" {prose(n, 4)}" for n in range(12)]
+    texts = [question(["Ann", "Dee", "Eli"], ["kg", "tons"]).split() for _ in range(60)]
+    docs = documents(spark, enumerate(" ".join(words[chance.randrange(4) : chance.randint(12, 24)]) for words in texts))
+    all_pairs, by_class = (
+        set(tuples(benchmark_matches(docs, benchmark(spark, items), crowded_from=limit).filter("leaked"), "key.doc_id"))
+        for limit in (1000, 2)
+    )
+    assert by_class == all_pairs and 10 < len(all_pairs) < 50
+
+
 def test_the_sample_matches_a_search_for_whole_items(spark, sample_dir):
     items = [(item_id, text.upper()) for item_id, text in sorted(stored(sample_dir, "benchmark"))]
     shouted = {row[0]: row[1].upper() for row in stored(sample_dir, "documents")}
