@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from pawledger.llm.corpus import boxed
 from pawledger.llm.joins import join_side_table
+from pawledger.llm.prefix_sums import with_totals_before
 from pawledger.operators.frames import stack
 from pawledger.session import written_table
 from pawledger.sources.files import Files
@@ -58,22 +59,25 @@ def write_shards(rows: DataFrame, folder: str, key: str = "doc_id", shard_bytes:
     A row weighs the UTF-8 bytes of its values as text, before compression; nulls weigh nothing. Rows
     with the same key, null included, cannot be parted. If they, or one row, exceed ``shard_bytes``,
     their shard holds nothing else, is marked ``oversized`` and is spread over several files by content.
+    Every file has a task of its own, so ``shard_bytes`` also bounds a task, however large the table is.
     No rows give an empty directory. The directory is written last and marks the folder as complete.
     """
     spark, folder = rows.sparkSession, str(folder)
     if Files(spark, folder).exists(folder):
         raise FileExistsError(f"{folder} exists already")
     directory = written_table(plan_directory(rows, key, shard_bytes))
-    located = _with_bucket(boxed(rows, hash=_hash(F.col(key))), directory)
+    files = F.greatest(F.least(F.ceil(F.col("shard_bytes") / shard_bytes), "shard_rows"), F.lit(1))
+    numbered = written_table(with_totals_before(directory.withColumn("files", files), ["shard"], {"first": "files"}))
+    tasks = numbered.agg(F.sum("files")).first()[0] or 1
+    located = _with_bucket(boxed(rows, hash=_hash(F.col(key))), numbered)
 
-    files = F.ceil(F.col("bucket.shard_bytes") / shard_bytes)
-    page = F.when(F.col("bucket.oversized"), F.pmod(F.xxhash64(F.to_json("row")), files)).otherwise(0)
+    page = F.when(F.col("bucket.oversized"), F.pmod(F.xxhash64(F.to_json("row")), F.col("bucket.files"))).otherwise(0)
     shard = "shard"
     while shard in map(str.lower, rows.columns):
         shard += "_"
     dealt = (
-        located.select("row", "bucket.shard", page.alias("page"))
-        .repartition("shard", "page")
+        located.select("row", "bucket.shard", (F.col("bucket.first") + page).cast("int").alias("file"))
+        .repartitionById(tasks, "file")
         .select("row.*", F.col("shard").alias(shard, metadata={"key": key}))
     )
     dealt.write.partitionBy(shard).parquet(f"{folder}/data", compression="zstd")

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 import xxhash
 
@@ -46,6 +48,9 @@ def test_rows_that_cannot_be_parted_are_marked(spark, tmp_path):
     rows = [(1, prose(number, 20)) for number in range(40)] + [(number, "small") for number in range(2, 30)]
     table = write_shards(documents(spark, rows), tmp_path / "shards", shard_bytes=1000)
     assert set(tuples(table.placement().filter("oversized"), "doc_id", "shard_rows")) == {(1, 40)}
+    oversized = table.directory.filter("oversized").first()
+    files = list((tmp_path / "shards").glob(f"data/shard={oversized.shard}/*.parquet"))
+    assert len(files) == math.ceil(oversized.shard_bytes / 1000)
     assert bag(tuples(table.rows(), "doc_id", "text")) == bag(rows)
 
 
