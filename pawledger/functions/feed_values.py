@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pawledger.functions.json_nodes import GUARD, leaf_text
 from pawledger.functions.text import equals_any
 
 # An exponent of 1000 or more gives 0 or overflows either way, and casting it would take very long.
@@ -16,7 +17,7 @@ _MONTH_DAY_YEAR_TIME = r"^\s*(\d\d?)/(\d\d?)/(?!0000)(\d{4})((?: \d\d?:\d\d(?::\
 def first_present(*paths: str) -> Column:
     """The first of the fields that has a value, or null. Empty text and ``{}`` are no values, but zero is."""
     cases = (f"WHEN {path} NOT IN ('', '{{}}') THEN {path}" for path in paths)
-    return F.expr(f"CASE {' '.join(cases)} END")
+    return F.expr(f"replace(CASE {' '.join(cases)} END, '{GUARD}')")
 
 
 def text_or_empty(*paths: str) -> Column:
@@ -29,13 +30,13 @@ def feed_number(text: Column | str, decimal_type: str) -> Column:
 
     It is 0 if there is none or it does not fit the type.
     """
-    number = F.regexp_substr(text, F.lit(_LEADING_NUMBER)).try_cast(decimal_type)
+    number = F.regexp_substr(leaf_text(text), F.lit(_LEADING_NUMBER)).try_cast(decimal_type)
     return F.zeroifnull(number).cast(decimal_type)
 
 
 def feed_time(path: str) -> Column:
     """``M/D/YYYY`` with an optional ``H:MM[:SS]``; null for other forms and for impossible dates."""
-    text = F.col(path)
+    text = leaf_text(path)
     year_first = F.regexp_replace(text, _MONTH_DAY_YEAR_TIME, "$3-$1-$2$4")
     return F.when(text.rlike(_MONTH_DAY_YEAR_TIME), year_first.try_cast("timestamp_ntz"))
 

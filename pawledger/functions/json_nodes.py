@@ -3,6 +3,10 @@
 Its responses are converted from XML. A repeatable element therefore arrives as one object or as an
 array of them, and an empty element arrives as ``{}``. Declaring such a *node* as an array would turn
 every lone object into null. It is read as compact text instead and opened with :func:`elements`.
+
+Reading a value as text has two traps: Spark respells ``7.10`` as ``7.1``, and the string ``"[1]"`` looks
+like an array. :func:`parse_document` therefore *guards* such values, by making them marked strings.
+They are themselves again once they leave through :func:`leaf_text` or :func:`restored_json`.
 """
 
 from __future__ import annotations
@@ -13,6 +17,21 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "pawledger: end of document"
 
+# A noncharacter, which Unicode keeps for a program's own use. With | for it, 7.10 is "|7.10|" and "[1]" is "||[1]".
+GUARD = "\ufdd0"
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# What needs no guard: punctuation and literals, strings that cannot look like a node, keys, and whole numbers.
+_SAFE_TOKEN = (
+    r'[^"\d-]++'
+    rf'|"(?! *+[\[{{\\{GUARD}]){_CHARACTERS}"'
+    rf'|"{_CHARACTERS}"(?=\s*:)'
+    r"|(?:0|-?[1-9]\d*+)(?![.eE])"
+)
+_UP_TO_UNSAFE_VALUE = rf'\G((?:{_SAFE_TOKEN})*+)(?:({_NUMBER})(?!\s*:)|"({_CHARACTERS})")'
+_GUARDED_VALUE = rf'(?="{GUARD})(?<!\\)(?!"{_CHARACTERS}":)(?:"{GUARD}({_NUMBER}){GUARD}"|("){GUARD}{GUARD})'
+
 # Runs from the previous match to the next ":{}", stepping over whole strings on its way.
 _UP_TO_EMPTY_PROPERTY = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\{\}))*+):\{\}'
 
@@ -36,11 +55,22 @@ def parse_document(text: str, schema: str) -> Column:
     def ends_at_marker(values: Column) -> Column:
         return (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END_MARKER)
 
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARKER}":null}}]'))
+    guarded = F.regexp_replace(text, _UP_TO_UNSAFE_VALUE, f'$1"{GUARD}$2{GUARD}$3"')
+    marked = F.concat(F.lit("["), guarded, F.lit(f',{{"{_END_MARKER}":null}}]'))
     wrapped = F.from_json(marked, f"array<{schema}>", _STANDARD_JSON)
     return F.get(F.flatten(F.filter(F.array(wrapped), ends_at_marker)), 0)
 
 
+def leaf_text(value: Column | str) -> Column:
+    """A parsed string or number as the text that was sent."""
+    return F.replace(value, F.lit(GUARD))
+
+
+def restored_json(node: Column | str) -> Column:
+    """A parsed node as JSON text in which every string and number is the one that was sent."""
+    return F.regexp_replace(node, _GUARDED_VALUE, "$1$2")
+
+
 def is_filled_object(node: str) -> Column:
     return F.col(node).startswith('{"')
 
@@ -77,6 +107,11 @@ def null_empty_properties(compact_json: Column | str) -> Column:
     return F.regexp_replace(compact_json, _UP_TO_EMPTY_PROPERTY, "$1:null")
 
 
+def cleaned_json(node: Column | str) -> Column:
+    """A parsed node as JSON text for others to read: as it was sent, but with null for each empty property."""
+    return restored_json(null_empty_properties(node))
+
+
 def property_values(json_object: str) -> Column:
     """The top-level values of a JSON object, as an array of text with nulls."""
     return F.map_values(F.from_json(json_object, "map<string,string>"))

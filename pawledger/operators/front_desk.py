@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pawledger.days import DayRange
 from pawledger.functions.amounts import total
 from pawledger.functions.json_nodes import (
+    cleaned_json,
     element_count,
     elements,
     is_filled_object,
-    null_empty_properties,
+    leaf_text,
     once,
     parse_document,
     property_values,
@@ -69,7 +70,7 @@ def staff_availability(pages: DataFrame) -> DataFrame:
             "clinic_id",
             "request_day",
             "entries",
-            F.when(F.col("entries") > 0, null_empty_properties("node")).alias("document"),
+            F.when(F.col("entries") > 0, cleaned_json("node")).alias("document"),
         )
     )
 
@@ -92,15 +93,16 @@ def day_staffing(pages: DataFrame) -> DataFrame:
         ]
     ).groupBy(*key).agg(F.max("answer").alias("answer"), F.count("appointment_id").alias("bookings"))
 
-    staff_ids = F.array_compact(elements("node", "struct<StaffID string>")["StaffID"])
-    staff = F.when(F.isnotnull("answer"), F.zeroifnull(F.array_size(F.array_except(staff_ids, F.lit(["", "{}"])))))
+    sent_ids = F.array_compact(elements("node", "struct<StaffID string>")["StaffID"])
+    staff_ids = F.array_distinct(F.transform(F.array_except(sent_ids, F.lit(["", "{}"])), leaf_text))
+    staff = F.when(F.isnotnull("answer"), F.zeroifnull(F.array_size(staff_ids)))
     return days.withColumn("node", F.from_json("answer.node", "map<string,string>")["StaffAvailability"]).select(
         *key,
         "answer.version.page_id",
         staff.alias("staff"),
         "bookings",
         F.try_divide("bookings", staff).alias("bookings_per_staff"),
-        F.when(element_count("node") > 0, null_empty_properties("node")).alias("document"),
+        F.when(element_count("node") > 0, cleaned_json("node")).alias("document"),
     )
 
 
@@ -111,7 +113,7 @@ def account_summaries(pages: DataFrame) -> DataFrame:
     return (
         responses.groupBy("client_id")
         .agg(F.count("*").alias("responses"), F.max(summary).alias("latest"))
-        .withColumn("document", null_empty_properties("latest.node"))
+        .withColumn("document", cleaned_json("latest.node"))
         .select(
             "client_id",
             "responses",

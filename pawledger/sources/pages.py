@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.json_nodes import (
+    cleaned_json,
     element_json,
     element_texts,
     elements,
-    null_empty_properties,
+    leaf_text,
     once,
     parse_document,
     property_values,
+    restored_json,
 )
 
 STAFF_AVAILABILITY = "staffavailability"
@@ -115,6 +117,7 @@ def audited_records(pages: DataFrame, record_type: str) -> DataFrame:
         .select("*", F.posexplode(texts).alias("index", "raw"))
         .withColumn("record_pos", F.when(readable, F.col("index") + 1).otherwise(0))
         .withColumn("record", once(F.from_json("raw", record_type)))
+        .withColumn("raw", F.when(readable, restored_json("raw")).otherwise(F.col("raw")))
     )
 
 
@@ -123,7 +126,7 @@ def records_as_json(pages: DataFrame) -> DataFrame:
     return (
         open_envelopes(paged(pages))
         .select("page_id", "entity", F.posexplode(element_texts("records")).alias("index", "raw"))
-        .withColumn("record", null_empty_properties(element_json("raw")))
+        .withColumn("record", cleaned_json(element_json("raw")))
         .withColumn("values", property_values("record"))
         .select(
             "page_id",
@@ -137,7 +140,7 @@ def records_as_json(pages: DataFrame) -> DataFrame:
 
 
 def _attribute(section: Column, name: str) -> Column:
-    return F.get_json_object(section[_ATTRIBUTES], f"$.{name}")
+    return leaf_text(F.get_json_object(section[_ATTRIBUTES], f"$.{name}"))
 
 
 def _declared(section: Column, name: str) -> Column:

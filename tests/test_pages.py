@@ -2,7 +2,9 @@
 
 import json
 import os
+import random
 
+from pawledger.operators.front_desk import staff_availability
 from pawledger.plans import feeds as feed_plans
 from pawledger.plans import front_desk
 from pawledger.schemas import FEED_PAGES, QUARANTINE
@@ -53,7 +55,8 @@ def test_a_body_must_be_exactly_one_json_document(spark):
     sound = envelope([{"Id": "1"}])
     # Deliberately corrupted bodies, made up for this test.
     corrupt = [sound + " trailing", sound + sound, f"{sound},{sound}", sound + "]", sound[:-1], sound.replace('"', "'"),
-               f"[{sound}]", sound.replace('"1"}]', "NaN}]"), "null"]
+               f"[{sound}]", sound.replace('"1"}]', "NaN}]"), "null", sound.replace('"Id"', "1.5"),
+               *(sound.replace('"1"}]', number + "}]") for number in ("01.5", "1.", ".5", "1e", "-", "1.5.5"))]
     bodies = [f" \n{sound}\n", *corrupt]
     pages = frame(spark, FEED_PAGES, [page(number, "staff", None, body=body) for number, body in enumerate(bodies)])
     assert tuples(open_envelopes(pages).filter("readable"), "page_id") == [(0,)]
@@ -67,6 +70,46 @@ def test_stray_elements_keep_their_place_and_spare_their_neighbours(spark):
     assert [json.loads(row.record) for row in records_as_json(pages).collect()] == cleaned(records)
 
 
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["12345678901234567.89", "1e400", "12345678.0", "7.10", "7.1", "-0", "2E-3", "42"]
+    records = [f'{{"PaymentID":{number},"More":[{{"a":{number}}},"{number}"]}}' for number in numbers]
+    body = envelope(["records"]).replace('["records"]', f"[{', '.join(records)}]")
+    pages = frame(spark, FEED_PAGES, [page(1, "payment", None, body=body)])
+    assert [row.record for row in records_as_json(pages).collect()] == records
+    assert [row.payment_id for row in feeds.payment_records(pages).collect()] == numbers
+
+
+def test_a_string_is_never_opened_as_a_node(spark):
+    texts = ["[1,2]", " [1,2]", "\n[1]", '{"PaymentID":"1"}', "{}"]
+    pages = [page(number, "payment", None, body=envelope(["node"]).replace('["node"]', json.dumps(text)))
+             for number, text in enumerate(texts)]
+    pages += [page(9, "payment", [{"PaymentID": text} for text in texts])]
+    pages += [page(10 + number, "staffavailability", None, body=json.dumps({"StaffRotas": {"StaffAvailability": text}}))
+              for number, text in enumerate(texts)]
+    landed = frame(spark, FEED_PAGES, pages)
+    assert tuples(feeds.payment_records(landed), "version.page_id", "payment_id") == [(9, text) for text in texts]
+    assert tuples(staff_availability(landed), "entries", "document") == [(0, None)] * len(texts)
+
+
+def test_random_records_come_back_unchanged(spark):
+    chance = random.Random(1)
+
+    def text():
+        return "".join(chance.choices([*'"\\{}[]:, \n-é\ufdd0', "1.5", "{}", "\ufdd0\ufdd0"], k=chance.randrange(6)))
+
+    def value(depth):
+        inner = [value(depth - 1) for _ in range(chance.randrange(4))] if depth else []
+        scalars = [text(), text(), chance.uniform(-1e9, 1e9), chance.randint(-3, 3), None, True]
+        return chance.choice([*scalars, inner, {text(): each for each in inner}])
+
+    records = [{text(): value(3) for _ in range(4)} for _ in range(500)]
+    body = json.loads(envelope(records))
+    bodies = [json.dumps(body), json.dumps(body, ensure_ascii=False, indent=1)]
+    pages = frame(spark, FEED_PAGES, [page(number, "staff", None, body=each) for number, each in enumerate(bodies)])
+    for row, record in zip(records_as_json(pages).collect(), cleaned(records) * 2, strict=True):
+        assert json.loads(row.record) == record
+
+
 def test_a_repeated_property_does_not_lose_the_page(spark):
     body = envelope([{"PaymentID": "1", "Note": "a", "Twice": "b"}, {"PaymentID": "2"}]).replace("Twice", "Note")
     payments = feeds.payment_records(frame(spark, FEED_PAGES, [page(1, "payment", None, body=body)]))
