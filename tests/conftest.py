@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from pawledger.plans.catalog import all_plans
 from pawledger.session import SHARED_FOLDER_SETTING, build_session
 from pawledger.sources.warehouse import Warehouse
 from tests.odd_clinic import odd_tables
-from tests.support import write_export
+from tests.support import bag, write_export
 
 JVM_OPTIONS = (
     "-Xms3g",
@@ -83,3 +84,9 @@ def export(spark, tmp_path):
 def warehouse_over(spark, export, tmp_path):
     """Open a new warehouse whose source holds the rows given by table name."""
     return lambda **tables: Warehouse(spark, tmp_path / "warehouse", export(**tables))
+
+
+@pytest.fixture
+def report(spark, export):
+    """Run a plan, with any further arguments, over the tables given by name."""
+    return lambda name, *arguments, **tables: bag(all_plans()[name](spark, export(**tables), *arguments))

@@ -5,41 +5,23 @@ from decimal import Decimal
 
 import pytest
 
-from pawledger.days import DayRange
-from pawledger.plans.catalog import all_plans
 from pawledger.sources.pages import PARSE_TASKS_SETTING
-from tests.support import at, bag, envelope, invoice_record, invoice_row, on, page, payment_row, stock_record
-
-APRIL = DayRange.parse("2026-04-01..2026-04-30")
-
-
-@pytest.fixture
-def report(spark, export):
-    """Run a plan, with any further arguments, over the tables given by name."""
-    return lambda name, *arguments, **tables: bag(all_plans()[name](spark, export(**tables), *arguments))
-
-
-def typed(**columns) -> dict:
-    """A row whose numbers are decimals and whose times are parsed."""
-    return {
-        name: Decimal(str(value)) if type(value) in (int, float)
-        else at(value) if value and name.endswith(("_date", "_time", "_activity"))
-        else value
-        for name, value in columns.items()
-    }
-
-
-def lines(*rows: dict) -> list[dict]:
-    return [typed(**{"cancelled": "false", "sales_id": f"s{n}"} | row) | {"id": n} for n, row in enumerate(rows, 1)]
-
-
-def item(invoice_id, amount, dated="2026-04-10T10:00", patient="1", species="Canine", category="Consultation") -> dict:
-    place = {"invoice_id": invoice_id, "sales_id": str(amount), "patient_id": patient, "invoice_date": dated}
-    return typed(**place, item_total=amount, patient_species=species, plan_category_name=category)
-
-
-def level(stock_id, clinic_id, onhand, threshold=0) -> dict:
-    return typed(stock_id=stock_id, clinic_id=clinic_id, onhand_qty=onhand, threshold_qty=threshold)
+from tests.support import (
+    APRIL,
+    at,
+    bag,
+    envelope,
+    invoice_record,
+    invoice_row,
+    item,
+    level,
+    lines,
+    on,
+    page,
+    payment_row,
+    stock_record,
+    typed,
+)
 
 
 def test_a_refund_is_the_smaller_of_the_overpayment_and_the_surplus_copies(report):
