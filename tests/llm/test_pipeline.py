@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -6,7 +7,7 @@ import corpus_pipeline
 from pawledger.llm.corpus import read_table
 from pawledger.llm.token_store import TokenStore
 from pawledger.session import written_table
-from tests.llm.support import documents, odd_documents, stored, words_of
+from tests.llm.support import ODD_ROWS, documents, odd_documents, stored, words_of
 from tests.support import bag
 
 
@@ -51,6 +52,11 @@ def test_every_stage_takes_odd_rows(spark, small_dir):
         result = stage(spark, docs, small_dir)
         assert result.dtypes == docs.dtypes and result.collect()
 
+    encoded = corpus_pipeline.encode_tokens(spark, docs, small_dir).orderBy("start").collect()
+    assert [row.doc_id for row in encoded] == [None, *sorted(row[0] for row in ODD_ROWS if row[0] is not None)]
+    assert [row.start for row in encoded] == [0, *accumulate(row.n_tokens for row in encoded[:-1])]
+    assert [row.doc_id for row in encoded if row.n_tokens == 1] == [1, 2]
+
 
 def test_every_stage_takes_no_rows(spark, small_dir):
     assert stage_results(spark, documents(spark, []), small_dir) == [[]] * 6
