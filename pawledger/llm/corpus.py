@@ -10,7 +10,7 @@ FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of Parquet tables."""
+    """``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations`` from a folder of Parquet tables."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -12,18 +12,18 @@ REPLICAS = 64
 
 
 def join_side_table(
-    rows: DataFrame, side: DataFrame, key: str, spread_by: str, broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame, side: DataFrame, key: str, spread_by: str, broadcast_rows: int = BROADCAST_ROWS, how: str = "inner"
 ) -> DataFrame:
-    """Inner join to a written table of short rows that is far smaller than the corpus.
+    """Inner or left join to a written table of short rows that is far smaller than the corpus.
 
     The table is counted, and broadcast only up to ``broadcast_rows``. A larger one is repeated under
     :data:`REPLICAS` salts, over which ``spread_by`` deals out the rows of each key.
     """
     if side.count() <= broadcast_rows:
-        return rows.join(F.broadcast(side), key)
+        return rows.join(F.broadcast(side), key, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), REPLICAS))
     repeated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(REPLICAS - 1))))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

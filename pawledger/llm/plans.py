@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -9,20 +10,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.llm import quality_rules
+from pawledger.llm.conversations import repair_edits, repair_report
 from pawledger.llm.corpus import doc_id, held_out, read_table
 from pawledger.llm.decontamination import benchmark_matches, contamination_report
 from pawledger.llm.identifiers import BASE_KINDS
 from pawledger.llm.language import fit_prototypes, identify_language
+from pawledger.llm.manifest import Manifest, proof_digest, write_manifest
 from pawledger.llm.mixing import Mixture
 from pawledger.llm.pii import find_personal_data
 from pawledger.llm.quality_model import KEEP_FROM, fit_quality_model, quality_score
 from pawledger.llm.sharding import write_shards
 from pawledger.llm.simhash import near_copy_groups
 from pawledger.llm.token_store import write_token_store
+from pawledger.llm.url_templates import grow_templates
+from pawledger.llm.urls import ALLOW, BLOCK, Rule, page_labels
 from pawledger.session import scratch_path
 
 RULE_VERDICTS_SQL_FILE = Path(__file__).parent / "sql" / "rule_verdicts.sql"
 
+# The hosts and paths on which a verdict is given by hand, whatever the templates say.
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def token_checksums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as a token store, and read back each one's position, length and checksum."""
@@ -107,3 +120,26 @@ def rule_verdicts(spark: SparkSession, data_dir: str, output: str | None = None)
         "failures",
         "policy",
     )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults and its cheapest repair."""
+    return repair_report(repair_edits(read_table(spark, data_dir, "conversations")))
+
+
+def document_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> Manifest:
+    """Commit to the documents as they are now."""
+    return write_manifest(read_table(spark, data_dir, "documents"), output or scratch_path(spark, "manifest"))
+
+
+def verification_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Whether each row is one that the manifest commits to, with a digest in place of its proof."""
+    answers = manifest.verify(docs).withColumn("proof", proof_digest(F.col("proof")))
+    return answers.withColumnRenamed("proof", "proof_sha256")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+    """Allow or block every page's address, by the rules or else by templates grown from the fetched pages."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = grow_templates(page_labels(pages)).judge(pages.select("page_id", "url"), rules)
+    return judged.select("row.page_id", *judged.drop("row").columns)

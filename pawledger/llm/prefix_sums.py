@@ -33,3 +33,14 @@ def with_totals_before(
     earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = {name: F.col(name) + F.zeroifnull(F.sum(column).over(earlier_rows)) for name, column in totals.items()}
     return ranged.join(offsets, part).withColumns(before).drop("_range")
+
+
+def with_places(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``place`` in its group, from 0. Rows that tie in ``order`` take consecutive places.
+
+    The rows are written once with a serial number. They are thus not computed again for the sample that
+    sets the ranges, and even a great many equal rows are dealt over several of them.
+    """
+    serial = written_table(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    counted = with_totals_before(serial.withColumn("_one", F.lit(1)), [*order, "_serial"], {"place": "_one"}, within)
+    return counted.drop("_serial", "_one")

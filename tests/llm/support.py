@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 import string
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pawledger.operators.frames import literal_rows
@@ -66,3 +68,20 @@ def words_of(text: str | None) -> list[str]:
 
 def runs_python(frame: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString()))
+
+
+@contextmanager
+def only_spark_functions():
+    """Fail if a table that the block writes takes Python. The block gets the same check for its result."""
+    write = DataFrameWriter.parquet
+
+    def checked(frame: DataFrame) -> DataFrame:
+        assert not runs_python(frame)
+        return frame
+
+    def checked_write(writer, *arguments, **options):
+        checked(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        yield checked
