@@ -11,14 +11,8 @@ from pawledger.sources.warehouse import Warehouse
 from tests.odd_clinic import odd_tables
 from tests.support import bag, write_export
 
-JVM_OPTIONS = (
-    "-Xms3g",
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-    "-XX:+IgnoreUnrecognizedVMOptions",
-    "-XX:+UseTransparentHugePages",
-)
+# A small young generation is reused over and over, so that a run touches little fresh memory.
+JVM_OPTIONS = ("-Xms1g", "-Xmn256m", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
 
 
 @pytest.fixture(scope="session")
