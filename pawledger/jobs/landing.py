@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.jobs.storing import require_sound_keys
+from pawledger.functions.amounts import total
 from pawledger.operators.frames import literal_rows
 from pawledger.schemas import FEED_PAGES
 from pawledger.session import written_table
+from pawledger.sources.landed_pages import append_pages, scan_pages
 from pawledger.sources.tables import ExportFolder
 
 _LANDED = f"{FEED_PAGES.schema}, delivery int"
@@ -30,22 +31,34 @@ def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     export = ExportFolder(spark, data_dir)
     if not export.has(FEED_PAGES):
         return literal_rows(spark, _LANDED, [])
-    return spark.read.schema(_LANDED).parquet(export.path(FEED_PAGES))
+    return scan_pages(spark, export.path(FEED_PAGES), _LANDED)
 
 
 def land_responses(responses: DataFrame, data_dir: str) -> Landing:
-    """Append the responses whose ``page_id`` has not landed yet, each once and unchanged, as new files.
+    """Append the responses whose ``page_id`` has not landed yet, each once and unchanged, under their feed and day.
 
     What counts as landed is read from the table itself, so a run that stopped at any point can simply
     be repeated. Run one landing at a time. A delivery that lacks a required value is refused whole.
+    All that is decided on ids alone, so the bodies are shuffled and written just once.
     """
-    spark = responses.sparkSession
+    spark, pages = responses.sparkSession, responses.select(*FEED_PAGES.columns)
     known = landed_pages(spark, data_dir)
     delivery = known.agg(F.zeroifnull(F.max("delivery")) + 1).first()[0]
-    unseen = responses.select(*FEED_PAGES.columns).dropDuplicates(["page_id"]).join(known, "page_id", "anti")
-    new = written_table(unseen.withColumn("delivery", F.lit(delivery)))
-    require_sound_keys(FEED_PAGES, new)
-    landed, delivered = new.count(), responses.count()
-    if landed:
-        new.write.mode("append").parquet(ExportFolder(spark, data_dir).path(FEED_PAGES))
+
+    lacks_value = F.greatest(*map(F.isnull, (*FEED_PAGES.key, *FEED_PAGES.required)))
+    per_id = F.count("*").alias("copies"), F.count_if(lacks_value).alias("unsound")
+    ids = written_table(pages.groupBy("page_id").agg(*per_id))
+    figures = total("copies"), F.count("*"), total("unsound"), F.min("page_id"), F.max("page_id")
+    delivered, distinct, unsound, least, greatest = ids.agg(*figures).first()
+    if unsound:
+        raise ValueError(f"The delivery has {unsound} responses without a required value")
+
+    near = known.filter(F.col("page_id").between(least, greatest)).select("page_id", F.lit(True).alias("landed"))
+    doubles = written_table(ids.join(near.distinct(), "page_id", "left").filter("landed OR copies > 1"))
+    landed_before, repeated = doubles.agg(F.count("landed"), F.count_if(F.isnull("landed"))).first()
+    new = pages.join(doubles, "page_id", "anti")
+    if repeated:
+        new = new.union(pages.join(doubles.filter(F.isnull("landed")), "page_id", "semi").dropDuplicates(["page_id"]))
+    if landed := distinct - landed_before:
+        append_pages(new.withColumn("delivery", F.lit(delivery)), ExportFolder(spark, data_dir).path(FEED_PAGES))
     return Landing(delivery, landed, delivered - landed)

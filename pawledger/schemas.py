@@ -137,6 +137,28 @@ LAB_REPORTS = Table(
     dated_by="report_date",
 )
 
+# Reminders as exported, one row for each version. A reminder's later version has the larger id.
+REMINDER_HISTORY = Table(
+    "reminder_history",
+    """id bigint, reminder_id string, due_date date, reminder_type string, client_id string, patient_id string,
+    clinic_id string""",
+    key=("id",),
+    required=("reminder_id",),
+    dated_by="due_date",
+)
+
+# Every reminder's latest state, and the page that it came from if it was ever fed.
+REMINDERS = Table(
+    "reminders",
+    """reminder_id string, due_date date, reminder_type string, client_id string, patient_id string,
+    clinic_id string, page_id bigint""",
+    key=("reminder_id",),
+    dated_by="due_date",
+)
+
+# The sets of reminder pages that have been loaded, each as its request day, its size and a checksum of its ids.
+REMINDER_PAGES = Table("reminder_pages", "request_day date, pages bigint, checksum bigint")
+
 # Changes to send to the practice system. Of the three structs, the kind's own is set.
 PUSH_REQUESTS = Table(
     "push_requests",
@@ -187,6 +209,22 @@ INVOICE_HISTORY = Table(
     dated_by="invoice_date",
 )
 
+# Each day's totals of the three fact tables, under the same column names.
+INVOICE_TOTALS = Table(
+    "invoice_totals",
+    """invoice_date date, cancelled boolean, shift string, is_new_client boolean, invoice_amount decimal(24,2),
+    summed_rows bigint""",
+)
+ITEM_TOTALS = Table(
+    "item_totals",
+    """invoice_date date, shift string, species_group string, std_category string, plan_sub_category_name string,
+    item_total decimal(24,2), summed_rows bigint""",
+)
+PAYMENT_TOTALS = Table(
+    "payment_totals",
+    "payment_date date, payment_type_name string, returned boolean, payment_amount decimal(24,2), summed_rows bigint",
+)
+
 # Kept current by merging the invoice and payment feeds.
 FACT_TABLES = (INVOICES, INVOICE_ITEMS, PAYMENTS)
 
@@ -197,7 +235,7 @@ REPORTING_TABLES = (INVOICE_LINES, PET_OWNERS, APPOINTMENTS, PAYMENTS, STOCK, LA
 WAREHOUSE_TABLES = (INVOICES, INVOICE_ITEMS, *REPORTING_TABLES)
 
 # Found in an export folder.
-EXPORTED_TABLES = (*WAREHOUSE_TABLES, PATIENTS, FEED_PAGES, PUSH_REQUESTS, PUSH_REPLIES)
+EXPORTED_TABLES = (*WAREHOUSE_TABLES, PATIENTS, REMINDER_HISTORY, FEED_PAGES, PUSH_REQUESTS, PUSH_REPLIES)
 
 
 def table_named(name: str, among: tuple[Table, ...]) -> Table:

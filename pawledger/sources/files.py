@@ -24,6 +24,11 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
+    def matches(self, pattern: str) -> int:
+        """How many files and folders match a pattern, without fetching their names."""
+        found = self._system.globStatus(self._path(pattern))
+        return 0 if found is None else len(found)
+
     def children(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if there is no such folder."""
         if not self.exists(folder):

@@ -7,8 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.days import DayRange
-from pawledger.schemas import EXPORTED_TABLES, Table
+from pawledger.schemas import EXPORTED_TABLES, FEED_PAGES, Table
 from pawledger.sources.files import Files
+from pawledger.sources.landed_pages import scan_pages
 
 
 class Tables(ABC):
@@ -44,7 +45,7 @@ class Tables(ABC):
 
 
 class ExportFolder(Tables):
-    """A folder with one ``<table>.parquet`` file or directory per table. It is never written to."""
+    """A folder with one ``<table>.parquet`` file or directory per table. Only landing adds to it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,6 +58,8 @@ class ExportFolder(Tables):
         return Files(self.spark, self.folder).exists(self.path(table))
 
     def _scan(self, table: Table, days: DayRange | None) -> DataFrame:
+        if table is FEED_PAGES:
+            return scan_pages(self.spark, self.path(table), table.schema, days)
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def _stored_columns(self, table: Table) -> list[str]:

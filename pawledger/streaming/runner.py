@@ -14,12 +14,13 @@ from pawledger.functions.times import day_of
 from pawledger.schemas import Table
 from pawledger.session import scratch_path
 from pawledger.sources.files import Files
+from pawledger.sources.landed_pages import has_column_folders
 from pawledger.sources.tables import ExportFolder
 from pawledger.sources.warehouse import Staged, Warehouse
 
 
 def landing_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
+    """The Parquet files that land in a folder or below it, as a stream with the table's declared schema."""
     # By default Spark would pass over a file that was written a week before the newest, whenever it lands.
     reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
@@ -27,6 +28,8 @@ def landing_stream(spark: SparkSession, table: Table, folder: str, files_per_bat
     if Files(spark, folder).is_file(folder):
         # A file stream refuses the path of a single file, but not a pattern that matches only it.
         folder = f"{folder[:-1]}[{folder[-1]}]"
+    elif not has_column_folders(spark, folder):
+        reader = reader.option("recursiveFileLookup", True)
     return reader.parquet(folder).select(*table.columns)
 
 

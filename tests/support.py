@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -41,6 +42,12 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Make a test's own files unreadable, so that any job which opens one fails."""
+    for path in files:
+        path.write_bytes(b"made-up rubbish")
+
+
 def stored_rows(data_dir: str, table: Table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
 
