@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pawledger.functions.tags import is_no_show, line_cancelled
+from pawledger.jobs.key_ranges import key_ranges, touched_partitions
 from pawledger.operators.filters import in_days
-from pawledger.operators.frames import stack
 from pawledger.operators.merge import upsert
 from pawledger.operators.table_audit import key_violations
 from pawledger.operators.tagging import tag_invoices, tag_items, tag_shift, tag_stock
 from pawledger.schemas import APPOINTMENTS, INVOICE_ITEMS, INVOICE_LINES, INVOICES, PET_OWNERS, STOCK, Table
+from pawledger.session import concurrently
 from pawledger.sources.warehouse import Partitions, Staged, Warehouse
 
 # Tags that follow from a row's other columns or from its owner. The shift does not: a fed invoice may have had no time.
 DERIVED_TAGS = ("is_new_client", "species_group", "std_category", "stock_status")
 
-_LONGEST_ID = 20
-
 
 def as_stored(warehouse: Warehouse, table: Table, rows: DataFrame, within: Partitions = None) -> DataFrame:
     """Rows as the warehouse keeps them: with their tags derived afresh, and with text flags as booleans.
@@ -38,7 +36,9 @@ def as_stored(warehouse: Warehouse, table: Table, rows: DataFrame, within: Parti
     if table is STOCK:
         return tag_stock(rows)
     if table is INVOICE_LINES:
-        return rows.withColumn("cancelled", line_cancelled())
+        # Lines that were loaded before any bootstrap have their flags as text, and all partitions must agree.
+        as_text = warehouse.holds(table) and ("cancelled", "string") in warehouse.read_partitions(table, ()).dtypes
+        return rows if as_text else rows.withColumn("cancelled", line_cancelled())
     if table is APPOINTMENTS:
         return rows.withColumn("is_no_show", is_no_show())
     return rows
@@ -57,22 +57,31 @@ def stage_upsert(
     warehouse: Warehouse, table: Table, versions: DataFrame, keep_first: Sequence[str] = (), overrule: bool = False
 ) -> Staged:
     """Merge fed versions into a dated table, rewriting and tagging again only the partitions that they touch."""
-    touched = _touched_partitions(warehouse, table, versions) if warehouse.holds(table) else None
-    stored = warehouse.read_partitions(table, touched).drop(*DERIVED_TAGS)
-    stored = tag_shift(stored) if table is INVOICES else stored
-    merged = upsert(stored, versions, table.key, keep_first, warehouse.version + 1, overrule)
-    return warehouse.stage(table, as_stored(warehouse, table, merged, touched), replacing=touched)
+
+    def merged(stored: DataFrame, touched: Partitions) -> DataFrame:
+        stored = stored.drop(*DERIVED_TAGS)
+        stored = tag_shift(stored) if table is INVOICES else stored
+        rows = upsert(stored, versions, table.key, keep_first, warehouse.version + 1, overrule)
+        return as_stored(warehouse, table, rows, touched)
+
+    return stage_rewrite(warehouse, table, versions, table.key, merged)
 
 
-def _touched_partitions(warehouse: Warehouse, table: Table, versions: DataFrame) -> Partitions:
-    """Those that the versions are dated in, and those that hold their keys now, which a re-dated row must leave.
+def stage_rewrite(
+    warehouse: Warehouse,
+    table: Table,
+    fed: DataFrame,
+    key: Sequence[str],
+    rewrite: Callable[[DataFrame, Partitions], DataFrame],
+) -> Staged:
+    """Pass the partitions that fed rows come to, or that hold their ``key`` now, through ``rewrite``.
 
-    Ids grow with time, so passing their ranges to the scan lets it skip most row groups of history.
-    They compare as text, in which 99999 and 100000 are far apart, so each length has a range of its own.
+    Meanwhile the table's key ranges catch up with whatever was written before, for the next job's use.
     """
-    key = list(table.key)
-    lengths = versions.groupBy(F.least(F.length(key[0]), F.lit(_LONGEST_ID))).agg(F.min(key[0]), F.max(key[0]))
-    ranges = (F.col(key[0]).between(least, greatest) for _, least, greatest in lengths.collect())
-    candidates = warehouse.read(table).filter(reduce(or_, ranges, F.lit(False)))
-    displaced = candidates.join(versions.select(*key).distinct(), key, "left_semi")
-    return warehouse.partitions_holding(table, stack(rows.select(table.dated_by) for rows in (displaced, versions)))
+
+    def stage() -> Staged:
+        touched = touched_partitions(warehouse, table, fed, key)
+        return warehouse.stage(table, rewrite(warehouse.read_partitions(table, touched), touched), replacing=touched)
+
+    staged, ranges = concurrently(warehouse.spark, [stage, partial(key_ranges(table, key[0]).stage, warehouse)])
+    return replace(staged, companions=ranges)

@@ -43,13 +43,18 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Written but unpublished ``folders`` of a table, which replace some of the partitions of its ``base``."""
+    """Written but unpublished ``folders`` of a table, which replace some of the partitions of its ``base``.
+
+    They were computed from the warehouse's ``version``. Any ``companions`` are published with them.
+    """
 
     table: Table
     schema: StructType
     folders: Folders
     replaces: Partitions
     base: Folders
+    version: int
+    companions: Sequence[Staged] = ()
 
 
 class Warehouse(Tables):
@@ -107,6 +112,14 @@ class Warehouse(Tables):
             return None
         return {name for (name,) in rows.select(self.partitioning.of_row(table)).distinct().collect()}
 
+    def changed_since(self, derived: Table, table: Table) -> Partitions:
+        """The partitions of a table that were written or emptied after another was last computed; all if it never was."""
+        version = self._state.get("computed_from", {}).get(derived.name)
+        if not version:
+            return None
+        then = self._read_version(version)["folders"].get(table.name, {})
+        return {name for name, _ in then.items() ^ self._folders(table).items()}
+
     def newest_partition(self, table: Table) -> Partitions:
         """Where the latest row of a table is, if all its rows are dated."""
         return sorted(self._folders(table))[-1:] or None
@@ -147,11 +160,11 @@ class Warehouse(Tables):
         folders = {name.removeprefix("part="): f"{write}/{name}" for name in names if name.startswith("part=")}
         if replacing is not None and not folders.keys() <= set(replacing):
             raise RuntimeError(f"Rows of {table.name} lie outside the partitions that they replace")
-        return Staged(table, rows.schema, folders, replacing, self._folders(table))
+        return Staged(table, rows.schema, folders, replacing, self._folders(table), self.version)
 
     def stage_empty(self, table: Table) -> Staged:
         """A table with its declared columns and no rows."""
-        return Staged(table, StructType.fromDDL(table.schema), {}, None, self._folders(table))
+        return Staged(table, StructType.fromDDL(table.schema), {}, None, self._folders(table), self.version)
 
     def publish(self, changes: Sequence[Staged], batches: Mapping[str, int] | None = None) -> None:
         """Make staged rows current in one step, noting the stream ``batches`` that they came from.
@@ -194,13 +207,14 @@ class Warehouse(Tables):
     def _state_after(self, changes: Sequence[Staged], batches: Mapping[str, int]) -> dict:
         state = copy.deepcopy(self._state) | {"source": self._source_dir}
         state["batches"].update(batches)
-        for change in changes:
+        for change in (each for staged in changes for each in (staged, *staged.companions)):
             if change.base != self._folders(change.table):
                 raise WriteConflict(f"{change.table.name} was changed by another job meanwhile")
             replaced = change.base if change.replaces is None else change.replaces
             kept = {name: folder for name, folder in change.base.items() if name not in replaced}
             state["folders"][change.table.name] = {**kept, **change.folders}
             state["schemas"][change.table.name] = change.schema.jsonValue()
+            state.setdefault("computed_from", {})[change.table.name] = change.version
         return state
 
     def _scan(self, table: Table, days: DayRange | None) -> DataFrame:
