@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
-from pawledger.functions.amounts import MONEY_TOTAL, percent, percent_change, total
+from pawledger.functions.amounts import MONEY_TOTAL, percent, percent_change, row_count, total
 from pawledger.functions.tags import SPECIES_GROUPS, STANDARD_CATEGORIES
 from pawledger.functions.times import day_of
 from pawledger.operators.filters import active_invoices, kept_payments
 from pawledger.operators.frames import literal_rows, stack
-from pawledger.operators.revenue import invoices_and_revenue
 from pawledger.operators.tagging import tag_items
 
 # Days in each rolling span.
@@ -51,12 +50,16 @@ def period_summary(
     """One ``value`` per ``period``, ``metric`` and ``label``. Invoices must be tagged with ``is_new_client``.
 
     Periods may overlap. Each table is read once and summed by day; only those daily sums are then
-    handed to every period that holds them.
+    handed to every period that holds them. Daily totals of a table do as well as its rows.
     """
     billed = (
         active_invoices(invoices)
         .groupBy(day_of("invoice_date").alias("day"))
-        .agg(*invoices_and_revenue(), F.count_if("is_new_client").alias("new_client_invoices"))
+        .agg(
+            total("invoice_amount").alias("revenue"),
+            row_count(invoices).alias("invoices"),
+            row_count(invoices, F.col("is_new_client")).alias("new_client_invoices"),
+        )
         .select("day", _figures(*((metric, F.lit(""), metric) for metric in _INVOICE_METRICS)))
     )
     collected = (

@@ -35,11 +35,15 @@ def revenue_total(invoices: DataFrame) -> DataFrame:
 
 
 def client_mix(invoices: DataFrame) -> DataFrame:
-    """:func:`revenue_total` with the distinct clients and the invoices of new and of returning ones."""
+    """:func:`revenue_total` with the distinct clients and the invoices of new and of returning ones.
+
+    Totals of invoices name no clients, and bring their number along as ``clients`` instead.
+    """
     is_new = F.col("is_new_client")
+    clients = F.count_distinct("client_id") if "client_id" in invoices.columns else total("clients")
     return active_invoices(invoices).agg(
         *_billed(invoices),
-        F.count_distinct("client_id").alias("clients"),
+        clients.alias("clients"),
         row_count(invoices, is_new).alias("new_client_invoices"),
         row_count(invoices, ~is_new).alias("returning_invoices"),
     )

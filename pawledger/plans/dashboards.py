@@ -7,20 +7,18 @@ from contextlib import ExitStack, contextmanager
 from datetime import date
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
-from pawledger.functions.amounts import QUANTITY_TOTAL, SUMMED_ROWS
-from pawledger.functions.tags import is_pharmacy_item
+from pawledger.functions.amounts import QUANTITY_TOTAL
 from pawledger.jobs.facts import load_range
-from pawledger.operators import front_desk, inventory, periods, revenue
-from pawledger.operators.filters import active_invoices
+from pawledger.operators import front_desk, inventory, periods, revenue, totals
+from pawledger.operators.frames import stack
 from pawledger.operators.payments import payment_methods
-from pawledger.operators.tagging import tag_items, tag_shift, tag_stock
 from pawledger.plans.defaults import BOOKS_CLOSED, FINANCIAL_YEAR, TODAY
-from pawledger.plans.revenue import summarise_periods, tagged_invoices
-from pawledger.schemas import FEED_PAGES, INVOICE_ITEMS, PAYMENTS, STOCK
+from pawledger.plans.revenue import summable_facts, summarise_periods
+from pawledger.schemas import FEED_PAGES, INVOICE_ITEMS, INVOICES, STOCK
 from pawledger.session import persisted, scratch_path
 from pawledger.sources.json_files import write_document
 from pawledger.sources.tables import Tables
@@ -48,43 +46,44 @@ _HEADLINE_KPIS = (
 )
 
 
+def range_totals(tables: Tables, days: DayRange) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """A range's totals of invoices, items and payments, and its distinct counts.
+
+    Their rows are bounded by the catalogue's sub-categories and the payment methods, however many invoices
+    there are. Where a warehouse keeps daily totals, only the distinct counts read the fact tables.
+    """
+    invoices, items, payments = summable_facts(tables, days)
+    counts = totals.distinct_counts(tables.read(INVOICES, days), tables.read(INVOICE_ITEMS, days))
+    return totals.invoice_totals(invoices), totals.item_totals(items), totals.method_totals(payments), counts
+
+
 @contextmanager
 def dashboard_panels(tables: Tables, days: DayRange) -> Iterator[Iterator[tuple[str, DataFrame]]]:
     """The panels for a range, with their names. The stock has no history, so its panels show the present.
 
-    Each table is scanned once, into a summary just fine enough for all its panels, which the block keeps cached.
+    The block keeps the :func:`range_totals` cached, and nothing larger.
     """
-
-    def summed(groups: GroupedData, amount: str) -> DataFrame:
-        return groups.agg(F.sum(amount).alias(amount), F.count("*").alias(SUMMED_ROWS))
-
-    invoices = tag_shift(active_invoices(tagged_invoices(tables, days)))
-    items = tag_items(tables.read(INVOICE_ITEMS, days)).withColumn("is_pharmacy", is_pharmacy_item())
-    by_category = ["std_category", "plan_sub_category_name"]
-    by_visit = ["invoice_id", "patient_id", "species_group", "invoice_date", "is_pharmacy"]
-    summaries = (
-        summed(invoices.groupBy("cancelled", "client_id", "shift", "is_new_client"), "invoice_amount"),
-        summed(items.groupingSets([by_category, by_visit], *by_category, *by_visit), "item_total"),
-        summed(tables.read(PAYMENTS, days).groupBy("payment_type_name", "returned"), "payment_amount"),
-        tag_stock(tables.read(STOCK)).select(*inventory.LEVEL_COLUMNS, *by_category, "purchase_cost", "stock_status"),
-    )
     with ExitStack() as cached:
-        yield _panels(*(cached.enter_context(persisted(summary)) for summary in summaries))
+        summed = [cached.enter_context(persisted(frame)) for frame in range_totals(tables, days)]
+        yield chain(_range_panels(*summed), _stock_panels(tables.read(STOCK)))
 
 
-def _panels(
-    invoices: DataFrame, items: DataFrame, payments: DataFrame, stock: DataFrame
+def _range_panels(
+    invoices: DataFrame, items: DataFrame, payments: DataFrame, counts: DataFrame
 ) -> Iterator[tuple[str, DataFrame]]:
-    categories = items.filter(F.isnotnull("std_category"))
-    pharmacy_or_not = F.when(F.col("is_pharmacy"), "Prescription").otherwise("Others")
-    visits = items.filter(F.isnull("std_category")).withColumn("std_category", pharmacy_or_not)
-    yield "species_breakdown", revenue.species_breakdown(visits)
+    yield "species_breakdown", totals.species_from_totals(items, counts)
+    yield "pharmacy_service_split", totals.pharmacy_split_from_totals(items, counts)
+    with_clients = stack([invoices, counts.select("clients", F.lit(False).alias("cancelled"))])
+    # Totals are so few that a panel is one task, without any shuffle.
+    invoices, items, payments = (frame.coalesce(1) for frame in (with_clients, items, payments))
     yield "revenue_kpis", revenue.revenue_kpis(invoices, payments)
     yield "revenue_by_shift", revenue.revenue_by_shift(invoices)
-    yield "category_revenue_shares", revenue.category_shares(categories, invoices)
-    yield "top_subcategories", revenue.top_subcategories(categories)
-    yield "pharmacy_service_split", revenue.pharmacy_service_split(visits)
+    yield "category_revenue_shares", revenue.category_shares(items, invoices)
+    yield "top_subcategories", revenue.top_subcategories(items)
     yield "payment_methods", payment_methods(payments)
+
+
+def _stock_panels(stock: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     yield "stock_summary", inventory.stock_summary(stock)
     yield "top_stock_subcategories", inventory.top_stock_subcategories(stock)
     yield "top_food_stock", inventory.top_food_stock(stock)

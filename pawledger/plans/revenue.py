@@ -8,24 +8,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.days import DayRange
+from pawledger.jobs.daily_totals import read_summable
 from pawledger.operators import periods, revenue, tagging
 from pawledger.operators.filters import in_days
 from pawledger.plans.defaults import BOOKS_CLOSED, FINANCIAL_YEAR
-from pawledger.schemas import INVOICE_ITEMS, INVOICES, PAYMENTS, PET_OWNERS
+from pawledger.schemas import FACT_TABLES, INVOICE_ITEMS, INVOICES, PAYMENTS, PET_OWNERS
 from pawledger.sources.tables import Tables
 from pawledger.sources.warehouse import open_tables, read_table
 
 
 def tagged_invoices(tables: Tables, days: DayRange) -> DataFrame:
-    """A range's invoices with ``is_new_client``. Only owners who first came in the range take part in the join."""
-    newcomers = in_days(tables.read(PET_OWNERS), "first_activity", days)
-    return tagging.tag_new_clients(tables.read(INVOICES, days), newcomers)
+    """A range's invoices with ``is_new_client``."""
+    return _with_new_clients(tables.read(INVOICES, days), tables, days)
+
+
+def summable_facts(tables: Tables, days: DayRange) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A range's tagged invoices, its items and its payments, each as daily totals if a warehouse keeps those."""
+    invoices, items, payments = (read_summable(tables, table, days) for table in FACT_TABLES)
+    return _with_new_clients(invoices, tables, days), items, payments
 
 
 def summarise_periods(tables: Tables, named_days: Mapping[str, DayRange]) -> DataFrame:
-    days = periods.days_spanned(named_days)
-    facts = tagged_invoices(tables, days), tables.read(INVOICE_ITEMS, days), tables.read(PAYMENTS, days)
-    return periods.period_summary(*facts, named_days)
+    return periods.period_summary(*summable_facts(tables, periods.days_spanned(named_days)), named_days)
 
 
 def revenue_kpis(spark: SparkSession, data_dir: str, days: DayRange = FINANCIAL_YEAR) -> DataFrame:
@@ -96,3 +100,8 @@ def period_comparison(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CL
 def period_changes(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
     """Week-on-week and month-on-month changes, with their direction."""
     return periods.period_changes(period_comparison(spark, data_dir, as_of))
+
+
+def _with_new_clients(invoices: DataFrame, tables: Tables, days: DayRange) -> DataFrame:
+    """Only owners who first came in the range take part in the join."""
+    return tagging.tag_new_clients(invoices, in_days(tables.read(PET_OWNERS), "first_activity", days))
