@@ -16,7 +16,7 @@ from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
@@ -26,7 +26,7 @@ from pawledger.jobs.stock import StockRefresh, refresh_stock_after
 from pawledger.jobs.storing import stage_upsert
 from pawledger.operators.frames import stack
 from pawledger.schemas import FACT_TABLES, FEED_PAGES, INVOICE_ITEMS, INVOICES, LOAD_LOG, PAYMENTS, Table
-from pawledger.session import concurrently, persisted
+from pawledger.session import concurrently, persisted, written_table
 from pawledger.sources import feeds
 from pawledger.sources.warehouse import Staged, Warehouse
 
@@ -78,7 +78,7 @@ def fetched_per_day(records: DataFrame) -> dict[date | None, int]:
 
 
 def stage_facts(warehouse: Warehouse, records: DataFrame, overrule: bool = False) -> list[Staged]:
-    """Merge cached :func:`fact_records` into the three tables."""
+    """Merge cached or written :func:`fact_records` into the three tables."""
     invoices = records.filter(~F.col("is_payment"))
     versions = {
         INVOICES: feeds.sound(feeds.once_per_record(invoices)),
@@ -91,12 +91,17 @@ def stage_facts(warehouse: Warehouse, records: DataFrame, overrule: bool = False
 def load_ranges(
     warehouse: Warehouse, ranges: Sequence[DayRange], load_type: str = "range", overrule: bool = False
 ) -> list[RangeLoad]:
-    """Load the pages requested for consecutive ranges in one merge, with a log row for each range."""
-    pages = warehouse.read_source(FEED_PAGES, DayRange(ranges[0].first, ranges[-1].last))
-    with persisted(fact_records(pages)) as records:
-        fetched = fetched_per_day(records)
-        tables = stage_facts(warehouse, records, overrule) if fetched or load_type != HISTORY else []
-    loads = [RangeLoad(days, sum(count for day, count in fetched.items() if day in days)) for days in ranges]
+    """Load the pages requested for consecutive ranges in one merge, with a log row for each range.
+
+    The pages are parsed once, into the shared folder, and the records are counted on their way there.
+    Each merge then reads just its own columns, and a lost executor costs no second parse.
+    """
+    pages, counted = warehouse.read_source(FEED_PAGES, DayRange(ranges[0].first, ranges[-1].last)), Observation()
+    counts = (F.count_if(feeds.starts_record() & days.covers("request_day")).alias(str(days)) for days in ranges)
+    records = written_table(fact_records(pages).observe(counted, *counts))
+    fetched = counted.get
+    tables = stage_facts(warehouse, records, overrule) if any(fetched.values()) or load_type != HISTORY else []
+    loads = [RangeLoad(days, fetched[str(days)]) for days in ranges]
     entries = [LogEntry(load_type, load.days.first, load.days.last, load.records_fetched) for load in loads]
     warehouse.publish([*tables, stage_log(warehouse, entries)])
     return loads

@@ -27,7 +27,7 @@ T = TypeVar("T")
 
 _KEPT_FROM_FIRST_RECORD = ("plan_category_name", "plan_sub_category_name")
 
-# The feed does not carry these, so a product keeps them from one snapshot to the next.
+# A refresh does not take these from the feed, so a product keeps them from one snapshot to the next.
 _CARRIED_OVER = ("stock_consumed_id", "plan_item_id", "reorder_qty", "orderable", "bin_name")
 
 
@@ -65,7 +65,8 @@ def rekey_stock(warehouse: Warehouse) -> tuple[StockRefresh, DataFrame]:
 
 def stock_snapshot(records: DataFrame, previous: DataFrame) -> DataFrame:
     """The stock table that a snapshot's records make, with what they lack taken from the ``previous`` one."""
-    levels = collapse_versions(sound(records).drop("fault", "request_day"), STOCK_KEY, _KEPT_FROM_FIRST_RECORD)
+    fed = sound(records).drop("fault", "request_day", *_CARRIED_OVER)
+    levels = collapse_versions(fed, STOCK_KEY, _KEPT_FROM_FIRST_RECORD)
     carried = previous.groupBy(*STOCK_KEY).agg(F.min(F.struct(*_CARRIED_OVER)).alias("old")).select(*STOCK_KEY, "old.*")
     return (
         levels.join(carried, list(STOCK_KEY), "left")

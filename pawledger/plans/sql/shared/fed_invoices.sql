@@ -12,5 +12,6 @@ SELECT page_id, record_pos, request_day, seq,
     coalesce(upper(record ->> '$.InvoiceDetails.Cancelled') = 'TRUE', false) AS cancelled,
     coalesce(record ->> '$.Client.ClientID', '') AS client_id,
     CASE WHEN NOT contains(dated, ' ') OR hour(invoice_date) BETWEEN 9 AND 20 THEN 'Day' ELSE 'Night' END AS shift,
+    record ->> '$.InvoiceDetails.InvoiceType' AS invoice_type,
     json_extract(record, '$.Patients.Patient') AS patients
 FROM records

@@ -21,5 +21,9 @@ SELECT page_id, record_pos, CAST(patient_pos AS INTEGER) AS patient_pos, CAST(it
     coalesce(patient ->> '$.PatientSpecies', patient ->> '$.Species.SpeciesName') AS patient_species,
     item ->> '$.PlanItem.PlanCategory.PlanCategoryName' AS plan_category_name,
     item ->> '$.PlanItem.PlanSubCategory.PlanSubCategoryName' AS plan_sub_category_name,
+    item ->> '$.PlanItem.PlanItemID' AS plan_item_id,
+    item ->> '$.PlanItem.PlanItemName' AS plan_item_name,
+    coalesce(TRY_CAST(regexp_extract(item ->> '$.Quantity',
+        '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1) AS DECIMAL(14, 4)), 0) AS quantity,
     request_day, row_number() OVER (ORDER BY seq, patient_pos, item_pos) AS item_seq
 FROM per_item

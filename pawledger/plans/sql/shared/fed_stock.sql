@@ -10,6 +10,7 @@ SELECT page_id, record_pos, request_day, seq,
     stock_id IS NOT NULL AND stock_name IS NOT NULL AS is_named,
     record ->> '$.Clinic.ClinicID' AS clinic_id,
     record ->> '$.Clinic.ClinicName' AS clinic_name,
+    plan_item ->> '$.PlanItemID' AS plan_item_id,
     plan_item ->> '$.PlanCategory.PlanCategoryName' AS plan_category_name,
     plan_item ->> '$.PlanSubCategory.PlanSubCategoryName' AS plan_sub_category_name,
     coalesce(TRY_CAST(regexp_extract(record ->> '$.OnhandQty',

@@ -30,7 +30,7 @@ _PATIENT = "Patient struct<PatientID string>"
 _CATEGORIES = """PlanCategory struct<PlanCategoryName string>,
     PlanSubCategory struct<PlanSubCategoryName string>"""
 _INVOICE_HEADER = f"""InvoiceDetails struct<InvoiceId string, InvoiceDate string, InvoiceAmount string,
-    Cancelled string>, {_CLIENT}"""
+    Cancelled string, InvoiceType string>, {_CLIENT}"""
 
 INVOICE_HEADER = f"struct<{_INVOICE_HEADER}>"
 
@@ -42,6 +42,10 @@ INVOICE_PATIENT = """struct<
 INVOICE_ITEM = f"""struct<
     SalesID string, ItemID string, Total string, ItemAmount string, PlanItem struct<{_CATEGORIES}>>"""
 
+DETAILED_ITEM = f"""struct<
+    SalesID string, ItemID string, Total string, ItemAmount string, Quantity string,
+    PlanItem struct<PlanItemID string, PlanItemName string, {_CATEGORIES}>>"""
+
 PAYMENT_RECORD = f"""struct<
     PaymentID string, PaymentDate string, PaymentAmount string, Returned string,
     Invoice struct<InvoiceID string>, {_CLIENT}, PaymentType struct<PaymentTypeName string>>"""
@@ -50,7 +54,7 @@ STOCK_RECORD = f"""struct<
     StockID string, StockName string, OnhandQty string, ThresholdQty string, PurchaseCost string,
     Clinic struct<ClinicID string, ClinicName string>,
     Stock struct<StockID string, StockName string,
-        PlanItemDetails struct<PlanItem struct<CostPrice string, {_CATEGORIES}>>>>"""
+        PlanItemDetails struct<PlanItem struct<PlanItemID string, CostPrice string, {_CATEGORIES}>>>>"""
 
 APPOINTMENT_RECORD = f"""struct<
     AppointmentID string, AppointmentStartTime string, AppointmentStatus string,
@@ -64,15 +68,25 @@ def invoice_records(pages: DataFrame, audit: bool = False) -> DataFrame:
     return _read_invoices(pages, INVOICE_HEADER, audit)
 
 
-def unnested_invoices(pages: DataFrame) -> DataFrame:
+def unnested_invoices(pages: DataFrame, in_detail: bool = False) -> DataFrame:
     """Invoices unnested through their patients into one row per item, which repeats the header.
 
     An invoice or patient without items keeps one row whose ``item_pos`` is null. A load can thus
-    parse its pages once and take both the headers and the items from the result.
+    parse its pages once and take both the headers and the items from the result. ``in_detail`` adds
+    the invoice's type, the page's clinic, and each item's product and quantity.
     """
-    invoices = _read_invoices(pages, INVOICE_RECORD, patients=F.col("record.Patients.Patient"))
+    header, item = {}, {}
+    if in_detail:
+        header = {"invoice_type": first_present("record.InvoiceDetails.InvoiceType"), "clinic_id": F.col("clinic_id")}
+        item = {
+            "plan_item_id": first_present("item.PlanItem.PlanItemID"),
+            "plan_item_name": first_present("item.PlanItem.PlanItemName"),
+            "quantity": feed_number("item.Quantity", QUANTITY),
+        }
+    invoices = _read_invoices(pages, INVOICE_RECORD, patients=F.col("record.Patients.Patient"), **header)
     patients = unnest(invoices, "patients", INVOICE_PATIENT, "patient", keep_empty=True)
-    return unnest(patients, "patient.Items.Item", INVOICE_ITEM, "item", keep_empty=True).select(
+    item_type = DETAILED_ITEM if in_detail else INVOICE_ITEM
+    return unnest(patients, "patient.Items.Item", item_type, "item", keep_empty=True).select(
         *(column for column in invoices.columns if column != "patients"),
         "patient_pos",
         "item_pos",
@@ -82,12 +96,27 @@ def unnested_invoices(pages: DataFrame) -> DataFrame:
         first_present("patient.PatientSpecies", "patient.Species.SpeciesName").alias("patient_species"),
         first_present("item.PlanItem.PlanCategory.PlanCategoryName").alias("plan_category_name"),
         first_present("item.PlanItem.PlanSubCategory.PlanSubCategoryName").alias("plan_sub_category_name"),
+        *(value.alias(name) for name, value in item.items()),
     )
 
 
+def starts_record() -> Column:
+    """Whether a row of :func:`unnested_invoices` is the first of its record."""
+    return F.greatest("patient_pos", "item_pos", F.lit(1)) == 1
+
+
 def once_per_record(unnested: DataFrame) -> DataFrame:
     """The rows of :func:`unnested_invoices` cut back to one per record."""
-    return unnested.filter(F.greatest("patient_pos", "item_pos", F.lit(1)) == 1)
+    return unnested.filter(starts_record())
+
+
+def winning_records(unnested: DataFrame) -> DataFrame:
+    """Of stored rows of :func:`unnested_invoices`, those of each invoice's last sound record.
+
+    The version is part of the join key, which spreads an invoice that was fetched very often.
+    """
+    last = sound(once_per_record(unnested)).groupBy("invoice_id").agg(F.max("version").alias("version"))
+    return sound(unnested).join(last, ["invoice_id", "version"], "semi")
 
 
 def invoice_items(unnested: DataFrame) -> DataFrame:
@@ -124,6 +153,7 @@ def stock_records(pages: DataFrame, audit: bool = False) -> DataFrame:
         clinic_id=first_present("record.Clinic.ClinicID"),
         clinic_name=first_present("record.Clinic.ClinicName"),
         stock_name=first_present("record.Stock.StockName", "record.StockName"),
+        plan_item_id=first_present(f"{plan_item}.PlanItemID"),
         plan_category_name=first_present(f"{plan_item}.PlanCategory.PlanCategoryName"),
         plan_sub_category_name=first_present(f"{plan_item}.PlanSubCategory.PlanSubCategoryName"),
         onhand_qty=feed_number("record.OnhandQty", QUANTITY),
@@ -155,6 +185,7 @@ def reminder_records(pages: DataFrame) -> DataFrame:
         REMINDER_RECORD,
         reminder_id=first_present("record.ReminderID"),
         due_date=feed_time("record.DueDate").cast("date"),
+        clinic_id=F.col("clinic_id"),
         reminder_type=first_present("record.ReminderType"),
         client_id=first_present("record.Client.ClientID"),
         patient_id=first_present("record.Patient.PatientID"),

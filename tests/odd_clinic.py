@@ -141,11 +141,18 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "push_requests": requests + requests[:20],
         "push_replies": rows([{}] * 150, request_id=range(20, 70), received_at=TIMES[:2], reply=REPLIES),
         "feed_pages": _odd_pages(dice),
+        "reminder_history": rows(
+            keyed("id", range(200)),
+            reminder_id=["", *map(str, range(20, 130))], due_date=[time and time.date() for time in undated],
+            reminder_type=[*NAMES[:3], "Unspecified"], client_id=CLIENTS, patient_id=[None, "404", *PATIENTS],
+            clinic_id=[None, "1"],
+        ),
     }
 
 
 def _odd_pages(dice: random.Random) -> list[dict]:
-    pick = dice.choice
+    pick, pick_detail = dice.choice, random.Random(0).choice
+    products = [*ABSENT, "1", "1", 2, 2]
     ids = [*ABSENT, 5, *map(str, range(100, 135))]
     flags = [{}, True, *FLAGS]
 
@@ -154,6 +161,8 @@ def _odd_pages(dice: random.Random) -> list[dict]:
 
     def item():
         usual = item_record(pick([*ABSENT, "1", 2]), pick(FEED_NUMBERS), pick(CATEGORIES), pick(SUBCATEGORIES))
+        usual["PlanItem"] |= {"PlanItemID": pick_detail(products), "PlanItemName": pick_detail(ITEM_NAMES)}
+        usual["Quantity"] = pick_detail(FEED_NUMBERS)
         return usual | {"ItemID": pick([*ABSENT, "3"]), "ItemAmount": pick(FEED_NUMBERS)}
 
     def patient():
@@ -168,6 +177,7 @@ def _odd_pages(dice: random.Random) -> list[dict]:
         header = invoice_record(
             pick(ids), pick(FEED_TIMES), pick(FEED_NUMBERS), None, pick([{}, *CLIENTS]), pick(flags)
         )
+        header["InvoiceDetails"]["InvoiceType"] = pick_detail([*ABSENT, "Service"])
         return header | {"Patients": {"Patient": node(patient)}}
 
     def payment():
@@ -175,6 +185,7 @@ def _odd_pages(dice: random.Random) -> list[dict]:
 
     def stock():
         nested = stock_record(pick(ids[:9]), pick(["1", 2]), pick(FEED_NUMBERS), pick([{}, *NAMES]), pick(CATEGORIES))
+        nested["Stock"]["PlanItemDetails"]["PlanItem"]["PlanItemID"] = pick_detail(products)
         return nested | {
             "StockID": pick(ids[:5]), "StockName": pick([*ABSENT, "Tape"]), "PurchaseCost": pick(FEED_NUMBERS)
         }
