@@ -22,7 +22,7 @@ from pawledger.functions.json_nodes import (
     property_values,
 )
 from pawledger.functions.text import equals_any
-from pawledger.operators.filters import non_blank
+from pawledger.operators.filters import in_days, non_blank, only
 from pawledger.operators.frames import literal_rows, stack
 from pawledger.operators.merge import collapse_versions
 from pawledger.sources.feeds import appointment_records, reminder_records, sound
@@ -31,6 +31,8 @@ from pawledger.sources.pages import ACCOUNT_SUMMARY, STAFF_AVAILABILITY, feed_or
 # Statuses of a visit that has taken place.
 COMPLETED_STATUSES = ("completed", "Check Out")
 
+REMINDER_COLUMNS = ["reminder_id", "due_date", "reminder_type", "client_id", "patient_id"]
+
 
 def current_appointments(pages: DataFrame, type_name: str | None = None) -> DataFrame:
     """The appointments on the given pages in their latest state, optionally of one type only."""
@@ -40,8 +42,7 @@ def current_appointments(pages: DataFrame, type_name: str | None = None) -> Data
 
 
 def reminders_due(pages: DataFrame, days: DayRange) -> DataFrame:
-    columns = ["reminder_id", "due_date", "reminder_type", "client_id", "patient_id"]
-    return _latest(reminder_records(pages), columns).filter(days.covers("due_date"))
+    return _latest(reminder_records(pages), REMINDER_COLUMNS).filter(days.covers("due_date"))
 
 
 def appointment_summary(pages: DataFrame) -> DataFrame:
@@ -75,17 +76,25 @@ def staff_availability(pages: DataFrame) -> DataFrame:
     )
 
 
-def day_staffing(pages: DataFrame) -> DataFrame:
+def day_staffing(pages: DataFrame, days: DayRange | None = None, clinic_id: str | None = None) -> DataFrame:
     """Per clinic and requested day: the distinct staff in its latest availability, and its uncancelled bookings.
 
     A later empty answer displaces an earlier one, but a later failure does not. A booking counts once,
-    at the clinic and day for which it was last fetched.
+    at the clinic and day for which it was last fetched. A look-up of some ``days`` or of one clinic must
+    therefore also read the others' appointment pages, though only those fetched since its own first.
     """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return only(in_days(rows, "request_day", days), "clinic_id", clinic_id)
+
     key = ["clinic_id", "request_day"]
-    asked = non_blank(pages_of(pages, STAFF_AVAILABILITY, "appointment"), "clinic_id").dropna(subset="request_day")
+    pages = non_blank(pages_of(pages, STAFF_AVAILABILITY, "appointment"), "clinic_id").dropna(subset="request_day")
+    asked = wanted(pages)
+    if asked is not pages:
+        pages = pages.filter(F.col("fetched_at") >= asked.agg(F.min("fetched_at")).scalar())
     answers = _with_node(pages_of(asked, STAFF_AVAILABILITY), "StaffRotas").filter(F.col("node").startswith("{"))
-    booked = _latest(appointment_records(asked), ["appointment_id", "status", *key])
-    days = stack(
+    booked = wanted(_latest(appointment_records(pages), ["appointment_id", "status", *key]))
+    staffed = stack(
         [
             asked.select(*key),
             answers.select(*key, F.struct(feed_order().alias("version"), "node").alias("answer")),
@@ -96,7 +105,7 @@ def day_staffing(pages: DataFrame) -> DataFrame:
     sent_ids = F.array_compact(elements("node", "struct<StaffID string>")["StaffID"])
     staff_ids = F.array_distinct(F.transform(F.array_except(sent_ids, F.lit(["", "{}"])), leaf_text))
     staff = F.when(F.isnotnull("answer"), F.zeroifnull(F.array_size(staff_ids)))
-    return days.withColumn("node", F.from_json("answer.node", "map<string,string>")["StaffAvailability"]).select(
+    return staffed.withColumn("node", F.from_json("answer.node", "map<string,string>")["StaffAvailability"]).select(
         *key,
         "answer.version.page_id",
         staff.alias("staff"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
+from pawledger.jobs.reminders import fed_reminders_due
 from pawledger.operators import front_desk, search
 from pawledger.operators.filters import only
 from pawledger.operators.frames import stack
@@ -44,7 +45,7 @@ def appointments_on_day(
 
 def reminders_due(spark: SparkSession, data_dir: str, days: DayRange = COMING_WEEK) -> DataFrame:
     """The vaccinations, follow-ups and other reminders that fall due."""
-    return front_desk.reminders_due(read_table(spark, data_dir, FEED_PAGES), days)
+    return fed_reminders_due(open_tables(spark, data_dir), days)
 
 
 def write_briefing(tables: Tables, day: date, path: str, limit: int = 20) -> tuple[DataFrame, dict[str, int]]:
@@ -52,7 +53,7 @@ def write_briefing(tables: Tables, day: date, path: str, limit: int = 20) -> tup
     spark, days = tables.spark, DayRange.on(day)
     queries = {
         "appointments": front_desk.current_appointments(tables.read(FEED_PAGES, days)),
-        "reminders": front_desk.reminders_due(tables.read(FEED_PAGES), days),
+        "reminders": fed_reminders_due(tables, days),
     }
     sections = dict(zip(queries, concurrently(spark, (partial(cut_lineage, rows) for rows in queries.values()))))
     totals = dict(zip(sections, concurrently(spark, (rows.count for rows in sections.values()))))
@@ -95,7 +96,7 @@ def clinic_day_staffing(
     with_document: bool = False,
 ) -> DataFrame:
     """Each clinic's available staff against its bookings, day by day, on request with the availability itself."""
-    staffing = front_desk.day_staffing(only(read_table(spark, data_dir, FEED_PAGES, days), "clinic_id", clinic_id))
+    staffing = front_desk.day_staffing(read_table(spark, data_dir, FEED_PAGES), days, clinic_id)
     return staffing if with_document else staffing.drop("document")
 
 

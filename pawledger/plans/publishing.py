@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
 from pawledger.functions.amounts import MONEY_TOTAL
+from pawledger.jobs.daily_totals import refresh_totals
 from pawledger.jobs.facts import RangeLoad, catch_up
+from pawledger.jobs.reminders import catch_up_reminders
 from pawledger.jobs.stock import StockRefresh
 from pawledger.operators.frames import side_by_side, stack
 from pawledger.plans.dashboards import write_dashboard
@@ -48,6 +50,8 @@ def publish_reports(warehouse: Warehouse, place: str, as_of: date) -> Publicatio
     warehouse.refresh()
     tables = warehouse.with_pages_until(as_of)
     load, stock = catch_up(tables, as_of)
+    catch_up_reminders(tables)
+    refresh_totals(tables)
     with new_edition(warehouse.spark, place) as edition:
         documents = (
             lambda: write_dashboard(tables, DayRange(as_of.replace(day=1), as_of), as_of, f"{edition}/dashboard.json"),

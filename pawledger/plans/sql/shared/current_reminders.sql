@@ -4,6 +4,7 @@ SELECT record ->> '$.ReminderID' AS reminder_id,
         ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y']) AS DATE) AS due_date,
     record ->> '$.ReminderType' AS reminder_type,
     record ->> '$.Client.ClientID' AS client_id,
-    record ->> '$.Patient.PatientID' AS patient_id
+    record ->> '$.Patient.PatientID' AS patient_id,
+    page_id
 FROM page_records WHERE entity = 'reminder' AND reminder_id IS NOT NULL
 QUALIFY seq = max(seq) OVER (PARTITION BY reminder_id)

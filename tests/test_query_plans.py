@@ -57,29 +57,33 @@ def test_linking_lab_reports_scans_the_lines_once(physical_plan):
     assert physical_plan("link_lab_reports").count("invoice_lines.parquet") == 1
 
 
-def test_all_dashboard_panels_share_one_scan_of_each_table(spark, empty_dir):
+def test_all_dashboard_panels_share_one_scan_for_each_total_and_one_for_the_distinct_counts(spark, empty_dir):
     scans = set()
     with dashboard_panels(open_tables(spark, empty_dir), FINANCIAL_YEAR) as panels:
-        for _, panel in panels:
+        for name, panel in panels:
             plan = panel._jdf.queryExecution().executedPlan().toString()
-            scans |= set(re.findall(r"FileScan parquet \[.*?\]", plan))
-            assert plan.count("FileScan") <= 2 * plan.count("InMemoryRelation")
-    assert len(scans) == len(["invoices", "pet_owners", "invoice_items", "payments", "stock"])
+            if "stock" in name:
+                assert plan.count("FileScan") == 1 and "InMemoryRelation" not in plan
+            else:
+                scans |= set(re.findall(r"FileScan parquet \[.*?\]", plan))
+                assert plan.count("FileScan") <= 2 * plan.count("InMemoryRelation")
+    assert len(scans) == len(["invoices", "pet_owners", "invoice_items", "payments", "client ids", "items' ids"])
 
 
 @pytest.mark.parametrize(
-    "name, column",
-    [
-        ("client_account_summaries", "client_id"),
-        ("staff_availability_documents", "clinic_id"),
-        ("clinic_day_staffing", "clinic_id"),
-    ],
+    "name, column", [("client_account_summaries", "client_id"), ("staff_availability_documents", "clinic_id")]
 )
 def test_a_look_up_reaches_every_scan(physical_plan, name, column):
     plan = physical_plan(name, **{column: "8"})
     assert plan.count(f"EqualTo({column},8)") == plan.count("FileScan") > 0
 
 
+def test_a_staffing_look_up_reaches_every_scan_but_that_for_moved_bookings(physical_plan):
+    scans = [step for step in physical_plan("clinic_day_staffing", clinic_id="8").splitlines() if "FileScan" in step]
+    (unfiltered,) = [scan for scan in scans if "EqualTo(clinic_id,8)" not in scan]
+    assert "EqualTo(entity,appointment)" in unfiltered and "GreaterThanOrEqual(fetched_at" in unfiltered
+
+
 @pytest.mark.parametrize("name", ["top_clients", "outstanding_balances", "search_stock", "top_products"])
 def test_top_lists_do_not_sort_everything(physical_plan, name):
     plan = physical_plan(name)
