@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
-from pawledger.functions.amounts import QUANTITY_TOTAL, total
+from pawledger.functions.amounts import QUANTITY_TOTAL, SUMMED_ROWS, money_total, total
 from pawledger.functions.times import day_of, month_name, month_of
 from pawledger.jobs import facts, stock
 from pawledger.jobs.bootstrap import bootstrap
+from pawledger.jobs.daily_totals import DAILY_TOTALS, refresh_totals
+from pawledger.jobs.lines import load_lines
 from pawledger.operators.frames import literal_rows, side_by_side, stack
 from pawledger.operators.inventory import STOCK_KEY
 from pawledger.operators.merge import INSERTED_BY
@@ -24,10 +26,20 @@ from pawledger.operators.payments import payment_totals
 from pawledger.operators.revenue import revenue_total
 from pawledger.operators.tagging import tag_stock
 from pawledger.plans.defaults import TODAY
-from pawledger.schemas import FACT_TABLES, INVOICE_ITEMS, INVOICES, PAYMENTS, STOCK, WAREHOUSE_TABLES, Table
+from pawledger.schemas import (
+    FACT_TABLES,
+    INVOICE_ITEMS,
+    INVOICE_LINES,
+    INVOICES,
+    PAYMENTS,
+    STOCK,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from pawledger.sources.warehouse import open_warehouse
 
 RELOAD_DAYS = DayRange(date(2026, 4, 15), date(2026, 6, 15))
+RELOAD_STEPS = (DayRange(RELOAD_DAYS.first, date(2026, 5, 31)), DayRange(date(2026, 6, 1), RELOAD_DAYS.last))
 HISTORY = DayRange(date(2025, 11, 1), TODAY)
 DASHBOARD_REQUESTS = (
     DayRange(date(2026, 4, 1), date(2026, 5, 10)),
@@ -82,6 +94,22 @@ def load_date_range(
     return facts_per_day(marked, "inserted")
 
 
+def refresh_daily_totals(
+    spark: SparkSession, data_dir: str, loads: Sequence[DayRange] = RELOAD_STEPS, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load ranges in turn, each time summing again just what changed, and give the stored totals per table and day."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    for days in loads:
+        facts.load_range(warehouse, days)
+        refresh_totals(warehouse)
+    return stack(
+        warehouse.read(summary.table)
+        .groupBy(F.lit(table.name).alias("table_name"), F.col(table.dated_by).alias("day"))
+        .agg(F.sum(SUMMED_ROWS).alias("row_count"), money_total(_AMOUNTS[table]).alias("amount"))
+        for table, summary in DAILY_TOTALS.items()
+    )
+
+
 def nightly_catch_up(
     spark: SparkSession, data_dir: str, today: date = TODAY, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -174,6 +202,20 @@ def upsert_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     )
 
 
+def load_invoice_lines(
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Replace the lines of all fed invoices in the wide line table, and return its main columns."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    load_lines(warehouse, days)
+    return warehouse.read(INVOICE_LINES).select(
+        "invoice_id", "sales_id", "invoice_date", "invoice_amount", "invoice_type", "cancelled", "clinic_id",
+        "client_id", "client_first_name", "client_last_name", "mobile_phone", "patient_id", "patient_species",
+        "plan_item_id", "plan_item_name", "plan_category_name", "plan_sub_category_name", "quantity", "total",
+        "provider_name",
+    )
+
+
 def refresh_stock_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the stock with the newest snapshot if that is sound, and return the stock then in force."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
