@@ -21,11 +21,21 @@ from pawledger.sources.pages import feed_order, in_latest_snapshot, open_envelop
 
 def extract_completeness(pages: DataFrame) -> DataFrame:
     """Compare what each paged request delivered with the totals it declares. A page landed twice counts once."""
+    return judge_extracts(counted_pages(paged(pages)))
+
+
+def counted_pages(pages: DataFrame) -> DataFrame:
+    """Opened pages, each with its ``record_count``."""
+    return open_envelopes(pages).withColumn("record_count", element_count("records"))
+
+
+def judge_extracts(counted: DataFrame) -> DataFrame:
+    """The :func:`extract_completeness` of some :func:`counted_pages`."""
     readable = F.col("readable")
-    per_page = open_envelopes(paged(pages)).groupBy("entity", "extract_id", "page_no").agg(
+    per_page = counted.groupBy("entity", "extract_id", "page_no").agg(
         F.max("declared_records").alias("declared_records"),
         F.max("declared_pages").alias("declared_pages"),
-        F.max_by(element_count("records"), F.when(readable, feed_order())).alias("records"),
+        F.max_by("record_count", F.when(readable, feed_order())).alias("records"),
     )
     pages_read = F.col("pages_read")
     is_short = (pages_read < F.col("declared_pages")) | (F.col("records_read") < F.col("declared_records"))

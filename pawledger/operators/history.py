@@ -8,7 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawledger.functions.amounts import MONEY_TOTAL, QUANTITY_TOTAL
+from pawledger.functions.amounts import MONEY_TOTAL, QUANTITY_TOTAL, total
+from pawledger.functions.times import day_of
+from pawledger.operators.filters import active_invoices
 from pawledger.operators.frames import stack
 from pawledger.sources.feeds import sound
 
@@ -38,25 +40,30 @@ def invoice_history(stored: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def stock_movements(records: DataFrame, snapshot_days: Sequence[date]) -> DataFrame:
-    """How each product's quantity at each clinic changed from each of these snapshots to the next.
+def paired_levels(records: DataFrame, snapshot_days: Sequence[date]) -> DataFrame:
+    """Each product's level at each clinic ``before`` and ``after`` each ``interval`` between snapshots, from 1.
 
     A record is handed to the interval that its snapshot ends and to the one that it begins, so that
     one aggregation both picks a key's last record and sets the two snapshots side by side.
     """
-    days = F.lit(sorted(snapshot_days)).cast("array<date>")
-    snapshot, interval = F.array_position(days, F.col("request_day")).cast("int"), F.col("interval")
+    snapshot = F.array_position(_calendar(snapshot_days), F.col("request_day")).cast("int")
+    interval = F.col("interval")
 
     def level(of_snapshot: Column) -> Column:
-        return F.max(F.when(snapshot == of_snapshot, F.struct("version", "stock_name", "onhand_qty", "purchase_cost")))
+        record = F.struct("version", "stock_name", "plan_item_id", "onhand_qty", "purchase_cost")
+        return F.max(F.when(snapshot == of_snapshot, record))
 
-    paired = (
+    return (
         sound(records)
         .withColumn("interval", F.explode(F.array(snapshot - 1, snapshot)))
         .filter(interval.between(1, len(snapshot_days) - 1))
         .groupBy("clinic_id", "stock_id", "interval")
         .agg(level(interval).alias("before"), level(interval + 1).alias("after"))
     )
+
+
+def stock_movements(records: DataFrame, snapshot_days: Sequence[date]) -> DataFrame:
+    """How each product's quantity at each clinic changed from each of these snapshots to the next."""
     change = F.coalesce("after.onhand_qty", F.lit(0)) - F.coalesce("before.onhand_qty", F.lit(0))
     cost = F.coalesce("after.purchase_cost", "before.purchase_cost")
     movement = (
@@ -66,11 +73,10 @@ def stock_movements(records: DataFrame, snapshot_days: Sequence[date]) -> DataFr
         .when(change < 0, "used")
         .otherwise("unchanged")
     )
-    return paired.select(
+    return paired_levels(records, snapshot_days).select(
         "clinic_id",
         "stock_id",
-        F.get(days, interval - 1).alias("from_day"),
-        F.get(days, interval).alias("to_day"),
+        *_interval_days(snapshot_days),
         F.coalesce("after.stock_name", "before.stock_name").alias("stock_name"),
         F.col("before.onhand_qty").alias("qty_before"),
         F.col("after.onhand_qty").alias("qty_after"),
@@ -79,3 +85,50 @@ def stock_movements(records: DataFrame, snapshot_days: Sequence[date]) -> DataFr
         cost.alias("purchase_cost"),
         (change * cost).cast("decimal(28,2)").alias("value_change"),
     )
+
+
+def is_comparable() -> Column:
+    """Whether one of the :func:`paired_levels` can be set against sales: it has both levels and names its product."""
+    return F.isnotnull("before") & F.isnotnull("after.plan_item_id")
+
+
+def stock_shrinkage(levels: DataFrame, items: DataFrame, snapshot_days: Sequence[date]) -> DataFrame:
+    """Per clinic, product and interval: what the :func:`paired_levels` lost beyond what fed ``items`` billed.
+
+    Snapshots are taken before the day's business, so an interval has its first day's sales and not its last's.
+    Deliveries of goods are unknown and hide losses, which makes the shrinkage a lower bound.
+    """
+    used = (F.col("before.onhand_qty") - F.col("after.onhand_qty")).alias("used")
+    counted = levels.filter(is_comparable()).select("clinic_id", "interval", used, "after.*")
+    interval = F.size(F.filter(_calendar(snapshot_days), lambda day: day <= day_of("invoice_date")))
+    billed = active_invoices(items).select("clinic_id", "plan_item_id", interval.alias("interval"), "quantity")
+    shrinkage = F.greatest(F.col("qty_used") - F.col("qty_billed"), F.lit(0)).cast(QUANTITY_TOTAL)
+    return (
+        stack([counted, billed])
+        .groupBy("clinic_id", "plan_item_id", "interval")
+        .agg(
+            F.sum("used").cast(QUANTITY_TOTAL).alias("qty_used"),
+            total("quantity").cast(QUANTITY_TOTAL).alias("qty_billed"),
+            F.max("purchase_cost").alias("unit_cost"),
+        )
+        .filter(F.isnotnull("qty_used"))
+        .select(
+            "clinic_id",
+            "plan_item_id",
+            *_interval_days(snapshot_days),
+            "qty_used",
+            "qty_billed",
+            shrinkage.alias("shrinkage"),
+            "unit_cost",
+            (shrinkage * F.greatest("unit_cost", F.lit(0))).cast("decimal(28,2)").alias("shrinkage_value"),
+        )
+    )
+
+
+def _calendar(snapshot_days: Sequence[date]) -> Column:
+    return F.lit(sorted(snapshot_days)).cast("array<date>")
+
+
+def _interval_days(snapshot_days: Sequence[date]) -> list[Column]:
+    days, interval = _calendar(snapshot_days), F.col("interval")
+    return [F.get(days, interval - 1).alias("from_day"), F.get(days, interval).alias("to_day")]

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.operators import feed_audit, table_audit
+from pawledger.days import DayRange
+from pawledger.operators import deletions, feed_audit, table_audit
 from pawledger.operators.frames import stack
 from pawledger.schemas import (
     FACT_TABLES,
@@ -23,7 +24,7 @@ from pawledger.schemas import (
     STOCK,
     Table,
 )
-from pawledger.session import concurrently, cut_lineage
+from pawledger.session import concurrently, cut_lineage, written_table
 from pawledger.sources import feeds
 from pawledger.sources.tables import Tables
 from pawledger.sources.warehouse import open_tables
@@ -87,6 +88,25 @@ def unloaded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested days whose latest invoice and payment extracts are whole, and those to fetch again."""
+    return deletions.day_coverage(_listings(open_tables(spark, data_dir)))
+
+
+def records_deleted_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored invoices and payments that the source no longer lists. Days that cannot be judged are logged."""
+    tables = open_tables(spark, data_dir)
+    listings = _listings(tables)
+    coverage = written_table(deletions.day_coverage(listings))
+    calendar = sorted(coverage.select("entity", "day", "covered").collect())
+    for entity in ("invoice", "payment"):
+        if unjudged := [str(row.day) for row in calendar if row.entity == entity and not row.covered]:
+            log.warning("Not judged, as the latest %s extracts are not whole: %s", entity, ", ".join(unjudged))
+    covered = [row.day for row in calendar if row.covered]
+    days = DayRange(min(covered), max(covered)) if covered else None
+    return deletions.deleted_records(listings, coverage, tables.read(INVOICES, days), tables.read(PAYMENTS, days))
+
+
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large and how fresh each reporting table is."""
     tables = open_tables(spark, data_dir)
@@ -97,3 +117,8 @@ def invoice_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices about which headers, items and lines disagree, which is why their reports differ."""
     tables = open_tables(spark, data_dir)
     return table_audit.invoice_model_audit(*map(tables.read, (INVOICES, INVOICE_ITEMS, INVOICE_LINES)))
+
+
+def _listings(tables: Tables) -> DataFrame:
+    """The pages are parsed once, into a table of little more than ids."""
+    return written_table(deletions.page_listings(tables.read(FEED_PAGES)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,17 @@ from pyspark.sql import functions as F
 from pawledger.days import DayRange
 from pawledger.operators import feed_audit, history
 from pawledger.schemas import FEED_PAGES, INVOICE_HISTORY, INVOICES
-from pawledger.sources.feeds import invoice_records, stock_records
+from pawledger.session import written_table
+from pawledger.sources.feeds import invoice_records, stock_records, unnested_invoices, winning_records
 from pawledger.sources.warehouse import open_warehouse, read_table
 
 log = logging.getLogger(__name__)
 
+_SALE_COLUMNS = (
+    "invoice_id", "version", "fault", "patient_pos", "item_pos", "invoice_date", "cancelled", "clinic_id",
+    "plan_item_id", "quantity",
+)
+
 
 def invoice_change_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write every version of every invoice, from the exported row on, with its effect on revenue."""
@@ -26,9 +33,26 @@ def invoice_change_history(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def stock_movements(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """What each clinic gained or used up between consecutive sound stock snapshots. Refused ones are logged."""
-    pages = read_table(spark, data_dir, FEED_PAGES, days)
+    return history.stock_movements(*_sound_snapshots(read_table(spark, data_dir, FEED_PAGES, days)))
+
+
+def stock_shrinkage(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
+    """The stock used up between sound snapshots beyond what was billed, and its cost. What is left out is logged.
+
+    ``days`` selects the snapshots. All invoice pages are read, since any of them may hold a correction.
+    """
+    records, snapshot_days = _sound_snapshots(read_table(spark, data_dir, FEED_PAGES, days))
+    levels = written_table(history.paired_levels(records, snapshot_days))
+    if left_out := levels.filter(~history.is_comparable()).count():
+        log.warning("%d stock rows could not be compared: they lack a product or are in just one snapshot", left_out)
+    fetched = unnested_invoices(read_table(spark, data_dir, FEED_PAGES), in_detail=True).select(*_SALE_COLUMNS)
+    return history.stock_shrinkage(levels, winning_records(written_table(fetched)), snapshot_days)
+
+
+def _sound_snapshots(pages: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The records and the days of the stock snapshots that a refresh would accept."""
     verdicts = dict(feed_audit.validate_stock_snapshots(pages).select("request_day", "accepted").collect())
     accepted = [day for day in verdicts if verdicts[day]]
     for day in sorted(verdicts.keys() - accepted):
         log.warning("Passed over the stock snapshot of %s, which is not sound", day)
-    return history.stock_movements(stock_records(pages.filter(F.col("request_day").isin(accepted))), accepted)
+    return stock_records(pages.filter(F.col("request_day").isin(accepted))), accepted
