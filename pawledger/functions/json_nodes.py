@@ -4,8 +4,9 @@ Its responses are converted from XML. A repeatable element therefore arrives as
 array of them, and an empty element arrives as ``{}``. Declaring such a *node* as an array would turn
 every lone object into null. It is read as compact text instead and opened with :func:`elements`.
 
-Reading a value as text has two traps: Spark respells ``7.10`` as ``7.1``, and the string ``"[1]"`` looks
-like an array. :func:`parse_document` therefore *guards* such values, by making them marked strings.
+Reading a value as text has three traps: Spark respells ``7.10`` as ``7.1``, the string ``"[1]"`` looks like
+an array, and the array element ``"7"`` like a number. :func:`parse_document` therefore *guards* such values,
+by making them marked strings. Spark's variant type would keep the types, but not the spelling of numbers.
 They are themselves again once they leave through :func:`leaf_text` or :func:`restored_json`.
 """
 
@@ -22,10 +23,10 @@ GUARD = "\ufdd0"
 
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-# What needs no guard: punctuation and literals, strings that cannot look like a node, keys, and whole numbers.
+# What needs no guard: punctuation and literals, properties' strings that cannot look like a node, keys, whole numbers.
 _SAFE_TOKEN = (
-    r'[^"\d-]++'
-    rf'|"(?! *+[\[{{\\{GUARD}]){_CHARACTERS}"'
+    r'[^":\d-]++'
+    rf'|:(?:\s*+"(?! *+[\[{{\\{GUARD}]){_CHARACTERS}")?+'
     rf'|"{_CHARACTERS}"(?=\s*:)'
     r"|(?:0|-?[1-9]\d*+)(?![.eE])"
 )
@@ -85,10 +86,9 @@ def element_texts(node: str) -> Column:
 
 
 def element_json(element: str) -> Column:
-    """One of the :func:`element_texts` as JSON. An object is that already, but a stray string has lost its quotes."""
+    """One of the :func:`element_texts` as JSON. Only a guarded value has lost its quotes, and gets them back."""
     text = F.coalesce(element, F.lit("null"))
-    stray = F.coalesce(F.try_parse_json(text), text.cast("variant"))
-    return F.when(text.startswith("{"), text).otherwise(F.to_json(stray))
+    return F.when(text.startswith(GUARD), F.to_json(text.cast("variant"))).otherwise(text)
 
 
 def elements(node: str, struct_type: str) -> Column:

@@ -117,7 +117,7 @@ def audited_records(pages: DataFrame, record_type: str) -> DataFrame:
         .select("*", F.posexplode(texts).alias("index", "raw"))
         .withColumn("record_pos", F.when(readable, F.col("index") + 1).otherwise(0))
         .withColumn("record", once(F.from_json("raw", record_type)))
-        .withColumn("raw", F.when(readable, restored_json("raw")).otherwise(F.col("raw")))
+        .withColumn("raw", F.when(readable, restored_json(element_json("raw"))).otherwise(F.col("raw")))
     )
 
 

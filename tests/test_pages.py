@@ -70,6 +70,15 @@ def test_stray_elements_keep_their_place_and_spare_their_neighbours(spark):
     assert [json.loads(row.record) for row in records_as_json(pages).collect()] == cleaned(records)
 
 
+def test_elements_keep_their_types(spark):
+    values = ["7", "true", "null", "7.10", "1e400", "123456789012345678901234567890123456789012", "[]", "{}"]
+    elements = [*values, *map(json.dumps, values), '""', '"a\\"b"', '["7",7,{"a":["null",null]}]']
+    body = envelope(["elements"]).replace('["elements"]', f"[ {' , '.join(elements)} ]")
+    pages = frame(spark, FEED_PAGES, [page(1, "payment", None, body=body)])
+    assert [row.record for row in records_as_json(pages).collect()] == elements
+    assert [row.raw for row in feeds.payment_records(pages, audit=True).collect()] == elements
+
+
 def test_numbers_keep_their_spelling(spark):
     numbers = ["12345678901234567.89", "1e400", "12345678.0", "7.10", "7.1", "-0", "2E-3", "42"]
     records = [f'{{"PaymentID":{number},"More":[{{"a":{number}}},"{number}"]}}' for number in numbers]
