@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.days import DayRange
 from pawledger.operators import clinical
+from pawledger.operators.filters import in_half_open_range
 from pawledger.operators.frames import count_by
 from pawledger.plans.defaults import BOOKS_CLOSED
 from pawledger.schemas import APPOINTMENTS, INVOICE_LINES, LAB_REPORTS
 from pawledger.sources.warehouse import open_tables, read_table
 
-FOOTFALL_DAYS = DayRange.ending(BOOKS_CLOSED, 20)
+BOOKS_END = datetime.combine(BOOKS_CLOSED + timedelta(days=1), time.min)
 
 
-def daily_footfall(spark: SparkSession, data_dir: str, days: DayRange = FOOTFALL_DAYS) -> DataFrame:
-    """Customers and completed visits per day."""
-    return clinical.daily_footfall(read_table(spark, data_dir, APPOINTMENTS, days))
+def daily_footfall(
+    spark: SparkSession, data_dir: str, start: datetime = BOOKS_END - timedelta(days=20), end: datetime = BOOKS_END
+) -> DataFrame:
+    """Customers and completed visits per day, for check-outs from ``start`` up to but not including ``end``."""
+    appointments = read_table(spark, data_dir, APPOINTMENTS, DayRange(start.date(), end.date()))
+    return clinical.daily_footfall(in_half_open_range(appointments, "check_out_time", start, end))
 
 
 def daily_appointments(spark: SparkSession, data_dir: str, time_column: str = "check_out_time") -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from pawledger.days import DayRange
 from pawledger.sources.pages import PARSE_TASKS_SETTING
 from tests.support import (
     APRIL,
@@ -248,3 +249,53 @@ def test_stays_are_cut_at_midnight_and_do_not_overlap_end_to_start(report):
             (None, on("2026-03-08"), 3, 1, 26.5, 2, at("2026-03-08T01:00")),
         ]
     )
+
+
+def test_a_staffing_look_up_knows_of_bookings_that_moved_to_another_day_or_clinic(report):
+    def booked(page_id, day, clinic, *ids):
+        return page(page_id, "appointment", [{"AppointmentID": each} for each in ids], day, clinic_id=clinic)
+
+    moves = [booked(2, "2026-05-02", "8", "a"), booked(3, "2026-05-01", "9", "b")]
+    pages = [booked(1, "2026-05-01", "8", "a", "b", "c"), *moves]
+    whole = report("clinic_day_staffing", feed_pages=pages)
+    assert [row[4] for row in whole] == [1, 1, 1]
+    for row in whole:
+        assert report("clinic_day_staffing", DayRange.on(row[1]), row[0], feed_pages=pages) == bag([row])
+
+
+def test_appointments_count_in_their_latest_state(report):
+    def booking(appointment_id, status, type_name):
+        kind = {"AppointmentType": {"AppointmentTypeName": type_name}}
+        return {"AppointmentID": appointment_id, "AppointmentStatus": status} | kind
+
+    first = [booking("1", "Pending", "Consultation"), booking("2", "Pending", "Consultation"), booking("", "", "")]
+    second = [booking("1", "check out", "CONSULTATION"), booking("2", "Cancel", ""), booking("3", "Completed", {})]
+    pages = [page(number, "appointment", records, "2026-06-30") for number, records in enumerate([first, second])]
+    summary = [("type", "CONSULTATION", 1, 1), ("type", "Unspecified", 2, 1), ("total", "", 3, 2)]
+    assert report("appointment_summary", feed_pages=pages) == bag(summary)
+    assert report("appointments_on_day", feed_pages=pages) == bag([("1", None, "CONSULTATION", "check out", None, None)])
+
+
+def test_footfall_takes_its_start_and_leaves_its_end(report):
+    times = ["2026-05-01T08:59:59", "2026-05-01T09:00", "2026-05-02T08:59:59", "2026-05-02T09:00"]
+    visits = [typed(client_id="1", appointment_status="Check Out", check_out_time=time) for time in times]
+    footfall = report("daily_footfall", at(times[1]), at(times[3]), appointments=visits)
+    assert footfall == bag([(on("2026-05-01"), 1, 1), (on("2026-05-02"), 1, 1)])
+
+
+def test_a_period_summary_and_the_shift_segments(report):
+    visits = [("1", "10:00", 10), ("1", "22:00", 20), ("2", "09:00", 40), ("2", "20:59", 80)]
+    tables = {
+        "invoices": [
+            *(invoice_row(str(amount), f"2026-03-10T{time}", amount, client) for client, time, amount in visits),
+            invoice_row("void", "2026-03-10T23:00", 999, "2", cancelled=True),
+        ],
+        "invoice_items": [item("10", 7, "2026-03-10T10:00"), item("20", 5, "2026-04-01T00:00")],
+        "payments": [payment_row("1", "2026-03-31T23:59", 30), payment_row("2", "2026-03-11", 9, returned=True)],
+        "pet_owners": [typed(client_id="2", first_activity="2026-03-10T08:00")],
+    }
+    figures = {"revenue": 150, "invoices": 4, "new_client_invoices": 2, "collected": 30}
+    by_label = [("category", "Consultation", 7), ("species", "Canine", 7), ("species", "Feline", 0)]
+    expected = [*((metric, "", value) for metric, value in figures.items()), *by_label, ("species", "Others", 0)]
+    assert report("period_summary", **tables) == bag(expected)
+    assert [row[1:] for row in report("client_shift_segments", **tables)] == [(1, 2, 120, 0), (0,) * 4, (1, 2, 10, 20)]
