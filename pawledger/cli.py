@@ -13,7 +13,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from pawledger import schemas
 from pawledger.days import DayRange, parse_day
-from pawledger.jobs import facts, stock
+from pawledger.jobs import facts, reminders, stock
 from pawledger.jobs.bootstrap import bootstrap
 from pawledger.jobs.changes import OPERATIONS, apply_change
+from pawledger.jobs.daily_totals import refresh_totals
 from pawledger.jobs.landing import land_responses
-from pawledger.plans.audits import check_completeness
+from pawledger.jobs.lines import load_lines
+from pawledger.plans.audits import check_completeness, records_deleted_upstream
 from pawledger.plans.catalog import all_plans
 from pawledger.plans.dashboards import business_dashboard, live_dashboard_data
 from pawledger.plans.front_desk import client_account_summaries, clinic_day_staffing, daily_briefing
@@ -58,6 +60,7 @@ _PARAMETER_TYPES: dict[str, Callable[[str], object]] = {
     "int": int,
     "bool": lambda text: json.loads(text.lower()),
     "date": parse_day,
+    "datetime": datetime.fromisoformat,
     "DayRange": DayRange.parse,
     "Sequence[date]": lambda text: [parse_day(day) for day in text.split(",")],
     "Sequence[DayRange]": lambda text: [DayRange.parse(days) for days in text.split(",")],
@@ -114,8 +117,11 @@ class Commands:
         _print_rows(clinic_day_staffing(self.spark, self.folder, days, self.options.clinic, with_document=True))
 
     def nightly(self) -> bool:
-        """Load from the latest stored invoice day to today, then replace the stock (the default)."""
-        load, refresh = facts.catch_up(self.warehouse(), self.options.today, self.options.lookback_days)
+        """Load up to today, replace the stock, and update the reminders and daily totals (the default)."""
+        warehouse, today = self.warehouse(), self.options.today
+        load, refresh = facts.catch_up(warehouse, today, self.options.lookback_days)
+        refresh_totals(warehouse)
+        reminders.catch_up_reminders(warehouse.with_pages_until(today))
         _print(load=asdict(load), stock=asdict(refresh))
         return bool(refresh.refusal)
 
@@ -123,6 +129,30 @@ class Commands:
         """Load the pages that were requested for a range of days."""
         _print(load=asdict(facts.load_range(self.warehouse(), DayRange(self.options.first, self.options.last))))
 
+    def lines(self) -> None:
+        """Bring the wide line table up to date from all invoice pages, or from those requested for some days."""
+        load_lines(self.warehouse(), self.options.days)
+
+    def totals(self) -> None:
+        """Sum again the days that changed since the daily totals were last stored."""
+        _print(refreshed=[table.name for table in refresh_totals(self.warehouse())])
+
+    def reminders(self) -> None:
+        """Load the reminder pages requested up to today that have landed since the last run."""
+        warehouse = self.warehouse().with_pages_until(self.options.today)
+        if self.options.seed:
+            reminders.seed_reminders(warehouse)
+        _print(request_days_loaded=reminders.catch_up_reminders(warehouse))
+
+    def due(self) -> None:
+        """Print the stored reminders that fall due in a range of days."""
+        due = reminders.stored_reminders_due(self.warehouse(), DayRange(self.options.first, self.options.last))
+        _print_rows(due.orderBy("due_date", "reminder_id"))
+
+    def deleted(self) -> bool:
+        """Print the stored invoices and payments that the source no longer lists, changing nothing."""
+        return _print_rows(records_deleted_upstream(self.spark, self.folder)) > 0
+
     def history(self) -> bool:
         """Fill an empty warehouse from a start day to today."""
         loads, refresh = facts.backfill(self.warehouse(), DayRange(self.options.start, self.options.today))
@@ -245,9 +275,13 @@ def build_parser() -> argparse.ArgumentParser:
     argument("clinic", metavar="CLINIC")
     argument("day", type=_day, metavar="DAY")
 
-    argument = command(Commands.range)
-    argument("first", type=_day, metavar="FROM")
-    argument("last", type=_day, metavar="TO")
+    for method in (Commands.range, Commands.due):
+        argument = command(method)
+        argument("first", type=_day, metavar="FROM")
+        argument("last", type=_day, metavar="TO")
+
+    command(Commands.lines)("--days", type=DayRange.parse, metavar="FROM..TO")
+    command(Commands.reminders)("--seed", action="store_true", help="first add those of the exported history")
 
     command(Commands.history)("start", type=_day, metavar="START")
     command(Commands.stock)("--allow-empty", action="store_true", help="accept a snapshot without records")
@@ -289,7 +323,9 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--show", type=int, default=200, metavar="ROWS")
     argument("--export", metavar="FOLDER")
 
-    for method in (Commands.bootstrap, Commands.rekey, Commands.check, Commands.superseded, Commands.plans):
+    for method in (Commands.bootstrap, Commands.rekey, Commands.totals):
+        command(method)
+    for method in (Commands.check, Commands.deleted, Commands.superseded, Commands.plans):
         command(method)
     return parser
 
@@ -346,6 +382,8 @@ def _print(**outcome: object) -> None:
     print(json.dumps(outcome, default=str))
 
 
-def _print_rows(rows: DataFrame) -> None:
-    for (line,) in as_json_text(rows).toLocalIterator():
+def _print_rows(rows: DataFrame) -> int:
+    printed = 0
+    for printed, (line,) in enumerate(as_json_text(rows).toLocalIterator(), 1):
         print(line)
+    return printed
