@@ -1,14 +1,14 @@
 """Finding benchmark items in documents, even where their numbers, names and units were changed.
 
-Both sides are read as words, ignoring case and punctuation, and as a *template* in which numbers,
-capitalised names and units are typed placeholders. Windows of either form are joined by their hash.
-Windows that line up make a passage, which counts only if its slots are filled consistently: what the
-item repeats, the document must repeat, and names that differ in the item must differ in the document.
-
-A window that many items have, such as one of their instruction, is *crowded*: joined like the others, it
-would pair each of those items with every document that has it. It is therefore looked up only for pairs
-that another window has brought together. Items whose crowded windows are alike also form a class, and
-this shared wording is searched for once, under the first of them.
+Windows of both sides, as words and as :mod:`templates`, are joined by their hash. Template windows that line up
+make a passage, which counts only if its slots are filled consistently: a name or unit that the item repeats,
+the document must repeat, and names that differ in the item must differ in the document. Numbers are free.
+
+Items often share wording, such as an instruction or a whole template. Joined one by one, each of them would meet
+every document that has it. They are therefore searched for in *classes*, formed alike at every size. An item has
+one *view* for each degree of commonness among its windows: those that are at least so common. Items with the
+same view are a class, and only a view's rarest windows bring it together with a document. Whatever a document
+has of an item lies within the view of the rarest such window, so no link is lost.
 """
 
 from __future__ import annotations
@@ -16,35 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.corpus import boxed, row_key, whole_text
+from pawledger.llm.corpus import boxed, row_key
 from pawledger.llm.joins import BROADCAST_ROWS, join_side_table
+from pawledger.llm.templates import NAME, SLOTS, UNIT, first_words, read_forms, windows
 from pawledger.operators.frames import stack
 from pawledger.operators.skew import with_group_figures
 from pawledger.session import written_table
 
-NUMBER, UNIT, NAME = 1, 2, 3
-
-# English words that stand for a number, and units of money, share, length, mass, volume, time and speed.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-UNIT_WORDS = """
-    $ € £ ¥ ₹ dollar dollars euro euros cent cents rupee rupees yen % percent ° degree degrees
-    mm cm m km ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
-    centimeter centimeters centimetre centimetres kilometer kilometers kilometre kilometres
-    mg g kg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons tonne tonnes
-    ml l liter liters litre litres gallon gallons cup cups pint pints
-    ms sec seconds min minute minutes h hr hour hours day days week weeks month months year years mph kph
-""".split()
-
-# Scripts written without spaces are read one character to a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{Nd}}(?:[\p{{Nd}}.,]*\p{{Nd}})?|[\p{{Sc}}%°{_UNSPACED}]"
-# A template window with fewer ordinary words than this would match any list of figures or names.
-_MIN_ORDINARY_WORDS = 3
+# A template window with fewer ordinary words than this also fits many innocent sentences.
+_TELLING_WORDS = 3
 # How many bare hashes take the room of one row of the index.
 _HASHES_PER_ROW = 8
+_POSTING = ["as_template", "item_at", "first_word", "last_word", "hash", "width", "telling", "kind", "was"]
 
 
 def benchmark_matches(
@@ -53,69 +36,76 @@ def benchmark_matches(
     window: int = 8,
     leak_words: int = 13,
     min_item_words: int = 5,
-    crowded_from: int = 32,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """One row per document ``key`` and benchmark ``item_id`` that share a window.
+    """One row per document ``key`` and class of items that share a window, with all its ``item_ids`` and ``n_items``.
 
-    ``matched_words`` are the item's words within verbatim windows or consistent passages, and the item
-    has ``leaked`` if they are ``leak_words`` or all of it. ``reworded`` says that some slot among them was
-    changed. An item shorter than ``window`` must occur whole, and one of fewer than ``min_item_words``,
-    such as a null or empty one, is no evidence and matches nothing. Repeated rows count once.
+    ``matched_words`` are an item's words within verbatim windows or consistent passages, and ``reworded`` says
+    that some slot among them was changed. If they are ``leak_words`` or the whole item, every item of the class
+    has ``leaked``, or is only ``suspected`` where the evidence is weak: the item has fewer than ``min_item_words``,
+    or the match rests on template windows that are nearly all slots. An item shorter than ``window`` must occur
+    whole, and a window of nothing but slots must occur verbatim.
 
-    A window is crowded if the benchmark has it ``crowded_from`` times. Where a document shares only such
-    windows with some items, the smallest id stands for its class, and wording that is too short to
-    leak has no row. No contaminated document is missed for that.
+    Null and empty texts match nothing, repeated rows count once, and further columns are ignored. Either table
+    may be empty. Texts are read whole, which takes about 30 bytes a word for the one row in hand.
     """
-    index = _benchmark_index(benchmark, window, min_item_words, crowded_from)
-    widths = index.agg(F.collect_set("item_width")).first()[0] or [window]
-    texts = _as_words(docs, row_key().alias("key")).withColumn("width", F.explode(F.lit(widths)))
-    probes = _windows(texts, window).selectExpr("hash", "key", "at", "words AS now")
+    classes = written_table(_classes(_postings(benchmark, window, leak_words)))
+    index = classes.select("class_id", "rarest", F.inline("windows"))
+    index = written_table(index.select("class_id", (F.col("commonness") == F.col("rarest")).alias("opens"), *_POSTING))
+    sought = index.agg(F.collect_set(F.struct("as_template", "width"))).first()[0] or [(False, window)]
+    shapes = F.array(*(F.struct(F.lit(form).alias("as_template"), F.lit(size).alias("width")) for form, size in sought))
+    forms = read_forms(docs, row_key().alias("key")).select("*", F.inline(shapes))
+    probes = windows(forms).selectExpr("hash", "key", "at", "fillers AS now")
     hashes = written_table(index.select("hash").distinct())
     found = written_table(join_side_table(probes, hashes, "hash", "key", broadcast_rows * _HASHES_PER_ROW).distinct())
 
     def beside(rows: DataFrame, postings: DataFrame, on: str) -> DataFrame:
         return join_side_table(rows, postings, on, "key", broadcast_rows)
 
-    crowded = index.filter("crowded")
-    opening = beside(found, index.filter("NOT crowded"), "hash")
-    completing = beside(opening.select("key", "item").distinct(), crowded, "item").join(found, ["key", "hash"])
-    hits = stack([opening, completing, beside(found, _shared_wordings(crowded, leak_words), "hash")])
-
-    pair = ["key", "item", "item_words"]
-    passages = hits.groupBy(*pair, "for_class", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        _union(_covered()).alias("covered"),
-        _union(F.when(F.col("was") == F.col("now"), _covered())).alias("verbatim"),
-        F.flatten(F.collect_set(_slots("now"))).alias("slots"),
+    pair = ["key", "class_id"]
+    opening = beside(found, index.filter("opens"), "hash")
+    completing = beside(opening.select(*pair).distinct(), index.filter("NOT opens"), "class_id")
+    hits = stack([opening, completing.join(found, ["key", "hash"])])
+
+    shift = F.when(F.col("as_template"), F.col("at") - F.col("item_at")).alias("shift")
+    covered = F.sequence("first_word", "last_word")
+    passages = hits.groupBy(*pair, "as_template", shift).agg(
+        _union(covered).alias("covered"),
+        _union(F.when(F.col("telling"), covered)).alias("telling"),
+        F.flatten(F.collect_set(_bound_slots(F.arrays_zip("kind", "was", "now")))).alias("slots"),
     )
-    counted = F.when(_consistent(F.col("slots")), F.col("covered")).otherwise(F.col("verbatim"))
-    sizes = F.size(_union(counted)).alias("matched_words"), F.size(_union(F.col("verbatim"))).alias("verbatim_words")
-    matches = (
-        passages.groupBy(*pair, "for_class")
-        .agg(F.struct(*sizes).alias("sizes"))
-        .groupBy(*pair)
-        .agg(F.max("sizes").alias("sizes"))
-        .select(*pair, "sizes.*")
+    matches = passages.filter(_consistent(F.col("slots"))).groupBy(*pair).agg(
+        F.size(_union(F.col("covered"))).alias("matched_words"),
+        F.size(_union(F.col("telling"))).alias("telling_words"),
+        F.size(_union(F.when(~F.col("as_template"), F.col("covered")))).alias("verbatim_words"),
     )
-    return matches.select(
-        "key",
-        "item.item_id",
-        "item_words",
-        "matched_words",
-        (F.col("matched_words") > F.col("verbatim_words")).alias("reworded"),
-        (F.col("matched_words") >= F.least("item_words", F.lit(leak_words))).alias("leaked"),
+    matched, needed = F.col("matched_words"), F.col("needed")
+    leaked = (F.col("telling_words") >= needed) & (needed >= min(min_item_words, leak_words))
+    return written_table(matches).join(classes, "class_id").select(
+        *pair,
+        "n_items",
+        "item_ids",
+        matched,
+        (matched > F.col("verbatim_words")).alias("reworded"),
+        leaked.alias("leaked"),
+        ((matched >= needed) & ~leaked).alias("suspected"),
     )
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per input row: ``doc_id``, whether it is ``contaminated``, the leaked ``item_ids`` and their ``matched_words``.
+    """Per input row: ``doc_id``, whether it is ``contaminated``, and all the ``item_ids`` that have leaked into it.
 
+    ``matched_words`` are those of its longest leak, and ``suspected_ids`` the further items with weak evidence.
     Null and empty texts are clean, as is everything when the benchmark is empty.
     """
-    leaks = (
-        matches.filter("leaked")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sum("matched_words").alias("matched_words"))
+
+    def ids(verdict: str) -> Column:
+        return F.sort_array(_union(F.when(F.col(verdict), F.col("item_ids"))))
+
+    leaks = matches.filter("leaked OR suspected").groupBy("key").agg(
+        ids("leaked").alias("item_ids"),
+        F.max(F.when(F.col("leaked"), F.col("matched_words"))).cast("long").alias("matched_words"),
+        F.array_except(ids("suspected"), ids("leaked")).alias("suspected_ids"),
     )
     return (
         docs.select(row_key().alias("key"))
@@ -125,6 +115,7 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
             F.isnotnull("matched_words").alias("contaminated"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             F.zeroifnull("matched_words").alias("matched_words"),
+            F.coalesce("suspected_ids", F.array()).alias("suspected_ids"),
         )
     )
 
@@ -135,89 +126,79 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return boxed(docs, key=row_key()).join(contaminated, "key", "anti").select("row.*")
 
 
-def _benchmark_index(benchmark: DataFrame, window: int, min_item_words: int, crowded_from: int) -> DataFrame:
-    """Each item's windows by ``hash``, with their words as ``was`` and their template as ``kind``."""
-    items = _as_words(benchmark, F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"))
-    sized = items.withColumns({"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
-    postings = _windows(sized.filter(F.col("item_words") >= max(min_item_words, 1)), window).selectExpr(
-        "hash", "item", "item_words", "width AS item_width", "at AS item_at", "words AS was", "template AS kind"
+def _postings(benchmark: DataFrame, window: int, leak_words: int) -> DataFrame:
+    """Each item's windows, the words that they cover, and their ``commonness``: the bits in their count."""
+    as_template, at, width = F.col("as_template"), F.col("at"), F.col("width")
+    forms = (
+        read_forms(benchmark, F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"))
+        .withColumns({"needed": F.least(F.size("words"), F.lit(leak_words)), "first_words": first_words()})
+        .withColumn("as_template", F.explode(F.lit([False, True])))
+        .withColumn("width", F.least(F.when(as_template, F.size("template")).otherwise(F.size("words")), F.lit(window)))
     )
-    crowded = (F.count("*") >= crowded_from).alias("crowded")
-    return written_table(with_group_figures(written_table(postings.distinct()), "hash", "item", crowded))
-
-
-def _shared_wordings(crowded: DataFrame, leak_words: int) -> DataFrame:
-    """The crowded windows of the first item of each class, if they cover enough words to leak on their own.
 
-    A class has the same windows at the same distances, and repeats the same slots. ``for_class`` is set
-    where it has further items, so that the first one's other windows cannot count against them.
-    """
-    windows = F.sort_array(F.collect_list(F.struct("item_at", "hash", "kind", _slots()["was"].alias("fillers"))))
-    items = crowded.groupBy("item", F.least("item_words", F.lit(leak_words)).alias("needed")).agg(
-        windows.alias("windows"), F.min("item_at").alias("first_at"), F.size(_union(_covered())).alias("covered")
-    )
-    layout = F.transform("windows", lambda each: F.xxhash64(each.item_at - F.col("first_at"), each.hash, each.kind))
-    repeats = F.transform("fillers", lambda filler: F.array_position("fillers", filler))
-    classes = (
-        items.filter("covered >= needed")
-        .withColumn("fillers", F.flatten("windows.fillers"))
-        .groupBy(F.xxhash64("needed", layout, repeats))
-        .agg(F.min("item").alias("item"), F.when(F.count("*") > 1, True).alias("for_class"))
-    )
-    return written_table(crowded.join(classes.select("item", "for_class"), "item"))
+    def word_at(place: Column) -> Column:
+        return F.when(as_template, F.element_at("first_words", place)).otherwise(place)
 
+    ordinary = F.size(F.filter("symbols", lambda symbol: ~symbol.isin(*SLOTS)))
+    described = {
+        "item_at": at,
+        "first_word": word_at(at),
+        "last_word": word_at(at + width) - 1,
+        "telling": ~as_template | (ordinary >= _TELLING_WORDS),
+        "kind": F.when(as_template, F.col("symbols")),
+        "was": F.col("fillers"),
+    }
+    sought = windows(forms.filter(width > 0)).filter(~as_template | ordinary.between(1, width - 1))
+    postings = written_table(sought.withColumns(described).select("item", "needed", *_POSTING).distinct())
+    return with_group_figures(postings, "hash", "item", F.length(F.bin(F.count("*"))).alias("commonness"))
 
-def _as_words(rows: DataFrame, identity: Column) -> DataFrame:
-    """Each text as the hashes of its ``words``, and as the ``template`` that has placeholders among them."""
 
-    def placeholder(token: Column, folded: Column) -> Column:
-        return (
-            F.when(token.rlike(r"^\p{Nd}") | folded.isin(NUMBER_WORDS), NUMBER)
-            .when(folded.isin(UNIT_WORDS), UNIT)
-            .when((token != folded) & token.rlike(r"^\p{Lu}.*\p{Ll}"), NAME)
-            .otherwise(F.xxhash64(folded))
-        )
+def _classes(postings: DataFrame) -> DataFrame:
+    """Each class whose view is long enough to leak, with its members and the ``windows`` of the first of them.
 
-    def fold(token: Column) -> Column:
-        return F.replace(F.lower(token), F.lit("ß"), F.lit("ss"))
-
-    return (
-        rows.select(identity, F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0).alias("tokens"))
-        .withColumn("folded", F.transform("tokens", fold))
-        .withColumn("words", F.transform("folded", lambda word: F.xxhash64(word)))
-        .withColumn("template", F.zip_with("tokens", "folded", placeholder))
-        .drop("tokens", "folded")
+    Views are the same if they have the same windows at the same distances, and repeat the same slots.
+    """
+    all_windows = F.sort_array(F.collect_list(F.struct(*_POSTING, "commonness")))
+    views = (
+        postings.groupBy("item", "needed")
+        .agg(all_windows.alias("windows"), F.collect_set("commonness").alias("rarest"))
+        .withColumn("rarest", F.explode("rarest"))
+        .withColumn("windows", F.filter("windows", lambda each: each.commonness >= F.col("rarest")))
+        .withColumn("templated", F.filter("windows", lambda each: each.as_template))
     )
 
-
-def _windows(texts: DataFrame, widest: int) -> DataFrame:
-    """Every window of ``width`` words, starting ``at`` 1, under the ``hash`` of its words and that of its template."""
-    starts = F.when(F.size("words") >= F.col("width"), F.sequence(F.lit(1), F.size("words") - F.col("width") + 1))
-    windows = texts.withColumn("at", F.explode(starts)).withColumns(
-        {name: F.slice(name, F.col("at"), F.col("width")) for name in ("words", "template")}
-    )
-    ordinary = sum(F.when(F.get("words", at) == F.get("template", at), 1).otherwise(0) for at in range(widest))
-    has_template = F.col("ordinary").between(_MIN_ORDINARY_WORDS, F.col("width") - 1)
-    forms = F.when(has_template, F.lit([False, True])).otherwise(F.lit([False]))
+    def placed(each: Column) -> Column:
+        words = each.first_word - F.col("first_word"), each.last_word - F.col("first_word")
+        return F.xxhash64(each.hash, *words, F.when(each.as_template, each.item_at - F.col("first_place")))
+
+    slots = F.arrays_zip(F.flatten("templated.kind").alias("kind"), F.flatten("templated.was").alias("was"))
+    covered = F.flatten(F.transform("windows", lambda each: F.sequence(each.first_word, each.last_word)))
+    described = {
+        "first_word": F.array_min("windows.first_word"),
+        "first_place": F.array_min("templated.item_at"),
+        "fillers": _bound_slots(slots)["was"],
+    }
+    repeats = F.transform("fillers", lambda filler: F.array_position("fillers", filler))
     return (
-        windows.withColumn("ordinary", ordinary)
-        .withColumn("as_template", F.explode(forms))
-        .withColumn("hash", F.when(F.col("as_template"), F.xxhash64("template")).otherwise(F.xxhash64("words")))
+        views.filter(F.size(F.array_distinct(covered)) >= F.col("needed"))
+        .withColumns(described)
+        .groupBy(F.xxhash64("needed", F.transform("windows", placed), repeats).alias("class_id"), "needed", "rarest")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.sort_array(F.collect_set("item.item_id")).alias("item_ids"),
+            F.min_by("windows", "item").alias("windows"),
+        )
     )
 
 
-def _covered() -> Column:
-    return F.sequence("item_at", F.col("item_at") + F.col("item_width") - 1)
-
-
-def _slots(*also: str) -> Column:
-    """The places of an item's window that hold a number, name or unit."""
-    return F.filter(F.arrays_zip("kind", "was", *also), lambda slot: slot["kind"] != slot["was"])
+def _bound_slots(places: Column) -> Column:
+    """Of a template's places, those whose fillers have to be consistent."""
+    return F.filter(places, lambda place: place["kind"].isin(NAME, UNIT))
 
 
-def _union(positions: Column) -> Column:
-    """The distinct positions in a group's arrays, which are no more than one benchmark item has words."""
-    return F.array_distinct(F.flatten(F.collect_set(positions)))
+def _union(arrays: Column) -> Column:
+    """The distinct values in a group's arrays: words of one item, or items of the benchmark."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def _consistent(slots: Column) -> Column:

@@ -2,13 +2,14 @@
 
 import random
 from functools import partial
+from itertools import product
 
 import pytest
 
 from pawledger.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from pawledger.llm.plans import benchmark_leaks
 from pawledger.operators.frames import literal_rows
-from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, runs_python, stored, with_clashes
+from tests.llm.support import ODD_ROWS, documents, odd_documents, only_spark_functions, prose, stored, with_clashes
 from tests.support import bag, tuples
 
 QUESTION = "{} buys {} {} of apples and gives {} {} to {}. How much of the fruit is left for {} at the end?"
@@ -20,11 +21,17 @@ LEAKS = {
     "shouted": ORIGINAL.upper().replace(" ", "!!\n"),
     "lower case": ORIGINAL.lower(),
     "other values": QUESTION.format("Émile", "1,250.5", "pounds", "three", "pounds", "McKay", "Émile"),
+    "longer values": QUESTION.format("Mary Ann", "twenty-five", "hours", "1/2", "hour", "Jean-Luc Roy", "Mary Ann"),
     "13 words of an item": " ".join(LONG_ITEM[20:33]),
     "interrupted": " ".join([*LONG_ITEM[:9], "aside", *LONG_ITEM[9:18]]),
     "a whole short item": "name the largest moon of Saturn",
     "an unspaced script": "问题如下这个三角形的面积是多少请回答",
 }
+SUSPECTS = {
+    "a trivial item": "yes it is",
+    "a very short item": "define carbon fixation",
+    "little but slots": "What is 20% of 300 euros?",
+}
 CLEAN = {
     "a name changes midway": QUESTION.format("Carol", 7, "kg", 2, "kg", "Dan", "Erin"),
     "two names become one": QUESTION.format("Carol", 7, "kg", 2, "kg", "Carol", "Carol"),
@@ -32,7 +39,6 @@ CLEAN = {
     "slots of other types": QUESTION.format(3, "Carol", "kg", "Dan", "kg", 4, 3),
     "12 words of an item": " ".join(LONG_ITEM[20:32]),
     "only figures": "9 8 7 6 5 4 3 2 1 0",
-    "a trivial item": "yes it is",
 }
 
 
@@ -40,17 +46,18 @@ def benchmark(spark, texts):
     return literal_rows(spark, "item_id long, text string", enumerate(texts))
 
 
-@pytest.mark.parametrize("broadcast_rows, crowded_from", [(0, 32), (10_000, 32), (10_000, 1)])
-def test_reworded_items_are_caught_and_lookalikes_are_not(spark, broadcast_rows, crowded_from):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_reworded_items_are_caught_and_lookalikes_are_not(spark, broadcast_rows):
     items = [ORIGINAL, " ".join(LONG_ITEM), "Name the largest moon of Saturn.", "这个三角形的面积是多少", None, ""]
-    items += ["11 12 13 14 15 16 17 18 19 20", "Yes, it is."]
-    cases = LEAKS | CLEAN
+    items += ["11 12 13 14 15 16 17 18 19 20", "Yes, it is.", "Define carbon fixation", "What is 15% of 240 dollars?"]
+    cases = LEAKS | SUSPECTS | CLEAN
     docs = documents(spark, enumerate(f"{prose(name, 30)} {text} {prose(text, 5)}" for name, text in cases.items()))
-    matches = benchmark_matches(docs, benchmark(spark, items), crowded_from=crowded_from, broadcast_rows=broadcast_rows)
-    leaked = {list(cases)[row.key.doc_id]: row for row in matches.filter("leaked").collect()}
+    matches = benchmark_matches(docs, benchmark(spark, items), broadcast_rows=broadcast_rows).collect()
+    leaked = {list(cases)[row.key.doc_id]: row for row in matches if row.leaked}
     assert set(leaked) == set(LEAKS)
-    assert [name for name, row in leaked.items() if row.reworded] == ["other values"]
-    assert (leaked["interrupted"].item_id, leaked["interrupted"].matched_words) == (1, 18)
+    assert {list(cases)[row.key.doc_id] for row in matches if row.suspected} == set(SUSPECTS)
+    assert {name for name, row in leaked.items() if row.reworded} == {"other values", "longer values"}
+    assert (leaked["interrupted"].item_ids, leaked["interrupted"].matched_words) == ([1], 18)
 
 
 def test_wording_that_many_items_share_does_not_pair_each_with_every_document(spark):
@@ -60,34 +67,94 @@ def test_wording_that_many_items_share_does_not_pair_each_with_every_document(sp
     # The last text has 13 words of item 7 only if the instruction's windows count as well.
     texts += [items[205], " ".join(items[7].split()[:13])]
     matches = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, items))
-    expected = [(doc_id, 200, 15, True) for doc_id in range(100, 201)] + [(200, 205, 21, True), (201, 7, 13, True)]
-    assert bag(tuples(matches, "key.doc_id", "item_id", "matched_words", "leaked")) == bag(expected)
-
-
-def test_crowding_changes_no_verdict(spark):
+    expected = [(doc_id, list(range(200, 400)), 15, True) for doc_id in range(100, 201)]
+    expected += [(200, [205], 21, True), (201, [7], 13, True)]
+    assert sorted(tuples(matches, "key.doc_id", "item_ids", "matched_words", "leaked")) == expected
+
+
+def test_every_item_of_a_template_is_linked_however_many_there_are(spark):
+    sizes = (1, 2, 31, 32, 2000)
+    forms = [f"{{}} {prose(size, 5)} {{}} {prose(-size, 5)} {{}} {prose(size + 0.5, 4)}" for size in sizes]
+    items = [(at, form.format("Ann", n, n + 1)) for at, form in enumerate(forms) for n in range(sizes[at])]
+    docs = documents(spark, enumerate(form.format("Mary Lou", 0.5, 0.25) for form in forms))
+    matches = benchmark_matches(docs, benchmark(spark, [text for _, text in items]))
+    assert sorted(tuples(matches, "key.doc_id", "n_items")) == list(enumerate(sizes))
+    members = {at: [item_id for item_id, item in enumerate(items) if item[0] == at] for at in range(len(sizes))}
+    assert dict(tuples(contamination_report(docs, matches), "doc_id", "item_ids")) == members
+
+
+def plain_leak(item, text):
+    """Whether 13 of an item's words are in a text, by trying every alignment. Each slot here is one word."""
+
+    def symbol(word):
+        return "#" if word.isdigit() else "unit" if word in ("kg", "tons") else "Name" if word.istitle() else word
+
+    def agree(pairs, kind):
+        return {(was, now) for was, now in pairs if symbol(was) == kind}
+
+    item, text, covered = item.split(), text.split(), set()
+    for shift in range(-len(item), len(text)):
+        passage, pairs = set(), set()
+        for at in range(max(0, -shift), min(len(item), len(text) - shift) - 7):
+            was, now = item[at : at + 8], text[at + shift : at + shift + 8]
+            covered |= set(range(at, at + 8)) if was == now else set()
+            if list(map(symbol, was)) == list(map(symbol, now)):
+                passage, pairs = passage | set(range(at, at + 8)), pairs | set(zip(was, now))
+        names, units = agree(pairs, "Name"), agree(pairs, "unit")
+        if len(names | units) == len(dict(names | units)) and len(names) == len({now for _, now in names}):
+            covered |= passage
+    return len(covered) >= 13
+
+
+def test_classes_lose_no_link_that_a_search_of_all_pairs_finds(spark):
     chance = random.Random(6)
 
     def question(names, units):
         name, unit, number = (partial(chance.choice, values) for values in (names, units, range(2, 9)))
-        return QUESTION.format(name(), number(), unit(), number(), unit(), name(), name())
+        filled = QUESTION.format(name(), number(), unit(), number(), unit(), name(), name())
+        return filled.replace(". How", " so how").rstrip("?")
 
     items = [question(["Ann", "Ben", "Cy"], ["kg"]) + f" {prose(n, 4)}" for n in range(12)]
     texts = [question(["Ann", "Dee", "Eli"], ["kg", "tons"]).split() for _ in range(60)]
-    docs = documents(spark, enumerate(" ".join(words[chance.randrange(4) : chance.randint(12, 24)]) for words in texts))
-    all_pairs, by_class = (
-        set(tuples(benchmark_matches(docs, benchmark(spark, items), crowded_from=limit).filter("leaked"), "key.doc_id"))
-        for limit in (1000, 2)
-    )
-    assert by_class == all_pairs and 10 < len(all_pairs) < 50
+    texts = [" ".join(words[chance.randrange(4) : chance.randint(12, 25)]) for words in texts]
+    docs = documents(spark, enumerate(texts))
+    report = contamination_report(docs, benchmark_matches(docs, benchmark(spark, items))).collect()
+    expected = {(doc, item) for doc, item in product(range(60), range(12)) if plain_leak(items[item], texts[doc])}
+    assert {(row.doc_id, item_id) for row in report for item_id in row.item_ids} == expected
+    assert 10 < sum(row.contaminated for row in report) < 50
+
+
+def test_recall_on_variants_with_longer_names_and_independent_numbers(spark):
+    chance = random.Random(7)
+    values = {
+        "a": ["Natalia", "Mary Ann", "Jean-Luc", "Li Na Wang"],
+        "b": ["Tom", "Ana Maria", "McKay", "Émile Roy"],
+        "n": [2, 2, 48, "1,250.5", "3/4", "seven", "twenty five", "3 million"],
+        "u": ["kg", "miles", "hours", "euros"],
+    }
+
+    def filled(form):
+        named = {slot: chance.choice(values[slot]) for slot in "abu"}
+        return form.format(*chance.choices(values["n"], k=9), **named)
+
+    def form(seed):
+        slots = chance.choices(["{a}", "{b}", "{}", "{} {u}"], k=chance.randint(3, 6))
+        return " ".join(f"{slot} {prose((seed, at), chance.randint(2, 6))}" for at, slot in enumerate(slots)) + "?"
+
+    forms = [form(number) for number in range(400)]
+    docs = documents(spark, ((at, f"{prose(at, 9)}. {filled(each)} Answer: 7") for at, each in enumerate(forms)))
+    report = contamination_report(docs, benchmark_matches(docs, benchmark(spark, map(filled, forms[:200])))).collect()
+    assert sum(row.item_ids == [row.doc_id] for row in report) == 200
+    assert not [row for row in report if row.doc_id >= 200 and (row.item_ids or row.suspected_ids)]
 
 
 def test_the_sample_matches_a_search_for_whole_items(spark, sample_dir):
     items = [(item_id, text.upper()) for item_id, text in sorted(stored(sample_dir, "benchmark"))]
     shouted = {row[0]: row[1].upper() for row in stored(sample_dir, "documents")}
     expected = {doc_id: [item_id for item_id, item in items if item in text] for doc_id, text in shouted.items()}
-    report = benchmark_leaks(spark, sample_dir)
-    assert not runs_python(report) and any(expected.values())
-    rows = report.collect()
+    with only_spark_functions() as checked:
+        rows = checked(benchmark_leaks(spark, sample_dir)).collect()
+    assert any(expected.values())
     assert {row.doc_id: row.item_ids for row in rows} == expected
     assert all(row.contaminated == bool(row.item_ids) for row in rows)
 
@@ -105,5 +172,5 @@ def test_odd_rows_and_an_item_at_the_end_of_a_long_text(spark):
 
 def test_empty_tables(spark):
     none, one = documents(spark, []), documents(spark, [(1, ORIGINAL)])
-    assert tuples(contamination_report(one, benchmark_matches(one, benchmark(spark, [])))) == [(1, False, [], 0)]
+    assert tuples(contamination_report(one, benchmark_matches(one, benchmark(spark, [])))) == [(1, False, [], 0, [])]
     assert tuples(contamination_report(none, benchmark_matches(none, benchmark(spark, [ORIGINAL])))) == []

@@ -8,7 +8,7 @@ from pawledger.llm.joins import join_side_table
 from pawledger.llm.mixing import Mixture
 from pawledger.llm.plans import source_mix
 from pawledger.llm.prefix_sums import with_totals_before
-from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, runs_python, stored, words_of
+from tests.llm.support import ODD_ROWS, documents, odd_documents, only_spark_functions, prose, stored, words_of
 from tests.support import bag, tuples
 
 
@@ -39,8 +39,8 @@ def assert_meets_targets(allocation, rows, slack=0.5):
 
 
 def test_every_source_of_the_sample_gets_its_exact_budget(spark, sample_dir):
-    allocation = source_mix(spark, sample_dir)
-    assert not runs_python(allocation)
+    with only_spark_functions() as checked:
+        allocation = checked(source_mix(spark, sample_dir))
     assert_meets_targets(allocation.collect(), stored(sample_dir, "documents"))
 
 
