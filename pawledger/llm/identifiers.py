@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import xxhash
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-SLOT = "<>"
+
+# The shapes of identifiers, as patterns write them. A pattern vouches only for strings of its own shape.
+CODE, SHORT_CODE, NAME, WORD = "<>", "<short>", "<name>", "<word>"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
@@ -17,13 +20,39 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Groups of digits with their separators, or a word with the punctuation inside it, that has a digit, @ or _.
-_SIGN_OF_IDENTIFIER = re.compile(r"[0-9@_]")
-_CANDIDATE = re.compile(r"[+(]?[0-9]++(?:(?:\) ?| \(|[ ./-])[0-9]++)*+(?![\w@])|\w++(?:[.@+/-]\w++)*+")
-_MIN_CANDIDATE_LENGTH = 6
+# A code has a digit, @ or _. It is groups of digits with their separators, or a word with the punctuation inside it.
+# Each group checks its own end, so that a long run of them is read once.
+_SIGN_OF_CODE = re.compile(r"[0-9@_]")
+_GROUP = r"[0-9]++(?:[./-][0-9]++)*+(?![\w@])"
+_CODE_OR_WORD = re.compile(rf"[+(]?{_GROUP}(?:(?:\) ?| \(?){_GROUP})*+|\w++(?:[.@+/-]\w++)*+")
+_FULL_CODE_LENGTH = 6
+# Dates and amounts have fewer letters and digits than this, so a longer code hardly recurs by chance.
+_DISTINCTIVE_LENGTH = 9
 _NOT_A_DIGIT = re.compile(r"[^0-9]")
-_CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
-_CONTEXT_CHARACTERS = 48
+_TOKEN = re.compile(r"[^\W\d_]++|\d++|\S")
+
+
+class Seeds:
+    """Known identifiers of any shape, to be found token for token, whatever their case."""
+
+    def __init__(self, values: Iterable[str] = ()):
+        self.shapes, self._tree = {CODE}, {}
+        for value in filter(str.strip, values):
+            self.shapes.add(_shape(value.strip()))
+            node = self._tree
+            for token in _TOKEN.findall(value):
+                node = node.setdefault(token.lower(), {})
+            node[None] = True
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where each of them occurs, other than within a longer word."""
+        followed = []
+        for token in _TOKEN.finditer(text) if self._tree else ():
+            start, end = token.span()
+            if not text[start - 1 : start].isalnum():
+                followed.append((start, self._tree))
+            followed = [(begun, node[token[0].lower()]) for begun, node in followed if token[0].lower() in node]
+            yield from ((begun, end) for begun, node in followed if None in node and not text[end : end + 1].isalnum())
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -38,47 +67,72 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return spans
 
 
-def mentions(text: str) -> list[dict]:
-    """The base spans, and with no ``kind`` the other identifier-like strings, each with the patterns around it."""
-    if not _SIGN_OF_IDENTIFIER.search(text):
+def mentions(text: str, seeds: Seeds) -> list[dict]:
+    """The base spans, and with no ``kind`` the seeds and other strings of their shapes, each with its patterns.
+
+    No pattern of a shape that no seed has could ever be trusted, so strings of such shapes are left out.
+    """
+    if seeds.shapes == {CODE} and not _SIGN_OF_CODE.search(text):
         return []
-    spans = base_spans(text)
-    taken = bytearray(len(text))
+    spans, taken, backwards = base_spans(text), bytearray(len(text)), text[::-1]
     for start, end, _ in spans:
         taken[start:end] = b"\1" * (end - start)
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        if end - start >= _MIN_CANDIDATE_LENGTH and _SIGN_OF_IDENTIFIER.search(match[0]) and 1 not in taken[start:end]:
-            spans.append((start, end, None))
+    others = sorted(set(chain(seeds.spans(text), _candidates(text, seeds.shapes))))
+    spans += [(start, end, None) for start, end in others if 1 not in taken[start:end]]
     return [
         {
             "start": start,
             "end": end,
             "kind": kind,
             "instance": instance_of(text[start:end]),
-            "patterns": _patterns(text, start, end),
+            "distinctive": _is_distinctive(text[start:end]),
+            "patterns": _patterns(text, backwards, start, end),
         }
         for start, end, kind in spans
     ]
 
 
 def instance_of(value: str) -> int:
-    """One number for all spellings of an identifier: case is ignored, as is the punctuation in a number."""
-    plain = value.lower() if any(map(str.isalpha, value)) else _digits(value)
-    return xxhash.xxh64_intdigest(plain.encode()) - 2**63
+    """One number for an identifier, whatever its case and spacing. Other punctuation makes it another."""
+    return xxhash.xxh64_intdigest(" ".join(_TOKEN.findall(value.lower())).encode()) - 2**63
+
+
+def _shape(value: str) -> str:
+    if _SIGN_OF_CODE.search(value):
+        return CODE if len(value) >= _FULL_CODE_LENGTH else SHORT_CODE
+    return NAME if value[0].isupper() else WORD
+
+
+def _is_distinctive(value: str) -> bool:
+    return sum(map(str.isalnum, value)) >= _DISTINCTIVE_LENGTH and (_shape(value) == CODE or " " in value)
+
+
+def _candidates(text: str, shapes: set[str]) -> Iterator[tuple[int, int]]:
+    """A name is a run of capitalised words, with or without its first, which may merely open a sentence."""
+    runs = []
+    for match in _CODE_OR_WORD.finditer(text):
+        shape, (start, end) = _shape(match[0]), match.span()
+        if shape not in shapes:
+            continue
+        if shape != NAME:
+            yield start, end
+        elif runs and start == runs[-1][-1][1] + 1 and text[start - 1] == " ":
+            runs[-1].append((start, end))
+        else:
+            runs.append([(start, end)])
+    yield from ((start, run[-1][1]) for run in runs for start, _ in run[:2])
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The short contexts of a span that hold a word: up to three tokens before, two after, or one on each side."""
+def _patterns(text: str, backwards: str, start: int, end: int) -> list[str]:
+    """A span's contexts that hold a word: up to three whole tokens before, two after, or one on each side."""
 
-    def tokens(context: str) -> list[str]:
-        found = _CONTEXT_TOKEN.findall(context.lower())
-        return ["0" if _SIGN_OF_IDENTIFIER.search(token) else token for token in found]
+    def tokens(source: str, at: int, count: int) -> list[str]:
+        return ["0" if token[0].isdecimal() else token[0] for token in islice(_TOKEN.finditer(source, at), count)]
 
-    left = tokens(text[max(start - _CONTEXT_CHARACTERS, 0) : start])
-    right = tokens(text[end : end + _CONTEXT_CHARACTERS])
+    left = [token[::-1].lower() for token in reversed(tokens(backwards, len(text) - start, 3))]
+    right, slot = [token.lower() for token in tokens(text, end, 2)], _shape(text[start:end])
     contexts = (left[-1:], []), (left[-2:], []), (left[-3:], []), (left[-1:], right[:1]), ([], right[:2])
-    return sorted({" ".join([*one, SLOT, *other]) for one, other in contexts if any(map(str.isalpha, one + other))})
+    return sorted({" ".join([*one, slot, *other]) for one, other in contexts if any(map(str.isalpha, one + other))})
 
 
 def _mail_addresses(text: str) -> Iterator[tuple[int, int]]:

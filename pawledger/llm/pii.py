@@ -9,16 +9,20 @@ of one kind is trusted; its other instances become known, and may in turn make f
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import count, islice
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.llm.batches import limit_batch_bytes, portions, strings, text_bytes
 from pawledger.llm.corpus import boxed, row_key, whole_text
-from pawledger.llm.identifiers import BASE_KINDS, instance_of, mentions
+from pawledger.llm.identifiers import BASE_KINDS, Seeds, instance_of, mentions
 from pawledger.llm.joins import look_up
+from pawledger.operators.frames import literal_rows
 from pawledger.session import written_table
 
 # What a pattern's unknown instance counts against it, where one of another kind counts 1, and the doubt
@@ -26,10 +30,13 @@ from pawledger.session import written_table
 UNKNOWN_WEIGHT = 0.25
 PRIOR_DOUBT = 2.0
 
+# Own seeds are sent to every task, so more of them than this are refused.
+MOST_SEED_CHARACTERS = 4 << 20
+
 _SPAN = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
-_MENTION = pa.struct(_SPAN | {"instance": pa.int64(), "patterns": pa.list_(pa.string())})
-_SCANNED = """key struct<doc_id: long, text_hash: long>,
-    mentions array<struct<start: int, end: int, kind: string, instance: long, patterns: array<string>>>"""
+_MENTION = pa.struct(_SPAN | {"instance": pa.int64(), "distinctive": pa.bool_(), "patterns": pa.list_(pa.string())})
+_SCANNED = """key struct<doc_id: long, text_hash: long>, mentions array<struct<
+    start: int, end: int, kind: string, instance: long, distinctive: boolean, patterns: array<string>>>"""
 _TEXT_PORTION = 1 << 20
 
 
@@ -39,42 +46,49 @@ class PersonalData(NamedTuple):
     ``documents`` has, per input row, its ``key`` and its ``spans`` by start and kind. A span has ``start``
     and ``end`` in code points, ``kind``, ``confidence``, and ``base`` if it is of a fixed form.
     ``patterns`` lists the trusted patterns with their ``kind``, ``confidence`` and ``instances``.
+    The search has ``converged`` unless a limit on its iterations ended it.
     """
 
     documents: DataFrame
     patterns: DataFrame
+    converged: bool
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.75, iterations: int = 3
+    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.75, iterations: int | None = None
 ) -> PersonalData:
-    """Find identifiers in every whole text. ``seeds`` (``kind``, ``value``) adds examples, also of new kinds.
+    """Find identifiers in every whole text. ``seeds`` (``kind``, ``value``) adds examples of any kind and shape.
+
+    Texts are read once, in time and memory linear in their length. The iterations work on hashes and
+    patterns, and go on until nothing is new. Copies of a text add no evidence, since the graph has each
+    pair of pattern and instance once. A seed is reported wherever it occurs, and so is a discovered
+    instance that is too long to recur by chance; a shorter one only in a trusted pattern. Nothing is reported
+    on top of a base span. Where kinds tie for an instance or a pattern, the first in the alphabet is taken.
 
-    Texts are read once; the iterations work on hashes and patterns, and end early when nothing is new.
-    Copies of a text add no evidence, since the graph has each pair of pattern and instance once. An
-    instance that is known is reported wherever it occurs, but never on top of a base span. Null and
-    empty texts have no spans, and repeated rows each get the same.
+    Null and empty texts have no spans, repeated rows each get the same, and no rows give none.
+    Seeds with a null are ignored, as are further columns.
     """
-    limit_batch_bytes(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_batch_bytes(spark)
+    own = [] if seeds is None else _own_seeds(seeds)
+    shared = spark.sparkContext.broadcast([value for _, value in own])
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    scanned = written_table(texts.mapInArrow(_scan, _SCANNED))
+    scanned = written_table(texts.mapInArrow(partial(_scan, seeds=shared), _SCANNED))
     found = scanned.select("key", F.inline("mentions"))
     graph = written_table(found.select("instance", F.explode("patterns").alias("pattern")).distinct())
 
-    given = found.select("instance", "kind")
-    given = given if seeds is None else given.unionByName(_hashed_seeds(seeds))
-    known = written_table(
-        given.dropna().groupBy("instance").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
-    )
-    for _ in range(max(iterations, 1)):
+    listed = literal_rows(spark, "instance long, kind string", [(instance_of(value), kind) for kind, value in own])
+    given = found.select("instance", "kind").dropna().union(listed).groupBy("instance").agg(F.min("kind").alias("kind"))
+    known = written_table(given.withColumn("confidence", F.lit(1.0)))
+    for _ in islice(count(), iterations or None):
         patterns = written_table(_scored_patterns(graph, known).filter(F.col("confidence") >= min_confidence))
-        if patterns.isEmpty():
+        if converged := patterns.isEmpty():
             break
         discovered = written_table(_scored_instances(graph, patterns).join(known, "instance", "anti"))
-        if discovered.isEmpty():
+        if converged := discovered.isEmpty():
             break
         known = known.unionByName(discovered)
-    return PersonalData(_spans(scanned, found, known), patterns)
+    return PersonalData(_spans(scanned, _accepted(found, known, patterns)), patterns, converged)
 
 
 def redact(docs: DataFrame, found: PersonalData) -> DataFrame:
@@ -90,19 +104,19 @@ def redact(docs: DataFrame, found: PersonalData) -> DataFrame:
     return rows.select(F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row")).select("row.*")
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], seeds: Broadcast) -> Iterator[pa.RecordBatch]:
+    sought = Seeds(seeds.value)
     for batch in batches:
         for portion in portions(text_bytes(batch["text"])[1], _TEXT_PORTION):
-            found = pa.array([mentions(text) for text in strings(batch["text"][portion])], pa.list_(_MENTION))
+            found = pa.array([mentions(text, sought) for text in strings(batch["text"][portion])], pa.list_(_MENTION))
             yield pa.record_batch({"key": batch["key"][portion], "mentions": found})
 
 
-def _hashed_seeds(seeds: DataFrame) -> DataFrame:
-    @F.arrow_udf("long")
-    def instances(values: pa.Array) -> pa.Array:
-        return pa.array([instance_of(value) if value else None for value in strings(values)], pa.int64())
-
-    return seeds.select(instances(whole_text("value")).alias("instance"), "kind")
+def _own_seeds(seeds: DataFrame) -> list[tuple[str, str]]:
+    usable = seeds.select("kind", whole_text("value").alias("value")).dropna().distinct()
+    if usable.agg(F.zeroifnull(F.sum(F.length("kind") + F.length("value") + 1))).first()[0] > MOST_SEED_CHARACTERS:
+        raise ValueError(f"The seeds have more than {MOST_SEED_CHARACTERS} characters")
+    return [tuple(row) for row in usable.collect()]
 
 
 def _scored_patterns(graph: DataFrame, known: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ def _scored_patterns(graph: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("pattern", "kind")
         .agg(F.sum(evidence).alias("evidence"), F.count("*").alias("instances"))
     )
-    leading = F.max(F.when(F.isnotnull("kind"), F.struct("evidence", "kind")))
+    leading = F.min_by(F.struct("evidence", "kind"), F.when(F.isnotnull("kind"), F.struct(-F.col("evidence"), "kind")))
     return by_kind.groupBy("pattern").agg(
         leading["kind"].alias("kind"),
         (leading["evidence"] / (F.sum("evidence") + PRIOR_DOUBT)).alias("confidence"),
@@ -124,11 +138,24 @@ def _scored_patterns(graph: DataFrame, known: DataFrame) -> DataFrame:
 def _scored_instances(graph: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each instance of a trusted pattern, with the kind and confidence of its best one."""
     vouched = look_up(graph, patterns.drop("instances"), "pattern", "instance").dropna()
-    best = F.max(F.struct("confidence", "kind"))
+    best = F.min_by(F.struct("confidence", "kind"), F.struct(-F.col("confidence"), "kind"))
     return vouched.groupBy("instance").agg(best["kind"].alias("kind"), best["confidence"].alias("confidence"))
 
 
-def _spans(scanned: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
+def _accepted(found: DataFrame, known: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The mentions of known instances that are to be reported beside the base spans."""
+    candidates = found.filter(F.isnull("kind")).drop("kind")
+    recognised = look_up(candidates, known, "instance", "key").filter(F.isnotnull("kind"))
+    anywhere = F.col("distinctive") | (F.col("confidence") == 1)
+    if patterns.isEmpty():
+        return recognised.filter(anywhere)
+    in_context = recognised.filter(~anywhere).withColumn("pattern", F.explode("patterns"))
+    trusted = patterns.select("pattern", F.lit(True).alias("trusted"))
+    vouched = look_up(in_context, trusted, "pattern", "key").filter("trusted")
+    return recognised.filter(anywhere).union(vouched.select(*recognised.columns))
+
+
+def _spans(scanned: DataFrame, accepted: DataFrame) -> DataFrame:
     def span(mention: Column, confidence: Column, base: bool) -> Column:
         return F.struct(
             mention["start"].alias("start"),
@@ -139,13 +166,8 @@ def _spans(scanned: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
             F.lit(base).alias("base"),
         )
 
-    candidates = found.filter(F.isnull("kind")).select("key", "start", "end", "instance")
-    added = (
-        look_up(candidates, known, "instance", "key")
-        .filter(F.isnotnull("kind"))
-        .groupBy("key")
-        .agg(F.collect_set(span(F.struct("start", "end", "kind"), F.col("confidence"), False)).alias("added"))
-    )
+    own = span(F.struct("start", "end", "kind"), F.col("confidence"), False)
+    added = accepted.groupBy("key").agg(F.collect_set(own).alias("added"))
     fixed = F.filter("mentions", lambda mention: mention["kind"].isNotNull())
     base = scanned.select("key", F.transform(fixed, lambda mention: span(mention, F.lit(1.0), True)).alias("base"))
     ordered = F.sort_array(F.concat("base", F.coalesce("added", F.array())))

@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import time
+from collections import Counter, defaultdict
 
-from pawledger.llm.identifiers import base_spans
+from pawledger.llm.identifiers import Seeds, base_spans, mentions
 from pawledger.llm.pii import find_personal_data, redact
 from pawledger.llm.plans import personal_data
 from pawledger.operators.frames import literal_rows
@@ -68,11 +70,13 @@ def test_patterns_find_unseen_identifiers_which_teach_further_patterns(spark):
     local = [f"0171 555 01{number:02d}" for number in range(10)]
     phrases = [f"ring me on +44 20 7946 0{number:03d}" for number in range(40)]
     phrases += [f"ring me on {number}" for number in local] + [f"Handy: {number}" for number in local]
-    phrases += ["Handy: 0160-5550999", "we sold 1234567 items", "see 01605550999"]
+    phrases += ["Handy: 0160-5550999", "we sold 1234567 items", "see 0160-5550999"]
     texts = [f"{prose(phrase, 4)} {phrase} {prose(phrase[::-1], 4)}" for phrase in phrases]
     docs = documents(spark, enumerate(texts))
 
-    after_one = values_found(find_personal_data(docs, iterations=1), texts)
+    stopped = find_personal_data(docs, iterations=1)
+    after_one = values_found(stopped, texts)
+    assert not stopped.converged
     assert after_one[0] == [("phone", "+44 20 7946 0000", True)]
     assert after_one[40] == after_one[50] == [("phone", "0171 555 0100", False)]
     assert after_one[60] == []
@@ -80,7 +84,7 @@ def test_patterns_find_unseen_identifiers_which_teach_further_patterns(spark):
     found = find_personal_data(docs)
     spans = values_found(found, texts)
     assert [spans[60], spans[61]] == [[("phone", "0160-5550999", False)], []]
-    assert spans[62] == [("phone", "01605550999", False)]
+    assert spans[62] == [("phone", "0160-5550999", False)] and found.converged
     assert {("ring me on <>", "phone"), ("handy : <>", "phone")} <= set(tuples(found.patterns, "pattern", "kind"))
 
 
@@ -95,6 +99,79 @@ def test_own_seeds_add_a_kind_but_copies_and_mixed_contexts_prove_nothing(spark)
     assert spans[len(texts) - 2] == spans[len(texts) - 1] == []
 
 
+def plain_bootstrap(texts):
+    """The added spans of each text, by the same rules on dictionaries."""
+    found = [mentions(text, Seeds()) for text in texts]
+    instances = defaultdict(set)
+    for mention in (mention for own in found for mention in own):
+        for pattern in mention["patterns"]:
+            instances[pattern].add(mention["instance"])
+    known = {each["instance"]: (1.0, each["kind"]) for own in found for each in own if each["kind"]}
+    while True:
+        trusted = {}
+        for pattern, own in instances.items():
+            evidence = Counter()
+            for confidence, kind in (known.get(instance, (0.25, None)) for instance in own):
+                evidence[kind] += confidence
+            shares = [(weight / (evidence.total() + 2), kind) for kind, weight in evidence.items() if kind]
+            trusted |= {pattern: share for share in shares if share[0] >= 0.75}
+        vouched = {instance: trusted[each] for each in sorted(trusted, key=trusted.get) for instance in instances[each]}
+        if vouched.keys() <= known.keys():
+            break
+        known = vouched | known
+    return {
+        (number, each["start"], each["end"], known[each["instance"]][1])
+        for number, own in enumerate(found)
+        for each in own
+        if not each["kind"] and each["instance"] in known and (each["distinctive"] or trusted.keys() & each["patterns"])
+    }
+
+
+def test_planted_identifiers_are_found_as_a_plain_bootstrap_finds_them_and_nothing_else_is(spark):
+    chance, texts, planted = random.Random(4), [], set()
+
+    def number(form):
+        return re.sub("#", lambda _: chance.choice("123456789"), form)
+
+    contexts = {"phone": ["call me on {}", "tel: {}", "{} (mobile"], "email": ["write to {}", "contact {} today"]}
+    base = {"phone": "+44 ## #### ###", "email": "user####@example.org"}
+    unseen = {"phone": ["0### ### ####", "(0##) ###-####", "###-####"], "email": ["u####@mailhost", "ann_###"]}
+    for doc_id in range(600):
+        kind = chance.choice(list(contexts))
+        value = number(base[kind] if doc_id % 3 else chance.choice(unseen[kind]))
+        harmless = number(chance.choice(["released on 20##-0#-1#", "a prize of ###### dollars", "model XK-####"]))
+        texts.append(f"{prose(doc_id, 3)} {chance.choice(contexts[kind]).format(value)} {prose(-doc_id, 3)} {harmless}")
+        planted |= set() if doc_id % 3 else {(doc_id, texts[-1].index(value), texts[-1].index(value) + len(value), kind)}
+    # These have the digits of an address or of a short number that was found, but are none.
+    texts += ["at 20.24.11.15 or 100.0.0.0", "on 2024-11-15 we paid 100000", "tel: 555-1234", "part 555-1234"]
+    rows = find_personal_data(documents(spark, enumerate(texts))).documents.collect()
+    added = {(row.key.doc_id, *span[:3]) for row in rows for span in row.spans if not span.base}
+    assert added == plain_bootstrap(texts) == planted | {(602, 5, 13, "phone")}
+
+
+def test_seeds_of_any_shape_are_found_and_teach_further_names(spark):
+    names = [f"{first} {last}" for first in ("Alice", "Bo", "Émile") for last in ("Smith", "Rao", "Lee")]
+    texts = [f"Patient {name} came in." for name in [*names, "Kim Novak"]]
+    texts += ["Ask ALICE  SMITH or New York", "tag a1b2, not a1b23 or xa1b2", "by van der Berg"]
+    given = [*(("name", name) for name in [*names, "van der Berg"]), ("tag", "A1B2"), ("badge", "A1B2"), (None, "in")]
+    found = find_personal_data(documents(spark, enumerate(texts)), literal_rows(spark, "kind string, value string", given))
+    assert [spans for number, spans in sorted(values_found(found, texts).items()) if number >= len(names)] == [
+        [("name", "Kim Novak", False)],
+        [("name", "ALICE  SMITH", False)],
+        [("badge", "a1b2", False)],
+        [("name", "van der Berg", False)],
+    ]
+
+
+def test_contexts_are_whole_tokens_and_a_long_run_of_numbers_is_read_once():
+    word = "x" * 100
+    assert f"{word} <>" in mentions(f"{word}{' ' * 100}AB-1234", Seeds())[0]["patterns"]
+    started = time.process_time()
+    for separator in " .-":
+        mentions(f"12{separator}" * 350_000 + "12kg", Seeds())
+    assert time.process_time() - started < 60
+
+
 def test_odd_rows_are_left_alone_and_overlapping_spans_are_redacted_together(spark):
     private = [(20, "🙂 a@b.example or +4222222222222!")] * 2 + [(None, "at 10.0.0.1")]
     docs = with_clashes(documents(spark, ODD_ROWS + private))
