@@ -11,11 +11,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawledger.llm.warc import is_sound, record_digests
-from pawledger.operators.skew import with_group_figures
 from pawledger.session import written_table
 from pawledger.sources.files import Files
 
@@ -24,6 +23,8 @@ from pawledger.sources.files import Files
 PARENT_SHIFTS = (16, 6, 6, 6, 6)
 HEIGHT = len(PARENT_SHIFTS)
 
+_SIDES = ("primary", "replica")
+
 
 class MerkleTree(NamedTuple):
     """The trees, stored in ``folder``, of all archives in the folder ``replica``."""
@@ -69,43 +70,61 @@ def differing_nodes(primary: MerkleTree, replica: MerkleTree, level: int) -> Dat
 
 
 def audit(primary: MerkleTree, replica: MerkleTree) -> DataFrame:
-    """One row per ``archive`` and ``offset`` at which two replicas hold different records; none if they agree.
+    """What two replicas hold differently, by ``archive`` and ``offset``; no rows if they agree or are both empty.
 
-    ``finding`` is ``altered``, ``missing`` from the replica, ``extra`` in it, or ``moved`` if the same bytes
-    are merely elsewhere in the other archive. Only these records are read again, to tell which side
-    is still sound by the record's own checksums; that is null for a side without the record.
+    A record is paired with the other side's that has the same bytes, else the same id, else the same offset.
+    ``finding`` is then ``altered``, ``missing`` from the replica or ``extra`` in it, with a row for each record.
+    Records that merely ``moved`` by the same distance share one row, which names the first, counts them in
+    ``n_records`` and adds up their lengths. The others are read again, piece by piece, to tell which side is
+    still sound by the record's own checksums. ``offset`` is the primary's, if that has the record.
     """
-    differing = written_table(differing_nodes(primary, replica, 0))
-    versions = differing.unpivot(["archive", "node"], ["primary", "replica"], "side", "record").dropna()
-    shared = with_group_figures(
-        versions.withColumn("content", F.struct("archive", "record.digest")),
-        "content",
-        "node",
-        (F.min("side") != F.max("side")).alias("on_both_sides"),
-    )
-    moved = shared.groupBy("archive", "node").agg(F.bool_and("on_both_sides").alias("moved"))
+    versions = differing_nodes(primary, replica, 0).unpivot("archive", ["primary", "replica"], "side", "record")
+    pairs = _paired(written_table(versions.dropna()))
     finding = (
-        F.when(F.col("moved"), "moved")
+        F.when(F.col("primary.digest") == F.col("replica.digest"), "moved")
         .when(F.isnull("replica"), "missing")
         .when(F.isnull("primary"), "extra")
         .otherwise("altered")
     )
-    return differing.join(moved, ["archive", "node"]).select(
+    distance = (F.col("replica.node") - F.col("primary.node")).cast("string")
+    told_with = F.when(finding == "moved", distance).otherwise(F.col("pair"))
+    findings = pairs.groupBy("archive", finding.alias("finding"), told_with).agg(
+        F.count("*").alias("n_records"),
+        *(F.min_by(side, f"{side}.node").alias(side) for side in _SIDES),
+        *(F.sum(f"{side}.length").alias(f"{side}_length") for side in _SIDES),
+    )
+    return findings.select(
         "archive",
-        F.col("node").alias("offset"),
-        finding.alias("finding"),
+        F.coalesce("primary.node", "replica.node").alias("offset"),
+        "finding",
+        "n_records",
         *(F.coalesce(f"primary.{name}", f"replica.{name}").alias(name) for name in ("record_id", "target_uri")),
-        F.col("primary.length").alias("primary_length"),
-        F.col("replica.length").alias("replica_length"),
-        _soundness(primary.replica, F.col("primary.length")).alias("primary_sound"),
-        _soundness(replica.replica, F.col("replica.length")).alias("replica_sound"),
+        "primary_length",
+        F.col("replica.node").alias("replica_offset"),
+        "replica_length",
+        _soundness(primary.replica, "primary").alias("primary_sound"),
+        _soundness(replica.replica, "replica").alias("replica_sound"),
     )
 
 
-def _soundness(folder: str, length: Column) -> Column:
+def _paired(versions: DataFrame) -> DataFrame:
+    """Each ``pair`` of a ``primary`` and a ``replica`` record. Either is null for a record without a partner."""
+    own = F.concat_ws(" ", "side", "record.node")
+    rows = versions.withColumn("pair", F.lit(None).cast("string"))
+    for trait in ("digest", "record_id"):
+        alike = F.coalesce("pair", F.concat(F.lit(f"{trait} "), f"record.{trait}"), own)
+        turn = F.row_number().over(Window.partitionBy("archive", "alike", "side").orderBy("record.node"))
+        has_partner = F.count("*").over(Window.partitionBy("archive", "alike", "turn")) == len(_SIDES)
+        ranked = rows.withColumn("alike", alike).repartition("archive", "alike").withColumn("turn", turn)
+        rows = ranked.withColumn("pair", F.when(has_partner, F.concat_ws(" ", "alike", "turn")))
+    pairs = rows.groupBy("archive", F.coalesce("pair", F.col("record.node").cast("string")).alias("pair"))
+    return pairs.agg(*(F.max(F.when(F.col("side") == side, F.col("record"))).alias(side) for side in _SIDES))
+
+
+def _soundness(folder: str, side: str) -> Column:
     @F.arrow_udf("boolean")
     def sound(archives: pa.Array, offsets: pa.Array, lengths: pa.Array) -> pa.Array:
         ranges = zip(archives.to_pylist(), offsets.to_pylist(), lengths.to_pylist())
         return pa.array([size and is_sound(f"{folder}/{name}", at, size) for name, at, size in ranges], pa.bool_())
 
-    return sound("archive", "node", length)
+    return sound("archive", f"{side}.node", F.when(F.col("finding") != "moved", F.col(f"{side}.length")))

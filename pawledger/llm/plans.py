@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from pawledger.llm import quality_rules
 from pawledger.llm.conversations import repair_edits, repair_report
 from pawledger.llm.corpus import doc_id, held_out, read_table
 from pawledger.llm.decontamination import benchmark_matches, contamination_report
+from pawledger.llm.fixity import audit, build_tree
 from pawledger.llm.identifiers import BASE_KINDS
 from pawledger.llm.language import fit_prototypes, identify_language
 from pawledger.llm.manifest import Manifest, proof_digest, write_manifest
@@ -24,7 +26,7 @@ from pawledger.llm.simhash import near_copy_groups
 from pawledger.llm.token_store import write_token_store
 from pawledger.llm.url_templates import grow_templates
 from pawledger.llm.urls import ALLOW, BLOCK, Rule, page_labels
-from pawledger.session import scratch_path
+from pawledger.session import concurrently, scratch_path
 
 RULE_VERDICTS_SQL_FILE = Path(__file__).parent / "sql" / "rule_verdicts.sql"
 
@@ -90,6 +92,12 @@ def shard_placement(spark: SparkSession, data_dir: str, output: str | None = Non
     return write_shards(read_table(spark, data_dir, "documents"), output or scratch_path(spark, "shards")).placement()
 
 
+def replica_audit(spark: SparkSession, primary: str, replica: str) -> DataFrame:
+    """The records in which two folders of web archives differ."""
+    builds = [partial(build_tree, spark, folder, scratch_path(spark, "tree")) for folder in (primary, replica)]
+    return audit(*concurrently(spark, builds))
+
+
 def quality_weights(spark: SparkSession, data_dir: str) -> np.ndarray:
     """The quality classifier of a folder, fitted on the labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").filter(~held_out())
@@ -122,6 +130,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rule of each policy rejects, and what would be regained without it."""
+    return quality_rules.ablations(quality_rules.rule_ledger(read_table(spark, data_dir, "documents")))
+
+
 def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation's faults and its cheapest repair."""
     return repair_report(repair_edits(read_table(spark, data_dir, "conversations")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pawledger.llm.batches import limit_batch_bytes, strings
 from pawledger.llm.corpus import whole_text
 from pawledger.llm.task_files import create_file, open_file, unused_folder
+from pawledger.session import written_table
 from pawledger.sources.files import Files
 
 RECORD_END = b"\r\n\r\n"
@@ -29,7 +30,8 @@ _GZIP_LEVEL = 3
 _MEMBER_START = re.compile(rb"\x1f\x8b\x08")
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
 _BLOCK_BYTES = 1 << 20
-_HEADER_BYTES = 1 << 11
+# Enough to recognise a record, and to hold most headers. A longer header is read on to its end.
+_OPENING_BYTES = 1 << 11
 _ROWS_AT_ONCE = 4096
 _RANGE = pa.schema(
     {
@@ -78,7 +80,8 @@ def record_digests(spark: SparkSession, folder: str, split_bytes: int = 64 << 20
 
     Rows have ``archive``, ``offset``, ``length``, ``record_id``, ``target_uri`` and ``digest``. A start is
     recognised from the bytes at that place alone. So tasks can each read ``split_bytes`` of a large
-    archive, and damage hides no later record: every byte of a file is in exactly one range.
+    archive, and damage hides no later record: every byte of a file is in exactly one range. What looks like
+    a start within an uncompressed record is passed over, provided that the record ends where it says.
     """
     root = Files(spark, str(folder)).absolute(str(folder))
 
@@ -92,18 +95,20 @@ def record_digests(spark: SparkSession, folder: str, split_bytes: int = 64 << 20
     files = spark.read.load(root, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     begins = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     splits = files.select("path", F.explode(begins).alias("begin"))
-    total = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
+    is_split_plain = ~F.col("path").endswith(".gz") & (F.col("length") > split_bytes)
+    total, split_plain = files.agg(F.zeroifnull(F.sum("length")), F.count_if(is_split_plain)).first()
     tasks = max(spark.sparkContext.defaultParallelism, total // max(split_bytes, _BLOCK_BYTES))
-    return splits.repartition(tasks).mapInArrow(
+    ranges = splits.repartition(tasks).mapInArrow(
         scan, "archive string, offset long, length long, record_id string, target_uri string, digest string"
     )
+    return _outermost(written_table(ranges), split_bytes) if split_plain else ranges
 
 
 def is_sound(address: str, offset: int, length: int) -> bool:
     """Whether a byte range is exactly one record that agrees with its own checksums and stated length."""
     try:
         pieces = _content(address, offset, length)
-        header, _, rest = next(pieces, b"").partition(RECORD_END)
+        header, _, rest = _through_header(pieces).partition(RECORD_END)
         fields = _fields(header)
         algorithm, _, stated = fields.get("warc-block-digest", "sha256:").partition(":")
         block, left, tail = hashlib.new(algorithm), int(fields["content-length"]), b""
@@ -116,6 +121,48 @@ def is_sound(address: str, offset: int, length: int) -> bool:
     return tail == RECORD_END and stated.lower().rstrip("=") in spellings
 
 
+def _outermost(ranges: DataFrame, split_bytes: int) -> DataFrame:
+    """Without what a task took for records because its split begins within one."""
+    end = F.col("offset") + F.col("length")
+    first, last = (F.call_function("div", place, F.lit(split_bytes)) for place in (F.col("offset"), end - 1))
+    reached = F.explode(F.sequence(first + 1, last)).alias("split")
+    reaching = ranges.filter(last > first).select("archive", reached, end.alias("taken_until"))
+    taken = reaching.groupBy("archive", "split").agg(F.max("taken_until").alias("taken_until"))
+    placed = ranges.withColumn("split", first).join(taken, ["archive", "split"], "left")
+    return placed.filter(F.col("offset") >= F.zeroifnull("taken_until")).select(*ranges.columns)
+
+
+def _through_header(pieces: Iterator[bytes]) -> bytes:
+    """As many of a record's pieces as hold its whole header."""
+    read = bytearray()
+    for piece in pieces:
+        read += piece
+        if RECORD_END in read[-len(piece) - len(RECORD_END) :]:
+            break
+    return bytes(read)
+
+
+def _header(address: str, offset: int, size: int, opening: bytes) -> bytes:
+    """The whole header of the record that has this opening, or what is readable of a damaged one."""
+    if opening and RECORD_END not in opening:
+        try:
+            opening = _through_header(_content(address, offset, size - offset, _OPENING_BYTES))
+        except (zlib.error, ValueError):
+            return opening
+    return opening.partition(RECORD_END)[0]
+
+
+def _confirmed_end(source: pa.NativeFile, offset: int, header: bytes) -> int:
+    """Where an uncompressed record ends, if the next one or the file's end is where its length says; else 0."""
+    length = _fields(header).get("content-length", "")
+    if not re.fullmatch("[0-9]{1,18}", length):
+        return 0
+    end = offset + len(header) + int(length) + 2 * len(RECORD_END)
+    seam = source.read_at(32, end - len(RECORD_END)) if end <= source.size() else b""
+    follows = seam == RECORD_END or _RECORD_START.match(seam, len(RECORD_END))
+    return end if seam.startswith(RECORD_END) and follows else 0
+
+
 def _record(url: str, body: bytes, date: str, place: str) -> bytes:
     digest = hashlib.sha256(body).hexdigest()
     fields = {
@@ -131,9 +178,9 @@ def _record(url: str, body: bytes, date: str, place: str) -> bytes:
     return header.encode() + RECORD_END + body + RECORD_END
 
 
-def _fields(opening: bytes) -> dict[str, str]:
-    """The header fields among a record's first bytes, by lower-case name."""
-    lines = opening.partition(RECORD_END)[0].decode(errors="replace").split("\r\n")[1:]
+def _fields(header: bytes) -> dict[str, str]:
+    """A header's fields by lower-case name."""
+    lines = header.decode(errors="replace").split("\r\n")[1:]
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
@@ -141,9 +188,9 @@ def _starts(block: bytes, compressed: bool) -> dict[int, bytes]:
     """The places in a block where a record starts, with its first bytes."""
     starts = {}
     for marker in (_MEMBER_START if compressed else _RECORD_START).finditer(block):
-        opening = block[marker.start() : marker.start() + _HEADER_BYTES]
+        opening = block[marker.start() : marker.start() + _OPENING_BYTES]
         try:
-            opening = zlib.decompressobj(_GZIP).decompress(opening, _HEADER_BYTES) if compressed else opening
+            opening = zlib.decompressobj(_GZIP).decompress(opening, _OPENING_BYTES) if compressed else opening
         except zlib.error:
             opening = _readable_opening(opening)
         if marker.start() < _BLOCK_BYTES and _RECORD_START.match(opening):
@@ -159,24 +206,28 @@ def _readable_opening(member: bytes) -> bytes:
             opening += inflater.decompress(member[at : at + 8])
         except zlib.error:
             break
-    return opening[:_HEADER_BYTES]
+    return opening[:_OPENING_BYTES]
 
 
 def _ranges(address: str, begin: int, end: int) -> Iterator[dict]:
     """The ranges that start from ``begin`` up to ``end``. The last is read on until the next one starts."""
-    current, digest = None, hashlib.sha256()
+    current, digest, compressed, taken_until = None, hashlib.sha256(), address.endswith(".gz"), 0
     with open_file(address) as source:
         for base in range(begin, source.size(), _BLOCK_BYTES):
             if current is None and base >= end:
                 return
-            block, done = source.read_at(_BLOCK_BYTES + _HEADER_BYTES, base), 0
-            for at, opening in (({} if base else {0: b""}) | _starts(block, address.endswith(".gz"))).items():
+            block, done = source.read_at(_BLOCK_BYTES + _OPENING_BYTES, base), 0
+            for at, opening in (({} if base else {0: b""}) | _starts(block, compressed)).items():
+                if base + at < taken_until:
+                    continue
                 if current:
                     digest.update(block[done:at])
                     yield current | {"length": base + at - current["offset"], "digest": digest.hexdigest()}
                 if base + at >= end:
                     return
-                fields, digest, done = _fields(opening), hashlib.sha256(), at
+                header = _header(address, base + at, source.size(), opening)
+                taken_until = 0 if compressed else _confirmed_end(source, base + at, header)
+                fields, digest, done = _fields(header), hashlib.sha256(), at
                 names = {"record_id": fields.get("warc-record-id"), "target_uri": fields.get("warc-target-uri")}
                 current = {"offset": base + at} | names
             digest.update(block[done:_BLOCK_BYTES])
@@ -184,18 +235,18 @@ def _ranges(address: str, begin: int, end: int) -> Iterator[dict]:
             yield current | {"length": source.size() - current["offset"], "digest": digest.hexdigest()}
 
 
-def _content(address: str, offset: int, length: int) -> Iterator[bytes]:
+def _content(address: str, offset: int, length: int, piece_bytes: int = _BLOCK_BYTES) -> Iterator[bytes]:
     """A range's bytes piece by piece, inflated if the archive is compressed."""
     with open_file(address) as source:
         ends = offset + length
-        blocks = (source.read_at(min(_BLOCK_BYTES, ends - at), at) for at in range(offset, ends, _BLOCK_BYTES))
+        blocks = (source.read_at(min(piece_bytes, ends - at), at) for at in range(offset, ends, piece_bytes))
         if not address.endswith(".gz"):
             yield from blocks
             return
         inflater = zlib.decompressobj(_GZIP)
         for block in blocks:
             while block and not inflater.unused_data:
-                yield inflater.decompress(block, _BLOCK_BYTES)
+                yield inflater.decompress(block, piece_bytes)
                 block = inflater.unconsumed_tail
         if inflater.unused_data or not inflater.eof:
             raise ValueError("The range is not exactly one gzip member")

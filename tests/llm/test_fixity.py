@@ -2,12 +2,14 @@
 
 import gzip
 import hashlib
+import random
 import re
 from datetime import UTC, datetime
 
 import pytest
 
 from pawledger.llm.fixity import HEIGHT, audit, build_tree, differing_nodes
+from pawledger.llm.plans import replica_audit
 from pawledger.llm.warc import is_sound, record_digests, write_archives
 from pawledger.operators.frames import literal_rows
 from tests.llm.support import prose, with_clashes
@@ -15,12 +17,14 @@ from tests.support import bag, tuples
 
 CAPTURED = datetime(2026, 1, 1, tzinfo=UTC)
 PAGE = "page_id long, url string, html string"
+LONG_ADDRESS = "http://example.org/" + prose("address", 1500).replace(" ", "/")
 PAGES = [(number, f"http://example.org/{number}", prose(number, 300)) for number in range(400)] + [
     (400, None, None),
     (None, "http://example.org/ü \r\nInjected: header", ""),
     (401, "http://example.org/twice", "<p>🙂</p>\r\n\r\n"),
     (401, "http://example.org/twice", "<p>🙂</p>\r\n\r\n"),
     (402, "http://example.org/long", prose("long", 400_000)),
+    (400, LONG_ADDRESS, "Behind a long header"),
 ]
 FIRST, SECOND = "000000-0000.warc.gz", "000000-0001.warc.gz"
 
@@ -66,6 +70,7 @@ def test_ranges_cover_every_byte_however_the_files_are_split(spark, folder, file
     ranges = record_digests(spark, folder, split_bytes=50_001).collect()
     assert bag(ranges) == bag(record_digests(spark, folder))
     assert len({row.record_id for row in ranges}) == len(ranges) == len(PAGES)
+    assert LONG_ADDRESS in {row.target_uri for row in ranges}
     assert sum(row.length for row in ranges) == sum(map(len, files.values()))
     for row in ranges:
         assert row.digest == hashlib.sha256(files[row.archive][row.offset : row.offset + row.length]).hexdigest()
@@ -90,13 +95,39 @@ def test_a_flipped_bit_is_traced_down_one_branch(spark, primary, files, tmp_path
 
 def test_lost_added_and_shifted_records_are_told_apart(spark, primary, files, tmp_path):
     records = primary.level(0).filter(f"archive = '{FIRST}'").orderBy("node").collect()
-    del files[FIRST][records[-3].node : records[-2].node]
+    del files[FIRST][records[9].node : records[10].node]
     replica = tree_of(spark, tmp_path / "replica", {FIRST: files[FIRST], SECOND: b"", "stray.warc": b"not an archive"})
-    findings = {(row.archive, row.offset): row.finding for row in audit(primary, replica).collect()}
-    assert findings.pop((FIRST, records[-3].node)) == "altered"
-    assert findings.pop(("stray.warc", 0)) == "extra"
-    assert {(archive, finding) for (archive, _), finding in findings.items()} == {(FIRST, "moved"), (SECOND, "missing")}
-    assert list(findings.values()).count("missing") == len(PAGES) - len(records)
+    findings = sorted(tuples(audit(primary, replica), "archive", "offset", "finding", "n_records"))
+    assert findings[:2] == [(FIRST, records[9].node, "missing", 1), (FIRST, records[10].node, "moved", len(records) - 10)]
+    assert [(row[0], *row[2:]) for row in findings[2:-1]] == [(SECOND, "missing", 1)] * (len(PAGES) - len(records))
+    assert findings[-1] == ("stray.warc", 0, "extra", 1)
+
+
+def test_mixed_damage_is_told_as_a_comparison_of_all_records_tells_it(spark, folder, primary, files, tmp_path):
+    chance, damaged, expected, moved = random.Random(8), b"", [], {}
+    for record in primary.level(0).filter(f"archive = '{FIRST}'").orderBy("node").collect():
+        content = bytes(files[FIRST][record.node : record.node + record.length])
+        fate = chance.choices(["kept", "missing", "altered"], [30, 1, 1])[0]
+        if fate != "kept":
+            expected.append((record.node, fate, 1))
+        elif len(damaged) != record.node:
+            moved.setdefault(len(damaged) - record.node, []).append(record.node)
+        damaged += {"kept": content, "missing": b"", "altered": content[:-20]}[fate]
+    expected += [(offsets[0], "moved", len(offsets)) for offsets in moved.values()]
+    (tmp_path / FIRST).write_bytes(damaged)
+    (tmp_path / SECOND).write_bytes(files[SECOND])
+    assert bag(tuples(replica_audit(spark, folder, tmp_path), "offset", "finding", "n_records")) == bag(expected)
+
+
+def test_a_record_within_an_uncompressed_record_is_part_of_it(spark, tmp_path):
+    def record(body):
+        return b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+
+    records = [record(b"first"), record(b"WARC/1.1\r\n" * 40 + record(b"quoted") * 30), record(b"last")]
+    (tmp_path / "nested.warc").write_bytes(b"".join(records))
+    for split_bytes in (300, 1 << 20):
+        lengths = [row.length for row in sorted(record_digests(spark, tmp_path, split_bytes).collect())]
+        assert lengths == list(map(len, records))
 
 
 def test_an_uncompressed_archive_is_judged_by_its_block_digests(spark, files, tmp_path):
