@@ -58,8 +58,9 @@ def write_shards(rows: DataFrame, folder: str, key: str = "doc_id", shard_bytes:
 
     A row weighs the UTF-8 bytes of its values as text, before compression; nulls weigh nothing. Rows
     with the same key, null included, cannot be parted. If they, or one row, exceed ``shard_bytes``,
-    their shard holds nothing else, is marked ``oversized`` and is spread over several files by content.
-    Every file has a task of its own, so ``shard_bytes`` also bounds a task, however large the table is.
+    their shard holds nothing else, is marked ``oversized`` and is spread over several files, by content
+    and with the copies of a repeated row dealt in turn. Every file has a task of its own, so a task gets
+    about ``shard_bytes``, or one longer row, however large the table is. Columns may have any names.
     No rows give an empty directory. The directory is written last and marks the folder as complete.
     """
     spark, folder = rows.sparkSession, str(folder)
@@ -68,18 +69,17 @@ def write_shards(rows: DataFrame, folder: str, key: str = "doc_id", shard_bytes:
     directory = written_table(plan_directory(rows, key, shard_bytes))
     files = F.greatest(F.least(F.ceil(F.col("shard_bytes") / shard_bytes), "shard_rows"), F.lit(1))
     numbered = written_table(with_totals_before(directory.withColumn("files", files), ["shard"], {"first": "files"}))
-    tasks = numbered.agg(F.sum("files")).first()[0] or 1
+    tasks, spread = numbered.agg(F.greatest(F.sum("files"), F.lit(1)), F.count_if(F.col("files") > 1)).first()
     located = _with_bucket(boxed(rows, hash=_hash(F.col(key))), numbered)
 
-    page = F.when(F.col("bucket.oversized"), F.pmod(F.xxhash64(F.to_json("row")), F.col("bucket.files"))).otherwise(0)
+    if spread:
+        filed = _over_several_files(located, tasks)
+    else:
+        filed = _in_files(located, F.lit(0)).repartitionById(tasks, "file")
     shard = "shard"
     while shard in map(str.lower, rows.columns):
         shard += "_"
-    dealt = (
-        located.select("row", "bucket.shard", (F.col("bucket.first") + page).cast("int").alias("file"))
-        .repartitionById(tasks, "file")
-        .select("row.*", F.col("shard").alias(shard, metadata={"key": key}))
-    )
+    dealt = filed.select("row.*", F.col("shard").alias(shard, metadata={"key": key}))
     dealt.write.partitionBy(shard).parquet(f"{folder}/data", compression="zstd")
     dealt.limit(0).write.parquet(f"{folder}/layout")
     directory.write.parquet(f"{folder}/directory")
@@ -128,6 +128,21 @@ def plan_directory(rows: DataFrame, key: str = "doc_id", shard_bytes: int = SHAR
     )
 
 
+def _in_files(located: DataFrame, page: Column, *more: Column) -> DataFrame:
+    return located.select("row", "bucket.shard", (F.col("bucket.first") + page).cast("int").alias("file"), *more)
+
+
+def _over_several_files(located: DataFrame, tasks: int) -> DataFrame:
+    """Send rows to their files where some shard has several. Equal rows travel as one, with a count for each file."""
+    files, copies, turn = F.col("bucket.files"), F.col("count"), F.col("turn")
+    counted = located.filter(files > 1).groupBy("row", "bucket").count()
+    turns = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, files) - 1)))
+    page = (F.pmod(F.xxhash64(F.to_json("row")), files) + turn) % files
+    shares = _in_files(turns, page, F.ceil((copies - turn) / files).alias("copies"))
+    filed = _in_files(located.filter(files == 1), F.lit(0), F.lit(1).alias("copies")).union(shares)
+    return filed.repartitionById(tasks, "file").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+
+
 def _with_bucket(hashed: DataFrame, directory: DataFrame) -> DataFrame:
     """Add each ``hash``'s ``bucket``, by one look-up in a table indexed by the hash's first bits.
 

@@ -1,5 +1,6 @@
 import math
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -54,6 +55,14 @@ def test_rows_that_cannot_be_parted_are_marked(spark, tmp_path):
     assert bag(tuples(table.rows(), "doc_id", "text")) == bag(rows)
 
 
+def test_the_copies_of_one_row_are_dealt_evenly_over_its_shards_files(spark, tmp_path):
+    rows = [(1, "x" * 99)] * 95 + [(2, "small")]
+    table = write_shards(documents(spark, rows), tmp_path / "shards", shard_bytes=1000)
+    counts = [pq.read_metadata(file).num_rows for file in (tmp_path / "shards").glob("data/*/*.parquet")]
+    assert sorted(counts) == [1] + [9] * 5 + [10] * 5
+    assert bag(tuples(table.rows(), "doc_id", "text")) == bag(rows)
+
+
 def test_odd_rows(spark, tmp_path):
     docs = odd_documents(spark)
     table = write_shards(docs, tmp_path / "shards", shard_bytes=2000)
