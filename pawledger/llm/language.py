@@ -43,6 +43,7 @@ def fit_prototypes(docs: DataFrame, dimensions: int = 2048, max_languages: int =
     Spark counts the trigrams of each language, and each is bundled with the square root of its count,
     so that neither the commonest words nor a much-copied text drown out the rest. More than
     ``max_languages`` values are refused, which bounds the model. ``dimensions`` is a multiple of 8.
+    A repeated row counts each time, further columns are ignored, and no rows teach no language.
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +73,7 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     Only the text is looked at, all of it. A text that is null or has no letter is ``und`` with score 0,
     as is every text when no language was learned. Of equally near languages the first is taken.
+    Repeated rows get the same answer and further columns are ignored. A text takes about 12 bytes a letter.
     """
     # Row 0 is the undetermined language, which is chosen only when no other can be.
     names = [UNDETERMINED, *prototypes.languages]

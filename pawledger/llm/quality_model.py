@@ -116,7 +116,11 @@ def quality_score(spark: SparkSession, weights: np.ndarray) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, weights: np.ndarray, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows that score at least ``keep_from``, unchanged. Each row is judged alone, without a shuffle."""
+    """The rows that score at least ``keep_from``, unchanged. Each row is judged alone, without a shuffle.
+
+    Repeated rows stay or go together, and other columns may have any names. The text in hand takes about
+    100 bytes a token.
+    """
     return docs.filter(quality_score(docs.sparkSession, weights) >= keep_from)
 
 

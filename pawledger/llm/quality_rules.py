@@ -51,6 +51,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, the measurements of its whole text, and the ``failures`` bits.
 
     A null or empty text measures zero throughout and fails only as too short. Nothing is shuffled.
+    Repeated rows each have a row, further columns are ignored, and no rows give none. Memory is linear in
+    the one text in hand, whose three-word windows are sorted.
     """
     text = F.col("text")
     split = docs.select(doc_id(), whole_text().alias("text")).withColumns(

@@ -57,7 +57,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Per input row: ``doc_id``, its ``fingerprint`` in hex, and the smallest id linked to it, ``component_id``.
 
     Null and empty texts share the fingerprint zero and link like any other. A row without an id links
-    its neighbours too; ``component_id`` is null only if its whole group has none.
+    its neighbours too; ``component_id`` is null only if its whole group has none. Repeated rows each have a
+    row, further columns are ignored, and no rows give none. The text in hand takes about 60 bytes a word.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     labelled = with_group_figures(grouped, "group", "key", F.min("key.doc_id").alias("component_id"))
