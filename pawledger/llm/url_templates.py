@@ -87,8 +87,8 @@ def grow_templates(
     all the tree is empty. Labels are summed before every shuffle, so a host may hold any share of them.
     """
     junk = (F.avg(F.col("junk").cast("int")) >= 0.5).cast("long").alias("junk")
-    addresses = labels.filter(F.isnotnull("junk")).groupBy(host_of().alias("host"), path_of().alias("path"))
-    examples = written_table(addresses.agg(F.lit(1).alias("labelled"), junk))
+    addresses = labels.groupBy(host_of().alias("host"), path_of().alias("path"))
+    examples = written_table(addresses.agg(F.lit(1).alias("labelled"), junk).filter(F.isnotnull("junk")))
     overall = examples.agg((F.zeroifnull(F.sum("junk")) + 1) / (F.count("*") + 2)).first()[0]
 
     def judged(branches: DataFrame, key: Column) -> DataFrame:

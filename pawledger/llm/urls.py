@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.corpus import WORD, whole_text
+from pawledger.llm.corpus import whole_text
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -20,7 +20,8 @@ LEAST_PAGE_WORDS = 50
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LONG_ID = r"(?<![0-9A-Za-z])(?:\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,}+)(?![0-9A-Za-z])"
 # An element that is never closed runs to the end, so that no stretch of a page is searched twice.
-_MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)"
+_MARKUP = r"(?is:<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>?))"
+_NEXT_SHOWN_WORD = rf"(?:\s++|{_MARKUP})*+[^\s<]++"
 
 
 class Rule(NamedTuple):
@@ -68,5 +69,5 @@ def page_labels(pages: DataFrame, least_words: int = LEAST_PAGE_WORDS) -> DataFr
     """
     address = F.lower(F.concat(host_of(), path_of()))
     advertised = address.rlike(rf"(?<![a-z])(?:{'|'.join(SPAM_WORDS)})(?![a-z])")
-    shown = F.regexp_replace(F.make_valid_utf8("html"), _MARKUP, " ")
-    return pages.select("url", (advertised | (F.regexp_count(shown, F.lit(WORD)) < least_words)).alias("junk"))
+    shows_enough = F.col("html").rlike(rf"\A(?:{_NEXT_SHOWN_WORD}){{{least_words}}}+")
+    return pages.select("url", (advertised | ~shows_enough).alias("junk"))
