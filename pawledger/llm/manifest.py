@@ -32,6 +32,7 @@ _RUN_BITS = 4
 RUN = 1 << _RUN_BITS
 # A subtree is rebuilt within one row, which this keeps below 300 KB.
 _MOST_LEVELS_APART = 3
+_SUBTREE = ["tree", "subtree"]
 _PROOF = "array<struct<before: array<string>, after: array<string>>>"
 
 
@@ -72,8 +73,9 @@ class _Forest:
         checkpoints = -(-last_place.bit_length() // (_RUN_BITS * apart))
         forest = cls(leaves.sparkSession, folder, apart, checkpoints * apart)
         for level in range(0, forest.top, apart):
-            tops = forest._subtrees(forest.level(level)).withColumn("digest", F.col(f"nodes_{apart}")[0])
-            tops.selectExpr("tree", "subtree AS place", "digest").write.parquet(f"{folder}/level-{level + apart}")
+            subtrees = forest._subtrees(forest._in_subtrees(forest.level(level)))
+            tops = subtrees.selectExpr("tree", "subtree AS place", f"nodes_{apart}[0] AS digest")
+            tops.write.parquet(f"{folder}/level-{level + apart}")
         return forest
 
     def level(self, level: int) -> DataFrame:
@@ -82,32 +84,45 @@ class _Forest:
     def roots(self) -> DataFrame:
         return self.level(self.top).select("tree", "digest")
 
-    def with_proofs(self, wanted: DataFrame, above: DataFrame, level: int = 0) -> DataFrame:
-        """Give rows that name nodes of a level their ``proof``, which ends in the one that ``above`` has per tree."""
-        if level == self.top:
-            return wanted.join(above.hint("shuffle_hash"), "tree")
-        key, nodes, rows = ["tree", "subtree"], self.level(level), wanted.withColumn("subtree", self._subtree())
-        if level == 0:
-            needed = rows.select(*key).distinct().hint("shuffle_hash")
-            nodes = nodes.withColumn("subtree", self._subtree()).join(needed, key, "semi")
-        tops = self.with_proofs(self.level(level + self.apart).select("tree", "place"), above, level + self.apart)
-        subtrees = self._subtrees(nodes).join(tops.withColumnRenamed("place", "subtree").hint("merge"), key)
-        siblings = F.array_compact(F.array(*map(self._siblings, range(self.apart))))
-        proved = rows.join(subtrees.hint("merge"), key).withColumn("proof", F.concat(siblings, "proof"))
+    def with_proofs(self, wanted: DataFrame, above: DataFrame, few: bool = False) -> DataFrame:
+        """Give rows that name leaves their ``proof``, which ends in the one that ``above`` has for their tree.
+
+        If they are ``few``, the subtrees without any of them are not rebuilt.
+        """
+        rows, leaves = self._in_subtrees(wanted), self._in_subtrees(self.level(0))
+        subtrees = self._proved_subtrees(leaves.join(rows, _SUBTREE, "semi") if few else leaves, 0, above)
+        proved = rows.join(subtrees.hint("merge"), _SUBTREE, "left").withColumn("proof", self._proof())
         return proved.select(*wanted.columns, *above.drop("tree").columns)
 
-    def _subtree(self) -> Column:
-        return F.shiftright("place", _RUN_BITS * self.apart)
+    def _proved_subtrees(self, nodes: DataFrame, level: int, above: DataFrame) -> DataFrame:
+        """The subtrees over some nodes of a stored level, each with the proof of its top."""
+        if level + self.apart >= self.top:
+            tops = above.withColumn("subtree", F.lit(0).cast("long"))
+        else:
+            upper = self._proved_subtrees(self._in_subtrees(self.level(level + self.apart)), level + self.apart, above)
+            first = F.col("subtree") * RUN**self.apart
+            tops = (
+                upper.withColumn("place", F.explode(F.sequence(first, first + F.size("nodes_0") - 1)))
+                .withColumn("proof", self._proof())
+                .select(*above.columns, F.col("place").alias("subtree"))
+            )
+        return self._subtrees(nodes).join(tops.hint("merge"), _SUBTREE)
+
+    def _in_subtrees(self, nodes: DataFrame) -> DataFrame:
+        return nodes.withColumn("subtree", F.shiftright("place", _RUN_BITS * self.apart))
 
     def _subtrees(self, nodes: DataFrame) -> DataFrame:
         """One row per aligned subtree, with its digests at each height from ``nodes_0``, the stored ones, up."""
-        members = nodes if "subtree" in nodes.columns else nodes.withColumn("subtree", self._subtree())
         in_order = F.sort_array(F.collect_list(F.struct("place", "digest")))
-        subtrees = members.groupBy("tree", "subtree").agg(in_order["digest"].alias("nodes_0"))
+        subtrees = nodes.groupBy(*_SUBTREE).agg(in_order["digest"].alias("nodes_0"))
         for height in range(self.apart):
             subtrees = subtrees.withColumn(f"nodes_{height + 1}", _parents(F.col(f"nodes_{height}")))
         return subtrees
 
+    def _proof(self) -> Column:
+        """For a node beside its subtree: its siblings there, and then the proof of the subtree's top."""
+        return F.concat(F.array_compact(F.array(*map(self._siblings, range(self.apart)))), "proof")
+
     def _siblings(self, height: int) -> Column:
         """The others in the run that a node's ancestor at a height belongs to; null if that is its tree's root."""
         nodes = F.col(f"nodes_{height}")
@@ -140,7 +155,8 @@ class Manifest:
         entries = self._rows.level(0)
         if ids is not None:
             entries = entries.join(ids.select(doc_id()).distinct(), "doc_id", "semi")
-        return self._proved(entries).selectExpr("doc_id", "tree.source", "digest AS leaf", "subroot", "proof")
+        proved = self._rows.with_proofs(entries, self._subroot_proofs(), few=ids is not None)
+        return proved.selectExpr("doc_id", "tree.source", "digest AS leaf", "subroot", "proof")
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """For each row of ``docs``: is it in the dataset, unchanged?
@@ -150,11 +166,9 @@ class Manifest:
         that the row as given leads to, and whether that is ``verified``. With an unknown id there is no entry,
         and the row is not. Repeated rows are each answered alike.
         """
-        claims = written_table(self._claims(docs))
-        known = claims.filter(F.isnotnull("entry")).select("doc_id", "given", "copies", "entry.*")
-        answers = stack([self._proved(known), claims.filter(F.isnull("entry"))])
         return (
-            answers.withColumn("folded_root", folded(F.col("given"), F.col("proof")))
+            self._rows.with_proofs(self._claims(docs), self._subroot_proofs())
+            .withColumn("folded_root", folded(F.col("given"), F.col("proof")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(
                 "doc_id",
@@ -168,7 +182,7 @@ class Manifest:
         )
 
     def _claims(self, docs: DataFrame) -> DataFrame:
-        """Each distinct row's digest as ``given``, its number of ``copies`` and the ``entry`` to hold it against."""
+        """Each distinct row's digest as ``given``, its number of ``copies`` and the entry to hold it against."""
         entry = F.struct("tree", "place", F.col("digest").alias("leaf")).alias("entry")
         identity, first = F.struct(doc_id()).alias("id"), F.min("entry").alias("entry")
         entries = self._rows.level(0).select(identity, F.col("digest").alias("given"), entry)
@@ -177,12 +191,14 @@ class Manifest:
         matched = written_table(met.filter(F.isnotnull("copies")))
         changed = matched.filter(F.isnull("entry")).drop("entry")
         nearest = look_up(changed, entries.groupBy("id").agg(first), "id", "given")
-        return stack([matched.filter(F.isnotnull("entry")), nearest]).select("id.doc_id", "given", "copies", "entry")
+        claims = stack([matched.filter(F.isnotnull("entry")), nearest]).select("id.doc_id", "given", "copies", "entry.*")
+        # Rows without an entry are in no tree. A place of their own keeps them from gathering in one task.
+        return claims.withColumn("place", F.coalesce("place", F.abs(F.hash("given").cast("long"))))
 
-    def _proved(self, entries: DataFrame) -> DataFrame:
+    def _subroot_proofs(self) -> DataFrame:
         at_root = self._sources.roots().select("tree", F.array().cast(_PROOF).alias("proof"))
         sources = self._sources.with_proofs(self._sources.level(0), at_root)
-        return self._rows.with_proofs(entries, sources.selectExpr("source AS tree", "digest AS subroot", "proof"))
+        return sources.selectExpr("source AS tree", "digest AS subroot", "proof")
 
 
 def write_manifest(docs: DataFrame, folder: str, fields: Sequence[str] = FIELDS, levels_apart: int = 2) -> Manifest:
