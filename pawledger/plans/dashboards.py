@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from datetime import date
-from itertools import chain
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
 from pawledger.functions.amounts import QUANTITY_TOTAL
+from pawledger.jobs.daily_totals import read_summable
 from pawledger.jobs.facts import load_range
 from pawledger.operators import front_desk, inventory, periods, revenue, totals
 from pawledger.operators.frames import stack
 from pawledger.operators.payments import payment_methods
 from pawledger.plans.defaults import BOOKS_CLOSED, FINANCIAL_YEAR, TODAY
-from pawledger.plans.revenue import summable_facts, summarise_periods
-from pawledger.schemas import FEED_PAGES, INVOICE_ITEMS, INVOICES, STOCK
-from pawledger.session import persisted, scratch_path
+from pawledger.plans.revenue import summable_invoices, summarise_periods
+from pawledger.schemas import FEED_PAGES, INVOICE_ITEMS, INVOICES, PAYMENTS, STOCK
+from pawledger.session import Planner, persisted_together, scratch_path
 from pawledger.sources.json_files import write_document
 from pawledger.sources.tables import Tables
 from pawledger.sources.warehouse import open_tables, open_warehouse
@@ -46,57 +47,66 @@ _HEADLINE_KPIS = (
 )
 
 
-def range_totals(tables: Tables, days: DayRange) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def range_totals(tables: Tables, days: DayRange) -> list[Planner]:
     """A range's totals of invoices, items and payments, and its distinct counts.
 
     Their rows are bounded by the catalogue's sub-categories and the payment methods, however many invoices
     there are. Where a warehouse keeps daily totals, only the distinct counts read the fact tables.
     """
-    invoices, items, payments = summable_facts(tables, days)
-    counts = totals.distinct_counts(tables.read(INVOICES, days), tables.read(INVOICE_ITEMS, days))
-    return totals.invoice_totals(invoices), totals.item_totals(items), totals.method_totals(payments), counts
+    return [
+        lambda: totals.invoice_totals(summable_invoices(tables, days)),
+        lambda: totals.item_totals(read_summable(tables, INVOICE_ITEMS, days)),
+        lambda: totals.method_totals(read_summable(tables, PAYMENTS, days)),
+        lambda: totals.distinct_counts(tables.read(INVOICES, days), tables.read(INVOICE_ITEMS, days)),
+    ]
 
 
 @contextmanager
-def dashboard_panels(tables: Tables, days: DayRange) -> Iterator[Iterator[tuple[str, DataFrame]]]:
-    """The panels for a range, with their names. The stock has no history, so its panels show the present.
+def dashboard_panels(tables: Tables, days: DayRange, as_of: date | None = None) -> Iterator[dict[str, Planner]]:
+    """The panels for a range by name, and with ``as_of`` those for the periods that end then.
 
-    The block keeps the :func:`range_totals` cached, and nothing larger.
+    The stock has no history, so its panels show the present. The block keeps the :func:`range_totals` and
+    the periods' figures cached, and nothing larger.
     """
-    with ExitStack() as cached:
-        summed = [cached.enter_context(persisted(frame)) for frame in range_totals(tables, days)]
-        yield chain(_range_panels(*summed), _stock_panels(tables.read(STOCK)))
+    compared = [partial(summarise_periods, tables, periods.rolling_periods(as_of))] if as_of else []
+    with persisted_together(tables.spark, [*range_totals(tables, days), *compared]) as cached:
+        period_panels = _period_panels(cached.pop()) if as_of else {}
+        yield _range_panels(*cached) | period_panels | _stock_panels(tables.read(STOCK))
 
 
-def _range_panels(
-    invoices: DataFrame, items: DataFrame, payments: DataFrame, counts: DataFrame
-) -> Iterator[tuple[str, DataFrame]]:
-    yield "species_breakdown", totals.species_from_totals(items, counts)
-    yield "pharmacy_service_split", totals.pharmacy_split_from_totals(items, counts)
+def _range_panels(invoices: DataFrame, items: DataFrame, payments: DataFrame, counts: DataFrame) -> dict[str, Planner]:
     with_clients = stack([invoices, counts.select("clients", F.lit(False).alias("cancelled"))])
     # Totals are so few that a panel is one task, without any shuffle.
     invoices, items, payments = (frame.coalesce(1) for frame in (with_clients, items, payments))
-    yield "revenue_kpis", revenue.revenue_kpis(invoices, payments)
-    yield "revenue_by_shift", revenue.revenue_by_shift(invoices)
-    yield "category_revenue_shares", revenue.category_shares(items, invoices)
-    yield "top_subcategories", revenue.top_subcategories(items)
-    yield "payment_methods", payment_methods(payments)
+    return {
+        "revenue_kpis": partial(revenue.revenue_kpis, invoices, payments),
+        "revenue_by_shift": partial(revenue.revenue_by_shift, invoices),
+        "species_breakdown": partial(totals.species_from_totals, items, counts),
+        "category_revenue_shares": partial(revenue.category_shares, items, invoices),
+        "top_subcategories": partial(revenue.top_subcategories, items),
+        "pharmacy_service_split": partial(totals.pharmacy_split_from_totals, items, counts),
+        "payment_methods": partial(payment_methods, payments),
+    }
+
 
+def _period_panels(comparison: DataFrame) -> dict[str, Planner]:
+    changes = partial(periods.period_changes, comparison.coalesce(1))
+    return {"period_comparison": lambda: comparison, "period_changes": changes}
 
-def _stock_panels(stock: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    yield "stock_summary", inventory.stock_summary(stock)
-    yield "top_stock_subcategories", inventory.top_stock_subcategories(stock)
-    yield "top_food_stock", inventory.top_food_stock(stock)
-    yield "stock_alerts", inventory.stock_alerts(stock)
+
+def _stock_panels(stock: DataFrame) -> dict[str, Planner]:
+    return {
+        "stock_summary": partial(inventory.stock_summary, stock),
+        "top_stock_subcategories": partial(inventory.top_stock_subcategories, stock),
+        "top_food_stock": partial(inventory.top_food_stock, stock),
+        "stock_alerts": partial(inventory.stock_alerts, stock),
+    }
 
 
 def write_dashboard(tables: Tables, days: DayRange, as_of: date, path: str) -> DataFrame:
     """Write the panels for a range and the periods that end on ``as_of``, and read the document back as one row."""
-    heading = {"from_day": days.first, "to_day": days.last, "as_of": as_of}
-    comparison = summarise_periods(tables, periods.rolling_periods(as_of))
-    with persisted(comparison), dashboard_panels(tables, days) as panels:
-        compared = [("period_comparison", comparison), ("period_changes", periods.period_changes(comparison))]
-        return write_document(tables.spark, path, heading, chain(compared, panels))
+    with dashboard_panels(tables, days, as_of) as panels:
+        return write_document(tables.spark, path, {"from_day": days.first, "to_day": days.last, "as_of": as_of}, panels)
 
 
 def business_dashboard(
@@ -137,10 +147,10 @@ def live_dashboard_data(
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     if load_first:
         load_range(warehouse, days)
-    booked = front_desk.appointment_summary(warehouse.read(FEED_PAGES, days))
+    booked = partial(front_desk.appointment_summary, warehouse.read(FEED_PAGES, days))
     heading = {"from_day": days.first, "to_day": days.last}
     with dashboard_panels(warehouse, days) as panels:
-        parts = chain([("appointments", booked)], panels)
+        parts = {"appointments": booked} | panels
         document = write_document(spark, output or scratch_path(spark, "live_dashboard.json"), heading, parts)
 
     kpis, appointments = F.col("revenue_kpis")[0], _row("appointments", "scope", "total")

@@ -57,8 +57,8 @@ def write_briefing(tables: Tables, day: date, path: str, limit: int = 20) -> tup
     }
     sections = dict(zip(queries, concurrently(spark, (partial(cut_lineage, rows) for rows in queries.values()))))
     totals = dict(zip(sections, concurrently(spark, (rows.count for rows in sections.values()))))
-    listed = {name: rows.orderBy(rows.columns[0]).limit(limit) for name, rows in sections.items()}
-    return write_document(spark, path, {"day": day, "totals": totals}, listed.items()), totals
+    listed = {name: partial(rows.orderBy(rows.columns[0]).limit, limit) for name, rows in sections.items()}
+    return write_document(spark, path, {"day": day, "totals": totals}, listed), totals
 
 
 def daily_briefing(

@@ -12,7 +12,7 @@ from pawledger.jobs.daily_totals import read_summable
 from pawledger.operators import periods, revenue, tagging
 from pawledger.operators.filters import in_days
 from pawledger.plans.defaults import BOOKS_CLOSED, FINANCIAL_YEAR
-from pawledger.schemas import FACT_TABLES, INVOICE_ITEMS, INVOICES, PAYMENTS, PET_OWNERS
+from pawledger.schemas import INVOICE_ITEMS, INVOICES, PAYMENTS, PET_OWNERS
 from pawledger.sources.tables import Tables
 from pawledger.sources.warehouse import open_tables, read_table
 
@@ -22,14 +22,15 @@ def tagged_invoices(tables: Tables, days: DayRange) -> DataFrame:
     return _with_new_clients(tables.read(INVOICES, days), tables, days)
 
 
-def summable_facts(tables: Tables, days: DayRange) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A range's tagged invoices, its items and its payments, each as daily totals if a warehouse keeps those."""
-    invoices, items, payments = (read_summable(tables, table, days) for table in FACT_TABLES)
-    return _with_new_clients(invoices, tables, days), items, payments
+def summable_invoices(tables: Tables, days: DayRange) -> DataFrame:
+    """:func:`tagged_invoices`, or their daily totals if a warehouse keeps those."""
+    return _with_new_clients(read_summable(tables, INVOICES, days), tables, days)
 
 
 def summarise_periods(tables: Tables, named_days: Mapping[str, DayRange]) -> DataFrame:
-    return periods.period_summary(*summable_facts(tables, periods.days_spanned(named_days)), named_days)
+    days = periods.days_spanned(named_days)
+    items, payments = (read_summable(tables, table, days) for table in (INVOICE_ITEMS, PAYMENTS))
+    return periods.period_summary(summable_invoices(tables, days), items, payments, named_days)
 
 
 def revenue_kpis(spark: SparkSession, data_dir: str, days: DayRange = FINANCIAL_YEAR) -> DataFrame:

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# A frame that is yet to be planned. Planning takes long enough to be worth doing for several side by side.
+Planner = Callable[[], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Tuning only: results are the same in a session that has none of these.
@@ -83,6 +87,17 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def persisted_together(spark: SparkSession, planners: Iterable[Planner]) -> Iterator[list[DataFrame]]:
+    """Like :func:`persisted`, for several frames."""
+    with ExitStack() as cached:
+
+        def cache(plan: Planner) -> DataFrame:
+            return cached.enter_context(persisted(plan()))
+
+        yield concurrently(spark, (partial(cache, plan) for plan in planners))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that none leaves executors idle for the next.
 

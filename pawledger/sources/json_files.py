@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pawledger.functions.times import clock_text
-from pawledger.session import concurrently
+from pawledger.session import Planner, concurrently
 from pawledger.sources.files import Files
 
 MOST_ROWS_PER_PART = 10_000
@@ -59,24 +59,25 @@ def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def write_document(
-    spark: SparkSession, path: str, heading: Mapping[str, object], parts: Iterable[tuple[str, DataFrame]]
+    spark: SparkSession, path: str, heading: Mapping[str, object], parts: Mapping[str, Planner]
 ) -> DataFrame:
     """Write one JSON object with the ``heading`` values and an array of rows for each named part.
 
     The parts must be summaries or top lists, as a document is assembled in one place; one that exceeds
-    :data:`MOST_ROWS_PER_PART` is refused, never cut. Each starts to run as soon as it is given. The
+    :data:`MOST_ROWS_PER_PART` is refused, never cut. They are planned and run side by side. The
     result reads the parts back from the file, as one row.
     """
     if Files(spark, path).exists(path):
         raise FileExistsError(f"{path} exists already; to refresh reports at one place, publish them")
 
-    def rendered(name: str, part: DataFrame) -> tuple[StructField, str]:
+    def rendered(name: str) -> tuple[StructField, str]:
+        part = parts[name]()
         rows = [text for (text,) in as_json_text(part.limit(MOST_ROWS_PER_PART + 1)).collect()]
         if len(rows) > MOST_ROWS_PER_PART:
             raise ValueError(f"{name} has more than {MOST_ROWS_PER_PART} rows, too many for a document; export it")
         return StructField(name, ArrayType(part.schema)), f"[{','.join(rows)}]"
 
-    arrays = concurrently(spark, (partial(rendered, name, part) for name, part in parts))
+    arrays = concurrently(spark, (partial(rendered, name) for name in parts))
     members = {name: json.dumps(value, default=str) for name, value in heading.items()}
     members |= {field.name: text for field, text in arrays}
     document = ",".join(f"{json.dumps(name)}:{text}" for name, text in members.items())

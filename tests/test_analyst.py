@@ -66,7 +66,7 @@ def test_any_read_statement_is_accepted(spark, odd_dir, statement, rows):
 
 def test_an_oversized_part_of_a_document_is_refused_not_cut(spark, tmp_path):
     with pytest.raises(ValueError, match="too many"):
-        write_document(spark, f"{tmp_path}/report.json", {}, [("rows", spark.range(MOST_ROWS_PER_PART + 1))])
+        write_document(spark, f"{tmp_path}/report.json", {}, {"rows": lambda: spark.range(MOST_ROWS_PER_PART + 1)})
     assert not (tmp_path / "report.json").exists()
 
 

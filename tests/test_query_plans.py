@@ -60,8 +60,8 @@ def test_linking_lab_reports_scans_the_lines_once(physical_plan):
 def test_all_dashboard_panels_share_one_scan_for_each_total_and_one_for_the_distinct_counts(spark, empty_dir):
     scans = set()
     with dashboard_panels(open_tables(spark, empty_dir), FINANCIAL_YEAR) as panels:
-        for name, panel in panels:
-            plan = panel._jdf.queryExecution().executedPlan().toString()
+        for name, panel in panels.items():
+            plan = panel()._jdf.queryExecution().executedPlan().toString()
             if "stock" in name:
                 assert plan.count("FileScan") == 1 and "InMemoryRelation" not in plan
             else:
