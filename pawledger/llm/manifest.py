@@ -191,7 +191,8 @@ class Manifest:
         matched = written_table(met.filter(F.isnotnull("copies")))
         changed = matched.filter(F.isnull("entry")).drop("entry")
         nearest = look_up(changed, entries.groupBy("id").agg(first), "id", "given")
-        claims = stack([matched.filter(F.isnotnull("entry")), nearest]).select("id.doc_id", "given", "copies", "entry.*")
+        unchanged = matched.filter(F.isnotnull("entry"))
+        claims = stack([unchanged, nearest]).select("id.doc_id", "given", "copies", "entry.*")
         # Rows without an entry are in no tree. A place of their own keeps them from gathering in one task.
         return claims.withColumn("place", F.coalesce("place", F.abs(F.hash("given").cast("long"))))
 

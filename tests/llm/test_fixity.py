@@ -98,7 +98,8 @@ def test_lost_added_and_shifted_records_are_told_apart(spark, primary, files, tm
     del files[FIRST][records[9].node : records[10].node]
     replica = tree_of(spark, tmp_path / "replica", {FIRST: files[FIRST], SECOND: b"", "stray.warc": b"not an archive"})
     findings = sorted(tuples(audit(primary, replica), "archive", "offset", "finding", "n_records"))
-    assert findings[:2] == [(FIRST, records[9].node, "missing", 1), (FIRST, records[10].node, "moved", len(records) - 10)]
+    assert findings[0] == (FIRST, records[9].node, "missing", 1)
+    assert findings[1] == (FIRST, records[10].node, "moved", len(records) - 10)
     assert [(row[0], *row[2:]) for row in findings[2:-1]] == [(SECOND, "missing", 1)] * (len(PAGES) - len(records))
     assert findings[-1] == ("stray.warc", 0, "extra", 1)
 

@@ -36,7 +36,7 @@ def test_chosen_proofs_of_the_sample(spark, sample_dir):
 def test_odd_rows_verify_and_any_change_to_one_does_not(spark, tmp_path):
     rows = [*ODD_ROWS, (8, "Another text under the same id", "en", "web", 1)]
     manifest = write_manifest(with_clashes(documents(spark, rows)), tmp_path / "manifest")
-    changed = [(1, "", "en", "web", None), (2, "", None, "", 0), (4, "one", "en", "web", 3), (None, "-", "en", "web", 1)]
+    changed = [(1, "", "en", "web", None), (2, "", None, "", 0), (4, "one", "en", "web", 3), (None, "-", "en", "", 1)]
     root, entries = plain_manifest(rows)
 
     def answer(row):

@@ -141,7 +141,8 @@ def test_planted_identifiers_are_found_as_a_plain_bootstrap_finds_them_and_nothi
         value = number(base[kind] if doc_id % 3 else chance.choice(unseen[kind]))
         harmless = number(chance.choice(["released on 20##-0#-1#", "a prize of ###### dollars", "model XK-####"]))
         texts.append(f"{prose(doc_id, 3)} {chance.choice(contexts[kind]).format(value)} {prose(-doc_id, 3)} {harmless}")
-        planted |= set() if doc_id % 3 else {(doc_id, texts[-1].index(value), texts[-1].index(value) + len(value), kind)}
+        start = texts[-1].index(value)
+        planted |= set() if doc_id % 3 else {(doc_id, start, start + len(value), kind)}
     # These have the digits of an address or of a short number that was found, but are none.
     texts += ["at 20.24.11.15 or 100.0.0.0", "on 2024-11-15 we paid 100000", "tel: 555-1234", "part 555-1234"]
     rows = find_personal_data(documents(spark, enumerate(texts))).documents.collect()
@@ -154,7 +155,8 @@ def test_seeds_of_any_shape_are_found_and_teach_further_names(spark):
     texts = [f"Patient {name} came in." for name in [*names, "Kim Novak"]]
     texts += ["Ask ALICE  SMITH or New York", "tag a1b2, not a1b23 or xa1b2", "by van der Berg"]
     given = [*(("name", name) for name in [*names, "van der Berg"]), ("tag", "A1B2"), ("badge", "A1B2"), (None, "in")]
-    found = find_personal_data(documents(spark, enumerate(texts)), literal_rows(spark, "kind string, value string", given))
+    seeds = literal_rows(spark, "kind string, value string", given)
+    found = find_personal_data(documents(spark, enumerate(texts)), seeds)
     assert [spans for number, spans in sorted(values_found(found, texts).items()) if number >= len(names)] == [
         [("name", "Kim Novak", False)],
         [("name", "ALICE  SMITH", False)],
