@@ -113,7 +113,7 @@ class Warehouse(Tables):
         return {name for (name,) in rows.select(self.partitioning.of_row(table)).distinct().collect()}
 
     def changed_since(self, derived: Table, table: Table) -> Partitions:
-        """The partitions of a table that were written or emptied after another was last computed; all if it never was."""
+        """A table's partitions that were written or emptied since another was computed; all if it never was."""
         version = self._state.get("computed_from", {}).get(derived.name)
         if not version:
             return None

@@ -24,7 +24,7 @@ CLINIC = {
         page(3, "invoice", invoice_record("2", "6/3/2026", 9, client="", cancelled="true"), "2026-06-03"),
     ],
 }
-SHOWN = "invoice_id", "sales_id", "invoice_no", "cancelled", "client_first_name", "patient_id", "quantity", "total", "fees"
+SHOWN = "invoice_id sales_id invoice_no cancelled client_first_name patient_id quantity total fees".split()
 MERGED = [
     (None, "stray", None, "false", None, None, None, None, None),
     ("1", "a", "N1", "FALSE", "Kora", "7", 2.5, 5, 3),

@@ -52,7 +52,8 @@ def test_shrinkage_is_what_was_used_up_but_not_billed(report, caplog):
         return record
 
     def sale(invoice_id, dated, product, quantity, **more):
-        return invoice_record(invoice_id, dated, items={"Quantity": quantity, "PlanItem": {"PlanItemID": product}}, **more)
+        item = {"Quantity": quantity, "PlanItem": {"PlanItemID": product}}
+        return invoice_record(invoice_id, dated, items=item, **more)
 
     sales = [
         sale("corrected", "5/2/2026", "gauze", 50),
@@ -62,10 +63,12 @@ def test_shrinkage_is_what_was_used_up_but_not_billed(report, caplog):
         sale("void", "5/2/2026", "gauze", 1, cancelled="TRUE"),
         sale("restocked", "5/2/2026", "tape", 3),
     ]
+    before = [shelf(1, "old", 10), shelf(2, "gauze", 5), shelf(3, "tape", 1), shelf(4, "x", 1)]
+    after = [shelf(1, "gauze", 4), shelf(2, "gauze", 4), shelf(3, "tape", 2), shelf(4, "", 0)]
     pages = [
-        page(1, "stock", [shelf(1, "old", 10), shelf(2, "gauze", 5), shelf(3, "tape", 1), shelf(4, "x", 1)], "2026-05-01"),
+        page(1, "stock", before, "2026-05-01"),
         page(2, "stock", stock_record(1, ""), "2026-05-05"),
-        page(3, "stock", [shelf(1, "gauze", 4), shelf(2, "gauze", 4), shelf(3, "tape", 2), shelf(4, "", 0)], "2026-05-10"),
+        page(3, "stock", after, "2026-05-10"),
         page(4, "invoice", sales, clinic_id="8"),
         page(5, "invoice", sale("elsewhere", "5/2/2026", "gauze", 2), clinic_id="9"),
     ]

@@ -15,7 +15,7 @@ JULY_1, JULY_2 = DayRange.parse("2026-07-01"), DayRange.parse("2026-07-02")
 
 def recorded(*rows) -> list[dict]:
     columns = "reminder_id", "due_date", "reminder_type", "patient_id"
-    return [dict(zip(columns, row)) | {"id": number, "due_date": row[1] and on(row[1])} for number, row in enumerate(rows)]
+    return [dict(zip(columns, row)) | {"id": n, "due_date": row[1] and on(row[1])} for n, row in enumerate(rows)]
 
 
 def fed(page_id, day, **due) -> dict:

@@ -273,7 +273,8 @@ def test_appointments_count_in_their_latest_state(report):
     pages = [page(number, "appointment", records, "2026-06-30") for number, records in enumerate([first, second])]
     summary = [("type", "CONSULTATION", 1, 1), ("type", "Unspecified", 2, 1), ("total", "", 3, 2)]
     assert report("appointment_summary", feed_pages=pages) == bag(summary)
-    assert report("appointments_on_day", feed_pages=pages) == bag([("1", None, "CONSULTATION", "check out", None, None)])
+    consultations = [("1", None, "CONSULTATION", "check out", None, None)]
+    assert report("appointments_on_day", feed_pages=pages) == bag(consultations)
 
 
 def test_footfall_takes_its_start_and_leaves_its_end(report):
