@@ -10,6 +10,9 @@
 ``sharding``         shards under a byte limit, by extendible hashing
 ``token_store``      token ids as searchable wavelet matrices
 ``warc``, ``fixity`` web archives, and Merkle audits of their replicas
+``conversations``    the cheapest edits that put a chat's turns in order
+``manifest``         a Merkle root for a dataset, and a proof for each row
+``url_templates``    addresses allowed or blocked by rules and by learned path templates
 ``plans``            each of these as a function of a session and a folder
 
 Nothing else in the library imports this package.
