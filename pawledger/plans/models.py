@@ -57,5 +57,6 @@ def segment_clients(
 
 
 def _report(spark: SparkSession, folder: str, figures: dict[str, object], **parts: DataFrame) -> None:
-    write_document(spark, f"{folder}/report.json", figures, parts.items())
+    planned = {name: lambda part=part: part for name, part in parts.items()}
+    write_document(spark, f"{folder}/report.json", figures, planned)
     log.info("%s/report.json: %s", folder, ", ".join(f"{name} {value}" for name, value in figures.items()))
