@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import zlib
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -66,6 +67,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def is_held_out(doc_id: int | None) -> bool:
+    return doc_id is None or zlib.crc32(b"%d" % doc_id) % 5 == 0
+
+
 def runs_python(frame: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString()))
 

@@ -7,7 +7,8 @@ import pytest
 from pawledger.llm import language
 from pawledger.llm.language import fit_prototypes, identify_language
 from pawledger.llm.plans import document_languages
-from tests.llm.support import ODD_ROWS, documents, odd_documents, stored
+from tests.llm.plain_language import plain_languages
+from tests.llm.support import ODD_ROWS, documents, is_held_out, odd_documents, stored
 from tests.support import bag, tuples
 
 
@@ -26,6 +27,17 @@ def test_a_profile_is_the_sum_of_bound_rotated_letters_however_the_text_is_porti
     assert language.profiles(pa.array(texts), 64).tolist() == [plain_profile(text, 64).tolist() for text in texts]
 
 
+def assert_same_answers(found, expected):
+    assert bag((row.doc_id, row.lang_pred) for row in found) == bag(row[:2] for row in expected)
+    assert {row.doc_id: row.score for row in found} == pytest.approx({row[0]: row[2] for row in expected}, abs=1e-8)
+
+
+def test_learning_and_identifying_match_plain_python(spark, small_dir):
+    rows = stored(small_dir, "documents")
+    expected = plain_languages([row for row in rows if not is_held_out(row[0])], rows)
+    assert_same_answers(document_languages(spark, small_dir).collect(), expected)
+
+
 def test_held_out_documents_are_recognised(spark, sample_dir):
     truth = {row[0]: row[2] for row in stored(sample_dir, "documents")}
     rows = document_languages(spark, sample_dir).collect()
@@ -49,7 +61,7 @@ def test_odd_rows(spark):
     prototypes = fit_prototypes(docs)
     assert prototypes.languages == ["de", "en", "fr"]
     rows = identify_language(docs, prototypes).collect()
-    assert bag((row.doc_id,) for row in rows) == bag(row[:1] for row in ODD_ROWS)
+    assert_same_answers(rows, plain_languages(ODD_ROWS, ODD_ROWS))
     assert {(row.doc_id, row.score) for row in rows if row.lang_pred == "und"} == {(1, 0), (2, 0), (3, 0), (-11, 0)}
 
 

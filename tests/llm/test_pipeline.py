@@ -1,21 +1,16 @@
 from collections import Counter
 from itertools import accumulate
 
-import pytest
-
 import corpus_pipeline
 from pawledger.llm.corpus import read_table
 from pawledger.llm.token_store import TokenStore
 from pawledger.session import written_table
-from tests.llm.support import ODD_ROWS, documents, odd_documents, stored, words_of
+from tests.llm.plain_classifier import plain_model
+from tests.llm.support import ODD_ROWS, documents, odd_documents, stored, with_clashes, words_of
+from tests.llm.test_mixing import plain_targets
 from tests.support import bag
 
 
-@pytest.fixture
-def small_dir(data_root):
-    return str(data_root / "sf0.001")
-
-
 def stage_results(spark, docs, folder):
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
@@ -46,13 +41,46 @@ def test_each_stage_takes_effect(spark, sample_dir, tmp_path):
     assert TokenStore(spark, tmp_path / "tokens").documents().count() == len(mixed)
 
 
-def test_every_stage_takes_odd_rows(spark, small_dir):
-    docs = odd_documents(spark)
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        result = stage(spark, docs, small_dir)
-        assert result.dtypes == docs.dtypes and result.collect()
+def assert_keeps(stage, spark, folder, rows, kept):
+    docs = with_clashes(documents(spark, rows))
+    result = stage(spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    assert bag(result) == bag(with_clashes(documents(spark, kept)))
+
+
+def test_the_classifier_keeps_the_odd_rows_that_a_plain_model_keeps(spark, small_dir):
+    model, rows = plain_model(spark, small_dir), ODD_ROWS + stored(small_dir, "documents")
+    kept = [row for row in rows if model.score(row[1]) >= 0.3]
+    assert 0 < len(kept) < len(rows)
+    assert_keeps(corpus_pipeline.filter_quality, spark, small_dir, rows, kept)
 
-    encoded = corpus_pipeline.encode_tokens(spark, docs, small_dir).orderBy("start").collect()
+
+def test_deduplication_keeps_one_odd_row_without_words_and_one_of_the_copies(spark, small_dir):
+    kept = {row for row in ODD_ROWS if row[0] not in (2, 3, 9)}
+    assert_keeps(corpus_pipeline.deduplicate, spark, small_dir, ODD_ROWS, kept)
+
+
+def test_decontamination_drops_odd_rows_only_if_they_end_in_an_item(spark, small_dir):
+    item = stored(small_dir, "benchmark")[0][1]
+    leaking = [(doc_id, f"{text or ''} {item}", *others) for doc_id, text, *others in ODD_ROWS]
+    assert_keeps(corpus_pipeline.decontaminate, spark, small_dir, ODD_ROWS + leaking, ODD_ROWS)
+
+
+def test_the_mix_of_odd_rows_meets_each_target_with_their_own_words(spark, small_dir):
+    docs = odd_documents(spark)
+    mixed = corpus_pipeline.mix_sources(spark, docs, small_dir)
+    assert mixed.dtypes == docs.dtypes
+    originals, taken = {row.doc_id: row for row in docs.collect()}, Counter()
+    for row in mixed.collect():
+        original = originals[row.doc_id]
+        assert words_of(row.text) and original.text.startswith(row.text)
+        assert (row[2:4], row[5:]) == (original[2:4], original[5:])
+        taken[row.source] += len(words_of(row.text))
+    assert all(abs(taken[source] - target) <= 1.5 for source, target in plain_targets(ODD_ROWS)[1].items())
+
+
+def test_odd_rows_are_encoded_in_order(spark, small_dir):
+    encoded = corpus_pipeline.encode_tokens(spark, odd_documents(spark), small_dir).orderBy("start").collect()
     assert [row.doc_id for row in encoded] == [None, *sorted(row[0] for row in ODD_ROWS if row[0] is not None)]
     assert [row.start for row in encoded] == [0, *accumulate(row.n_tokens for row in encoded[:-1])]
     assert [row.doc_id for row in encoded if row.n_tokens == 1] == [1, 2]

@@ -8,6 +8,7 @@ from pawledger.llm.corpus import held_out, read_table
 from pawledger.llm.plans import quality_scores, quality_weights
 from pawledger.llm.quality_model import Ftrl, features, fit_quality_model, keep_good_documents, quality_score
 from pawledger.operators.frames import literal_rows
+from tests.llm.plain_classifier import plain_model
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, stored, with_clashes
 from tests.support import bag, tuples
 
@@ -34,6 +35,13 @@ def test_updates_follow_the_published_rule_coordinate_by_coordinate():
     assert ftrl.weights(state).tolist() == pytest.approx([weight(slot) for slot in range(64)])
 
 
+def test_features_fitting_and_scoring_match_plain_python(spark, small_dir):
+    model = plain_model(spark, small_dir)
+    expected = {row[0]: model.score(row[1]) for row in stored(small_dir, "documents")}
+    assert dict(tuples(quality_scores(spark, small_dir), "doc_id", "score")) == pytest.approx(expected, abs=1e-4)
+    assert min(expected.values()) < 0.3 < max(expected.values())
+
+
 def test_held_out_labels_are_predicted(spark, large_dir):
     scored = {row.doc_id: row for row in quality_scores(spark, large_dir).collect()}
     assert len(scored) == len(stored(large_dir, "documents"))

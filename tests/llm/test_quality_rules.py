@@ -1,13 +1,15 @@
 """The junk texts here are made up for the tests."""
 
 import random
+import unicodedata
+from collections import Counter
 
 import duckdb
 
 from pawledger.llm.corpus import read_table
-from pawledger.llm.plans import RULE_VERDICTS_SQL_FILE, rule_verdicts
-from pawledger.llm.quality_rules import Rule, ablations, apply_policy, policy_changes, rule_ledger
-from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, runs_python, stored
+from pawledger.llm.plans import RULE_VERDICTS_SQL_FILE, rule_ablations, rule_verdicts
+from pawledger.llm.quality_rules import POLICIES, Rule, ablations, apply_policy, policy_changes, rule_ledger
+from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, runs_python, stored, words_of
 from tests.support import bag, tuples
 
 MEASUREMENTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -30,6 +32,51 @@ def measured_by_sql(docs):
         return connection.sql(RULE_VERDICTS_SQL_FILE.read_text()).fetchall()
 
 
+def plain_entry(text):
+    """A text's measurements in the ledger's order, and its failure bits."""
+    words = words_of(text)
+    characters = "".join(words)
+    kinds = Counter(map(unicodedata.category, characters))
+    letters = sum(count for kind, count in kinds.items() if kind[0] in "LM")
+    symbols = sum(map(characters.count, "#*$%&|<>"))
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    duplicates = len(lines) - len(set(lines))
+    windows = list(zip(words, words[1:], words[2:]))
+    seen = Counter(windows)
+    repeats = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
+    failed = {
+        Rule.TOO_SHORT: len(words) < 50,
+        Rule.REPEATED_WORDS: 2 * repeats > len(words),
+        Rule.SYMBOLS: 10 * symbols > len(words),
+        Rule.DUPLICATE_LINES: 2 * duplicates > len(lines),
+        Rule.WORD_LENGTH: not 2 * len(words) <= len(characters) <= 15 * len(words),
+        Rule.SHOUTING: 5 * kinds["Lu"] > 3 * letters,
+        Rule.FEW_LETTERS: 2 * letters < len(characters),
+    }
+    failures = sum(rule.value for rule in Rule if failed[rule])
+    return len(words), len(characters), symbols, letters, kinds["Lu"], len(lines), duplicates, repeats, failures
+
+
+def test_the_ledger_matches_plain_python(spark, small_dir):
+    rows = [*stored(small_dir, "documents"), *ODD_ROWS, *enumerate(CASES)]
+    assert bag(rule_ledger(documents(spark, rows))) == bag((row[0], *plain_entry(row[1])) for row in rows)
+
+
+def test_ablations_match_filtering_again_without_each_rule(spark, sample_dir):
+    entries = [plain_entry(row[1]) for row in stored(sample_dir, "documents")]
+
+    def sizes_kept(rules):
+        return [entry[0] for entry in entries if not entry[-1] & rules]
+
+    expected = []
+    for version, rules in POLICIES.items():
+        for rule in rules:
+            kept, without = sizes_kept(rules), sizes_kept(rules ^ rule)
+            regained = len(without) - len(kept), sum(without) - sum(kept)
+            expected.append((version, rule.name.lower(), len(kept), len(entries) - len(sizes_kept(rule)), *regained))
+    assert bag(rule_ablations(spark, sample_dir)) == bag(expected)
+
+
 def test_the_sample_matches_its_sql_and_good_documents_stay(spark, sample_dir):
     rows = rule_verdicts(spark, sample_dir).collect()
     assert bag(rows) == bag(measured_by_sql(read_table(spark, sample_dir, "documents")))
