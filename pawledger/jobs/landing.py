@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.functions.amounts import total
 from pawledger.operators.frames import literal_rows
 from pawledger.schemas import FEED_PAGES
 from pawledger.session import written_table
-from pawledger.sources.landed_pages import append_pages, scan_pages
+from pawledger.sources.landed_pages import append_pages, page_folder, require_layout, scan_folders, scan_pages
+from pawledger.sources.page_ranges import PageRanges
 from pawledger.sources.tables import ExportFolder
 
 _LANDED = f"{FEED_PAGES.schema}, delivery int"
@@ -37,28 +38,51 @@ def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_responses(responses: DataFrame, data_dir: str) -> Landing:
     """Append the responses whose ``page_id`` has not landed yet, each once and unchanged, under their feed and day.
 
-    What counts as landed is read from the table itself, so a run that stopped at any point can simply
-    be repeated. Run one landing at a time. A delivery that lacks a required value is refused whole.
-    All that is decided on ids alone, so the bodies are shuffled and written just once.
+    What counts as landed is read from the table itself, so a run that stopped at any point can simply be
+    repeated, under the next number. Only the folders whose :class:`PageRanges` admit a delivered id are opened.
+    Run one landing at a time. A delivery that lacks a required value is refused whole. All that is decided on
+    ids alone, so the bodies are shuffled and written just once.
     """
     spark, pages = responses.sparkSession, responses.select(*FEED_PAGES.columns)
-    known = landed_pages(spark, data_dir)
-    delivery = known.agg(F.zeroifnull(F.max("delivery")) + 1).first()[0]
+    table = ExportFolder(spark, data_dir).path(FEED_PAGES)
+    require_layout(spark, table)
 
     lacks_value = F.greatest(*map(F.isnull, (*FEED_PAGES.key, *FEED_PAGES.required)))
-    per_id = F.count("*").alias("copies"), F.count_if(lacks_value).alias("unsound")
-    ids = written_table(pages.groupBy("page_id").agg(*per_id))
-    figures = total("copies"), F.count("*"), total("unsound"), F.min("page_id"), F.max("page_id")
-    delivered, distinct, unsound, least, greatest = ids.agg(*figures).first()
-    if unsound:
+    heads = written_table(pages.select("page_id", "entity", "request_day", lacks_value.alias("unsound")))
+    folders = _per_folder(heads, F.count("*").alias("responses"), F.count_if("unsound").alias("unsound"))
+    if unsound := sum(row.unsound for row in folders):
         raise ValueError(f"The delivery has {unsound} responses without a required value")
 
-    near = known.filter(F.col("page_id").between(least, greatest)).select("page_id", F.lit(True).alias("landed"))
-    doubles = written_table(ids.join(near.distinct(), "page_id", "left").filter("landed OR copies > 1"))
-    landed_before, repeated = doubles.agg(F.count("landed"), F.count_if(F.isnull("landed"))).first()
+    before = PageRanges.read(spark, table) or _measured_ranges(landed_pages(spark, data_dir))
+    after = before.with_delivery({row.folder: row.ids for row in folders})
+    near = scan_folders(spark, table, _LANDED, before.admitting(row.ids for row in folders))
+    ends = [end for row in folders for end in row.ids] or [0]
+    new, skipped = _unlanded(pages, heads, near.filter(F.col("page_id").between(min(ends), max(ends))))
+    if landed := sum(row.responses for row in folders) - skipped:
+        after.record(spark, table)
+        append_pages(new.withColumn("delivery", F.lit(after.delivery)), table)
+    return Landing(after.delivery, landed, skipped)
+
+
+def _unlanded(pages: DataFrame, heads: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+    """One of ``pages`` for each id that is not ``known``, and how many that leaves out. ``heads`` has their ids."""
+    ids = heads.groupBy("page_id").agg(F.count("*").alias("copies"))
+    landed = known.select("page_id", F.lit(True).alias("landed")).distinct()
+    doubles = written_table(ids.join(landed, "page_id", "left").filter("landed OR copies > 1"))
+    copies, repeated = doubles.agg(total("copies"), F.count_if(F.isnull("landed"))).first()
     new = pages.join(doubles, "page_id", "anti")
     if repeated:
         new = new.union(pages.join(doubles.filter(F.isnull("landed")), "page_id", "semi").dropDuplicates(["page_id"]))
-    if landed := distinct - landed_before:
-        append_pages(new.withColumn("delivery", F.lit(delivery)), ExportFolder(spark, data_dir).path(FEED_PAGES))
-    return Landing(delivery, landed, delivered - landed)
+    return new, copies - repeated
+
+
+def _measured_ranges(known: DataFrame) -> PageRanges:
+    """The ranges of a table that has none recorded, which takes reading all its ids."""
+    folders = _per_folder(known, F.zeroifnull(F.max("delivery")).alias("delivery"))
+    return PageRanges(max((row.delivery for row in folders), default=0), {row.folder: row.ids for row in folders})
+
+
+def _per_folder(pages: DataFrame, *figures: Column) -> list[Row]:
+    """One row for each feed and day, with its range of ``ids``."""
+    ids = F.array(F.min("page_id"), F.max("page_id")).alias("ids")
+    return pages.groupBy(page_folder().alias("folder")).agg(ids, *figures).collect()

@@ -10,8 +10,9 @@ as one flat table, and files that were exported into the top folder remain part
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
@@ -22,6 +23,9 @@ from pawledger.sources.files import Files
 _PLAIN_NAME = r"\A[a-z][a-z0-9_]{0,63}\z"
 _OTHER_FEEDS = "-"
 
+# How Spark spells a null in a folder's name.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 # A longer range lists all days instead of naming each. Spark still opens only its own.
 _MOST_NAMED_DAYS = 400
 
@@ -30,13 +34,21 @@ _MOST_NAMED_DAYS = 400
 _DRAFT_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
 
 
+def page_folder() -> Column:
+    """The folder that a page lands in, within the table."""
+    return F.format_string("feed=%s/day=%s", _feed(), F.coalesce(F.col("request_day").cast("string"), F.lit(_NO_DAY)))
+
+
+def require_layout(spark: SparkSession, folder: str) -> None:
+    """Refuse a table to which pages cannot be added."""
+    if Files(spark, folder).is_file(folder) or has_column_folders(spark, folder):
+        raise ValueError(f"Cannot land in {folder}, which is a single file or is partitioned in another way")
+
+
 def append_pages(pages: DataFrame, folder: str) -> None:
     """Add pages as new files. One shuffle gathers a small day into one file and splits a large one."""
-    if Files(pages.sparkSession, folder).is_file(folder) or has_column_folders(pages.sparkSession, folder):
-        raise ValueError(f"Cannot land in {folder}, which is a single file or is partitioned in another way")
-    feed = F.when(F.col("entity").rlike(_PLAIN_NAME), F.col("entity")).otherwise(_OTHER_FEEDS)
     (
-        pages.withColumns({"feed": feed, "day": F.col("request_day")})
+        pages.withColumns({"feed": _feed(), "day": F.col("request_day")})
         .hint("rebalance", "feed", "day")
         .sortWithinPartitions("feed", "day", "page_id")
         .write.option(_DRAFT_FOLDER_OPTION, secrets.randbits(31))
@@ -55,11 +67,13 @@ def scan_pages(spark: SparkSession, folder: str, schema: str, days: DayRange | N
     if files.matches(wanted):
         filed = spark.read.schema(f"{schema}, feed string, day date").option("basePath", folder).parquet(wanted)
         parts.append(filed.withColumns({"entity": F.col("feed"), "request_day": F.col("day")}).drop("feed", "day"))
-    names = (name for name in files.children(folder) if not name.startswith(("_", ".")))
-    if others := [name for name in names if name == f"feed={_OTHER_FEEDS}" or not name.startswith("feed=")]:
-        paths = (f"{folder}/{name}" for name in others)
-        parts.append(spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True))
-    return stack(parts) if parts else literal_rows(spark, schema, [])
+    parts += _flat_scans(spark, folder, schema, [f"feed={_OTHER_FEEDS}"])
+    return stack(parts or [literal_rows(spark, schema, [])])
+
+
+def scan_folders(spark: SparkSession, folder: str, schema: str, names: Iterable[str]) -> DataFrame:
+    """The pages in those of the named folders that exist, and the exported ones. No other folder is listed."""
+    return stack(_flat_scans(spark, folder, schema, names) or [literal_rows(spark, schema, [])])
 
 
 def has_column_folders(spark: SparkSession, folder: str) -> bool:
@@ -68,6 +82,19 @@ def has_column_folders(spark: SparkSession, folder: str) -> bool:
     return files.matches(f"{folder}/*=*") > files.matches(f"{folder}/feed=*")
 
 
+def _feed() -> Column:
+    return F.when(F.col("entity").rlike(_PLAIN_NAME), F.col("entity")).otherwise(_OTHER_FEEDS)
+
+
+def _flat_scans(spark: SparkSession, folder: str, schema: str, names: Iterable[str]) -> list[DataFrame]:
+    """One scan of the exported files and the named folders; none if there are no such."""
+    files = Files(spark, folder)
+    exported = (name for name in files.children(folder) if not name.startswith(("_", ".", "feed=")))
+    landed = (name for name in names if files.exists(f"{folder}/{name}"))
+    paths = [f"{folder}/{name}" for name in (*exported, *landed)]
+    return [spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)] if paths else []
+
+
 def _day_pattern(days: DayRange | None) -> str:
     if days is None or not 0 < days.length <= _MOST_NAMED_DAYS:
         return "*"

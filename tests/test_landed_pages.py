@@ -4,11 +4,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pawledger.days import DayRange
-from pawledger.jobs import facts
+from pawledger.jobs import facts, landing
 from pawledger.jobs.landing import Landing, land_responses
 from pawledger.schemas import FEED_PAGES, INVOICES, PET_OWNERS
+from pawledger.sources.landed_pages import append_pages
+from pawledger.sources.page_ranges import PageRanges
 from pawledger.sources.tables import ExportFolder
 from pawledger.sources.warehouse import Warehouse
 from pawledger.streaming.runner import landing_stream, start_stream
@@ -22,6 +27,7 @@ PAGES = [
     page(5, "staff", [], None),
 ]
 ODD_ENTITIES = ["", "Invoice", "a/b=c", "é", "__HIVE_DEFAULT_PARTITION__", "x" * 300]
+ID_RANGES = st.lists(st.lists(st.integers(0, 30), min_size=2, max_size=2).map(sorted), max_size=6)
 
 
 def land(spark, folder, pages) -> Landing:
@@ -47,6 +53,43 @@ def test_a_load_of_one_day_opens_only_that_days_invoice_and_payment_files(spark,
     assert facts.load_range(warehouse, DayRange.parse("2026-05-09")).records_fetched == 0
 
 
+def test_a_delivery_of_an_old_and_a_new_page_opens_no_folder_between_them(spark, tmp_path):
+    land(spark, tmp_path, PAGES)
+    spoil(tmp_path.glob("feed_pages.parquet/*/day=2026-05-02/*.parquet"))
+    under_another_day = page(1, "payment", [], "2026-04-09")
+    assert land(spark, tmp_path, [under_another_day, PAGES[4], page(6, "stock", [], "2026-05-02")]) == Landing(2, 1, 2)
+    assert land(spark, tmp_path, []) == Landing(3, 0, 0)
+
+
+@given(ID_RANGES, ID_RANGES)
+def test_a_folder_is_admitted_just_if_its_range_shares_an_id(stored, wanted):
+    ids = {page_id for least, greatest in wanted for page_id in range(least, greatest + 1)}
+    folders = {str(number): ends for number, ends in enumerate(stored)}
+    sharing = [name for name, (least, greatest) in folders.items() if ids & set(range(least, greatest + 1))]
+    assert PageRanges(1, folders).admitting(wanted) == sharing
+
+
+def test_a_landing_that_stopped_halfway_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    def stop_halfway(pages, folder):
+        append_pages(pages.filter("page_id <= 2"), folder)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(landing, "append_pages", stop_halfway)
+        land(spark, tmp_path, PAGES)
+    assert land(spark, tmp_path, PAGES) == Landing(2, 3, 2)
+    assert bag(ExportFolder(spark, tmp_path).read(FEED_PAGES)) == as_rows(PAGES)
+
+
+def test_a_table_without_recorded_ranges_is_measured_once(spark, tmp_path):
+    odd = [page(10 + number, entity, []) for number, entity in enumerate(ODD_ENTITIES)]
+    earlier = frame(spark, FEED_PAGES, PAGES + odd).withColumn("delivery", F.lit(7))
+    append_pages(earlier, f"{tmp_path}/feed_pages.parquet")
+    assert land(spark, tmp_path, [PAGES[0], page(6, "stock", [])]) == Landing(8, 1, 1)
+    spoil(tmp_path.glob("feed_pages.parquet/feed=invoice/*/*.parquet"))
+    assert land(spark, tmp_path, PAGES[3:] + odd) == Landing(9, 0, 8)
+
+
 def test_exported_files_and_odd_entities_stay_part_of_the_table(spark, tmp_path):
     (tmp_path / "feed_pages.parquet").mkdir()
     pq.write_table(arrow_table(FEED_PAGES, PAGES[:2]), tmp_path / "feed_pages.parquet/exported.parquet")
