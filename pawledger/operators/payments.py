@@ -14,6 +14,8 @@ from pawledger.operators.filters import active_invoices, active_lines, kept_paym
 from pawledger.operators.frames import top_rows
 from pawledger.operators.sales import collapse_invoices
 
+_SHARED_ID_CHARACTERS = 5
+
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """One row with the number and amount of kept and of returned payments."""
@@ -118,14 +120,13 @@ def receivables_ageing(invoices: DataFrame, payments: DataFrame, as_of: date) ->
 def account_statements(invoices: DataFrame, payments: DataFrame, summaries: DataFrame) -> DataFrame:
     """Each client's active invoices and kept payments in order, with a running balance. Undated payments come last.
 
-    The balance runs within each day and starts from the sum of the client's earlier days, so a busy
-    account is spread over the calendar instead of being sorted by one task.
+    The balance runs within each *stretch* and starts from the sum of the client's earlier ones, so no task sorts
+    a busy account or even its day. A stretch is a minute, or the undated entries whose ids begin alike.
     """
 
     def entries(rows: DataFrame, kind: str, sign: int) -> DataFrame:
         return non_blank(rows, "client_id").select(
             "client_id",
-            F.coalesce(day_of(f"{kind}_date"), F.lit(date.max)).alias("day"),
             F.lit(kind).alias("entry_type"),
             F.col(f"{kind}_id").alias("entry_id"),
             F.col(f"{kind}_date").alias("entry_time"),
@@ -133,16 +134,23 @@ def account_statements(invoices: DataFrame, payments: DataFrame, summaries: Data
         )
 
     listed = entries(active_invoices(invoices), "invoice", 1).union(entries(kept_payments(payments), "payment", -1))
-    earlier_days = Window.partitionBy("client_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    undated = F.isnull("entry_time")
+    stretch = {
+        "day": F.coalesce(day_of("entry_time"), F.lit(date.max)),
+        "minute": F.when(undated, 24 * 60).otherwise(F.hour("entry_time") * 60 + F.minute("entry_time")),
+        "id_start": F.when(undated, F.left("entry_id", F.lit(_SHARED_ID_CHARACTERS))).otherwise(""),
+    }
+    listed = listed.withColumns(stretch)
+    earlier = Window.partitionBy("client_id").orderBy(*stretch).rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        listed.groupBy("client_id", "day")
+        listed.groupBy("client_id", *stretch)
         .agg(F.count("*").alias("entries"), F.sum("amount").alias("opening"))
-        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_days)) for name in ("entries", "opening")})
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("entries", "opening")})
         .join(summaries.select("client_id", F.col("page_id").alias("summary_page_id")), "client_id", "left")
     )
     order = F.asc_nulls_last("entry_time"), "entry_type", "entry_id"
-    so_far = Window.partitionBy("client_id", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return listed.join(openings, ["client_id", "day"]).select(
+    so_far = Window.partitionBy("client_id", *stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return listed.join(openings, ["client_id", *stretch]).select(
         "client_id",
         (F.col("entries") + F.row_number().over(so_far)).cast("int").alias("position"),
         "entry_type",
