@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.days import DayRange
-from pawledger.operators import feed_audit
+from pawledger.operators import feed_audit, feed_fields
 from pawledger.schemas import FEED_PAGES, QUARANTINE
 from pawledger.session import scratch_path
 from pawledger.sources import feeds
@@ -36,6 +36,14 @@ def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.extract_completeness(read_table(spark, data_dir, FEED_PAGES))
 
 
+def feed_field_drift(
+    spark: SparkSession, data_dir: str, entity: str | None = None, days: DayRange | None = None
+) -> DataFrame:
+    """Every field that one paged feed or all send, by JSON type, and whether it has appeared or vanished."""
+    pages = read_table(spark, data_dir, FEED_PAGES, days)
+    return feed_fields.field_drift(feed_fields.field_census(pages_of(pages, entity) if entity else pages))
+
+
 def rejected_feed_records(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
