@@ -66,12 +66,24 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one unchanged row of each group: the one with the smallest id, even if that row is repeated."""
+    """Exactly one unchanged row of each group: the one with the smallest id, even if that row is repeated.
+
+    Rows are held only against the keys that lose a row. While Spark finds those few enough to broadcast, no
+    text is shuffled but that of a repeated row, and beyond that each is shuffled once. Nulls, empty and long
+    texts are treated as in :func:`near_copy_groups`, and further columns may have any names.
+    """
+    keys = _grouped(docs, shingle_words, max_distance).groupBy("group", "key").count()
     ids_first = F.struct(F.isnull("key.doc_id"), "key")
-    kept = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(F.min(ids_first)["key"].alias("key"))
+    kept = keys.groupBy("group").agg(F.min(ids_first)["key"].alias("key")).select("key", F.lit(True).alias("stays"))
+    losing = written_table(keys.join(kept, "key", "left").filter("stays IS NULL OR count > 1").select("key", "stays"))
+
+    rows, repeated = boxed(docs, key=row_key()), losing.filter("stays")
+    single = rows.join(losing, "key", "anti").select("row.*")
+    if repeated.isEmpty():
+        return single
     turn = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    once = boxed(docs, key=row_key()).withColumn("turn", turn).filter("turn = 1")
-    return once.join(kept, "key", "semi").select("row.*")
+    once = rows.join(repeated, "key", "semi").withColumn("turn", turn).filter("turn = 1")
+    return single.union(once.select("row.*"))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 3, list_limit: int = 1024) -> DataFrame:

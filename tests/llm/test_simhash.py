@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from pawledger.llm.corpus import read_table
 from pawledger.llm.plans import near_copies
 from pawledger.llm.simhash import drop_near_copies, index_masks, near_copy_groups, spanning_links
 from pawledger.operators.frames import literal_rows
@@ -72,6 +73,13 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(tuples(drop_near_copies(documents(spark, rows)), "doc_id", "text")) == bag([rows[1], *rows[4:]])
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark, sample_dir):
+    kept = drop_near_copies(read_table(spark, sample_dir, "documents"))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    firsts = {(component,) for _, _, component in plain_groups(stored(sample_dir, "documents"))}
+    assert bag(tuples(kept, "doc_id")) == bag(firsts)
+
+
 def test_odd_rows(spark):
     assert bag(near_copy_groups(odd_documents(spark))) == bag(plain_groups(ODD_ROWS))
     kept = {row for row in ODD_ROWS if row[0] not in (2, 3, 9)}
