@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet in the
 shared folder and read again, so a lost executor never costs more than part of one stage. All stages
-accept nulls in any column, repeated rows, further columns and no rows at all.
+accept nulls in any column, repeated rows, further columns and no rows at all. A very long text is
+processed whole, in memory that grows with its length.
 """
 
 from __future__ import annotations
