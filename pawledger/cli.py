@@ -26,7 +26,7 @@ from pawledger.jobs import facts, reminders, stock
 from pawledger.jobs.bootstrap import bootstrap
 from pawledger.jobs.changes import OPERATIONS, apply_change
 from pawledger.jobs.daily_totals import refresh_totals
-from pawledger.jobs.landing import land_responses
+from pawledger.jobs.landing import land_responses, land_table
 from pawledger.jobs.lines import load_lines
 from pawledger.plans.audits import check_completeness, records_deleted_upstream
 from pawledger.plans.catalog import all_plans
@@ -36,7 +36,7 @@ from pawledger.plans.payments import client_account_statements
 from pawledger.plans.publishing import publish_reports
 from pawledger.session import build_session
 from pawledger.sources.adhoc_sql import run_sql
-from pawledger.sources.json_files import as_json_text, export_json
+from pawledger.sources.json_files import as_json_text, export_json, write_json
 from pawledger.sources.partitioning import GRAINS
 from pawledger.sources.responses import read_response_files, read_saved_responses
 from pawledger.sources.tables import ExportFolder
@@ -87,6 +87,12 @@ class Commands:
             raise ValueError("Give --data, or --warehouse with an existing warehouse")
         return data
 
+    @property
+    def landing_folder(self) -> str:
+        if not self.options.data:
+            raise ValueError("Give --data, the folder in which the pages land")
+        return self.options.data
+
     def warehouse(self) -> Warehouse:
         if not self.options.warehouse:
             raise ValueError("Give --warehouse, the folder to write the tables to")
@@ -94,10 +100,13 @@ class Commands:
 
     def land(self) -> None:
         """Add a folder of saved responses to the export's feed_pages, skipping those already there."""
-        if not self.options.data:
-            raise ValueError("Give --data, the folder in which the pages land")
-        read = read_response_files if self.options.bare else read_saved_responses
-        _print(**asdict(land_responses(read(self.spark, self.options.delivery), self.options.data)))
+        folder, read = self.landing_folder, read_response_files if self.options.bare else read_saved_responses
+        _print(**asdict(land_responses(read(self.spark, self.options.delivery), folder)))
+
+    def adopt(self) -> None:
+        """Land the feed_pages of another export by feed and day, so that loads open only their own days."""
+        folder = self.landing_folder
+        _print(**asdict(land_table(self.spark, self.options.source, folder, self.options.days)))
 
     def publish(self) -> bool:
         """Catch up to today, then publish this month's dashboard and today's briefing at a fixed place."""
@@ -236,6 +245,8 @@ class Commands:
         rows = plan(self.spark, self.folder, **plan_arguments(plan, today | dict(self.options.parameters)))
         if self.options.export:
             _print(exported=export_json(rows, self.options.export))
+        elif self.options.write:
+            _print(exported=write_json(rows, self.options.write))
         else:
             _print_rows(rows.limit(self.options.show))
             _print(total_rows=rows.count())
@@ -268,6 +279,10 @@ def build_parser() -> argparse.ArgumentParser:
     argument("delivery", metavar="FOLDER")
     argument("--bare", action="store_true", help="each file is just a body, and its path says what was requested")
 
+    argument = command(Commands.adopt)
+    argument("source", metavar="EXPORT")
+    argument("--days", type=DayRange.parse, metavar="FROM..TO")
+
     command(Commands.publish)("place", metavar="FOLDER")
     command(Commands.account)("client", metavar="CLIENT")
 
@@ -321,7 +336,8 @@ def build_parser() -> argparse.ArgumentParser:
     argument("plan", choices=all_plans(), metavar="PLAN")
     argument("parameters", type=_pair, nargs="*", metavar="NAME=VALUE")
     argument("--show", type=int, default=200, metavar="ROWS")
-    argument("--export", metavar="FOLDER")
+    argument("--export", metavar="FOLDER", help="write all rows as the next edition in this folder")
+    argument("--write", metavar="NEW_FOLDER", help="instead, write all rows straight into a new folder")
 
     for method in (Commands.bootstrap, Commands.rekey, Commands.totals):
         command(method)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pawledger.days import DayRange
 from pawledger.functions.amounts import total
 from pawledger.operators.frames import literal_rows
 from pawledger.schemas import FEED_PAGES
@@ -64,6 +65,15 @@ def land_responses(responses: DataFrame, data_dir: str) -> Landing:
     return Landing(after.delivery, landed, skipped)
 
 
+def land_table(spark: SparkSession, source_dir: str, data_dir: str, days: DayRange | None = None) -> Landing:
+    """Land the pages of another export folder, or those requested for ``days``, leaving that folder as it is.
+
+    Every load opens all files of a table that was exported flat. This gives it the layout that loads can prune.
+    A long history can be taken a range at a time, and a last run without ``days`` adds the undated pages.
+    """
+    return land_responses(ExportFolder(spark, source_dir).read(FEED_PAGES, days), data_dir)
+
+
 def _unlanded(pages: DataFrame, heads: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
     """One of ``pages`` for each id that is not ``known``, and how many that leaves out. ``heads`` has their ids."""
     ids = heads.groupBy("page_id").agg(F.count("*").alias("copies"))

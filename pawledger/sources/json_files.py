@@ -42,15 +42,22 @@ def current_edition(spark: SparkSession, folder: str) -> str:
     raise FileNotFoundError(f"{folder} holds no complete edition")
 
 
-def export_json(rows: DataFrame, folder: str) -> str:
+def write_json(rows: DataFrame, folder: str) -> str:
     """Write one object per line, with decimals as numbers and times as text, and return where.
 
-    Each export is a :func:`new_edition`, so a failed one leaves the last good one in force.
+    The folder must be new, so another tool can simply read all its ``*.json`` files once it has a ``_SUCCESS``.
     """
+    if Files(rows.sparkSession, folder).exists(folder):
+        raise FileExistsError(f"{folder} exists already; to export to one place repeatedly, use editions")
     times = {name: clock_text(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(times).write.options(**_KEEP_NULLS).json(folder)
+    return folder
+
+
+def export_json(rows: DataFrame, folder: str) -> str:
+    """Like :func:`write_json`, but as a :func:`new_edition`, so a failed export leaves the last good one in force."""
     with new_edition(rows.sparkSession, folder) as path:
-        rows.withColumns(times).write.options(**_KEEP_NULLS).json(path)
-    return path
+        return write_json(rows, path)
 
 
 def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -8,9 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pawledger.cli import main
 from pawledger.days import DayRange
 from pawledger.jobs import facts, landing
-from pawledger.jobs.landing import Landing, land_responses
+from pawledger.jobs.landing import Landing, land_responses, land_table
 from pawledger.schemas import FEED_PAGES, INVOICES, PET_OWNERS
 from pawledger.sources.landed_pages import append_pages
 from pawledger.sources.page_ranges import PageRanges
@@ -129,3 +130,14 @@ def test_a_stream_that_started_before_the_first_landing_follows_new_folders(spar
 def test_a_table_that_is_a_single_file_is_refused(spark, export):
     with pytest.raises(ValueError, match="single file"):
         land(spark, export(), PAGES)
+
+
+def test_a_flat_table_is_adopted_in_steps_and_can_then_be_pruned(spark, export, tmp_path):
+    flat, filed, second = export(feed_pages=PAGES), tmp_path / "filed", DayRange.parse("2026-05-02")
+    assert main(["--data", str(filed), "adopt", flat, "--days", "2026-05-02"]) == 0
+    assert land_table(spark, flat, filed) == Landing(2, landed=2, skipped=3)
+    for folder in (flat, filed):
+        assert bag(ExportFolder(spark, folder).read(FEED_PAGES)) == as_rows(PAGES)
+
+    spoil(path for path in filed.glob("feed_pages.parquet/*/*/*.parquet") if path.parent.name != "day=2026-05-02")
+    assert bag(ExportFolder(spark, filed).read(FEED_PAGES, second)) == as_rows(PAGES[1:4])
