@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pawledger.llm.corpus import boxed, row_key
 from pawledger.llm.joins import BROADCAST_ROWS, join_side_table
-from pawledger.llm.templates import NAME, SLOTS, UNIT, first_words, read_forms, windows
+from pawledger.llm.templates import NAME, SLOTS, UNIT, fillers, first_words, read_forms, windows
 from pawledger.operators.frames import stack
 from pawledger.operators.skew import with_group_figures
 from pawledger.session import written_table
@@ -55,9 +55,10 @@ def benchmark_matches(
     sought = index.agg(F.collect_set(F.struct("as_template", "width"))).first()[0] or [(False, window)]
     shapes = F.array(*(F.struct(F.lit(form).alias("as_template"), F.lit(size).alias("width")) for form, size in sought))
     forms = read_forms(docs, row_key().alias("key")).select("*", F.inline(shapes))
-    probes = windows(forms).selectExpr("hash", "key", "at", "fillers AS now")
+    probes = windows(forms).select("hash", "key", "at", "values")
     hashes = written_table(index.select("hash").distinct())
-    found = written_table(join_side_table(probes, hashes, "hash", "key", broadcast_rows * _HASHES_PER_ROW).distinct())
+    met = join_side_table(probes, hashes, "hash", "key", broadcast_rows * _HASHES_PER_ROW)
+    found = written_table(met.select("hash", "key", "at", fillers().alias("now")).distinct())
 
     def beside(rows: DataFrame, postings: DataFrame, on: str) -> DataFrame:
         return join_side_table(rows, postings, on, "key", broadcast_rows)
@@ -146,7 +147,7 @@ def _postings(benchmark: DataFrame, window: int, leak_words: int) -> DataFrame:
         "last_word": word_at(at + width) - 1,
         "telling": ~as_template | (ordinary >= _TELLING_WORDS),
         "kind": F.when(as_template, F.col("symbols")),
-        "was": F.col("fillers"),
+        "was": fillers(),
     }
     sought = windows(forms.filter(width > 0)).filter(~as_template | ordinary.between(1, width - 1))
     postings = written_table(sought.withColumns(described).select("item", "needed", *_POSTING).distinct())

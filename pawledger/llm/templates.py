@@ -32,28 +32,30 @@ _UNSPACED = r"぀-ヿ㐀-鿿"
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
 _FIGURES = r"\p{Nd}(?:[\p{Nd}.,]*\p{Nd})?"
 _CAPITALISED = rf"\p{{Lu}}(?={_LETTER}*?\p{{Ll}}){_LETTER}*+"
-# Looking at two letters first spares most words the whole list.
-_OPENS_NUMBER = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(2))
+# Looking at three letters first spares most words the whole list.
+_OPENS_NUMBER = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(3))
 _NUMERAL = rf"(?:{_FIGURES}|(?i:(?={_OPENS_NUMBER})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER}))"
-_PIECE = "|".join(
-    [
-        rf"{_NUMERAL}(?:[ /-]{_NUMERAL})*+",
-        rf"{_CAPITALISED}(?:[ -]{_CAPITALISED})*+",
-        rf"{_LETTER}++",
-        rf"[\p{{Sc}}%°{_UNSPACED}]",
-    ]
-)
+_KINDS_OF_PIECE = [
+    rf"{_NUMERAL}(?:[ /-]{_NUMERAL})*+",
+    rf"[a-z]++{_LETTER}*+",
+    rf"{_CAPITALISED}(?:[ -]{_CAPITALISED})*+",
+    rf"{_LETTER}++",
+    rf"[\p{{Sc}}%°{_UNSPACED}]",
+]
+# Spaces and a to z make up most texts. Naming them changes no piece, but spares them the Unicode tables.
+_PIECE = f"(?! )(?:{'|'.join(_KINDS_OF_PIECE)})"
 
 
 def read_forms(rows: DataFrame, identity: Column) -> DataFrame:
-    """Each text as the hashes of its ``words``, and as its ``template`` with the ``fillers`` of each place in it.
+    """Each text as the hashes of its ``words``, and as its ``template`` with the ``folded`` text of each place in it.
 
     ``spelled`` has the template's places on a line each, with spaces between the words of a run.
     """
 
     def symbol(piece: Column, folded: Column) -> Column:
+        in_figures = ~piece.between("A", "~") & piece.rlike(r"^\p{Nd}")
         return (
-            F.when(piece.rlike(r"^\p{Nd}") | F.substring_index(folded, " ", 1).isin(NUMBER_WORDS), NUMBER)
+            F.when(in_figures | F.substring_index(folded, " ", 1).isin(NUMBER_WORDS), NUMBER)
             .when(folded.isin(UNIT_WORDS), UNIT)
             .when((piece != folded) & piece.rlike(rf"^{_CAPITALISED}"), NAME)
             .otherwise(F.xxhash64(folded))
@@ -73,27 +75,33 @@ def read_forms(rows: DataFrame, identity: Column) -> DataFrame:
             {
                 "words": F.transform(parts(F.col("spaced"), " "), lambda word: F.xxhash64(word)),
                 "template": F.zip_with("pieces", "folded", symbol),
-                # One hour and two hours have the same unit.
-                "fillers": F.transform("folded", lambda piece: F.xxhash64(F.rtrim(piece, F.lit("s")))),
             }
         )
-        .drop("pieces", "folded", "spaced")
+        .drop("pieces", "spaced")
     )
 
 
 def windows(forms: DataFrame) -> DataFrame:
     """Every window of ``width`` places, starting ``at`` 1, in the form that ``as_template`` names.
 
-    A window has its ``symbols`` and their ``hash``, and in a template also its ``fillers``.
+    A window has its ``symbols`` and their ``hash``, and in a template also the ``values`` in its places.
     """
     at, width, as_template = F.col("at"), F.col("width"), F.col("as_template")
     form = F.when(as_template, F.col("template")).otherwise(F.col("words"))
     starts = F.when(F.size(form) >= width, F.sequence(F.lit(1), F.size(form) - width + 1))
-    cut = {"symbols": F.slice(form, at, width), "fillers": F.when(as_template, F.slice("fillers", at, width))}
+    cut = {"symbols": F.slice(form, at, width), "values": F.when(as_template, F.slice("folded", at, width))}
     placed = forms.withColumn("at", F.explode(starts)).withColumns(cut)
     return placed.withColumn("hash", F.xxhash64(as_template, "symbols"))
 
 
+def fillers() -> Column:
+    """The hashes of a window's ``values``, in which one hour and two hours have the same unit.
+
+    Few of a corpus's windows are ever compared, so these are best taken after the others have been dropped.
+    """
+    return F.transform("values", lambda value: F.xxhash64(F.rtrim(value, F.lit("s"))))
+
+
 def first_words() -> Column:
     """For each place in a template, and for one beyond its last, the number of the word at which it starts."""
     marked = F.split(F.concat(F.lit("\n"), F.replace("spelled", F.lit("\n"), F.lit(" \n")), F.lit(" \n")), " ")
