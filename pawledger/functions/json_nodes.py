@@ -85,7 +85,7 @@ def element_texts(node: str) -> Column:
     return F.when(is_filled_object(node), F.array(node)).otherwise(F.from_json(node, "array<string>"))
 
 
-def element_json(element: str) -> Column:
+def element_json(element: Column | str) -> Column:
     """One of the :func:`element_texts` as JSON. Only a guarded value has lost its quotes, and gets them back."""
     text = F.coalesce(element, F.lit("null"))
     return F.when(text.startswith(GUARD), F.to_json(text.cast("variant"))).otherwise(text)

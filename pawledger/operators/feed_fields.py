@@ -6,21 +6,44 @@ into an object reads as zero. A census of all fields shows such a change on the
 
 from __future__ import annotations
 
+import json
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawledger.functions.json_nodes import element_json, element_texts, restored_json
+from pawledger.functions.json_nodes import GUARD, element_json, element_texts, restored_json
 from pawledger.functions.times import day_of
-from pawledger.operators.frames import stack
 from pawledger.session import written_table
 from pawledger.sources.pages import open_envelopes, paged
 
+# Tasks carry the counting helpers with them, so executors need not have this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD = "$"
 
 _PAGE = ("entity", "fetch_day", "page_id")
+_CENSUS = "entity string, fetch_day date, page_id bigint, field string, json_type string, occurrences bigint"
+
+# What a record that repeats a key is read as. No JSON value parses to a tuple.
+_AMBIGUOUS = ()
 
-# Enough for an invoice's items. It decides only how many passes deeper records take.
-_LEVELS_AT_ONCE = 10
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    type(None): "null",
+    type(_AMBIGUOUS): "ambiguous",
+}
+
+_COUNTS_PER_BATCH = 10_000
 
 
 def field_census(pages: DataFrame) -> DataFrame:
@@ -28,22 +51,15 @@ def field_census(pages: DataFrame) -> DataFrame:
 
     A field is a path such as ``$.Client.ClientID``. A repeatable node arrives alone or in an array, so elements
     share their array's path. Besides JSON's own types there are ``empty`` for ``{}``, and ``ambiguous`` for a
-    record that repeats a key, which is not opened. Tasks count what they parse, so that only counts are shuffled.
+    record that repeats a key, which is not opened. Each value is visited once, and only a page's counts become rows.
     """
-    records = open_envelopes(paged(pages)).select("*", F.explode(element_texts("records")).alias("raw"))
-    unopened = records.withColumn("fetch_day", day_of("fetched_at")).select(
-        *_PAGE,
-        F.lit(RECORD).alias("field"),
-        restored_json(element_json("raw")).alias("text"),
-        F.lit(1).alias("occurrences"),
-    )
-    counted = []
-    while True:
-        nodes = written_table(_counted_levels(unopened))
-        counted.append(nodes.filter(F.isnull("text")).drop("text"))
-        unopened = nodes.filter(F.isnotnull("text"))
-        if unopened.isEmpty():
-            return stack(counted)
+    texts = F.transform(element_texts("records"), _as_sent)
+    records = open_envelopes(paged(pages)).withColumns({"fetch_day": day_of("fetched_at"), "records": texts})
+    census = written_table(records.select(*_PAGE, "records").mapInArrow(_count_pages, _CENSUS))
+    if paged(pages).groupBy("page_id").count().filter(F.col("count") > 1).isEmpty():
+        return census
+    # A page that is stored twice is still one page.
+    return census.groupBy(*_PAGE, "field", "json_type").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def field_drift(census: DataFrame, chance: float = 1e-6) -> DataFrame:
@@ -79,45 +95,53 @@ def field_drift(census: DataFrame, chance: float = 1e-6) -> DataFrame:
     )
 
 
-def _counted_levels(unopened: DataFrame) -> DataFrame:
-    """Count the upper levels of each JSON ``text``. A node below them keeps its text and has no type yet."""
-    nodes = unopened.withColumn("value", F.try_parse_json("text"))
-    nodes = nodes.withColumn("json_type", F.when(F.isnull("value"), "ambiguous"))
-    for _ in range(_LEVELS_AT_ONCE):
-        nodes = _opened(nodes)
-    alike = nodes.groupBy(*_PAGE, "field", "json_type", F.to_json("value").alias("text"))
-    return alike.agg(F.sum("occurrences").alias("occurrences"))
-
-
-def _opened(nodes: DataFrame) -> DataFrame:
-    """Exchange each node's variant ``value`` for its type, and add a row for each of its children."""
-
-    def node(field: Column, json_type: Column | None = None, value: Column | None = None) -> Column:
-        typed = F.lit(json_type).cast("string").alias("json_type"), F.lit(value).cast("variant").alias("value")
-        return F.struct(field.alias("field"), *typed)
-
-    field, value = F.col("field"), F.col("value")
-    parts = {
-        "properties": F.map_entries(value.try_cast("map<string,variant>")),
-        "elements": value.try_cast("array<variant>"),
-    }
-    children = F.coalesce(
-        F.transform("properties", lambda entry: node(F.concat_ws(".", field, entry["key"]), value=entry["value"])),
-        F.transform("elements", lambda element: node(field, value=element)),
-        F.array(),
-    )
-    itself = node(field, F.coalesce("json_type", _json_type()))
-    return nodes.withColumns(parts).select(*_PAGE, "occurrences", F.inline(F.concat(F.array(itself), children)))
-
-
-def _json_type() -> Column:
-    scalar = F.schema_of_variant("value")
-    return (
-        F.when(F.array_size("properties") == 0, "empty")
-        .when(F.isnotnull("properties"), "object")
-        .when(F.isnotnull("elements"), "array")
-        .when(scalar == "STRING", "string")
-        .when(scalar == "BOOLEAN", "boolean")
-        .when(scalar == "VOID", "null")
-        .otherwise("number")
-    )
+def _as_sent(element: Column) -> Column:
+    """A record as JSON. Looking for a guard is far cheaper than restoring a text that has none."""
+    return F.when(~element.contains(GUARD), element).otherwise(restored_json(element_json(element)))
+
+
+def _count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exchange each page's ``records`` for a row per field and type, with its count."""
+    decoder = json.JSONDecoder(object_pairs_hook=_without_repeats)
+    for batch in batches:
+        rows = []
+        for place, texts in enumerate(batch["records"]):
+            counts = _count_fields([_parsed(decoder, text) for text in texts.as_py() or []])
+            rows += [(place, *found, count) for found, count in counts.items()]
+            if rows and (len(rows) >= _COUNTS_PER_BATCH or place == len(batch) - 1):
+                places, fields, *figures = map(pa.array, zip(*rows))
+                columns = [*batch.select(_PAGE).take(places).columns, fields.cast(pa.string()), *figures]
+                yield pa.record_batch(columns, names=[*_PAGE, "field", "json_type", "occurrences"])
+                rows = []
+
+
+def _count_fields(records: list) -> dict[tuple[bytes, str], int]:
+    """Count a page's values path by path. Paths are UTF-8, which unlike JSON cannot spell half a surrogate pair."""
+    counts, paths = defaultdict(int), [(RECORD.encode(), list(records))]
+    while paths:
+        field, values = paths.pop()
+        properties = defaultdict(list)
+        while values:
+            value = values.pop()
+            counts[field, "empty" if value == {} else _JSON_TYPES[type(value)]] += 1
+            if type(value) is dict:
+                for key, inner in value.items():
+                    properties[key].append(inner)
+            elif type(value) is list:
+                values += value
+        paths += [(field + b"." + key.encode(errors="replace"), inner) for key, inner in properties.items()]
+    return counts
+
+
+def _parsed(decoder: json.JSONDecoder, text: str) -> object:
+    try:
+        return decoder.decode(text)
+    except ValueError:
+        return _AMBIGUOUS
+
+
+def _without_repeats(properties: list[tuple[str, object]]) -> dict[str, object]:
+    by_key = dict(properties)
+    if len(by_key) < len(properties):
+        raise ValueError("A key is repeated")
+    return by_key
