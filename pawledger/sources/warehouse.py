@@ -144,14 +144,17 @@ class Warehouse(Tables):
     def stage(self, table: Table, rows: DataFrame, replacing: Partitions = None) -> Staged:
         """Write rows that are to replace the given partitions. Nobody sees them before :meth:`publish`.
 
-        Rebalancing splits a large partition over many tasks and joins small ones. Sorting by date
-        lets a later scan skip the row groups outside its days.
+        Rebalancing splits a large partition over many tasks and joins small ones. It cannot split what one
+        task sends under one key, and input in date order sends a whole file to one month, so the key is the
+        day. Sorting by date lets a later scan skip the row groups outside its days.
         """
         write = f"{table.name}/{uuid.uuid4().hex}"
-        spread_by = ["part"] if table.dated_by or table.numbered_by else []
+        spread_by = ["piece"] if table.dated_by or table.numbered_by else []
         (
-            rows.withColumn("part", self.partitioning.of_row(table))
+            rows.withColumn("piece", Partitioning("day").of_row(table))
             .hint("rebalance", *spread_by)
+            .drop("piece")
+            .withColumn("part", self.partitioning.of_row(table))
             .sortWithinPartitions("part", *filter(None, [table.dated_by]))
             .write.partitionBy("part")
             .parquet(f"{self.root}/{write}")
