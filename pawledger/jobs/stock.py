@@ -76,8 +76,9 @@ def stock_snapshot(records: DataFrame, previous: DataFrame) -> DataFrame:
 
 
 def _latest_records(warehouse: Warehouse) -> DataFrame:
+    """A snapshot's pages lie side by side. They are dealt out, or one task would parse and sort all its records."""
     pages = warehouse.read_source(FEED_PAGES)
-    return stock_records(pages.filter(in_latest_snapshot(pages)))
+    return stock_records(pages.filter(in_latest_snapshot(pages)).repartition("page_id"))
 
 
 def _prepare_refresh(warehouse: Warehouse, allow_empty: bool = False) -> tuple[StockRefresh, Staged | None]:

@@ -15,8 +15,6 @@ from pawledger.functions.tags import in_day_shift, shift_name, species_group, st
 from pawledger.functions.times import day_of
 from pawledger.operators.filters import non_blank
 
-_SALTS = 8
-
 
 def tag_shift(invoices: DataFrame) -> DataFrame:
     if "shift" in invoices.columns:
@@ -40,14 +38,15 @@ def tag_stock_status(stock: DataFrame) -> DataFrame:
 def tag_new_clients(invoices: DataFrame, owners: DataFrame) -> DataFrame:
     """Add ``is_new_client``: the invoice is dated on its client's first day.
 
-    The day and a salt are part of the join key, which spreads a busy account even within one day.
+    The day is part of the join key, which spreads a busy account, and Spark's skew handling splits a busy day.
+    Owners are not copied under salts: Spark would choose to broadcast them by their size before the copying.
     """
     if "is_new_client" in invoices.columns:
         return invoices
     first_days = _first_days(owners).withColumn("matched", F.lit(True))
     return (
-        invoices.withColumns({"first_day": day_of("invoice_date"), "salt": _salt()})
-        .join(_under_every_salt(first_days), ["client_id", "first_day", "salt"], "left")
+        invoices.withColumn("first_day", day_of("invoice_date"))
+        .join(first_days, ["client_id", "first_day"], "left")
         .select(*invoices.columns, F.isnotnull("matched").alias("is_new_client"))
     )
 
@@ -74,13 +73,13 @@ def compare_new_client_tags(invoices: DataFrame, owners: DataFrame, anchor: date
     def batch_start(column: str) -> Column:
         return F.date_sub(column, F.pmod(F.datediff(column, F.lit(anchor)), batch_days))
 
-    dated = invoices.select("invoice_id", "client_id", day_of("invoice_date").alias("day"), _salt().alias("salt"))
+    dated = invoices.select("invoice_id", "client_id", day_of("invoice_date").alias("day"))
     billing_days = dated.select(F.col("day").alias("first_day")).distinct()
     arrivals = _first_days(owners).join(billing_days, "first_day", "left_semi")
-    arrivals = _under_every_salt(arrivals.withColumn("batch_start", batch_start("first_day")))
+    arrivals = arrivals.withColumn("batch_start", batch_start("first_day"))
     return (
         dated.withColumn("batch_start", batch_start("day"))
-        .join(arrivals, ["client_id", "batch_start", "salt"], "left")
+        .join(arrivals, ["client_id", "batch_start"], "left")
         .select(
             "invoice_id",
             "batch_start",
@@ -90,13 +89,5 @@ def compare_new_client_tags(invoices: DataFrame, owners: DataFrame, anchor: date
     )
 
 
-def _salt() -> Column:
-    return F.pmod(F.hash("invoice_date"), _SALTS)
-
-
-def _under_every_salt(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-
-
 def _first_days(owners: DataFrame) -> DataFrame:
     return non_blank(owners, "client_id").select("client_id", day_of("first_activity").alias("first_day"))
