@@ -18,7 +18,7 @@ from pawledger.functions.tags import is_no_show
 from pawledger.operators.filters import non_blank
 from pawledger.operators.frames import literal_rows, stack
 from pawledger.operators.skew import with_group_figures
-from pawledger.session import concurrently, cut_lineage
+from pawledger.session import cut_lineage
 
 SLOT_COLUMNS = ["visit_type", "hour", "weekday"]
 
@@ -37,15 +37,16 @@ def train_no_show_model(appointments: DataFrame, model_dir: str) -> None:
     imagined = literal_rows(spark, "no_show boolean", [(False,), (True,)])
     cells = cut_lineage(stack([bookings, imagined]).groupBy(*SLOT_COLUMNS, "no_show").count())
     penalty = 1 / (WEIGHT_VARIANCE * cells.agg(F.sum("count")).first()[0])
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4).fit(
+    fitted = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4).fit(
         _with_features(cells).withColumn("label", F.col("no_show").cast("double"))
     )
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed a load.
+    fitted.save(f"{model_dir}/slots")
+    regression = LogisticRegressionModel.load(f"{model_dir}/slots")
 
     factor = (F.count_if("no_show") + CLIENT_PRIOR) / (F.sum("slot_risk") + CLIENT_PRIOR)
     history = _with_slot_risk(non_blank(bookings, "client_id"), regression)
-    clients = history.groupBy("client_id").agg(factor.alias("factor"))
-    saves = [lambda: regression.save(f"{model_dir}/slots"), lambda: clients.write.parquet(f"{model_dir}/clients")]
-    concurrently(spark, saves)
+    history.groupBy("client_id").agg(factor.alias("factor")).write.parquet(f"{model_dir}/clients")
 
 
 def score_no_shows(appointments: DataFrame, model_dir: str) -> DataFrame:

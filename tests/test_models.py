@@ -5,6 +5,8 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from pawledger.plans.equivalent_sql import with_steps
 from pawledger.plans.models import forecast_clinic_revenue, predict_no_shows, segment_clients
@@ -55,6 +57,12 @@ def test_bookings_are_scored_even_without_a_history(spark, export):
     assert predict_no_shows(spark, folder).collect() == [("1", False, 0.5)]
 
 
+def test_bookings_are_scored_in_a_session_that_has_observed_a_load(spark, export):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    folder = export(appointments=[{"appointment_id": "1", "appointment_start_time": at("2026-02-01")}])
+    assert predict_no_shows(spark, folder).collect() == [("1", False, 0.5)]
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir", "empty_dir"])
 def test_forecast_rows_actuals_and_baseline(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
